@@ -76,7 +76,7 @@ def employer_skill_benchmark(tagged: DataFrame) -> DataFrame:
 def employer_sketches(tagged: DataFrame, precision: int = 14) -> DataFrame:
     """For each skill and month, a HyperLogLog sketch of the employers that ask for it.
 
-    At the default precision a sketch takes at most 8 KB and has a standard error of 0.8%.
+    At the default precision a sketch stops growing at 16 KB and has a standard error of 0.8%.
     """
     return (
         listing_skills(with_employer(tagged).where(F.isnotnull("date_posted")))

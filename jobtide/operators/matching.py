@@ -130,7 +130,9 @@ class JoinMatcher:
             .groupBy("folded")
             .agg(F.min_by("_token", rarity).alias("_token"))
         )
-        pattern = F.when(F.col("folded") != F.col("_token"), term_pattern(F.col("folded")))
+        # For a term that is a single word, the join alone is proof enough.
+        folded = F.col("folded")
+        pattern = F.when(folded.rlike(OTHER_CHARACTER), term_pattern(folded))
         self._proposals = checkpointed(
             terms.join(anchors, "folded").select(
                 "_token", F.struct(pattern.alias("pattern"), "entries").alias("_proposal")

@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from jobtide.operators import joins, matching
 from jobtide.runtime import build_session
+from jobtide.sources.tables import Table
 from jobtide.sources.warehouse import Warehouse
 from tests import made_up
 
@@ -73,3 +75,31 @@ def either_matcher(request, monkeypatch) -> None:
     """Run a test with the dictionary built into the plan, and again with it joined."""
     if request.param == "joined":
         monkeypatch.setattr(matching, "MAX_INLINE_ROWS", -1)
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch) -> Callable[[int], None]:
+    """Arrange for the n-th write to any table from now on to be cut off halfway, once."""
+    commit, writes_left = Table._commit, 0
+
+    def fragile_commit(table: Table, *arguments) -> None:
+        nonlocal writes_left
+        writes_left -= 1
+        if writes_left == 0:
+            folder = Path(table.path, f"{table.version + 1:010d}-changed")
+            folder.mkdir(parents=True, exist_ok=True)
+            # A made-up, broken file such as a killed task leaves behind.
+            (folder / "part-0.parquet").write_text("cut off")
+            raise Stopped
+        commit(table, *arguments)
+
+    def arrange(number: int) -> None:
+        nonlocal writes_left
+        writes_left = number
+
+    monkeypatch.setattr(Table, "_commit", fragile_commit)
+    return arrange

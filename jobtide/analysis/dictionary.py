@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.terms import fold_case, is_whole_word
+from jobtide.functions.terms import is_whole_word
 from jobtide.operators.joins import lookup
 from jobtide.operators.matching import Boundary, listing_skills, skill_matcher, tag_listings
 from jobtide.runtime import checkpointed
@@ -123,14 +123,14 @@ def _names_in_context(tagged: DataFrame) -> DataFrame:
         "id",
         "company",
         "description_raw",
-        fold_case(F.array_join("mentions.skill", "\n")).alias("mentioned"),
+        F.lower(F.array_join("mentions.skill", "\n")).alias("mentioned"),
         F.array_distinct(F.array_compact("mentions.skill_category")).alias("categories"),
     )
     return (
         per_listing.withColumn("found", F.explode(found))
         .withColumn("context", F.regexp_extract("found", _NAME_IN_CONTEXT, 1))
         .withColumn("name", F.regexp_extract("found", _NAME_IN_CONTEXT, 2))
-        .withColumn("key", fold_case("name"))
+        .withColumn("key", F.lower("name"))
         .withColumn("is_known", F.contains("mentioned", "key"))
         .drop("description_raw", "mentioned", "found")
     )

@@ -18,72 +18,52 @@ def repost_groups(listings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     and a description then links each series that has it to just one of the others.
     """
     company = non_empty("company")
-    title = F.when(F.isnotnull("date_posted"), fingerprint(company, non_empty("title")))
-    # Listings that share a slot are certainly one opening.
-    slot = F.coalesce(
-        fingerprint("title", F.col("date_posted").cast("string")), "text", fingerprint("id")
+    postings = listings.select(
+        "id",
+        "date_posted",
+        fingerprint(company, non_empty("title")).alias("title"),
+        fingerprint(company, non_empty("description_raw")).alias("text"),
     )
-    postings = checkpointed(
-        listings.select(
-            "id",
-            "date_posted",
-            title.alias("title"),
-            fingerprint(company, non_empty("description_raw")).alias("text"),
-        ).withColumn("slot", slot)
-    )
-    slots = checkpointed(_with_series(postings, max_gap_days))
+    postings = checkpointed(_with_series(checkpointed(postings), max_gap_days))
 
-    components = connected_components(_shared_texts(postings, slots)).toDF("series", "component")
-    slots = checkpointed(
-        lookup(slots, components, ["series"], ["slot"], "left")
-        .withColumn("opening", F.coalesce("component", "series"))
-        .drop("series", "component")
+    components = connected_components(_text_links(postings)).toDF("series", "component")
+    members = lookup(postings, components, ["series"], ["id"], "left").select(
+        "id", "date_posted", F.coalesce("component", "series").alias("opening")
     )
-    openings = slots.groupBy("opening").agg(
-        F.min("first_id").alias("opening_id"),
-        F.sum("postings").alias("postings"),
+    openings = members.groupBy("opening").agg(
+        F.min("id").alias("opening_id"),
+        F.count("*").alias("postings"),
         F.min("date_posted").alias("first_posted"),
     )
-    of_slot = salted_join(slots.select("opening", "slot"), openings, ["opening"], ["slot"])
-    return salted_join(postings.select("slot", "id"), of_slot, ["slot"], ["id"]).select(
-        "id", "opening_id", "postings", "first_posted"
-    )
+    return salted_join(members, openings, ["opening"], ["id"]).drop("opening", "date_posted")
 
 
 def _with_series(postings: DataFrame, max_gap_days: int) -> DataFrame:
-    """One row for each slot, with as `series` the slot that begins its unbroken run of dates.
+    """Replace `title` by `series`, which the postings in one unbroken run of its dates share.
 
-    A title has at most one slot for each day, which bounds the window by the calendar.
+    The window goes over a title's distinct dates, so the calendar bounds it. A posting without
+    title or date forms a series with those that have its text, or else alone.
     """
-    slots = postings.groupBy("slot", "title").agg(
-        F.min("date_posted").alias("date_posted"),
-        F.min("id").alias("first_id"),
-        F.count("*").alias("postings"),
+    by_date = Window.partitionBy("title").orderBy("date_posted")
+    begins = F.when(F.col("gap").isNull() | (F.col("gap") > max_gap_days), F.col("date_posted"))
+    later_days = (
+        postings.select("title", "date_posted")
+        .dropna()
+        .distinct()
+        .withColumn("gap", F.datediff("date_posted", F.lag("date_posted").over(by_date)))
+        .withColumn("first_day", F.max(begins).over(by_date))
+        .where(F.col("gap") <= max_gap_days)
     )
-    by_date = Window.partitionBy(F.coalesce("title", "slot")).orderBy("date_posted")
-    gap = F.datediff("date_posted", F.lag("date_posted").over(by_date))
-    begins = F.when(F.col("gap").isNull() | (F.col("gap") > max_gap_days), F.col("slot"))
-    return (
-        slots.withColumn("gap", gap)
-        .withColumn("series", F.last(begins, ignorenulls=True).over(by_date))
-        .drop("title", "gap")
+    first_day = F.coalesce("first_day", "date_posted").cast("string")
+    series = F.coalesce(fingerprint("title", first_day), "text", fingerprint("id"))
+    return salted_join(postings, later_days, ["title", "date_posted"], ["id"], "left").select(
+        "id", "date_posted", "text", series.alias("series")
     )
 
 
-def _shared_texts(postings: DataFrame, slots: DataFrame) -> DataFrame:
-    """Edges that connect all series in which one description occurs."""
-    texts = postings.where(F.isnotnull("text")).select("slot", "text").distinct()
-    uses = checkpointed(
-        salted_join(texts, slots.select("slot", "series"), ["slot"], ["text"]).drop("slot")
-    )
-    shared = (
-        uses.groupBy("text")
-        .agg(F.min("series").alias("a"), F.max("series").alias("last"))
-        .where(F.col("a") != F.col("last"))
-    )
-    return (
-        salted_join(uses, shared, ["text"], ["series"])
-        .select("a", F.col("series").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
+def _text_links(postings: DataFrame) -> DataFrame:
+    """Edges from each series in which a description occurs to the lowest of those series."""
+    uses = postings.select("text", F.col("series").alias("b")).dropna().distinct()
+    shared = uses.groupBy("text").agg(F.min("b").alias("a"), F.count("*").alias("series_count"))
+    links = salted_join(uses, shared.where(F.col("series_count") > 1), ["text"], spread_by=["b"])
+    return links.where(F.col("a") != F.col("b"))

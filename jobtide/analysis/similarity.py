@@ -46,7 +46,7 @@ def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
 
     is_shared = _company_of(0) != _company_of(1)
     twins = sets.where(is_shared).select("skills", "holders", F.lit(1.0).alias("similarity"))
-    matches = twins.union(_verified(_candidates(sets, is_shared), sets))
+    matches = twins.union(_verified(_candidates(sets, is_shared, min_skills), sets))
     other = F.when(_company_of(0) != F.col("company"), 0).otherwise(1)
     return salted_join(listings, matches, ["skills"], spread_by=["id"]).select(
         "id", F.get("holders", other).id.alias("similar_id"), "similarity"
@@ -57,18 +57,20 @@ def _company_of(holder_no: int, holders: str = "holders") -> Column:
     return F.get(holders, holder_no).company
 
 
-def _candidates(sets: DataFrame, is_shared: Column) -> DataFrame:
+def _candidates(sets: DataFrame, is_shared: Column, min_skills: int) -> DataFrame:
     """For each set that only one company has, the representatives that may match it."""
     # A set that several companies have suits everybody, so it gets an owner of its own.
     owner = F.when(is_shared, F.col("set_no")).otherwise(F.xxhash64(_company_of(0)))
-    described = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_no").select(
+    # Each set becomes dozens of rows, which the size of a partition of sets does not show.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    described = sets.repartition(tasks, "set_no").select(
         "set_no",
         F.array_size("skills").alias("size"),
         owner.alias("owner"),
         is_shared.alias("is_shared"),
         F.transform("skills", lambda skill: F.xxhash64(skill)).alias("hashes"),
     )
-    members = _subset_buckets(described).unionByName(
+    members = _subset_buckets(described, min_skills).unionByName(
         _min_hash_buckets(described), allowMissingColumns=True
     )
     # The lowest and the highest owner differ if any two do, so one of them suits each member.
@@ -88,7 +90,7 @@ def _candidates(sets: DataFrame, is_shared: Column) -> DataFrame:
     # certain partner is enough for a set; each merely possible one has to be verified.
     return (
         members.where(~F.col("is_shared"))
-        .join(elected.hint("shuffle_hash"), "bucket")
+        .join(elected.hint("merge"), "bucket")
         .withColumn("partner", partner)
         .where(F.isnotnull("partner") & (is_certain | is_possible))
         .groupBy("set_no", F.when(is_possible, F.col("partner")).alias("unverified"))
@@ -97,8 +99,8 @@ def _candidates(sets: DataFrame, is_shared: Column) -> DataFrame:
     )
 
 
-def _subset_buckets(sets: DataFrame) -> DataFrame:
-    """A bucket for each subset, given by a bit mask, that holds at least half of the set."""
+def _subset_buckets(sets: DataFrame, min_skills: int) -> DataFrame:
+    """A bucket for each subset, given by a bit mask, that is large enough to make a match."""
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), "size").cast("int") - 1)
     chosen = [
         F.when(F.getbit("mask", F.lit(at)) == 1, F.get("hashes", at)).otherwise(0)
@@ -108,7 +110,7 @@ def _subset_buckets(sets: DataFrame) -> DataFrame:
         sets.where(F.col("size") <= MAX_EXACT_SKILLS)
         .withColumn("mask", F.explode(masks))
         .withColumn("overlap", F.bit_count("mask"))
-        .where(2 * F.col("overlap") >= F.col("size"))
+        .where(3 * F.col("overlap") >= F.col("size") + F.greatest("overlap", F.lit(min_skills)))
         .withColumn("bucket", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
         .drop("hashes", "mask")
     )

@@ -29,8 +29,9 @@ def non_empty(text: Column | str) -> Column:
 
 
 def fingerprint(*parts: Column | str) -> Column:
-    """A SHA-256 digest that stands in for long texts as a key; null if any part is null."""
-    return F.unhex(F.sha2(F.concat(*(F.sha2(part, 256) for part in parts)), 256))
+    """128 bits of SHA-256 over whole texts, to stand in for them as a key; null if any is null."""
+    digest = F.sha2(F.concat(*(F.sha2(part, 256) for part in parts)), 256)
+    return F.substring(F.unhex(digest), 1, 16)
 
 
 def constant(value: Any, kind: DataType | str) -> Column:

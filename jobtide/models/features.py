@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.terms import fold_case
 from jobtide.functions.text import WORD_CHARACTER
 from jobtide.operators.salary import with_salary
 
@@ -35,7 +34,7 @@ def split_by_time(label: str, test_from: date) -> Column:
 
 def word_tokens(column: str) -> Column:
     """The distinct words of a text column, ignoring case, marked with the column's name."""
-    text = fold_case(F.coalesce(column, F.lit("")))
+    text = F.lower(F.coalesce(column, F.lit("")))
     return _marked(column, F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0))
 
 

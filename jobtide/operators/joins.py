@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
-_FEWEST_SALTS = 64
+
+ROWS_PER_SALT = 1_000
+_SALTS_PER_REDUCER = 8
+_MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,14 +36,33 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to `table`, which has few rows for each key.
 
-    The rows of a key are dealt over all reducers by a hash of `spread_by`, and a row of `table` is
-    copied only to the salts that ask for it. The salt depends on nothing but the row, so a repeated
-    task deals the same way. `rows` is read twice. `how` is `inner` or one of the left joins.
+    The rows of a hot key are dealt over many reducers by a hash of `spread_by`, and its rows of
+    `table` are copied to each of them. Other keys join as usual: outside the most frequent ones, no
+    key can hold more than a ten-thousandth of the rows. The salt depends on nothing but the data,
+    so a repeated task deals the same way. `how` is `inner` or one of the left joins.
     """
-    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*on)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_REDUCER * reducers))
+    hot_keys = F.broadcast(
+        rows.groupBy(key.alias("_hot_key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(_MOST_HOT_KEYS)
+        .select("_hot_key", salts.alias("_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, key == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    # Both sides must hash a key alike, which takes equal types.
+    table = table.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in on})
+    width = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), width))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), width - 1)))
+    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(

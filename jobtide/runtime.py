@@ -32,6 +32,7 @@ def build_session(
         SparkSession.builder.appName("jobtide")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         .config(map=dict(options or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -74,6 +75,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, which for a scan is that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few splits to occupy the cores, ahead of heavy text work.
 
@@ -82,7 +88,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows

@@ -1,8 +1,15 @@
 """Looking at folders on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its parents."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -17,6 +24,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,6 +9,7 @@ writer at a time.
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from jobtide.operators.joins import broadcast_if_small
-from jobtide.runtime import cached
+from jobtide.runtime import cached, estimated_bytes
 from jobtide.schemas import BOOLEAN
 from jobtide.sources import files
+from jobtide.sources.buckets import MARK_SUCCESS, bucket_count, read_bucketed, write_bucketed
 
-# What a folder holds: all rows, only the rows that changed, or the same rows as before in one piece.
+# What a folder holds: all rows, only those that changed, or the rows so far in one piece.
 _REPLACED, _CHANGED, _COMPACTED = "replaced", "changed", "compacted"
-_FOLDER = re.compile(rf"(\d+)-({_REPLACED}|{_CHANGED}|{_COMPACTED})-?(.*)")
+_FOLDER = re.compile(rf"(\d+)-({_REPLACED}|{_CHANGED}|{_COMPACTED})(?:-(\d+)buckets)?-?(.*)")
 _REMOVED = "_removed"
 
 
@@ -31,6 +33,7 @@ class Commit(NamedTuple):
 
     version: int
     kind: str
+    buckets: int
     label: str
     path: str
 
@@ -76,8 +79,12 @@ class Table:
         return [folder.path for folder in self._folders() if folder.version < oldest_needed]
 
     def _folders(self) -> list[Commit]:
-        found = map(_FOLDER.fullmatch, files.list_names(self.spark, self.path))
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in found if m]
+        found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
+        return [Commit(int(m[1]), m[2], int(m[3] or 0), m[4], f"{self.path}/{m[0]}") for m in found]
+
+    def _next_folder(self, *name_parts: str) -> str:
+        version = 1 + max((folder.version for folder in self._folders()), default=0)
+        return "-".join([f"{self.path}/{version:010d}", *filter(None, name_parts)])
 
     def _history(self, version: int | None = None) -> Iterator[Commit]:
         """The finished writes up to `version`, newest first."""
@@ -100,10 +107,7 @@ class Table:
         return rows if commits else rows.limit(0)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        version = 1 + max((folder.version for folder in self._folders()), default=0)
-        name = "-".join(filter(None, (f"{version:010d}", kind, label)))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        rows.write.options(**MARK_SUCCESS).parquet(self._next_folder(kind, label))
 
 
 class Log(Table):
@@ -117,10 +121,11 @@ class Log(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row for each key, where null is a key value like any other.
+    """A table with one row for each key. With `null_keys`, null is a key value like any other.
 
-    A change writes only the rows that it touches, and readers take the newest row of each key.
-    After `compact_after` changes the table is written again in one piece.
+    A change writes only the rows that it touches, and readers take the newest row of each key. A
+    large table is bucketed by its key, so neither that nor looking up keys shuffles it. It is
+    written again in one piece after `compact_after` changes, or when they add a quarter to it.
     """
 
     def __init__(
@@ -129,71 +134,101 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         key: Sequence[str],
+        null_keys: bool = False,
         compact_after: int = 32,
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.null_keys = null_keys
         self.compact_after = compact_after
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """As `Table.read`; with `matching`, only the rows whose key occurs in that DataFrame."""
-        keys = None if matching is None else broadcast_if_small(matching.select(*self.key))
+        """As `Table.read`; with `matching`, which has each key once, only the rows of its keys."""
+        live = self._live(version)
+        base, changes = self._base(live), self._changes(live)
 
-        def scan(commits: Sequence[Commit], schema: StructType) -> DataFrame:
-            rows = self._scan(commits, schema)
-            return rows if keys is None else self._join_keys(rows, keys, "left_semi")
+        def join_base(keys: DataFrame, how: str) -> DataFrame:
+            # With a hash join only the keys move, and the buckets need not even be sorted.
+            is_bucketed = bool(live) and live[0].buckets > 0
+            return self._join_keys(base, keys.hint("shuffle_hash") if is_bucketed else keys, how)
 
-        live = self._live(version)
-        base = scan([commit for commit in live if commit.kind != _CHANGED], self.schema)
-        with_flag = StructType([*self.schema, StructField(_REMOVED, BOOLEAN)])
-        changes = [
-            scan([commit], with_flag).withColumn("_version", F.lit(commit.version))
-            for commit in live
-            if commit.kind == _CHANGED
-        ]
+        if matching is not None:
+            wanted = broadcast_if_small(matching.select(*self.key))
+            base = join_base(wanted, "left_semi")
+            changes = [self._join_keys(rows, wanted, "left_semi") for rows in changes]
         if not changes:
             return base
         changed = reduce(DataFrame.union, changes)
-        untouched = self._join_keys(base, changed, "left_anti")
+        untouched = join_base(changed, "left_anti")
         if len(changes) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
         return untouched.union(changed.where(~F.col(_REMOVED)).select(*self.schema.names))
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None, label: str = "") -> int:
-        """Put `rows` in place of those with the same keys, as one unit; return how many there were.
+        """Put `rows` in place of those with the same keys, as one unit, and return their number.
 
         Where `remove_if` holds, the key is removed instead. Without rows nothing is written.
         """
         removed = F.lit(False) if remove_if is None else remove_if
         with cached(rows.select(*self.schema.names, removed.alias(_REMOVED))) as change:
             count = change.count()
-            if count:
+            if not count:
+                return 0
+            if self.exists():
                 self._commit(change, _CHANGED, label)
-        if count and len(self._live()) > self.compact_after:
+            else:
+                self.replace(change.where(~F.col(_REMOVED)), label)
+        if self._is_due_for_compaction():
             self.compact()
         return count
 
     def compact(self) -> None:
         """Write the current rows in one piece, so that reading them needs no join."""
-        if any(commit.kind == _CHANGED for commit in self._live()):
+        if len(self._live()) > 1:
             self._commit(self.read(), _COMPACTED, self.label)
 
     def changed_keys(self, since: int) -> DataFrame | None:
-        """The keys touched after version `since`.
+        """The distinct keys touched after version `since`.
 
-        None if that is unknown, because the table was replaced or that version has been expired.
+        None if the table has been replaced since, or if that version can no longer be read.
         """
-        later = []
-        for commit in self._history():
-            if commit.version == since:
-                changes = [change for change in later if change.kind == _CHANGED]
-                return self._scan(changes, self.schema).select(*self.key).distinct()
-            if commit.kind == _REPLACED:
-                break
-            later.append(commit)
-        return None
+        then = self._live(since)
+        later = list(takewhile(lambda commit: commit.version > since, self._history()))
+        is_readable = then and then[0].kind != _CHANGED and then[-1].version == since
+        if not is_readable or any(commit.kind == _REPLACED for commit in later):
+            return None
+        changes = [commit for commit in later if commit.kind == _CHANGED]
+        return self._scan(changes, self.schema).select(*self.key).distinct()
+
+    def _base(self, live: Sequence[Commit]) -> DataFrame:
+        if live and live[0].buckets:
+            return read_bucketed(self.spark, live[0].path, self.schema, self.key, live[0].buckets)
+        return self._scan(live[:1], self.schema)
+
+    def _changes(self, live: Sequence[Commit]) -> list[DataFrame]:
+        schema = StructType([*self.schema, StructField(_REMOVED, BOOLEAN)])
+        return [self._scan([c], schema).withColumn("_version", F.lit(c.version)) for c in live[1:]]
+
+    def _is_due_for_compaction(self) -> bool:
+        base, *changes = self._live()
+        changed = self._scan(changes, self.schema)
+        return len(changes) >= self.compact_after or (
+            bucket_count(changed) > 0
+            and 4 * estimated_bytes(changed) > estimated_bytes(self._scan([base], self.schema))
+        )
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+        # Spark cannot use buckets for a join in which null equals null.
+        buckets = 0 if kind == _CHANGED or self.null_keys else bucket_count(rows)
+        if buckets:
+            folder = self._next_folder(kind, f"{buckets}buckets", label)
+            write_bucketed(rows, folder, self.key, buckets)
+        else:
+            super()._commit(rows, kind, label)
 
     def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if not self.null_keys:
+            return rows.join(keys, self.key, how).select(*rows.columns)
         same_key = [F.equal_null(f"rows.{name}", f"keys.{name}") for name in self.key]
         return rows.alias("rows").join(keys.alias("keys"), same_key, how)

@@ -34,6 +34,7 @@ class Warehouse:
             self.path("marts/weekly_trends"),
             schemas.MARTS["weekly_trends"],
             ["week_start", "skill", "skill_category"],
+            null_keys=True,
         )
 
     def path(self, name: str) -> str:

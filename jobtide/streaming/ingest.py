@@ -83,7 +83,7 @@ def _picked_so_far(pages: KeyedTable, arrived: DataFrame, settings: CrawlSetting
     own_id = listing_id_of_url(F.col("url"), settings.base_url)
     attempts = arrived.withColumn("affected_ids", F.array_compact(F.array_append("cards.id", own_id)))
     return (
-        attempts.unionByName(pages.read(matching=arrived))
+        attempts.unionByName(pages.read(matching=arrived.select(*PAGE_KEY).distinct()))
         .groupBy(*PAGE_KEY)
         .agg(
             best_attempt([name for name in arrived.columns if name not in PAGE_KEY]).alias("best"),

@@ -61,7 +61,8 @@ def apply_batches(warehouse: Warehouse, batches: DataFrame) -> None:
         *(last_value(column, FEED_ORDER) for column in MERGED_COLUMNS),
         *(F.max(position_if_set(column, FEED_ORDER)).alias(at) for column, at in _SET_AT.items()),
     )
-    with cached(_without_outdated(arrived, positions.read(matching=accepted))) as latest:
+    held = positions.read(matching=accepted.select("id").distinct())
+    with cached(_without_outdated(arrived, held)) as latest:
         if positions.upsert(latest):
             warehouse.listings.upsert(overlay(warehouse.listings.read(matching=latest), latest))
 

@@ -1,5 +1,7 @@
 """Comparing results as unordered collections of rows."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -26,6 +28,13 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence | Mapping]) -> Non
     assert len(actual) == len(wanted), f"{len(actual)} rows, not {len(wanted)}"
 
 
+def explained(frame: DataFrame) -> str:
+    """The physical plan with the details of each operator."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB over the inputs of a dataset."""
     connection = duckdb.connect()

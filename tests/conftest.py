@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from jobtide.operators import joins, matching
 from jobtide.runtime import build_session
+from jobtide.sources import tables
 from jobtide.sources.tables import Table
 from jobtide.sources.warehouse import Warehouse
 from tests import made_up
@@ -15,7 +16,12 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     options = {
+        # Many short queries run fastest with little memory to touch and quick compilation.
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-Xmn384m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+        ),
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any timestamp that is shifted by mistake.
@@ -57,8 +63,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts and many partitions."""
+    """Make small data take the paths of large data: no broadcasts, but salts, buckets and slices."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(tables, "bucket_count", lambda rows: 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

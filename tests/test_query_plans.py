@@ -1,12 +1,11 @@
 """Properties of the physical plans that decide how the queries behave on large data."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from jobtide.queries import crawl, demand, feed, learned, market, marts, monitoring, reports, stacks
+from tests.compare import explained
 
 # Queries that search descriptions for skills.
 SEARCHING = [
@@ -55,12 +54,6 @@ PYTHON = re.compile("EvalPython|InArrow|InPandas")
 SEARCH = re.compile(r"regexp_extract_all\(concat\( , coalesce\((?:CASE WHEN .*? THEN )?description_raw")
 
 
-def explained(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
-
-
 def tree_of(plan):
     """The operators of a plan from the result down to the scan, without their details."""
     return "\n".join(re.findall(r"(?m)^.* \(\d+\)$", plan))

@@ -1,14 +1,17 @@
 """Stored tables change in whole steps, and a change writes only the rows that it touches."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from jobtide.operators import joins
 from jobtide.schemas import INT, TEXT, struct
+from jobtide.sources import buckets
 from jobtide.sources.tables import KeyedTable, Log
-from tests.compare import rows_of
+from tests.compare import explained, rows_of
 from tests.conftest import Stopped
 from tests.made_up import frame
 
@@ -22,7 +25,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], compact_after=3)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], True, compact_after=3)
     table.create(rows(("a", 1), ("b", 2), (None, 3), ("", 4)))
     return table
 
@@ -91,3 +94,39 @@ def test_a_log_ignores_the_repeat_of_its_last_append(spark, tmp_path, rows):
     for label in ("first", "second", "second"):
         log.append(rows(("a", 1)), label)
     assert rows_of(log.read()) == [("a", 1)] * 2
+
+
+def test_changed_keys_are_unknown_once_their_version_is_expired(table, rows):
+    for value in range(3):
+        table.upsert(rows(("a", value)))
+    Path(table.superseded()[0], "_SUCCESS").unlink()
+    assert table.changed_keys(since=2) is None
+
+
+def numbered_rows(spark, folder, count, value):
+    rows = spark.range(count).select(F.md5(F.col("id").cast("string")), F.lit(value))
+    rows.toDF(*SCHEMA.names).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def test_a_large_table_is_bucketed_and_then_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 32_000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, str(tmp_path / "it's large"), SCHEMA, ["key"])
+    table.create(numbered_rows(session, tmp_path / "all", 20_000, 0))
+    some = numbered_rows(session, tmp_path / "some", 500, 1)
+    table.upsert(some)
+
+    # A later application finds no entry in the catalog; the files of an external table stay.
+    for entry in session.sql("SHOW TABLES LIKE 'jobtide_*'").collect():
+        session.sql(f"DROP TABLE {entry.tableName}")
+    for rows, counts in [(table.read(), {0: 19_500, 1: 500}), (table.read(1, some), {0: 500})]:
+        assert dict(rows.groupBy("value").count().collect()) == counts
+        plan = explained(rows)
+        assert "Bucketed: true" in plan and not re.search(r"(Exchange|Sort)\nInput .*value#", plan)
+
+    table.upsert(numbered_rows(session, tmp_path / "half", 10_000, 2))
+    assert len(table.superseded()) == 3
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 10_000, 2: 10_000}

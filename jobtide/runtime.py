@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from jobtide.settings import SettingError
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Spark does not cut files into splits smaller than this.
@@ -101,10 +100,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run the independent Spark actions `action(item)` side by side; results keep their order."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, and give their results in the same order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -25,4 +25,7 @@ def stream_input(
 def read_saved_pages(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
     """One row for each UTF-8 file below `folder`: its path as `file` and its whole text as `html`."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    # Spark gives a task only 32 small files, which is less work than starting it.
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 32)
+    files = files.coalesce(tasks)
     return files.select(F.col("path").alias("file"), F.col("content").cast("string").alias("html"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from jobtide.operators.batches import FEED_ORDER, split_batches
 from jobtide.operators.merge import MERGED_COLUMNS, last_value, overlay, position_if_set
 from jobtide.plans.trends import refresh_trends
-from jobtide.runtime import cached
+from jobtide.runtime import cached, concurrently
 from jobtide.schemas import BATCHES, TEXT, struct
 from jobtide.sources.tables import KeyedTable
 from jobtide.sources.warehouse import Warehouse
@@ -48,23 +48,31 @@ def stream_weekly_trends(
 
 
 def apply_batches(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Merge batches into the listings as if they had come in their place in the feed.
-
-    The positions are written first and a record wins against its own position, so repeating the
-    call after a stop at any point ends in the same tables.
-    """
+    """Merge batches into the listings as if they had come in their place in the feed."""
+    with cached(batches):
+        accepted, rejected = split_batches(batches)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.rejected_batches.upsert(rejected),
+            lambda: _merge_by_position(warehouse, accepted),
+        )
+
+
+def _merge_by_position(warehouse: Warehouse, records: DataFrame) -> None:
+    """A record wins against its own position, so this can be repeated after a stop anywhere."""
     positions = KeyedTable(warehouse.spark, warehouse.path("streams/positions"), _POSITIONS, ["id"])
-    accepted, rejected = split_batches(batches)
-    warehouse.rejected_batches.upsert(rejected)
-
-    arrived = accepted.groupBy("id").agg(
+    arrived = records.groupBy("id").agg(
         *(last_value(column, FEED_ORDER) for column in MERGED_COLUMNS),
         *(F.max(position_if_set(column, FEED_ORDER)).alias(at) for column, at in _SET_AT.items()),
     )
-    held = positions.read(matching=accepted.select("id").distinct())
+    held = positions.read(matching=records.select("id").distinct())
     with cached(_without_outdated(arrived, held)) as latest:
-        if positions.upsert(latest):
-            warehouse.listings.upsert(overlay(warehouse.listings.read(matching=latest), latest))
+        listings = overlay(warehouse.listings.read(matching=latest), latest)
+        concurrently(
+            warehouse.spark,
+            lambda: positions.upsert(latest),
+            lambda: warehouse.listings.upsert(listings),
+        )
 
 
 def _without_outdated(arrived: DataFrame, held: DataFrame) -> DataFrame:

@@ -16,11 +16,9 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     options = {
-        # Many short queries run fastest with little memory to touch and quick compilation.
+        # Many short queries run fastest with little fresh memory to touch.
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": (
-            "-Xmn384m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-        ),
+        "spark.driver.extraJavaOptions": "-Xms2g -Xmn384m -XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -90,24 +88,22 @@ class Stopped(Exception):
 
 
 @pytest.fixture
-def stop_at_write(monkeypatch) -> Callable[[int], None]:
-    """Arrange for the n-th write to any table from now on to be cut off halfway, once."""
-    commit, writes_left = Table._commit, 0
+def stop_at_write(monkeypatch) -> Callable[..., None]:
+    """Arrange for a write to the named table to be cut off halfway, after `skip` good ones."""
+    commit, good_writes = Table._commit, {}
 
     def fragile_commit(table: Table, *arguments) -> None:
-        nonlocal writes_left
-        writes_left -= 1
-        if writes_left == 0:
+        name = Path(table.path).name
+        if good_writes.get(name) == 0:
+            del good_writes[name]
             folder = Path(table.path, f"{table.version + 1:010d}-changed")
             folder.mkdir(parents=True, exist_ok=True)
             # A made-up, broken file such as a killed task leaves behind.
             (folder / "part-0.parquet").write_text("cut off")
             raise Stopped
+        if name in good_writes:
+            good_writes[name] -= 1
         commit(table, *arguments)
 
-    def arrange(number: int) -> None:
-        nonlocal writes_left
-        writes_left = number
-
     monkeypatch.setattr(Table, "_commit", fragile_commit)
-    return arrange
+    return lambda name, skip=0: good_writes.update({name: skip})

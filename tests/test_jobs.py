@@ -93,12 +93,12 @@ def test_the_weekly_run_reports_every_stage_and_can_be_repeated(stocked):
         assert rows_of(frequency, "skill", "listing_count") == [("Go", 2), ("Rust", 1)]
 
 
-@pytest.mark.parametrize("write", [1, 3, 6])
-def test_the_weekly_run_halts_at_a_stop_and_ends_the_same_when_restarted(stocked, stop_at_write, write):
-    stop_at_write(write)
+@pytest.mark.parametrize(("table", "marts"), [("listings", 0), ("dictionary", 0), ("skill_salary", 4)])
+def test_a_stopped_weekly_run_ends_the_same_when_restarted(stocked, stop_at_write, table, marts):
+    stop_at_write(table)
     with pytest.raises(Stopped):
         run_weekly(stocked)
-    assert sum(mart.exists() for mart in stocked.marts.values()) == (4 if write > 3 else 0)
+    assert sum(mart.exists() for mart in stocked.marts.values()) == marts
     assert run_weekly(stocked).passed
     frequency = stocked.marts["skill_frequency"].read()
     assert rows_of(frequency, "skill", "listing_count") == [("Go", 2), ("Rust", 1)]
@@ -165,9 +165,9 @@ def test_a_backfill_reports_its_work_and_can_be_repeated(spark, stocked):
     assert repaired == ("c", date(2025, 7, 1), "Salary: $80k", MONDAY)
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_retention_neither_loses_nor_doubles_a_listing_after_a_stop(stocked, stop_at_write, write):
-    stop_at_write(write)
+@pytest.mark.parametrize("table", ["archive", "listings"])
+def test_retention_neither_loses_nor_doubles_a_listing_after_a_stop(stocked, stop_at_write, table):
+    stop_at_write(table)
     with pytest.raises(Stopped):
         upkeep.apply_retention(stocked, TODAY)
     assert [upkeep.apply_retention(stocked, TODAY) for _ in range(2)] == [1, 0]
@@ -180,8 +180,9 @@ def test_reports_are_exported_with_a_header_and_in_order(stocked, tmp_path):
     for period in (DateRange.ending(TODAY), DateRange.ending(date(2000, 1, 1))):
         folder = tmp_path / str(period.end)
         for name, report in serve.export_reports(stocked, period, str(folder)).items():
-            lines = []
-            for part in sorted(Path(folder, name).glob("*.csv")):
+            lines, parts = [], sorted(Path(folder, name).glob("*.csv"))
+            assert parts
+            for part in parts:
                 header, *rows = csv.reader(part.read_text().splitlines())
                 assert header == report.columns
                 lines += rows

@@ -3,8 +3,7 @@
 import importlib
 import inspect
 import pkgutil
-
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 import jobtide.queries
 from jobtide.queries import crawl, feed, market, reports, stacks
@@ -40,11 +39,22 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+def compare_all(spark, data_dir, queries, subtests):
+    """Run the queries side by side, since each alone leaves most cores idle, and judge each one."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        outcomes = {query: pool.submit(compare, query) for query in queries}
+    for query, outcome in outcomes.items():
+        with subtests.test(query.__name__):
+            outcome.result()
+
+
+def test_queries_match_their_sql(spark, data_dir, subtests):
+    compare_all(spark, data_dir, STATED, subtests)
 
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_query_matches_its_sql_on_the_path_for_large_data(spark, odd_data, as_if_large, query):
-    assert_matches_sql(query(spark, odd_data), odd_data, STATED[query])
+def test_queries_match_their_sql_on_the_path_for_large_data(spark, odd_data, as_if_large, subtests):
+    compare_all(spark, odd_data, SIZE_DEPENDENT, subtests)

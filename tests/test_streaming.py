@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -60,11 +61,11 @@ def captures(spark, tmp_path):
 
 @pytest.fixture
 def run_with_stops(stop_at_write):
-    """Run a stream to its end, killing it at each of the given writes on the way."""
+    """Run a stream to its end, killing it at a write to each named table after some good ones."""
 
-    def run(start, *writes):
-        for write in writes:
-            stop_at_write(write)
+    def run(start, **good_writes):
+        for table, skip in good_writes.items():
+            stop_at_write(table, skip)
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 start().awaitTermination()
         start().awaitTermination()
@@ -92,7 +93,8 @@ def test_listings_quarantine_and_trends(spark, odd_data, warehouse, batches, run
     warehouse.listings.create(dataset.table(spark, odd_data, "raw_listings"))
     warehouse.dictionary.replace(dataset.table(spark, odd_data, "skills"))
     batches.deliver_scrambled(odd_data)
-    run_with_stops(lambda: load.stream_weekly_trends(warehouse, batches.stream), 3, 3, 4, 7)
+    start = partial(load.stream_weekly_trends, warehouse, batches.stream)
+    run_with_stops(start, listings=0, weekly_trends=0, positions=1)
     assert_matches_sql(warehouse.listings.read(), odd_data, feed.LOAD_LISTING_BATCHES_SQL)
     assert_matches_sql(warehouse.trends.read(), odd_data, feed.LOADED_TRENDS_SQL)
     rejected = f"SELECT DISTINCT * FROM listing_batches ANTI JOIN ({feed.ACCEPTED_RECORDS_SQL}) USING (batch_id)"
@@ -115,7 +117,7 @@ def test_nothing_survives_from_a_replaced_attempt(spark, warehouse, captures, ru
     assert rows_of(warehouse.listings.read(), "id", "title") == [("ghost", "Engineer"), ("known", "Wrong")]
 
     captures.deliver(capture("/a?page=1", modern_card("real"), attempt=1))
-    run_with_stops(start, 2)
+    run_with_stops(start, listings=0)
     listings = warehouse.listings.read()
     assert rows_of(listings, "id", "description_raw") == [("known", None), ("real", "Early")]
     assert_rows(listings.where("id = 'known'"), stored)
@@ -135,7 +137,8 @@ def test_streamed_captures_end_as_the_batch_ingest(spark, request, odd_data, war
 def test_mention_log(spark, odd_data, warehouse, batches, run_with_stops, either_matcher):
     skills = dataset.table(spark, odd_data, "skills")
     batches.deliver_scrambled(odd_data)
-    run_with_stops(lambda: tracking.stream_skill_mentions(warehouse, batches.stream, skills), 2)
+    start = partial(tracking.stream_skill_mentions, warehouse, batches.stream, skills)
+    run_with_stops(start, skill_mentions=1)
     by_record = f"(SELECT * REPLACE (struct_pack(batch_id, seq, id, flushed_at) AS id) FROM {SIGHTINGS})"
     sql = f"""
         SELECT DISTINCT id.batch_id, id.seq, skill, id.id AS listing_id, id.flushed_at
@@ -145,7 +148,8 @@ def test_mention_log(spark, odd_data, warehouse, batches, run_with_stops, either
 
 def test_sightings(odd_data, warehouse, batches, run_with_stops):
     batches.deliver_scrambled(odd_data)
-    run_with_stops(lambda: tracking.stream_listing_sightings(warehouse, batches.stream), 2)
+    start = partial(tracking.stream_listing_sightings, warehouse, batches.stream)
+    run_with_stops(start, listing_sightings=1)
     sql = f"""
         SELECT id, min(flushed_at) AS first_seen_at, max(flushed_at) AS last_seen_at,
                count(*) AS sightings, count(DISTINCT date_trunc('week', flushed_at)) AS weeks_seen
@@ -155,7 +159,8 @@ def test_sightings(odd_data, warehouse, batches, run_with_stops):
 
 def test_category_volume(odd_data, warehouse, batches, run_with_stops):
     batches.deliver_scrambled(odd_data)
-    run_with_stops(lambda: tracking.stream_category_volume(warehouse, batches.stream), 2)
+    start = partial(tracking.stream_category_volume, warehouse, batches.stream)
+    run_with_stops(start, category_volume=1)
     sql = f"""
         SELECT date_trunc('week', flushed_at)::DATE AS week_start, category,
                count(DISTINCT id) AS listing_count
@@ -165,7 +170,8 @@ def test_category_volume(odd_data, warehouse, batches, run_with_stops):
 
 def test_block_rate(odd_data, warehouse, captures, run_with_stops):
     captures.deliver_scrambled(odd_data)
-    run_with_stops(lambda: tracking.stream_block_rate(warehouse, captures.stream, SETTINGS), 2)
+    start = partial(tracking.stream_block_rate, warehouse, captures.stream, SETTINGS)
+    run_with_stops(start, block_rate=1)
     sql = f"""
         SELECT date_trunc('hour', fetched_at) AS hour_start, count(*) AS fetches,
                count(marker) AS blocked, count(*) - count(html) AS failed,

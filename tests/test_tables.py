@@ -64,7 +64,7 @@ def test_a_reader_keeps_its_version_while_the_table_changes(table, rows):
 
 def test_a_write_that_is_cut_off_is_never_seen(table, rows, stop_at_write):
     before = rows_of(table.read())
-    stop_at_write(1)
+    stop_at_write("table")
     with pytest.raises(Stopped):
         table.upsert(rows(("a", 10)))
     with pytest.raises(PySparkException):

@@ -163,7 +163,8 @@ def top_skills_by_category(tagged: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.count("*").alias("listing_count"))
     )
     # The row that counts all listings has the highest count and a null skill, so it comes first.
-    ranking = Window.partitionBy("category", "month_start").orderBy(F.desc("listing_count"), "skill")
+    group = Window.partitionBy("category", "month_start")
+    ranking = group.orderBy(F.desc("listing_count"), "skill")
     return counts.select(
         "category",
         "month_start",

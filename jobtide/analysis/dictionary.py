@@ -17,7 +17,9 @@ _NAME_IN_CONTEXT = rf"({_CONTEXT})\h*+({_NAME_WORD}(?: {_NAME_WORD})*+)"
 
 def dictionary_change_impact(listings: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """For each skill of either edition, how it changes and how many listings mention it."""
-    editions = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    editions = old.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True))
+    )
     entries = checkpointed(
         editions.where(F.isnotnull("skill"))
         .groupBy("skill", "category")
@@ -98,8 +100,11 @@ def suggest_new_skills(
         F.count_distinct("id").alias("listing_count"),
         F.count_distinct("company").alias("employer_count"),
     )
+    # A known phrase that a line break has cut in two would otherwise come back as two new names.
+    known_words = dictionary.select(F.explode(F.split(F.lower("skill"), " ")).alias("key"))
     return (
-        scores.join(reach.where(F.col("employer_count") >= min_employers), "key")
+        scores.join(known_words.distinct(), "key", "left_anti")
+        .join(reach.where(F.col("employer_count") >= min_employers), "key")
         .join(_likeliest_categories(occurrences), "key", "left")
         .select(
             "candidate",
@@ -137,7 +142,7 @@ def _names_in_context(tagged: DataFrame) -> DataFrame:
 
 
 def _likeliest_categories(occurrences: DataFrame) -> DataFrame:
-    """For each name, the category seen with it most often beyond what its overall share predicts."""
+    """For each name, the category seen with it most beyond what its overall share predicts."""
     seen = checkpointed(
         occurrences.select("key", F.explode("categories").alias("category"))
         .groupBy("key", "category")

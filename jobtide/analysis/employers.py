@@ -87,11 +87,12 @@ def employer_sketches(tagged: DataFrame, precision: int = 14) -> DataFrame:
 
 def monthly_employers(sketches: DataFrame) -> DataFrame:
     """The estimated number of distinct employers for each skill and month."""
-    return sketches.select("skill", "month_start", F.hll_sketch_estimate("sketch").alias("employers"))
+    estimate = F.hll_sketch_estimate("sketch")
+    return sketches.select("skill", "month_start", estimate.alias("employers"))
 
 
 def employers_over(sketches: DataFrame, months: DateRange | None = None) -> DataFrame:
-    """The estimated distinct employers of each skill over the months that begin in a range, or all."""
+    """Each skill's estimated distinct employers over the months that begin in a range, or all."""
     chosen = filter_date_range(sketches, "month_start", months) if months else sketches
     merged = F.hll_union_agg("sketch")
     return chosen.groupBy("skill").agg(F.hll_sketch_estimate(merged).alias("employers"))

@@ -15,7 +15,7 @@ _QUARTILES = {"pay_p25": 0.25, "pay_p50": 0.5, "pay_p75": 0.75}
 
 
 def with_facets(listings: DataFrame, facet_terms: DataFrame) -> DataFrame:
-    """Add `seniority` and `region`: the value of the matching term with the lowest rank, or null."""
+    """Add `seniority` and `region`: the value of the matching term of lowest rank, or null."""
     terms = term_matcher(
         facet_terms.dropna().select("term_rank", "facet_value", "facet", "term"), "term"
     )

@@ -1,42 +1,14 @@
-"""What skills pay, by measures that stray numbers do not distort, and salary text made comparable."""
+"""What skills pay, by measures that stray numbers do not distort."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import constant, non_empty
 from jobtide.operators.joins import broadcast_if_small
 from jobtide.operators.marts import MIN_COOCCURRENCE, skill_pairs
 from jobtide.operators.matching import listing_skills, skill_set
 from jobtide.operators.ordering import exact_quantiles
 from jobtide.operators.salary import salaried
 from jobtide.runtime import checkpointed
-from jobtide.schemas import MONEY
-
-# How a pay period is worded, and how many of it make a working year. Without one, pay is yearly.
-PAY_PERIODS = {
-    "hour": (r"hourly|(?:per|an|each|/)\s*(?:hour|hr|h)", 2080),
-    "day": (r"daily|(?:per|a|each|/)\s*day", 260),
-    "week": (r"weekly|(?:per|a|each|/)\s*(?:week|wk)", 52),
-    "month": (r"monthly|(?:per|a|each|/)\s*(?:month|mo)", 12),
-}
-CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP"}
-CURRENCY_CODES = ("USD", "EUR", "GBP", "CAD", "AUD", "CHF")
-
-# Words for money that is not the pay itself, and for numbers that are not money.
-_NOT_PAY = (
-    r"(?i)\b(?:allowance|stipend|budget|bonus|equity|pension|match|requisition|reference|ref)\b"
-)
-_PENSION_PLAN = r"(?i)(?<![$€£\d,.-])\b(?:401\s?\(?k|403\s?\(?b)\b\)?"
-_CLAUSE_BREAK = r"(?iU)[;(\n]|,\s|\s(?:plus|\+|with)\s|\sand\s(?=\p{L})"
-
-_CODE = rf"\b(?:{'|'.join(CURRENCY_CODES)})(?!\p{{L}})"
-_SIGN = f"[{''.join(CURRENCY_SIGNS)}]"
-_FIGURE = r"([0-9]++(?:[.,][0-9]++)*+)\s*+(k\b)?"
-_RANGE = rf"(?iU){_FIGURE}(?:\s*(?:{_CODE})?\s*(?:[-–—]|to|and)\s*(?:{_SIGN}|{_CODE})?\s*{_FIGURE})?"
-_RANGE_WITH_CURRENCY = rf"(?iU)(?:(?:{_SIGN}|{_CODE})\s*)?{_RANGE}(?:\+?\s*(?:{_SIGN}|{_CODE}))?"
-_MONEY = rf"(?iU)(?:{_SIGN}|{_CODE})\s*[0-9]|[0-9]\s*(?:k\b|\+?\s*(?:{_SIGN}|{_CODE}))"
 
 
 def skill_pair_salary(tagged: DataFrame, min_listings: int = MIN_COOCCURRENCE) -> DataFrame:
@@ -67,77 +39,8 @@ def approx_salary_quantiles(tagged: DataFrame, rank_error: float = 0.001) -> Dat
         .groupBy("skill")
         .agg(
             F.count("*").alias("listing_count"),
-            *(estimates[at].alias(name) for at, name in enumerate(("pay_p10", "pay_p50", "pay_p90"))),
+            estimates[0].alias("pay_p10"),
+            estimates[1].alias("pay_p50"),
+            estimates[2].alias("pay_p90"),
         )
     )
-
-
-def normalize_salaries(
-    listings: DataFrame,
-    usd_rates: Mapping[str, float] | None = None,
-    plausible: tuple[float, float] = (5_000, 2_000_000),
-) -> DataFrame:
-    """For each listing with salary text, the pay that it states as a yearly range in US dollars.
-
-    The text is cut into clauses, and the first that names money and is not about an allowance, a
-    bonus, a pension plan or a reference number is read. `usd_rates` gives the dollars for one unit
-    of other currencies. `status` is `ok`, or says why there is no range: `no_amount`, `not_pay`,
-    `unknown_currency` or `implausible`.
-    """
-    clauses = F.split(F.regexp_replace("salary_raw", _PENSION_PLAN, ";pension"), _CLAUSE_BREAK)
-    read = (
-        listings.where(F.isnotnull("salary_raw"))
-        .select("id", "salary_raw", F.filter(clauses, lambda c: c.rlike(_MONEY)).alias("money"))
-        .withColumn("clause", F.get(F.filter("money", lambda c: ~c.rlike(_NOT_PAY)), 0))
-        .withColumns(_stated_pay(F.col("clause")))
-    )
-    rate = constant({"USD": 1.0, **(usd_rates or {})}, "map<string,double>")[F.col("currency")]
-    per_year = {"year": 1} | {period: times for period, (_, times) in PAY_PERIODS.items()}
-    factor = rate * constant(per_year, "map<string,int>")[F.col("pay_period")]
-    low, high = F.least("first", "second") * factor, F.greatest("first", "second") * factor
-    status = (
-        F.when(F.array_size("money") == 0, "no_amount")
-        .when(F.isnull("clause"), "not_pay")
-        .when(F.isnull(rate), "unknown_currency")
-        .when(low.between(*plausible) & high.between(*plausible), "ok")
-        .otherwise("implausible")
-    )
-    is_ok = F.col("status") == "ok"
-    return read.withColumn("status", status).select(
-        "id",
-        "salary_raw",
-        "status",
-        F.col("currency").alias("stated_currency"),
-        F.col("pay_period").alias("stated_period"),
-        F.when(is_ok, low).cast(MONEY).alias("yearly_min_usd"),
-        F.when(is_ok, high).cast(MONEY).alias("yearly_max_usd"),
-    )
-
-
-def _stated_pay(clause: Column) -> dict[str, Column]:
-    """The one or two figures of a clause, with their currency and pay period."""
-    # Numbers before the money, as in "Level 3 pays $90k", are skipped.
-    ranges = F.regexp_extract_all(clause, F.lit(_RANGE_WITH_CURRENCY), 0)
-    stated = F.get(F.filter(ranges, lambda text: text.rlike(_MONEY)), 0)
-    first, first_k, second, second_k = (F.regexp_extract(stated, _RANGE, at) for at in (1, 2, 3, 4))
-    # In "$58-70k" the k belongs to both figures.
-    first_in_thousands = (first_k != "") | ((second_k != "") & (_number(first) < 1000))
-
-    code = F.upper(non_empty(F.regexp_extract(clause, f"(?i){_CODE}", 0)))
-    sign = constant(CURRENCY_SIGNS, "map<string,string>")[F.regexp_extract(clause, _SIGN, 0)]
-    periods = [
-        F.when(clause.rlike(rf"(?iU)(?:\b|(?=/))(?:{wording})\b"), period)
-        for period, (wording, _) in PAY_PERIODS.items()
-    ]
-    return {
-        "first": _number(first) * F.when(first_in_thousands, 1000).otherwise(1),
-        "second": _number(second) * F.when(second_k != "", 1000).otherwise(1),
-        "currency": F.when(clause.isNotNull(), F.coalesce(code, sign, F.lit("USD"))),
-        "pay_period": F.when(clause.isNotNull(), F.coalesce(*periods, F.lit("year"))),
-    }
-
-
-def _number(figure: Column) -> Column:
-    """A comma or point before exactly three digits groups thousands; any other marks decimals."""
-    ungrouped = F.regexp_replace(figure, r"[.,](?=[0-9]{3}(?![0-9]))", "")
-    return F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast("double")

@@ -1,29 +1,32 @@
 """For each listing, one at another employer that asks for largely the same skills.
 
-Two skill sets match if they share at least half of their union, which is the case exactly when
-their sizes add up to at most three times their overlap. Only one match is wanted, so no pairs are
-listed. Sets are put into buckets, each bucket elects a few representatives with an aggregate, and a
-set is compared with the representatives of its buckets. The work is linear in the number of sets.
-
-Up to `MAX_EXACT_SKILLS`, a set's buckets are all its subsets that could be an overlap, which finds
-every match between two such sets. Larger sets have too many subsets. They use min-hash buckets of
-several depths (an LSH forest; Bawa, Condie and Ganesan, 2005), which can miss a match. Every match
-that is returned has been verified.
+Two skill sets match if they share at least half of their union. Only one match is wanted, so no
+pairs are listed, and the work is linear in the number of distinct sets. There are three steps:
+
+1. A set that several companies have matches itself.
+2. Sets are sorted in a few pseudo-random orders of the skills and compared with their neighbours.
+   Similar sets are likely to begin alike, as in min-hashing, so this cheaply settles most.
+3. For the rest, every subset that could be an overlap is looked up. That is exact between sets of
+   up to `MAX_EXACT_SKILLS`.
+
+Larger sets have too many subsets. They take part in more orders instead, and a match of theirs can
+be missed. Every match that is returned has been verified.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.analysis.employers import with_employer
-from jobtide.operators.joins import salted_join
+from jobtide.operators.joins import fits_broadcast, salted_join
 from jobtide.operators.matching import skill_set
-from jobtide.runtime import checkpointed
+from jobtide.operators.ordering import SLICE, in_slices
+from jobtide.runtime import checkpointed, shuffle_partitions
 
 MAX_EXACT_SKILLS = 12
-_HASH_ORDERS = 16
-_DEPTHS = (2, 3, 4, 6)
+_MIN_SIMILARITY = 0.5
+_ORDERS, _ORDERS_FOR_LARGE_SETS = 4, 32
 
 
 def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
@@ -36,45 +39,86 @@ def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
     listings = checkpointed(
         with_employer(tagged).select("id", "company", F.explode(enough).alias("skills"))
     )
-    # The first and the last holder of a set are at different companies if any two are.
-    holder = F.struct("company", "id")
-    sets = checkpointed(
-        listings.groupBy("skills")
-        .agg(F.array(F.min(holder), F.max(holder)).alias("holders"))
-        .withColumn("set_no", F.xxhash64("skills"))
-    )
+    sets = checkpointed(_distinct_sets(listings))
+
+    twins = sets.where("is_shared").select("set_no", F.col("set_no").alias("partner"))
+    settled = checkpointed(twins.union(_neighbour_partners(sets)))
+    unsettled = sets.join(settled, "set_no", "left_anti")
+    partners = checkpointed(settled.union(_subset_partners(unsettled, sets, min_skills)))
 
-    is_shared = _company_of(0) != _company_of(1)
-    twins = sets.where(is_shared).select("skills", "holders", F.lit(1.0).alias("similarity"))
-    matches = twins.union(_verified(_candidates(sets, is_shared, min_skills), sets))
-    other = F.when(_company_of(0) != F.col("company"), 0).otherwise(1)
+    theirs = sets.select(F.col("set_no").alias("partner"), F.struct("*").alias("other"))
+    matches = (
+        salted_join(partners, theirs, ["partner"], spread_by=["set_no"])
+        .join(sets.select("set_no", "skills"), "set_no")
+        .withColumn("similarity", _jaccard("skills", "other.skills"))
+        .where(F.col("similarity") >= _MIN_SIMILARITY)
+        .select("skills", "other.first", "other.last", "similarity")
+    )
+    first_suits = F.col("first.company") != F.col("company")
+    similar_id = F.when(first_suits, F.col("first.id")).otherwise(F.col("last.id"))
     return salted_join(listings, matches, ["skills"], spread_by=["id"]).select(
-        "id", F.get("holders", other).id.alias("similar_id"), "similarity"
+        "id", similar_id.alias("similar_id"), "similarity"
     )
 
 
-def _company_of(holder_no: int, holders: str = "holders") -> Column:
-    return F.get(holders, holder_no).company
+def _jaccard(one: Column | str, other: Column | str) -> Column:
+    return F.array_size(F.array_intersect(one, other)) / F.array_size(F.array_union(one, other))
 
 
-def _candidates(sets: DataFrame, is_shared: Column, min_skills: int) -> DataFrame:
-    """For each set that only one company has, the representatives that may match it."""
-    # A set that several companies have suits everybody, so it gets an owner of its own.
-    owner = F.when(is_shared, F.col("set_no")).otherwise(F.xxhash64(_company_of(0)))
-    # Each set becomes dozens of rows, which the size of a partition of sets does not show.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    described = sets.repartition(tasks, "set_no").select(
-        "set_no",
-        F.array_size("skills").alias("size"),
-        owner.alias("owner"),
-        is_shared.alias("is_shared"),
-        F.transform("skills", lambda skill: F.xxhash64(skill)).alias("hashes"),
+def _distinct_sets(listings: DataFrame) -> DataFrame:
+    """Each set with its `first` and `last` holder, who are at different companies if any two are.
+
+    Two sets can serve each other if their `owner` differs. That stands for the one company of a
+    set; a set that `is_shared` suits everybody, and so gets an owner of its own.
+    """
+    holder = F.struct("company", "id")
+    is_shared = F.col("first.company") != F.col("last.company")
+    set_no = F.xxhash64("skills")
+    owner = F.when(is_shared, set_no).otherwise(F.xxhash64("first.company"))
+    return (
+        listings.groupBy("skills")
+        .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
+        .withColumns({"set_no": set_no, "is_shared": is_shared, "owner": owner})
     )
-    members = _subset_buckets(described, min_skills).unionByName(
-        _min_hash_buckets(described), allowMissingColumns=True
+
+
+def _neighbour_partners(sets: DataFrame) -> DataFrame:
+    """A `partner` for each set that matches the nearest set of another owner in some order."""
+    is_large = F.array_size("skills") > MAX_EXACT_SKILLS
+    orders = F.sequence(F.lit(1), F.when(is_large, _ORDERS_FOR_LARGE_SETS).otherwise(_ORDERS))
+    shuffled = F.sort_array(F.transform("skills", lambda skill: F.xxhash64(skill, "order")))
+    rows = in_slices(
+        sets.withColumn("order", F.explode(orders)).select(
+            "order", shuffled.alias("hashes"), "set_no", "owner", "is_shared"
+        ),
+        ["order", "hashes"],
+    ).repartitionById(shuffle_partitions(sets.sparkSession), SLICE)
+    for side, direction in (("before", F.asc), ("after", F.desc)):
+        line = Window.partitionBy(SLICE, "order").orderBy(direction("hashes"))
+        previous = F.lag(F.struct("set_no", "hashes", "owner")).over(line)
+        stranger = F.when(F.col(side).owner != F.col("owner"), F.col(side))
+        rows = rows.withColumn(side, previous)
+        rows = rows.withColumn(side, F.last(stranger, ignorenulls=True).over(line))
+    return (
+        rows.where(~F.col("is_shared"))
+        .withColumn("near", F.explode(F.array("before", "after")))
+        .where(_jaccard("hashes", "near.hashes") >= _MIN_SIMILARITY)
+        .groupBy("set_no")
+        .agg(F.min("near.set_no").alias("partner"))
     )
-    # The lowest and the highest owner differ if any two do, so one of them suits each member.
-    elected = members.groupBy("bucket", F.col("size").alias("partner_size")).agg(
+
+
+def _subset_partners(unsettled: DataFrame, sets: DataFrame, min_skills: int) -> DataFrame:
+    """A `partner` for each small unsettled set that matches any small set.
+
+    Two sets match exactly if their sizes add up to at most three times that of a subset of both.
+    Of the sets of one size with a given subset it is enough to know two with different owners.
+    """
+    asked = checkpointed(_subsets(unsettled, min_skills))
+    offered = _subsets(sets, min_skills)
+    if fits_broadcast(asked.select("subset")):
+        offered = offered.join(F.broadcast(asked.select("subset")), "subset", "left_semi")
+    known = offered.groupBy("subset", F.col("size").alias("partner_size")).agg(
         F.min("owner").alias("low_owner"),
         F.max("owner").alias("high_owner"),
         F.min_by("set_no", "owner").alias("low_set"),
@@ -83,62 +127,32 @@ def _candidates(sets: DataFrame, is_shared: Column, min_skills: int) -> DataFram
     partner = F.when(F.col("owner") != F.col("low_owner"), F.col("low_set")).when(
         F.col("owner") != F.col("high_owner"), F.col("high_set")
     )
-    smaller, larger = F.least("size", "partner_size"), F.greatest("size", "partner_size")
-    is_certain = smaller + larger <= 3 * F.col("overlap")
-    is_possible = (larger > MAX_EXACT_SKILLS) & (larger <= 2 * smaller)
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket. One
-    # certain partner is enough for a set; each merely possible one has to be verified.
+    # Spark does not see how many rows `explode` makes, and might otherwise broadcast a side. Both
+    # come straight from a shuffle, so adaptive execution splits a subset that many sets ask for.
     return (
-        members.where(~F.col("is_shared"))
-        .join(elected.hint("merge"), "bucket")
-        .withColumn("partner", partner)
-        .where(F.isnotnull("partner") & (is_certain | is_possible))
-        .groupBy("set_no", F.when(is_possible, F.col("partner")).alias("unverified"))
-        .agg(F.min("partner").alias("partner"))
-        .drop("unverified")
+        asked.join(known.hint("merge"), "subset")
+        .where(F.col("size") + F.col("partner_size") <= 3 * F.col("overlap"))
+        .groupBy("set_no")
+        .agg(F.min(partner).alias("partner"))
+        .dropna()
     )
 
 
-def _subset_buckets(sets: DataFrame, min_skills: int) -> DataFrame:
-    """A bucket for each subset, given by a bit mask, that is large enough to make a match."""
+def _subsets(sets: DataFrame, min_skills: int) -> DataFrame:
+    """A hash of each subset, chosen by a bit mask, that is large enough to make a match."""
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), "size").cast("int") - 1)
     chosen = [
         F.when(F.getbit("mask", F.lit(at)) == 1, F.get("hashes", at)).otherwise(0)
         for at in range(MAX_EXACT_SKILLS)
     ]
     return (
-        sets.where(F.col("size") <= MAX_EXACT_SKILLS)
+        sets.withColumn("size", F.array_size("skills"))
+        .where(F.col("size") <= MAX_EXACT_SKILLS)
+        .withColumn("hashes", F.transform("skills", lambda skill: F.xxhash64(skill)))
+        .repartition(shuffle_partitions(sets.sparkSession), "set_no")
         .withColumn("mask", F.explode(masks))
         .withColumn("overlap", F.bit_count("mask"))
         .where(3 * F.col("overlap") >= F.col("size") + F.greatest("overlap", F.lit(min_skills)))
-        .withColumn("bucket", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
-        .drop("hashes", "mask")
-    )
-
-
-def _min_hash_buckets(sets: DataFrame) -> DataFrame:
-    """For sets that are large or could match a large one: their first skills in shuffled orders."""
-    shuffled = F.sort_array(F.transform("hashes", lambda skill: F.xxhash64(skill, "order")))
-    return (
-        sets.where(2 * F.col("size") > MAX_EXACT_SKILLS)
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_HASH_ORDERS))))
-        .withColumn("hashes", shuffled)
-        .withColumn("depth", F.explode(F.lit(list(_DEPTHS))))
-        .withColumn("bucket", F.xxhash64(F.slice("hashes", 1, F.col("depth"))))
-        .drop("hashes", "order", "depth")
-    )
-
-
-def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each set with a candidate that matches, the holders and similarity of the closest one."""
-    partners = sets.toDF("partner_skills", "holders", "partner")
-    shared = F.array_size(F.array_intersect("skills", "partner_skills"))
-    similarity = shared / (F.array_size("skills") + F.array_size("partner_skills") - shared)
-    return (
-        salted_join(checkpointed(candidates), partners, ["partner"], spread_by=["set_no"])
-        .join(sets.select("set_no", "skills"), "set_no")
-        .groupBy("set_no", "skills")
-        .agg(F.max(F.struct(similarity.alias("similarity"), "holders")).alias("best"))
-        .where(F.col("best.similarity") >= 0.5)
-        .select("skills", "best.holders", "best.similarity")
+        .withColumn("subset", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
+        .select("subset", "overlap", "set_no", "size", "owner")
     )

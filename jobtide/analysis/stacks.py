@@ -68,7 +68,8 @@ def skill_clusters(tagged: DataFrame, min_overlap: Fraction = Fraction(1, 10)) -
         .where(both * min_overlap.denominator >= either * min_overlap.numerator)
     )
     members = Window.partitionBy(F.coalesce("component", "skill"))
-    return demand.join(connected_components(links).toDF("skill", "component"), "skill", "left").select(
+    components = connected_components(links).toDF("skill", "component")
+    return demand.join(components, "skill", "left").select(
         "skill",
         F.min("skill").over(members).alias("cluster"),
         F.count("*").over(members).alias("cluster_size"),
@@ -129,7 +130,7 @@ def frequent_skill_stacks(
 def skill_learning_order(tagged: DataFrame, steps: int = 10) -> DataFrame:
     """Skills to learn one after another, each bringing the most further listings within reach.
 
-    A listing is within reach once all its skills are learned. Ties go to the skill in higher demand.
+    A listing is within reach once all its skills are learned. Ties go to the higher demand.
     """
     skill_sets = checkpointed(weighted_skill_sets(tagged))
     # A set with more skills than there are steps is never reached. Each skill also stands alone,

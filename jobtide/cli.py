@@ -48,7 +48,8 @@ class Invocation:
     @property
     def crawl(self) -> CrawlSettings:
         given = self.options
-        return CrawlSettings(given.base_url, given.max_pages, given.max_attempts, given.max_age_days)
+        limits = (given.max_pages, given.max_attempts, given.max_age_days)
+        return CrawlSettings(given.base_url, *limits)
 
     def path(self, option: str) -> str:
         """The path that an option names, which must exist."""
@@ -219,7 +220,7 @@ def _refresh_trends(run: Invocation) -> dict:
     "dashboard",
     WAREHOUSE,
     _option("--output", "new folder for the CSV files", required=True),
-    _option("--from", "first day (default: 90 days earlier)", type=date.fromisoformat, dest="start"),
+    _option("--from", "first day (default: 90 days back)", type=date.fromisoformat, dest="start"),
     _option("--to", "last day (default: today)", type=date.fromisoformat, dest="end"),
 )
 def _dashboard(run: Invocation) -> dict:
@@ -285,7 +286,7 @@ def _database(run: Invocation) -> dict:
     return {"built": list(database.build_database_marts(run.spark, target))}
 
 
-@_command("saved-pages", _option("--folder", "folder of HTML files", required=True), *CRAWL, *RESULT)
+@_command("saved-pages", _option("--folder", "the HTML files", required=True), *CRAWL, *RESULT)
 def _saved_pages(run: Invocation) -> DataFrame:
     """Report the layout and number of listings of each saved index page."""
     return describe_pages(read_saved_pages(run.spark, run.path("folder")), run.crawl)

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The HTML elements that have no content and no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _REST_OF_TAG = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' )? )*+ (?: > | \Z )"""
 _MARKUP = re.compile(
@@ -103,7 +103,7 @@ def read_markup(pages: DataFrame, fields: Mapping[str, Select]) -> DataFrame:
         # The pages of a site repeat the same few tags, so most need no second look.
         read_tag = lru_cache(maxsize=4096)(partial(_read_tag, wanted))
         for batch in batches:
-            found = [_Page(html or "", read_tag).read(fields) for html in batch["html"].to_pylist()]
+            found = [_Page(html.as_py() or "", read_tag).read(fields) for html in batch["html"]]
             columns = batch.drop_columns("html").columns + pa.array(found, arrow_type).flatten()
             yield pa.RecordBatch.from_arrays(columns, names)
 

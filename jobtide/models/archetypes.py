@@ -41,9 +41,10 @@ def role_archetypes(tagged: DataFrame, count: int = 10, seed: int = 7) -> Archet
         stages = [
             CountVectorizer(inputCol="skills", outputCol="flags", vocabSize=2**31 - 1),
             Normalizer(inputCol="flags", outputCol="features"),
-            KMeans(k=count, seed=seed, weightCol="count", predictionCol="archetype", maxIter=50, tol=2e-3),
+            KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=2e-3),
         ]
-        assigned = Pipeline(stages=stages).fit(skill_sets).transform(listings)
+        model = Pipeline(stages=stages).fit(skill_sets)
+        assigned = model.transform(listings).withColumnRenamed("prediction", "archetype")
 
     sizes = assigned.groupBy("archetype").agg(F.count("*").alias("size"))
     centres = (

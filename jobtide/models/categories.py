@@ -16,8 +16,11 @@ from jobtide.runtime import checkpointed
 
 @dataclass(frozen=True)
 class CategoryPredictions:
-    """Predictions for all listings, and the accuracy on held-out listings of the model and of always
-    answering the most frequent category. Accuracies are None without train or test listings."""
+    """Predictions for all listings, and two accuracies on the held-out ones.
+
+    They are those of the model and of always answering the most frequent category, and are None
+    without train or test listings.
+    """
 
     listings: DataFrame
     model_accuracy: float | None
@@ -46,8 +49,8 @@ def predict_categories(
     vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size)
     vectors = vectors.fit(train)
     classifier = NaiveBayes().fit(labels.transform(vectors.transform(train)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    PipelineModel([vectors, classifier, names]).save(model_path)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category")
+    PipelineModel([vectors, classifier, names.setLabels(labels.labels)]).save(model_path)
 
     scored = (
         PipelineModel.load(model_path)

@@ -1,4 +1,4 @@
-"""Labels and features that the models share. A feature is a token; a listing has an array of them."""
+"""Labels and features that the models share. A listing's features are an array of tokens."""
 
 from datetime import date
 
@@ -9,15 +9,15 @@ from jobtide.functions.text import WORD_CHARACTER
 from jobtide.operators.salary import with_salary
 
 # Salary text is trusted as a yearly pay if all its numbers lie in this range.
-LOWEST_PAY = 20_000.0
-HIGHEST_PAY = 400_000.0
+LOWEST_PAY = 20_000
+HIGHEST_PAY = 400_000
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
 def with_stated_pay(listings: DataFrame) -> DataFrame:
     """Add `stated_pay`: the mean of a listing's numbers if they can be trusted, else null."""
-    is_trusted = (F.col("salary_min") >= int(LOWEST_PAY)) & (F.col("salary_max") <= int(HIGHEST_PAY))
+    is_trusted = (F.col("salary_min") >= LOWEST_PAY) & (F.col("salary_max") <= HIGHEST_PAY)
     stated_pay = F.when(is_trusted, F.col("pay")).alias("stated_pay")
     return with_salary(listings).select(*listings.columns, stated_pay)
 

@@ -48,15 +48,14 @@ def estimate_salaries(
         features.value_token("category"),
         features.skill_tokens(),
     )
+    split = features.split_by_time("stated_pay", test_from)
     listings = checkpointed(
-        features.with_stated_pay(tagged).select(
-            "id", features.split_by_time("stated_pay", test_from), "stated_pay", tokens.alias("tokens")
-        )
+        features.with_stated_pay(tagged).select("id", split, "stated_pay", tokens.alias("tokens"))
     )
     train = listings.where(F.col("split") == TRAIN).withColumn("label", F.log("stated_pay"))
     if train.isEmpty():
-        unknown = F.lit(None).cast("double")
-        return PayEstimates(listings.drop("tokens").withColumn("estimated_pay", unknown), None, None)
+        unscored = listings.drop("tokens").withColumn("estimated_pay", F.lit(None).cast("double"))
+        return PayEstimates(unscored, None, None)
 
     vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size)
     Pipeline(stages=[vectors, _ridge(train, penalty, vocabulary_size)]).fit(train).save(model_path)

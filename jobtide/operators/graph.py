@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 
     components = _components_in_one_task(edges)
     for merged in reversed(merges):
-        found = salted_join(merged, components.toDF("into", "component"), ["into"], ["node"], "left")
+        of_merged = components.withColumnRenamed("node", "into")
+        found = salted_join(merged, of_merged, ["into"], ["node"], "left")
         components = checkpointed(
             found.select("node", F.coalesce("component", "into").alias("component"))
         )
@@ -75,10 +76,9 @@ def pagerank(
             .groupBy(F.col("target").alias("node"))
             .agg(((1 - damping) * even_share + damping * passed_on).alias("new"))
         )
-        moved = F.abs(F.col("new") - F.col("score")).alias("moved")
-        scores = checkpointed(
-            scores.join(received, "node").select("node", "strength", F.col("new").alias("score"), moved)
-        )
+        moved = F.abs(F.col("new") - F.col("score"))
+        updated = scores.join(received, "node").withColumns({"score": F.col("new"), "moved": moved})
+        scores = checkpointed(updated.drop("new"))
         if scores.agg(F.sum("moved")).first()[0] < tolerance:
             break
     return scores.select("node", "score")
@@ -122,7 +122,8 @@ def _pagerank_in_one_task(links: DataFrame, damping: float, passes: int) -> Data
         share = graph.weight.to_numpy() / np.bincount(source, graph.weight)[source]
         score = np.full(len(nodes), 1 / len(nodes))
         for _ in range(passes):
-            score = (1 - damping) / len(nodes) + damping * np.bincount(target, score[source] * share)
+            received = np.bincount(target, score[source] * share)
+            score = (1 - damping) / len(nodes) + damping * received
         return pd.DataFrame({"node": nodes, "score": score})
 
     return _in_one_task(links, solve, struct(node=links.schema["node"].dataType, score=DOUBLE))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.runtime import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
@@ -41,7 +43,7 @@ def salted_join(
     key can hold more than a ten-thousandth of the rows. The salt depends on nothing but the data,
     so a repeated task deals the same way. `how` is `inner` or one of the left joins.
     """
-    reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reducers = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*on)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_REDUCER * reducers))
     hot_keys = F.broadcast(

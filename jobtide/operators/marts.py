@@ -133,7 +133,7 @@ MART_INPUT = ("id", "category", "date_posted", "salary_raw", "mentions")
 
 
 def in_reading_order(name: str, mart: DataFrame) -> DataFrame:
-    """A mart sorted for people: by week if it has one, then the largest figure first, then by name."""
+    """A mart sorted for people: by week if it has one, then largest first, then by name."""
     columns = MARTS[name].names
     weeks = [F.asc_nulls_last(c) for c in columns if c == "week_start"]
     figures = [F.desc_nulls_last(c) for c in columns if c.endswith("_count") or c == "avg_salary"]

@@ -171,7 +171,9 @@ def skill_matcher(dictionary: DataFrame, boundary: Boundary = Boundary.STRICT) -
     return term_matcher(entries, "skill", boundary)
 
 
-def tag_listings(listings: DataFrame, skills: TermMatcher, key: Sequence[str] = ("id",)) -> DataFrame:
+def tag_listings(
+    listings: DataFrame, skills: TermMatcher, key: Sequence[str] = ("id",)
+) -> DataFrame:
     """Add `mentions`, the dictionary rows that a listing's description names.
 
     The marts and analyses take such *tagged* listings, one row for each listing.
@@ -203,7 +205,7 @@ def listing_skills(tagged: DataFrame, with_total: bool = False) -> DataFrame:
 
 
 def weighted_skill_sets(tagged: DataFrame) -> DataFrame:
-    """Each distinct set of `skills`, the empty one too, with the number of `listings` that have it."""
+    """Each distinct set of `skills`, the empty one too, and how many `listings` have it."""
     return tagged.groupBy(skill_set().alias("skills")).agg(F.count("*").alias("listings"))
 
 

@@ -68,7 +68,7 @@ def card_rejections(captures: DataFrame, settings: CrawlSettings) -> DataFrame:
     A modern card on a page that has any legacy card is `shadowed`, whatever else holds for it.
     """
     has_legacy = F.array_size("legacy") > 0
-    modern = F.transform("modern.outcome", lambda own: F.when(has_legacy, "shadowed").otherwise(own))
+    modern = F.transform("modern.outcome", lambda it: F.when(has_legacy, "shadowed").otherwise(it))
     attempts = read_cards(usable_attempts(captures.where(is_index_url("url")), settings), settings)
     pages = pick_capture(
         attempts.withColumns({"legacy": F.col("legacy.outcome"), "modern": modern}).drop("cards")
@@ -83,7 +83,8 @@ def card_rejections(captures: DataFrame, settings: CrawlSettings) -> DataFrame:
 
 def load_counts(index_pages: DataFrame) -> DataFrame:
     """For each run and category: its index pages, their listings and the distinct ids of those."""
-    cards = index_pages.select("run_id", "category", F.posexplode_outer("cards.id").alias("at", "id"))
+    card = F.posexplode_outer("cards.id").alias("at", "id")
+    cards = index_pages.select("run_id", "category", card)
     return cards.groupBy("run_id", "category").agg(
         F.count_if(F.zeroifnull("at") == 0).alias("pages"),
         F.count("id").alias("loaded"),

@@ -9,10 +9,9 @@ from jobtide.schemas import PERCENT
 
 def salary_tokens(listings: DataFrame) -> DataFrame:
     """One row for each number in `salary_raw`. An oversized one uses up its `token_no`."""
+    token = F.posexplode(token_values("salary_raw")).alias("at", "salary_value")
     return (
-        listings.select(
-            "id", "date_posted", F.posexplode(token_values("salary_raw")).alias("at", "salary_value")
-        )
+        listings.select("id", "date_posted", token)
         .where(F.isnotnull("salary_value"))
         .select(
             F.col("id").alias("listing_id"),

@@ -2,22 +2,28 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
 from jobtide.plans.ingest import IngestReport, ingest_captures
 from jobtide.plans.transform import Staging, build_marts, run_data_tests, seed_dictionary, stage
-from jobtide.plans.trends import source_versions
+from jobtide.plans.trends import SourceVersions
+from jobtide.runtime import concurrently
 from jobtide.settings import CrawlSettings
-from jobtide.sources.warehouse import Warehouse, require
+from jobtide.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class CheckReport:
-    """The result of each declared check, and whether all passed."""
+    """The result of each declared check, and whether all passed.
+
+    An empty mart passes every check but usually means a broken crawl, so it is named as a warning.
+    """
 
     checks: list[dict]
     passed: bool
+    empty_marts: list[str]
 
 
 @dataclass(frozen=True)
@@ -27,25 +33,34 @@ class RefreshReport(CheckReport):
     ingest: IngestReport
 
 
-def stage_warehouse(warehouse: Warehouse) -> Staging:
-    """Stage the stored listings with the stored dictionary."""
-    return stage(require(warehouse.listings).read(), require(warehouse.dictionary).read())
+def stage_warehouse(warehouse: Warehouse, versions: SourceVersions | None = None) -> Staging:
+    """Stage the stored listings with the stored dictionary, by default as they are now."""
+    listings, dictionary = versions or SourceVersions.current(warehouse)
+    return stage(warehouse.listings.read(listings), warehouse.dictionary.read(dictionary))
 
 
 def rebuild_marts(
     warehouse: Warehouse, names: Collection[str] = (), target: Warehouse | None = None
 ) -> Staging:
     """Replace marts from the stored tables, in the same warehouse or in `target`."""
-    label = "" if target else source_versions(warehouse)
-    staging = stage_warehouse(warehouse)
-    build_marts(target or warehouse, staging, names, label)
+    versions = SourceVersions.current(warehouse)
+    staging = stage_warehouse(warehouse, versions)
+    build_marts(target or warehouse, staging, names, "" if target else versions.label)
     return staging
 
 
 def check_marts(warehouse: Warehouse, staging: Staging) -> CheckReport:
     """Run all declared checks, on the marts as they are stored."""
-    results = sorted(run_data_tests(staging, warehouse.read_marts()).collect())
-    return CheckReport([row.asDict() for row in results], all(row.passed for row in results))
+    marts = warehouse.read_marts()
+    tests = run_data_tests(staging, marts)
+    results, *are_empty = concurrently(
+        warehouse.spark, tests.collect, *(mart.isEmpty for mart in marts.values())
+    )
+    return CheckReport(
+        checks=[row.asDict() for row in sorted(results)],
+        passed=all(row.passed for row in results),
+        empty_marts=list(compress(marts, are_empty)),
+    )
 
 
 def weekly_refresh(
@@ -63,4 +78,4 @@ def weekly_refresh(
     ingest = ingest_captures(warehouse, captures, sources, settings)
     seed_dictionary(warehouse, dictionary_lines)
     judged = check_marts(warehouse, rebuild_marts(warehouse))
-    return RefreshReport(judged.checks, judged.passed, ingest)
+    return RefreshReport(**vars(judged), ingest=ingest)

@@ -6,48 +6,72 @@ does not matter which job touched them, and a refresh that is stopped or repeate
 """
 
 import re
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.marts import stage_listings, weekly_trends
 from jobtide.operators.matching import skill_matcher, tag_listings
+from jobtide.runtime import cached
 from jobtide.sources.warehouse import Warehouse, require
 
 _CELL = ("week_start", "skill", "skill_category")
 
 
-def source_versions(warehouse: Warehouse) -> str:
-    """The label for a mart built from the listings and the dictionary as they are stored now."""
-    return f"listings{warehouse.listings.version}.dictionary{warehouse.dictionary.version}"
+class SourceVersions(NamedTuple):
+    """The versions of the stored listings and dictionary that a mart is built from.
+
+    Reading exactly these keeps the label true even if a load commits while the mart is built.
+    """
+
+    listings: int
+    dictionary: int
+
+    @classmethod
+    def current(cls, warehouse: Warehouse) -> Self:
+        """The newest versions."""
+        return cls(require(warehouse.listings).version, require(warehouse.dictionary).version)
+
+    @classmethod
+    def from_label(cls, label: str) -> Self | None:
+        """The versions that a label notes, if it does."""
+        noted = re.fullmatch(r"listings(\d+)\.dictionary(\d+)", label)
+        return cls(*map(int, noted.groups())) if noted else None
+
+    @property
+    def label(self) -> str:
+        """The label for a mart built from these versions."""
+        return f"listings{self.listings}.dictionary{self.dictionary}"
 
 
 def refresh_trends(warehouse: Warehouse) -> None:
     """Make the stored weekly trends equal to a full rebuild, rebuilding only where it must."""
-    listings, trends = require(warehouse.listings), warehouse.trends
-    label = source_versions(warehouse)
-    if label == trends.label:
+    listings, trends = warehouse.listings, warehouse.trends
+    then, now = SourceVersions.from_label(trends.label), SourceVersions.current(warehouse)
+    if then == now:
         return
-    skills = skill_matcher(require(warehouse.dictionary).read())
+    skills = skill_matcher(warehouse.dictionary.read(now.dictionary))
 
     def trends_of(rows: DataFrame) -> DataFrame:
         return weekly_trends(tag_listings(stage_listings(rows), skills))
 
-    built = re.fullmatch(rf"listings(\d+)\.dictionary{warehouse.dictionary.version}", trends.label)
-    touched = listings.changed_keys(since=int(built[1])) if built else None
+    same_dictionary = then is not None and then.dictionary == now.dictionary
+    touched = listings.changed_keys(since=then.listings) if same_dictionary else None
     if touched is None:
-        trends.replace(trends_of(listings.read()), label)
+        trends.replace(trends_of(listings.read(now.listings)), now.label)
         return
 
-    cells = _summed(
-        stored=trends.read(),
-        before=trends_of(listings.read(version=int(built[1]), matching=touched)),
-        after=trends_of(listings.read(matching=touched)),
-    )
-    changed = cells.where(F.col("before") != F.col("after")).withColumn(
-        "listing_count", F.col("stored") - F.col("before") + F.col("after")
-    )
-    trends.upsert(changed, remove_if=F.col("listing_count") == 0, label=label)
+    with cached(touched):
+        cells = _summed(
+            stored=trends.read(),
+            before=trends_of(listings.read(then.listings, matching=touched)),
+            after=trends_of(listings.read(now.listings, matching=touched)),
+        )
+        changed = cells.where(F.col("before") != F.col("after")).withColumn(
+            "listing_count", F.col("stored") - F.col("before") + F.col("after")
+        )
+        trends.upsert(changed, remove_if=F.col("listing_count") == 0, label=now.label)
 
 
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:

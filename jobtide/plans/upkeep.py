@@ -27,7 +27,7 @@ class BackfillReport:
 def backfill_details(
     warehouse: Warehouse, captures: DataFrame, settings: CrawlSettings
 ) -> BackfillReport:
-    """Fill the gaps of stored listings from the newest clean capture of their pages, as one unit."""
+    """Fill the gaps of stored listings from the newest clean capture of their pages, at once."""
     incomplete = incomplete_listings(require(warehouse.listings).read())
     repaired = repair_listings(incomplete, newest_details(captures, settings))
     return BackfillReport(incomplete.count(), warehouse.listings.upsert(repaired))

@@ -1,8 +1,8 @@
 """Ready-made queries over a dataset: a folder that holds each input as `<name>.parquet`.
 
-Every query is a function of `(spark, data_dir)` that returns a DataFrame. One that writes does so to
-a new warehouse in the shared checkpoint folder, and never changes the dataset.
+Every query is a function of `(spark, data_dir)` that returns a DataFrame. One that writes does so
+to a new warehouse in the shared checkpoint folder, and never changes the dataset.
 
-Where SQL can state a query's result, a constant `<NAME>_SQL` beside it does so for DuckDB, over views
-named after the inputs. These are written for plainness, and the tests hold the queries to them.
+Where SQL can state a query's result, a constant `<NAME>_SQL` beside it does so for DuckDB, over
+views named after the inputs. It is written for plainness, and the tests hold the query to it.
 """

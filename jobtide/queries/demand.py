@@ -47,8 +47,8 @@ FROM ({LISTING_SKILLS_SQL}) WHERE date_posted IS NOT NULL GROUP BY ALL
 WEEK_OVER_WEEK_SQL = f"""
 WITH weekly AS ({WEEKLY_SKILL_COUNTS_SQL}),
 calendar AS (
-    SELECT skill, unnest(generate_series(min(week_start), max(week_start) + 7, INTERVAL 7 DAY))::DATE
-               AS week_start
+    SELECT skill,
+           unnest(range(min(week_start), max(week_start) + 8, INTERVAL 7 DAY))::DATE AS week_start
     FROM weekly GROUP BY skill
 )
 SELECT skill, week_start, coalesce(n, 0) AS listing_count,
@@ -85,7 +85,9 @@ FROM shares
 """
 
 
-def forecast_skill_demand(spark: SparkSession, data_dir: str, today: date = REPORT_DAY) -> DataFrame:
+def forecast_skill_demand(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DAY
+) -> DataFrame:
     """Each skill's straight-line trend over the last 26 weeks, projected four weeks ahead."""
     return demand.forecast_skill_demand(tagged(spark, data_dir), today)
 
@@ -136,8 +138,8 @@ totals AS (
     FROM raw_listings GROUP BY ALL
 )
 SELECT category, month_start,
-       row_number() OVER (PARTITION BY category, month_start ORDER BY listing_count DESC, skill)::INT
-           AS place,
+       row_number() OVER (
+           PARTITION BY category, month_start ORDER BY listing_count DESC, skill)::INT AS place,
        skill, listing_count, listing_count / total AS share
 FROM counts JOIN totals USING (category, month_start) QUALIFY place <= 10
 """
@@ -161,7 +163,7 @@ FROM terms LEFT JOIN texts ON contains(text, term) GROUP BY skill
 
 
 def dictionary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the dictionary's next edition: what changes, and how many listings it touches."""
+    """A preview of the dictionary's next edition: what changes, and for how many listings."""
     new, _ = parse_dictionary(table(spark, data_dir, "skill_csv_lines"))
     old = table(spark, data_dir, "skills")
     return dictionary.dictionary_change_impact(staged(spark, data_dir), old, new)
@@ -185,7 +187,8 @@ FROM before FULL JOIN after USING (skill) LEFT JOIN counts USING (skill) WHERE s
 
 def sampled_skill_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's share of listings, previewed from a repeatable one-in-ten sample."""
-    return dictionary.sampled_skill_shares(staged(spark, data_dir), table(spark, data_dir, "skills"))
+    skills = table(spark, data_dir, "skills")
+    return dictionary.sampled_skill_shares(staged(spark, data_dir), skills)
 
 
 def suggest_new_skills(spark: SparkSession, data_dir: str) -> DataFrame:

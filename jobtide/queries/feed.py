@@ -155,7 +155,8 @@ RECOVER_SALARY_LINES_SQL = r"""
 SELECT id, regexp_replace(
     [line FOR line IN regexp_split_to_array(description_raw, '[\n\v\f\r\x{85}\x{2028}\x{2029}]')
      IF regexp_matches(line, '(?i)(\$|usd[\t\pZ]*)[\p{Nd},]') AND regexp_matches(
-         line, '(?i)salary|compensation|ote|pay[\t\pZ]*range|base[\t\pZ]*pay|on[-\t\pZ]*target')][1],
+         line, '(?i)salary|compensation|ote|pay[\t\pZ]*range|base[\t\pZ]*pay|on[-\t\pZ]*target')
+    ][1],
     '^[\t\pZ]+|[\t\pZ]+$', '', 'g') AS salary_line
 FROM raw_listings WHERE coalesce(salary_raw, '') = '' AND salary_line IS NOT NULL
 """

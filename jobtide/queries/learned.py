@@ -18,7 +18,7 @@ def estimate_salaries(
     """Pay estimated for every listing by a stored model, since most listings state none."""
     model_path = empty_warehouse(spark).path("models/pay")
     result = pay.estimate_salaries(tagged(spark, data_dir), model_path, test_from)
-    log.info("mean absolute test error: model %s, median %s", result.model_error, result.median_error)
+    log.info("mean test error: model %s, median %s", result.model_error, result.median_error)
     return result.listings
 
 
@@ -33,7 +33,7 @@ def predict_categories(
     """A board category predicted for every listing by a stored model, also where it has none."""
     model_path = empty_warehouse(spark).path("models/categories")
     result = categories.predict_categories(tagged(spark, data_dir), model_path, test_from)
-    log.info("test accuracy: model %s, majority %s", result.model_accuracy, result.majority_accuracy)
+    log.info("accuracy: model %s, majority %s", result.model_accuracy, result.majority_accuracy)
     return result.listings
 
 

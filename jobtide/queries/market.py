@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.analysis import employers, facets, pay
+from jobtide.analysis import employers, facets, pay, salary_text
 from jobtide.queries.dataset import empty_warehouse, staged, table, tagged
 from jobtide.queries.marts import (
     LISTING_SKILLS_SQL,
@@ -36,7 +36,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's salary text as a yearly range in US dollars, or the reason why it has none."""
-    return pay.normalize_salaries(staged(spark, data_dir))
+    return salary_text.normalize_salaries(staged(spark, data_dir))
 
 
 def listing_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ EMPLOYER_SKILL_BENCHMARK_SQL = f"""
 WITH named AS ({LISTING_SKILLS_SQL}),
 described AS (SELECT company FROM raw_listings WHERE description_raw IS NOT NULL),
 asked AS (SELECT company, skill, count(*) AS listing_count FROM named GROUP BY ALL)
-SELECT *, listing_count / (SELECT count(*) FROM described WHERE company = a.company) AS company_share,
+SELECT *,
+       listing_count / (SELECT count(*) FROM described WHERE company = a.company) AS company_share,
        (SELECT coalesce(sum(listing_count), 0) FROM asked
         WHERE skill = a.skill AND company IS DISTINCT FROM a.company)
        / nullif((SELECT count(*) FROM described WHERE company IS DISTINCT FROM a.company), 0)

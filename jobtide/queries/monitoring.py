@@ -12,7 +12,7 @@ from jobtide.settings import CrawlSettings
 def crawl_health(
     spark: SparkSession, data_dir: str, settings: CrawlSettings = WEEKLY_CRAWL
 ) -> DataFrame:
-    """For each run, how many fetches were blocked or failed and how many addresses retries saved."""
+    """For each run, the fetches that were blocked or failed and the addresses retries saved."""
     return monitoring.crawl_health(table(spark, data_dir, "captures"), settings)
 
 

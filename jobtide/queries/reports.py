@@ -223,7 +223,8 @@ def query_marts(
         "min_count": min_count,
         "excluded": excluded,
     }
-    return serve.query_marts(marts.warehouse_with_marts(spark, data_dir), _DEMAND_AND_PAY, parameters)
+    warehouse = marts.warehouse_with_marts(spark, data_dir)
+    return serve.query_marts(warehouse, _DEMAND_AND_PAY, parameters)
 
 
 QUERY_MARTS_SQL = f"""

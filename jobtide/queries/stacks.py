@@ -18,7 +18,8 @@ def companion_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPANION_SKILLS_SQL = f"""
 WITH demand AS ({SKILL_DEMAND_SQL})
 SELECT p.skill,
-       row_number() OVER (PARTITION BY p.skill ORDER BY cooccurrence_count DESC, other)::INT AS place,
+       row_number() OVER (
+           PARTITION BY p.skill ORDER BY cooccurrence_count DESC, other)::INT AS place,
        other AS companion, cooccurrence_count AS shared_count, shared_count / own.n AS confidence,
        confidence / (theirs.n / (SELECT count(*) FROM raw_listings)) AS lift
 FROM ({SYMMETRIC_PAIRS_SQL}) p

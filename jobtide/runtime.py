@@ -32,6 +32,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(options or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -74,8 +75,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of reducers that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`, which for a scan is that of its files. Runs no job."""
+    """Spark's estimate of the size of `rows`; for a scan, that of its files. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

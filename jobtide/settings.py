@@ -1,4 +1,4 @@
-"""Settings of the jobs. Each is checked when it is made, so a bad one stops a job before it writes."""
+"""Settings of the jobs. Each is checked as it is made, which is before any job writes."""
 
 from __future__ import annotations
 

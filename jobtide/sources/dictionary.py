@@ -1,16 +1,15 @@
 """The hand-edited skill dictionary: a CSV file with a header and one record on each line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import non_empty
 from jobtide.schemas import DICTIONARY
 
-# Spark's CSV parser makes the best of stray quotes, which would turn a typing error into a skill.
-# A line must therefore first be exactly two fields, each wholly quoted or free of quotes.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_GOOD_LINE = rf"\A{_FIELD},{_FIELD}\z"
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+# A good line is exactly one field for each column, each wholly quoted or free of quotes. Spark's
+# CSV parser makes the best of stray quotes instead, which would turn a typing error into a skill.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+_GOOD_LINE = rf"\A{','.join(_FIELD for _ in DICTIONARY)}\z"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,14 +31,19 @@ def parse_dictionary(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     record = F.regexp_replace("line_text", r"\r\z", "")
     body = lines.where((F.col("line_no") > lines.agg(F.min("line_no")).scalar()) & (record != ""))
     is_good = record.rlike(_GOOD_LINE)
-    parsed = body.where(is_good).select(
-        F.from_csv(record, DICTIONARY.simpleString(), _CSV_OPTIONS).alias("row")
-    )
-    rows = parsed.select(*(non_empty(f"row.{name}").alias(name) for name in DICTIONARY.names))
-    return rows, body.where(~is_good)
+    fields = [
+        _unquoted(F.regexp_extract(record, _GOOD_LINE, number)).alias(name)
+        for number, name in enumerate(DICTIONARY.names, start=1)
+    ]
+    return body.where(is_good).select(*fields).to(DICTIONARY), body.where(~is_good)
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The good rows of a dictionary file."""
     rows, _ = parse_dictionary(read_csv_lines(spark, path))
     return rows
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(field, r'\A"|"\z', "")
+    return non_empty(F.replace(inside, F.lit('""'), F.lit('"')))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from jobtide.schemas import INPUTS
 
 
-def read_input(spark: SparkSession, kind: str, path: str, file_format: str = "parquet") -> DataFrame:
+def read_input(
+    spark: SparkSession, kind: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """The file or folder at `path`, as the input that `kind` names in `schemas.INPUTS`."""
     return spark.read.schema(INPUTS[kind]).format(file_format).load(path)
 
@@ -23,7 +25,7 @@ def stream_input(
 
 
 def read_saved_pages(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
-    """One row for each UTF-8 file below `folder`: its path as `file` and its whole text as `html`."""
+    """One row for each UTF-8 file below `folder`: its path as `file`, its text as `html`."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     # Spark gives a task only 32 small files, which is less work than starting it.
     tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 32)

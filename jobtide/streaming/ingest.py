@@ -81,7 +81,8 @@ def _picked_so_far(pages: KeyedTable, arrived: DataFrame, settings: CrawlSetting
     cards of an attempt that it has already replaced.
     """
     own_id = listing_id_of_url(F.col("url"), settings.base_url)
-    attempts = arrived.withColumn("affected_ids", F.array_compact(F.array_append("cards.id", own_id)))
+    ids = F.array_compact(F.array_append("cards.id", own_id))
+    attempts = arrived.withColumn("affected_ids", ids)
     return (
         attempts.unionByName(pages.read(matching=arrived.select(*PAGE_KEY).distinct()))
         .groupBy(*PAGE_KEY)
@@ -111,4 +112,5 @@ def _listings_of(
     details = pages.withColumn("id", listing_id_of_url(F.col("url"), settings.base_url))
     records = enrich_listings(cards, details.join(wanted, "id", "left_semi"))
     latest = latest_values(records.withColumnRenamed("fetched_at", "scraped_at"), CRAWL_ORDER)
-    return overlay(starting_listings.join(wanted, "id", "left_semi"), ids.join(latest, "id", "left"))
+    at_start = starting_listings.join(wanted, "id", "left_semi")
+    return overlay(at_start, ids.join(latest, "id", "left"))

@@ -76,7 +76,7 @@ def _merge_by_position(warehouse: Warehouse, records: DataFrame) -> None:
 
 
 def _without_outdated(arrived: DataFrame, held: DataFrame) -> DataFrame:
-    """`arrived` with the later of the two positions, and null where a later record set the field."""
+    """`arrived` with the later of two positions, and null where a later record set the field."""
     columns: list[Column] = []
     for column, at in _SET_AT.items():
         later = F.greatest(f"arrived.{at}", f"held.{at}")

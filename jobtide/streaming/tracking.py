@@ -44,7 +44,8 @@ def category_volume_table(warehouse: Warehouse) -> KeyedTable:
 def block_rate_table(warehouse: Warehouse) -> KeyedTable:
     """The table that `stream_block_rate` keeps."""
     schema = struct(hour_start=MOMENT, fetches=LONG, blocked=LONG, failed=LONG, block_rate=DOUBLE)
-    return KeyedTable(warehouse.spark, warehouse.path("tracking/block_rate"), schema, ["hour_start"])
+    path = warehouse.path("tracking/block_rate")
+    return KeyedTable(warehouse.spark, path, schema, ["hour_start"])
 
 
 def stream_skill_mentions(
@@ -115,4 +116,6 @@ def stream_block_rate(
 def _mirror(
     warehouse: Warehouse, name: str, totals: DataFrame, table: KeyedTable, every: str | None
 ) -> StreamingQuery:
-    return start_stream(warehouse, name, totals, lambda rows, _: table.upsert(rows), every, "update")
+    return start_stream(
+        warehouse, name, totals, lambda rows, _: table.upsert(rows), every, output_mode="update"
+    )

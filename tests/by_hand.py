@@ -46,7 +46,7 @@ def is_found(term: str, text: str, strict: bool) -> bool:
 
 
 class _TreeBuilder(HTMLParser):
-    """A whole element tree from the standard library's tokenizer; each text is a node of its own."""
+    """A whole element tree from the standard library's tokenizer, with a node for each text."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -165,7 +165,8 @@ def details(html: str | None) -> dict:
     page = tree(html)
     description = text_of(below(page, "*", "lis-container__job__content__description"), "\n")
     dates = [time.get("datetime") for time in below(page, "time") if "datetime" in time.attrib]
-    about_pay = r"(?i)(?=.*(\$|usd\s*)[\d,]).*(salary|compensation|ote|pay\s*range|base\s*pay|on[\s-]*target)"
+    keyword = r"salary|compensation|pay\s*range|base\s*pay|ote|on[-\s]*target"
+    about_pay = rf"(?i)(?=.*(\$|usd\s*)[\d,]).*({keyword})"
     lines = [line.strip() for line in (description or "").splitlines() if re.match(about_pay, line)]
     return {
         "date_text": dates[0] if dates else None,
@@ -194,7 +195,9 @@ class Crawl:
     """The captures of a dataset, walked one page and one card at a time."""
 
     def __init__(self, captures: list[dict], sources: list[dict]) -> None:
-        self.sources = sorted(sources, key=lambda source: (source["crawl_order"], source["category"]))
+        self.sources = sorted(
+            sources, key=lambda source: (source["crawl_order"], source["category"])
+        )
         self.captures = list({(c["run_id"], c["url"], c["attempt"]): c for c in captures}.values())
         tries = defaultdict(list)
         for capture in sorted(self.captures, key=lambda capture: capture["attempt"]):
@@ -230,7 +233,9 @@ class Crawl:
             is_kept = is_kept and bool(cards)
             if page:
                 place = {"category": category, "path_no": path_no, "page_no": page_no}
-                yield page | place | {"cards": cards, "listing_count": len(cards), "is_kept": is_kept}
+                yield page | place | {
+                    "cards": cards, "listing_count": len(cards), "is_kept": is_kept
+                }
 
     def listings(self, max_pages: int) -> list[dict]:
         return [page | card for page in self.index_pages(max_pages) for card in page["cards"]]

@@ -21,7 +21,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence | Mapping]) -> None:
     """The frame has exactly these rows, in any order. Doubles may differ by rounding."""
     names = frame.columns
-    wanted = _sorted([row[n] for n in names] if isinstance(row, Mapping) else row for row in expected)
+    wanted = _sorted(
+        [row[n] for n in names] if isinstance(row, Mapping) else row for row in expected
+    )
     actual = rows_of(frame)
     for got, want in zip(actual, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want}"
@@ -52,7 +54,9 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _spark_type(name: str) -> str:
-    return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_NAMES.get(name, name)
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    return _SPARK_NAMES.get(name, name)
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:

@@ -18,7 +18,9 @@ def spark() -> Iterator[SparkSession]:
     options = {
         # Many short queries run fastest with little fresh memory to touch.
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms2g -Xmn384m -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-Xms2g -Xmn384m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+        ),
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -61,7 +63,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small data take the paths of large data: no broadcasts, but salts, buckets and slices."""
+    """Make small data take the paths of large data: salts, buckets and slices, no broadcasts."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(tables, "bucket_count", lambda rows: 4)
@@ -76,6 +78,13 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request) -> None:
+    """Run a test as it is, and again `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(params=["inline", "joined"])
 def either_matcher(request, monkeypatch) -> None:
     """Run a test with the dictionary built into the plan, and again with it joined."""

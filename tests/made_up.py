@@ -55,7 +55,9 @@ def record(batch_id: int, seq: int, listing_id: str | None, hour: int = 0, **fie
 
 
 def capture(path: str, html: str | None, run_id: int = 1, attempt: int = 0, at=MONDAY) -> dict:
-    return {"run_id": run_id, "url": BOARD + path, "attempt": attempt, "fetched_at": at, "html": html}
+    return {
+        "run_id": run_id, "url": BOARD + path, "attempt": attempt, "fetched_at": at, "html": html
+    }
 
 
 def tagged(
@@ -66,7 +68,8 @@ def tagged(
 
 
 def legacy_card(slug: str, title: str = "Engineer", extra: str = "") -> str:
-    return f'<article class="job"><a class="title" href="/remote-jobs/{slug}">{title}</a>{extra}</article>'
+    link = f'<a class="title" href="/remote-jobs/{slug}">{title}</a>'
+    return f'<article class="job">{link}{extra}</article>'
 
 
 def modern_card(
@@ -78,7 +81,8 @@ def modern_card(
     extra: str = "",
 ) -> str:
     return (
-        f'<li class="wide new-listing-container"><a class="{link_class}" href="/remote-jobs/{slug}">'
+        '<li class="wide new-listing-container">'
+        f'<a class="{link_class}" href="/remote-jobs/{slug}">'
         f'<span class="new-listing__header__title__text">{title}</span>{extra}'
         f'<p class="new-listing__header__icons__date">{age}</p>'
         + "".join(f'<p class="new-listing__categories__category">{tag}</p>' for tag in tags)
@@ -165,7 +169,9 @@ def _odd_fields(rng: random.Random) -> dict:
 
 
 def _odd_slug(rng: random.Random) -> str:
-    return rng.choice(["job-1", "job-1", "", "JOB-1", *(f"job-{rng.randrange(200)}" for _ in "abc")])
+    return rng.choice(
+        ["job-1", "job-1", "", "JOB-1", *(f"job-{rng.randrange(200)}" for _ in "abc")]
+    )
 
 
 def _odd_listing(rng: random.Random, number: int) -> dict:
@@ -191,7 +197,9 @@ def _odd_records(rng: random.Random) -> list[dict]:
         for seq in range(1, rng.choice([2, 4, 12])):
             fields = _odd_fields(rng) | {"date_posted": rng.choice(_DATE_TEXTS)}
             row = record(batch_id, seq, _odd_slug(rng), hour + rng.choice([0, 0, 1]), **fields)
-            records.append(row | ({rng.choice(["id", "title"]): None} if rng.random() < 0.03 else {}))
+            records.append(
+                row | ({rng.choice(["id", "title"]): None} if rng.random() < 0.03 else {})
+            )
     return records
 
 
@@ -200,15 +208,23 @@ def _odd_card(rng: random.Random, layout: str) -> str:
     title = rng.choice(["Engineer", " R&amp;D <b>Lead</b>&nbsp;", "A<!-- x -->B</i>C", ""])
     if layout == "legacy":
         stamp = rng.choice(["", "<time>", *(f"<TIME DATETIME='{t}'>" for t in _DATE_TEXTS[1:6])])
-        rest = rng.choice(["", "<ul><li class=company><b><span>Acme</b> Ltd<li class='region'></ul>"])
-        return rng.choice([legacy_card(slug, title, stamp + rest)] * 5 + ["<article class=job></article>"])
+        rest = rng.choice(
+            ["", "<ul><li class=company><b><span>Acme</b> Ltd<li class='region'></ul>"]
+        )
+        return rng.choice(
+            [legacy_card(slug, title, stamp + rest)] * 5 + ["<article class=job></article>"]
+        )
     return modern_card(
         slug,
         title,
-        age=rng.choice(["0d", "3D", "7d", "007d", "48h", "Just <i>now</i>", "8d", "9" * 30 + "d", "1w"]),
+        age=rng.choice(
+            ["0d", "3D", "7d", "007d", "48h", "Just <i>now</i>", "8d", "9" * 30 + "d", "1w"]
+        ),
         tags=rng.sample(["Full-time", "usd 5", "$90k <b>or more</b>", "Paid in USD"], 2),
         link_class=rng.choice(["listing-link--unlocked"] * 6 + ["listing-link--locked"]),
-        extra=rng.choice(["", '<h3 data-x="a>b" class="new-listing__header__title">Plan<br>B</h3>']),
+        extra=rng.choice(
+            ["", '<h3 data-x="a>b" class="new-listing__header__title">Plan<br>B</h3>']
+        ),
     )
 
 
@@ -218,9 +234,12 @@ def _odd_page(rng: random.Random, path: str) -> str | None:
         page = detail_page(*paragraphs, posted=rng.choice(_DATE_TEXTS))
         page = rng.choice([page, page.removesuffix("</div></main>"), detail_page(" ")])
     else:
-        layouts = rng.choice([["legacy"] * 3, ["modern"] * 5, ["modern"] * 5, ["modern", "legacy"], []])
+        layouts = rng.choice(
+            [["legacy"] * 3, ["modern"] * 5, ["modern"] * 5, ["modern", "legacy"], []]
+        )
         decoy = legacy_card("decoy")
-        page = f"<!--{decoy}--><script>'{decoy}'</script>" + "".join(_odd_card(rng, x) for x in layouts)
+        page = f"<!--{decoy}--><script>'{decoy}'</script>"
+        page += "".join(_odd_card(rng, x) for x in layouts)
     return rng.choice([page] * 6 + [page + "RAY ID", "<h1>Just a moment</h1> ray id", None, ""])
 
 

@@ -2,12 +2,13 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from jobtide.analysis import dictionary, employers, pay, reposts, similarity, stacks
+from jobtide.analysis import dictionary, employers, reposts, salary_text, similarity, stacks
 from jobtide.queries import dataset, demand, market, marts
 from jobtide.queries import stacks as stack_queries
 from jobtide.schemas import LISTINGS
@@ -56,10 +57,13 @@ def test_similar_listings(spark, data_dir):
     assert_similar_listings(stack_queries.similar_listings(spark, data_dir), holders, may_miss=0.02)
 
 
-def test_no_match_between_sets_of_up_to_twelve_skills_is_missed(spark):
+def test_no_match_between_sets_of_up_to_twelve_skills_is_missed(spark, either_size):
     rng = random.Random(8)
     skills = [f"s{n}" for n in range(30)]
-    holders = {str(n): (rng.choice("AAAB"), set(rng.sample(skills, rng.randint(5, 12)))) for n in range(300)}
+    holders = {
+        str(n): (rng.choice("AAAB"), set(rng.sample(skills, rng.randint(5, 12))))
+        for n in range(300)
+    }
     holders |= {f"copy{n}": holders["0"] for n in range(150)}
     assert assert_similar_listings(similar_among(spark, holders), holders, may_miss=0) > 100
 
@@ -80,7 +84,8 @@ def test_skill_centrality(spark, data_dir):
     skills = sorted({skill for pair in pairs for skill in pair[:2]})
     weights = np.zeros((len(skills), len(skills)))
     for a, b, count in pairs:
-        weights[skills.index(a), skills.index(b)] = weights[skills.index(b), skills.index(a)] = count
+        weights[skills.index(a), skills.index(b)] = count
+    weights = weights + weights.T
     system = np.eye(len(skills)) - 0.85 * weights / weights.sum(0)
     scores = np.linalg.solve(system, np.full(len(skills), 0.15)) / len(skills)
     expected = zip(skills, (weights > 0).sum(0), weights.sum(0).astype(int), scores)
@@ -106,19 +111,20 @@ def test_a_listing_with_hundreds_of_skills_supports_stacks_in_full(spark):
     texts = [" ".join(skills), *["s001 s100 s200 s399"] * 2]
     listings = [listing(str(at), description_raw=text) for at, text in enumerate(texts)]
     found = stacks.frequent_skill_stacks(tagged(spark, listings, skills))
-    assert Counter(rows_of(found, "stack_size", "listing_count")) == {(2, 3): 6, (3, 3): 4, (4, 3): 1}
+    assert Counter(rows_of(found, "stack_size", "listing_count")) == {
+        (2, 3): 6, (3, 3): 4, (4, 3): 1
+    }
 
 
 def test_an_opening_follows_chains_of_both_kinds_of_link(spark):
-    day = dataset.REPORT_DAY.fromordinal
-    start = dataset.REPORT_DAY.toordinal()
+    start = date(2025, 1, 1)
     listings = [
-        listing("a", company="Acme", date_posted=day(start)),
-        listing("b", company="Acme", date_posted=day(start + 30)),
-        listing("c", company="Acme", date_posted=day(start + 60), description_raw="same"),
+        listing("a", company="Acme", date_posted=start),
+        listing("b", company="Acme", date_posted=start + timedelta(30)),
+        listing("c", company="Acme", date_posted=start + timedelta(60), description_raw="same"),
         listing("d", company="Acme", title="Other", description_raw="same"),
-        listing("e", company="Acme", date_posted=day(start + 91)),
-        listing("f", company="ACME", date_posted=day(start), description_raw="same"),
+        listing("e", company="Acme", date_posted=start + timedelta(91)),
+        listing("f", company="ACME", date_posted=start, description_raw="same"),
     ]
     groups = reposts.repost_groups(frame(spark, LISTINGS, listings))
     assert rows_of(groups, "id", "opening_id", "postings") == [
@@ -159,13 +165,17 @@ def test_sketches_stay_small_and_merge_over_a_span_of_months(spark):
     )
     sketches = employers.employer_sketches(listings)
     assert all(len(row.sketch) <= 2**14 + 40 for row in sketches.collect())
-    january = DateRange.ending(dataset.REPORT_DAY.replace(month=1))
-    assert math.isclose(employers.employers_over(sketches, january).first()[1], 100_000, rel_tol=0.03)
+    january = DateRange(date(2025, 1, 1), date(2025, 1, 31))
+    assert math.isclose(
+        employers.employers_over(sketches, january).first()[1], 100_000, rel_tol=0.03
+    )
     assert math.isclose(employers.employers_over(sketches).first()[1], 150_000, rel_tol=0.03)
 
 
 def test_sampled_shares_are_close_to_the_true_ones(spark, data_dir):
-    described = sum(r["description_raw"] is not None for r in by_hand.read(data_dir, "raw_listings"))
+    described = sum(
+        r["description_raw"] is not None for r in by_hand.read(data_dir, "raw_listings")
+    )
     counts = Counter(skill for skills in by_hand.skill_sets(data_dir).values() for skill in skills)
     rows = demand.sampled_skill_shares(spark, data_dir).collect()
     all_skills = {row["skill"] for row in by_hand.read(data_dir, "skills")} - {None}
@@ -174,11 +184,14 @@ def test_sampled_shares_are_close_to_the_true_ones(spark, data_dir):
         true_share = counts[skill] / described
         assert abs(size - described / 10) <= 2 * math.sqrt(described)
         assert sample_count <= counts[skill] and share == sample_count / size
-        assert abs(share - true_share) <= 5 * math.sqrt(true_share * (1 - true_share) / size) + 5 / size
+        standard_error = math.sqrt(true_share * (1 - true_share) / size)
+        assert abs(share - true_share) <= 5 * standard_error + 5 / size
 
 
 def test_the_sample_does_not_depend_on_row_order(spark, sample_data):
-    listings, skills = dataset.staged(spark, sample_data), dataset.table(spark, sample_data, "skills")
+    listings, skills = dataset.staged(spark, sample_data), dataset.table(
+        spark, sample_data, "skills"
+    )
     assert_rows(
         dictionary.sampled_skill_shares(listings.repartition(5, "title"), skills),
         dictionary.sampled_skill_shares(listings, skills).collect(),
@@ -186,12 +199,16 @@ def test_the_sample_does_not_depend_on_row_order(spark, sample_data):
 
 
 def test_skills_held_out_of_the_dictionary_are_suggested_again(spark, sample_data):
-    counts = Counter(skill for skills in by_hand.skill_sets(sample_data).values() for skill in skills)
+    counts = Counter(
+        skill for skills in by_hand.skill_sets(sample_data).values() for skill in skills
+    )
     held_out = set(sorted(skill for skill, n in counts.items() if n >= 10 and skill.istitle())[::5])
     skills = dataset.table(spark, sample_data, "skills")
     categories = {row.skill: row.category for row in skills.collect()}
     listings = dataset.staged(spark, sample_data)
-    suggestions = dictionary.suggest_new_skills(listings, skills.where(~F.col("skill").isin(held_out)))
+    suggestions = dictionary.suggest_new_skills(
+        listings, skills.where(~F.col("skill").isin(held_out))
+    )
     suggested = {row.candidate: row.suggested_category for row in suggestions.collect()}
 
     found = held_out & suggested.keys()
@@ -235,7 +252,7 @@ def test_normalize_salaries(spark):
     }
     texts = [*ranges, *refused, None]
     listings = frame(spark, LISTINGS, [listing(str(n), salary_raw=t) for n, t in enumerate(texts)])
-    normalized = pay.normalize_salaries(listings, usd_rates={"EUR": 1.1})
+    normalized = salary_text.normalize_salaries(listings, usd_rates={"EUR": 1.1})
     assert_rows(
         normalized.select("salary_raw", "status", "yearly_min_usd", "yearly_max_usd"),
         [(text, "ok", *figures) for text, figures in ranges.items()]
@@ -247,4 +264,6 @@ def test_nearly_all_salary_texts_with_money_become_plausible_ranges(spark, sampl
     rows = market.normalize_salaries(spark, sample_data).collect()
     statuses = Counter(row.status for row in rows)
     assert statuses["ok"] > 0.85 * len(rows) and not statuses["implausible"]
-    assert all(15_000 < r.yearly_min_usd <= r.yearly_max_usd < 500_000 for r in rows if r.status == "ok")
+    assert all(
+        15_000 < r.yearly_min_usd <= r.yearly_max_usd < 500_000 for r in rows if r.status == "ok"
+    )

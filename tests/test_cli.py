@@ -25,7 +25,9 @@ def run(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.delenv("JOBTIDE_JDBC_URL", raising=False)
 
     def run(command, *more):
-        status = cli.main([word.replace("./", f"{tmp_path}/") for word in command.split()] + [*more])
+        status = cli.main(
+            [word.replace("./", f"{tmp_path}/") for word in command.split()] + [*more]
+        )
         output = capsys.readouterr().out
         return status, json.loads(output) if output.startswith("{") else output
 

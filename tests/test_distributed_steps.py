@@ -19,13 +19,19 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
-    rows = frame(spark, "key string, n int", [(key, n) for n in range(50) for key in ("a", "b", None)])
+    rows = frame(
+        spark, "key string, n int", [(key, n) for n in range(50) for key in ("a", "b", None)]
+    )
     table = frame(spark, "key string, value int", [("a", 1), ("a", 2), ("c", 3), (None, 4)])
-    assert_rows(joins.salted_join(rows, table, ["key"], ["n"], how), rows.join(table, "key", how).collect())
+    assert_rows(
+        joins.salted_join(rows, table, ["key"], ["n"], how), rows.join(table, "key", how).collect()
+    )
 
 
 def test_a_lookup_beyond_the_broadcast_bound_spreads_a_hot_key(spark, as_if_large):
-    rows = spark.range(9_000).withColumn("key", F.when(F.col("id") < 8_000, 0).otherwise(F.col("id")))
+    rows = spark.range(9_000).withColumn(
+        "key", F.when(F.col("id") < 8_000, 0).otherwise(F.col("id"))
+    )
     table = spark.range(9_000).toDF("key")
     assert largest_share(rows.join(table, "key")) > 0.85
     assert largest_share(joins.lookup(rows, table, ["key"], ["id"])) < 0.25
@@ -74,5 +80,7 @@ def test_pagerank_solves_its_equations(spark, max_task_edges):
     for a, b, weight in edges:
         weights[a, b] = weights[b, a] = weight
     exact = np.linalg.solve(np.eye(12) - 0.85 * weights / weights.sum(0), np.full(12, 0.15 / 12))
-    scores = graph.pagerank(frame(spark, "a int, b int, weight long", edges), max_task_edges=max_task_edges)
+    scores = graph.pagerank(
+        frame(spark, "a int, b int, weight long", edges), max_task_edges=max_task_edges
+    )
     assert_rows(scores, enumerate(exact))

@@ -1,4 +1,4 @@
-"""Cards, detail pages, retries and pagination. All pages here are made up, some broken on purpose."""
+"""Cards, detail pages, retries and pagination. The pages are made up, some broken on purpose."""
 
 from datetime import date
 
@@ -36,7 +36,17 @@ def test_legacy_card(spark):
         </ARTICLE>"""
     columns = ("id", "url", "title", "company", "category", "location_restriction", "date_posted")
     assert on_page(spark, html, *columns, "salary_raw", "description_raw") == [
-        ("a-1", f"{BOARD}/remote-jobs/a-1//", "R&DLead", "Birch", "web", "North", date(2025, 7, 1), None, None)
+        (
+            "a-1",
+            f"{BOARD}/remote-jobs/a-1//",
+            "R&DLead",
+            "Birch",
+            "web",
+            "North",
+            date(2025, 7, 1),
+            None,
+            None,
+        )
     ]
 
 
@@ -55,7 +65,9 @@ def test_modern_cards_must_be_unlocked_titled_and_recent(spark):
         modern_card("paid", age="7d", tags=["Full-Time", "$100,000 or more USD"]),
         modern_card("fallback", title="", age="48h", extra=heading),
     ]
-    assert on_page(spark, "".join(cards), "card_no", "id", "title", "date_posted", "salary_raw") == [
+    assert on_page(
+        spark, "".join(cards), "card_no", "id", "title", "date_posted", "salary_raw"
+    ) == [
         (5, "paid", "Engineer", date(2025, 6, 30), "$100,000 or more USD"),
         (6, "fallback", "Plan B", date(2025, 7, 7), None),
     ]
@@ -79,7 +91,9 @@ def test_cards_are_completed_from_detail_pages_of_their_own_run(spark):
     ]
     pages = [
         capture("/a?page=1", "".join(cards)),
-        capture("/remote-jobs/empty-date", detail_page("Pay", "Salary: $145K", posted="2024-03-01")),
+        capture(
+            "/remote-jobs/empty-date", detail_page("Pay", "Salary: $145K", posted="2024-03-01")
+        ),
         capture("/remote-jobs/bad-date", detail_page("<b>Salary:</b> $90k", posted="2024-03-01")),
         capture("/remote-jobs/other-run", detail_page("Text", posted="2024-03-01"), run_id=2),
     ]
@@ -99,7 +113,9 @@ def test_the_first_clean_attempt_is_picked_or_else_the_last(spark):
         "/fails": [None],
     }
     pages = [capture(path, html, attempt=n) for path in tries for n, html in enumerate(tries[path])]
-    picked = captures.pick_capture(captures.usable_attempts(frame(spark, CAPTURES, pages * 2), SETTINGS))
+    picked = captures.pick_capture(
+        captures.usable_attempts(frame(spark, CAPTURES, pages * 2), SETTINGS)
+    )
     assert rows_of(picked, "url", "attempt", "is_blocked") == [
         (f"{BOARD}/empty", 1, False),
         (f"{BOARD}/fails-last", 1, True),
@@ -121,7 +137,12 @@ def test_a_path_stops_at_its_first_empty_or_missing_page(spark):
 
 MARKUP_PIECES = [
     *("<div>", "</div>", "<P>", "</p>", "<span>", "</span >", "</b>", "<br>", "<span/>", "<hr />"),
-    *('<div class="a b">', "<p class=a title=x/>", "<SPAN CLASS='b' title='1>2'>", "<p class='ab'>"),
+    *(
+        '<div class="a b">',
+        "<p class=a title=x/>",
+        "<SPAN CLASS='b' title='1>2'>",
+        "<p class='ab'>",
+    ),
     *('<span class="a" title>', '<div title = "&lt;it\'s" class="a"/>', '<img class="a" title="">'),
     *("<!-- <p class=a> -->", "<script>'<p class=a></div>'</script>", "<STYLE>p>a{}</style>"),
     *("text", " two  words ", "&amp;", "&nbsp;", "&#x24;", "1 < 2", "a > b", "\n", "é🚀"),
@@ -140,10 +161,14 @@ def test_any_tag_soup_is_read_as_a_whole_element_tree_would_be(spark, rng):
     expected = []
     for at, page in enumerate(map(by_hand.tree, pages)):
         chosen = by_hand.below(page, "*", "a")
-        inner = [span for div in by_hand.below(page, "div", "b") for span in by_hand.below(div, "span")]
+        inner = [
+            span for div in by_hand.below(page, "div", "b") for span in by_hand.below(div, "span")
+        ]
         texts = [by_hand.text_of([element], "|") for element in chosen]
         expected.append((at, texts, [e.get("title") for e in chosen], by_hand.text_of(inner)))
-    assert rows_of(read_markup(frame(spark, "at int, html string", enumerate(pages)), fields)) == expected
+    assert rows_of(
+        read_markup(frame(spark, "at int, html string", enumerate(pages)), fields)
+    ) == expected
 
 
 def test_a_page_that_is_cut_off_inside_markup_keeps_its_text(spark):

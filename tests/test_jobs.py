@@ -28,7 +28,9 @@ from tests.made_up import (
 TODAY = MONDAY.date()
 STORED = [
     listing("a", company="A", category="web", date_posted=TODAY, description_raw="Go and Rust"),
-    listing("b", category='we"b, ', date_posted=TODAY, description_raw="Go, Rust", salary_raw="$9k"),
+    listing(
+        "b", category='we"b, ', date_posted=TODAY, description_raw="Go, Rust", salary_raw="$9k"
+    ),
     listing("c", url=f"{BOARD}/remote-jobs/c", scraped_at=datetime(2020, 1, 1)),
 ]
 PAGES = [
@@ -53,21 +55,29 @@ def loaded(warehouse, *records, job=load.load_listing_batches):
 def run_weekly(warehouse):
     lines = enumerate(["skill,category", "Go,language", "Rust,language", "oops"])
     inputs = ((CAPTURES, PAGES), (CRAWL_SOURCES, SOURCES), (CSV_LINES, lines))
-    return refresh.weekly_refresh(warehouse, *(frame(warehouse.spark, *i) for i in inputs), SETTINGS)
+    return refresh.weekly_refresh(
+        warehouse, *(frame(warehouse.spark, *i) for i in inputs), SETTINGS
+    )
 
 
 def test_each_field_keeps_its_last_non_null_value(stocked):
     loaded(stocked, record(1, 2, "a", company="B", category=""), record(1, 1, "a", salary_raw="$1"))
     columns = ("id", "company", "category", "salary_raw", "description_raw", "scraped_at")
-    assert rows_of(stocked.listings.read(), *columns)[0] == ("a", "B", "", "$1", "Go and Rust", MONDAY)
+    assert rows_of(stocked.listings.read(), *columns)[0] == (
+        "a", "B", "", "$1", "Go and Rust", MONDAY
+    )
 
 
 def test_a_batch_with_an_incomplete_record_is_quarantined_whole_and_once(stocked):
-    records = [record(1, 1, "new"), record(2, 1, "lost", date_posted="soon"), record(2, 2, "a", title=None)]
+    records = [
+        record(1, 1, "new"), record(2, 1, "lost", date_posted="soon"), record(2, 2, "a", title=None)
+    ]
     for _ in range(2):
         assert loaded(stocked, *records, *records) == load.LoadReport(1, 2, 1)
         assert rows_of(stocked.listings.read(), "id") == [("a",), ("b",), ("c",), ("new",)]
-        assert rows_of(stocked.rejected_batches.read(), "id", "date_posted") == [("a", None), ("lost", "soon")]
+        assert rows_of(stocked.rejected_batches.read(), "id", "date_posted") == [
+            ("a", None), ("lost", "soon")
+        ]
 
 
 def test_an_empty_load_creates_the_table_and_then_writes_nothing(warehouse):
@@ -77,8 +87,12 @@ def test_an_empty_load_creates_the_table_and_then_writes_nothing(warehouse):
 
 
 def test_an_insert_only_load_inserts_nothing_the_second_time(stocked):
-    records = [record(1, 1, "a", company="B"), record(1, 2, "new"), record(1, 3, "new", company="B")]
-    written = [loaded(stocked, *records, job=load.load_new_ids_only).listings_written for _ in range(2)]
+    records = [
+        record(1, 1, "a", company="B"), record(1, 2, "new"), record(1, 3, "new", company="B")
+    ]
+    written = [
+        loaded(stocked, *records, job=load.load_new_ids_only).listings_written for _ in range(2)
+    ]
     assert written == [1, 0]
     assert rows_of(stocked.listings.read(), "company") == [(None,), (None,), (None,), ("A",)]
 
@@ -93,7 +107,9 @@ def test_the_weekly_run_reports_every_stage_and_can_be_repeated(stocked):
         assert rows_of(frequency, "skill", "listing_count") == [("Go", 2), ("Rust", 1)]
 
 
-@pytest.mark.parametrize(("table", "marts"), [("listings", 0), ("dictionary", 0), ("skill_salary", 4)])
+@pytest.mark.parametrize(
+    ("table", "marts"), [("listings", 0), ("dictionary", 0), ("skill_salary", 4)]
+)
 def test_a_stopped_weekly_run_ends_the_same_when_restarted(stocked, stop_at_write, table, marts):
     stop_at_write(table)
     with pytest.raises(Stopped):
@@ -107,7 +123,9 @@ def test_a_stopped_weekly_run_ends_the_same_when_restarted(stocked, stop_at_writ
 def test_failed_checks_are_reported_and_the_marts_stay(stocked):
     loaded(stocked, record(1, 1, "undated", description_raw="Go"))
     report = run_weekly(stocked)
-    failed = [(check["relation"], check["column_name"]) for check in report.checks if not check["passed"]]
+    failed = [
+        (check["relation"], check["column_name"]) for check in report.checks if not check["passed"]
+    ]
     assert failed == [("weekly_trends", "week_start")] and not report.passed
     assert not stocked.trends.read().isEmpty()
 
@@ -116,8 +134,9 @@ def test_a_build_leaves_no_earlier_row_and_exposes_its_views(spark, stocked):
     refresh.rebuild_marts(stocked)
     assert (spark.table("staged").count(), spark.table("mentions").count()) == (3, 4)
     stocked.listings.replace(frame(spark, LISTINGS, []))
-    refresh.rebuild_marts(stocked)
+    report = refresh.check_marts(stocked, refresh.rebuild_marts(stocked))
     assert all(mart.isEmpty() for mart in stocked.read_marts().values())
+    assert report.passed and report.empty_marts == list(stocked.marts)
 
 
 def test_one_mart_can_be_built_into_another_warehouse(spark, stocked, tmp_path):
@@ -131,7 +150,9 @@ def test_one_mart_can_be_built_into_another_warehouse(spark, stocked, tmp_path):
 
 
 def assert_trends_equal_a_rebuild(warehouse):
-    assert_rows(warehouse.trends.read(), weekly_trends(refresh.stage_warehouse(warehouse).tagged).collect())
+    assert_rows(
+        warehouse.trends.read(), weekly_trends(refresh.stage_warehouse(warehouse).tagged).collect()
+    )
 
 
 def test_a_refresh_withdraws_old_mentions_and_touches_only_changed_cells(stocked):
@@ -142,9 +163,13 @@ def test_a_refresh_withdraws_old_mentions_and_touches_only_changed_cells(stocked
     for _ in range(2):
         loaded(stocked, *records)
         trends.refresh_trends(stocked)
-        assert rows_of(stocked.trends.read()) == [(TODAY, "Go", None, 2), (next_week, "Go", None, 1)]
+        assert rows_of(stocked.trends.read()) == [
+            (TODAY, "Go", None, 2), (next_week, "Go", None, 1)
+        ]
         assert stocked.trends.version == built + 1
-    assert rows_of(stocked.trends.changed_keys(built)) == [(TODAY, "Rust", "language"), (next_week, "Go", None)]
+    assert rows_of(stocked.trends.changed_keys(built)) == [
+        (TODAY, "Rust", "language"), (next_week, "Go", None)
+    ]
 
 
 def test_a_refresh_rebuilds_after_a_new_dictionary_or_replaced_listings(spark, stocked):

@@ -28,7 +28,9 @@ def pairs(spark):
 
 
 def paying(spark, *salaries):
-    listings = [listing(str(n), description_raw="Go", salary_raw=pay) for n, pay in enumerate(salaries)]
+    listings = [
+        listing(str(n), description_raw="Go", salary_raw=pay) for n, pay in enumerate(salaries)
+    ]
     return marts.skill_salary(tagged(spark, listings, ["Go"])).first()
 
 
@@ -92,7 +94,9 @@ def test_a_trend_series_of_chosen_skills_is_in_week_order(trends):
 
 def test_the_threshold_starts_at_two_and_keeps_pairs_that_reach_it(pairs):
     assert rows_of(reports.threshold_bounds(pairs)) == [(1, 7, 2)]
-    assert reports.ranked_pairs(pairs, 4).collect() == [(1, "Quorl", "ZQL", 7), (2, "ZQL", "brv", 4)]
+    assert reports.ranked_pairs(pairs, 4).collect() == [
+        (1, "Quorl", "ZQL", 7), (2, "ZQL", "brv", 4)
+    ]
 
 
 def test_the_matrix_is_dense_and_symmetric(pairs):
@@ -104,7 +108,9 @@ def test_the_matrix_is_dense_and_symmetric(pairs):
 
 
 def test_checks_count_planted_faults_and_all_of_them_run(spark):
-    rows = frame(spark, "id string, title string", [("a", ""), *[("b", "t")] * 3, *[(None, "t")] * 2])
+    rows = frame(
+        spark, "id string, title string", [("a", ""), *[("b", "t")] * 3, *[(None, "t")] * 2]
+    )
     checks = {"jobs": quality.Expectations(not_null=("id", "title"), unique=("id",))}
     assert rows_of(quality.check_unique(rows, "id")) == [("b", 3)]
     assert rows_of(quality.run_checks({"jobs": rows}, checks)) == [

@@ -106,7 +106,9 @@ def test_models_cope_with_listings_that_are_all_alike(spark, tmp_path, count):
 
 
 def test_without_train_listings_nothing_is_predicted(spark, tmp_path):
-    only_test = tagged(spark, [listing("a", category="web", salary_raw="$50k", date_posted=TEST_FROM)], [])
+    only_test = tagged(
+        spark, [listing("a", category="web", salary_raw="$50k", date_posted=TEST_FROM)], []
+    )
     estimates = pay.estimate_salaries(only_test, str(tmp_path / "pay"), TEST_FROM)
     predictions = categories.predict_categories(only_test, str(tmp_path / "kinds"), TEST_FROM)
     assert rows_of(estimates.listings) == [("a", "test", 50_000, None)]
@@ -118,20 +120,24 @@ def test_equal_skill_sets_share_an_archetype(spark, data_dir):
     rows = learned.role_archetypes(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((k, len(s)) for k, s in skill_sets.items())
     assert {row.archetype for row in rows} <= set(range(10))
-    assert len({(skill_sets[row.id], row.archetype) for row in rows}) == len(set(skill_sets.values()))
+    placements = {(skill_sets[row.id], row.archetype) for row in rows}
+    assert len(placements) == len(set(skill_sets.values()))
 
 
 def test_archetypes_are_settled_and_tighter_than_no_grouping(spark, sample_data):
     result = archetypes.role_archetypes(dataset.tagged(spark, sample_data))
     rows, skill_sets = result.listings.collect(), by_hand.skill_sets(sample_data)
     skills = sorted(frozenset().union(*skill_sets.values()))
-    vectors = np.array([[(s in skill_sets[r.id]) / math.sqrt(r.skill_count) for s in skills] for r in rows])
+    vectors = np.array(
+        [[(s in skill_sets[r.id]) / math.sqrt(r.skill_count) for s in skills] for r in rows]
+    )
     groups = np.array([row.archetype for row in rows])
     centres = np.array([vectors[groups == group].mean(0) for group in range(10)])
     distances = ((vectors[:, None] - centres) ** 2).sum(2)
 
     assert (distances.argmin(1) == groups).mean() >= 0.98
-    assert distances[range(len(rows)), groups].sum() <= 0.88 * ((vectors - vectors.mean(0)) ** 2).sum()
+    without_grouping = ((vectors - vectors.mean(0)) ** 2).sum()
+    assert distances[range(len(rows)), groups].sum() <= 0.88 * without_grouping
     assert_rows(
         result.centres,
         [(g, (groups == g).sum(), skills[s], centres[g, s]) for g, s in zip(*centres.nonzero())],

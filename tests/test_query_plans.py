@@ -51,7 +51,9 @@ READING_HTML = [
 ALL_PAIRS = re.compile("CartesianProduct|NestedLoopJoin")
 PYTHON = re.compile("EvalPython|InArrow|InPandas")
 # The beginning of the expression that scans a description for dictionary terms.
-SEARCH = re.compile(r"regexp_extract_all\(concat\( , coalesce\((?:CASE WHEN .*? THEN )?description_raw")
+SEARCH = re.compile(
+    r"regexp_extract_all\(concat\( , coalesce\((?:CASE WHEN .*? THEN )?description_raw"
+)
 
 
 def tree_of(plan):

@@ -14,7 +14,7 @@ from jobtide import runtime
 from jobtide.operators.extract import describe_pages
 from jobtide.plans.database import build_database_marts
 from jobtide.queries import dataset, marts
-from jobtide.schemas import LISTINGS
+from jobtide.schemas import CSV_LINES, LISTINGS
 from jobtide.settings import SettingError
 from jobtide.sources import dictionary
 from jobtide.sources.database import Database
@@ -27,7 +27,9 @@ TEXT_KEY = "id VARCHAR(500)"
 
 def test_bad_dictionary_lines_are_set_aside_with_their_numbers(spark, tmp_path):
     path = tmp_path / "skills.csv"
-    path.write_bytes(b'skill,category\r\nGo,language\r\n\r\none\n"A, ""B""",\nst"ray,x\nGo,language\na,b,c')
+    path.write_bytes(
+        b'skill,category\r\nGo,language\r\n\r\none\n"A, ""B""",\nst"ray,x\nGo,language\na,b,c'
+    )
     rows, bad_lines = dictionary.parse_dictionary(dictionary.read_csv_lines(spark, str(path)))
     assert rows_of(rows) == [('A, "B"', None), ("Go", "language"), ("Go", "language")]
     assert rows_of(bad_lines) == [(4, "one"), (6, 'st"ray,x'), (8, "a,b,c")]
@@ -45,6 +47,14 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path, quoting):
     assert_rows(loaded, [(skill or None, category or None) for skill, category in rows])
 
 
+def test_control_characters_in_a_field_are_kept(spark):
+    # Made-up fields with characters that CSV parsers like to treat specially.
+    fields = ["a\rb", "\ra", "a\0b", "\0", "\N{BYTE ORDER MARK}a", chr(0xFFFF), "a\x01", "\\N"]
+    records = ["header", *(f"{field},x" for field in fields), *(f'x,"{field}"' for field in fields)]
+    rows, _ = dictionary.parse_dictionary(frame(spark, CSV_LINES, enumerate(records)))
+    assert_rows(rows, [*((field, "x") for field in fields), *(("x", field) for field in fields)])
+
+
 def test_saved_pages_are_read_whole_and_keep_their_file(spark, tmp_path):
     pages = {
         "old.html": (f"é\r\n{legacy_card('a')}\n{legacy_card('b')}{modern_card('c')}", "legacy", 2),
@@ -57,14 +67,19 @@ def test_saved_pages_are_read_whole_and_keep_their_file(spark, tmp_path):
         (tmp_path / name).write_bytes(html.encode())
     assert_rows(
         describe_pages(read_saved_pages(spark, str(tmp_path)), SETTINGS),
-        [(f"file:{tmp_path}/{name}", len(html.encode()), *rest) for name, (html, *rest) in pages.items()],
+        [
+            (f"file:{tmp_path}/{name}", len(html.encode()), *rest)
+            for name, (html, *rest) in pages.items()
+        ],
     )
 
 
 @pytest.fixture
 def database(spark):
     """A Derby database inside Spark's own process; it opens no port and writes no log."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
 
 
@@ -106,7 +121,9 @@ def test_database_settings_come_from_the_environment_and_are_not_printed():
     with pytest.raises(SettingError):
         Database.from_environment({})
     # A made-up address and password.
-    settings = {"JOBTIDE_JDBC_URL": "jdbc:postgresql://db.example/jobs", "JOBTIDE_JDBC_PASSWORD": "pw-1"}
+    settings = {
+        "JOBTIDE_JDBC_URL": "jdbc:postgresql://db.example/jobs", "JOBTIDE_JDBC_PASSWORD": "pw-1"
+    }
     database = Database.from_environment(settings)
     assert database.properties == {"password": "pw-1"} and "pw-1" not in repr(database)
 

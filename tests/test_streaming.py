@@ -97,7 +97,9 @@ def test_listings_quarantine_and_trends(spark, odd_data, warehouse, batches, run
     run_with_stops(start, listings=0, weekly_trends=0, positions=1)
     assert_matches_sql(warehouse.listings.read(), odd_data, feed.LOAD_LISTING_BATCHES_SQL)
     assert_matches_sql(warehouse.trends.read(), odd_data, feed.LOADED_TRENDS_SQL)
-    rejected = f"SELECT DISTINCT * FROM listing_batches ANTI JOIN ({feed.ACCEPTED_RECORDS_SQL}) USING (batch_id)"
+    rejected = f"""
+        SELECT DISTINCT * FROM listing_batches
+        ANTI JOIN ({feed.ACCEPTED_RECORDS_SQL}) USING (batch_id)"""
     assert not warehouse.rejected_batches.read().isEmpty()
     assert_matches_sql(warehouse.rejected_batches.read(), odd_data, rejected)
 
@@ -112,9 +114,13 @@ def test_nothing_survives_from_a_replaced_attempt(spark, warehouse, captures, ru
     start = ingesting(warehouse, captures, sources, frame(spark, LISTINGS, stored))
 
     blocked = modern_card("ghost") + modern_card("known", "Wrong") + "Ray ID"
-    captures.deliver(capture("/remote-jobs/real", detail_page("Early")), capture("/a?page=1", blocked))
+    captures.deliver(
+        capture("/remote-jobs/real", detail_page("Early")), capture("/a?page=1", blocked)
+    )
     run_with_stops(start)
-    assert rows_of(warehouse.listings.read(), "id", "title") == [("ghost", "Engineer"), ("known", "Wrong")]
+    assert rows_of(warehouse.listings.read(), "id", "title") == [
+        ("ghost", "Engineer"), ("known", "Wrong")
+    ]
 
     captures.deliver(capture("/a?page=1", modern_card("real"), attempt=1))
     run_with_stops(start, listings=0)
@@ -123,15 +129,14 @@ def test_nothing_survives_from_a_replaced_attempt(spark, warehouse, captures, ru
     assert_rows(listings.where("id = 'known'"), stored)
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_streamed_captures_end_as_the_batch_ingest(spark, request, odd_data, warehouse, captures, is_large):
-    if is_large:
-        request.getfixturevalue("as_if_large")
+def test_captures_end_as_in_the_batch_ingest(spark, odd_data, warehouse, captures, either_size):
     sources, stored = (dataset.table(spark, odd_data, n) for n in ("crawl_sources", "raw_listings"))
     captures.deliver_scrambled(odd_data)
     ingesting(warehouse, captures, sources, stored)().awaitTermination()
     records = by_hand.Crawl.of(odd_data).records(1)
-    assert_rows(warehouse.listings.read(), by_hand.merged(by_hand.read(odd_data, "raw_listings"), records))
+    assert_rows(
+        warehouse.listings.read(), by_hand.merged(by_hand.read(odd_data, "raw_listings"), records)
+    )
 
 
 def test_mention_log(spark, odd_data, warehouse, batches, run_with_stops, either_matcher):
@@ -139,7 +144,8 @@ def test_mention_log(spark, odd_data, warehouse, batches, run_with_stops, either
     batches.deliver_scrambled(odd_data)
     start = partial(tracking.stream_skill_mentions, warehouse, batches.stream, skills)
     run_with_stops(start, skill_mentions=1)
-    by_record = f"(SELECT * REPLACE (struct_pack(batch_id, seq, id, flushed_at) AS id) FROM {SIGHTINGS})"
+    key = "struct_pack(batch_id, seq, id, flushed_at)"
+    by_record = f"(SELECT * REPLACE ({key} AS id) FROM {SIGHTINGS})"
     sql = f"""
         SELECT DISTINCT id.batch_id, id.seq, skill, id.id AS listing_id, id.flushed_at
         FROM ({marts.mentions_sql(by_record)})"""

@@ -47,7 +47,9 @@ def test_the_newest_row_of_each_key_counts(table, rows):
     table.upsert(rows(("a", 11), ("b", 0), ("c", 0)), remove_if=F.col("value") == 0)
     assert rows_of(table.read()) == [(None, 30), ("", 4), ("a", 11)]
     assert rows_of(table.read(matching=rows((None, 0), ("b", 0)))) == [(None, 30)]
-    assert rows_of(table.read(version=1, matching=rows((None, 0), ("b", 0)))) == [(None, 3), ("b", 2)]
+    assert rows_of(
+        table.read(version=1, matching=rows((None, 0), ("b", 0)))
+    ) == [(None, 3), ("b", 2)]
 
 
 def test_a_change_writes_only_its_rows_and_an_empty_one_nothing(spark, table, rows):
@@ -78,7 +80,11 @@ def test_many_changes_are_compacted_without_losing_their_history(table, rows):
     for value in range(3):
         table.upsert(rows((f"new{value}", value)), label="step")
     assert len(table.superseded()) == 4
-    assert not any(f.startswith(f"file://{old}") for old in table.superseded() for f in table.read().inputFiles())
+    assert not any(
+        f.startswith(f"file://{old}")
+        for old in table.superseded()
+        for f in table.read().inputFiles()
+    )
     assert table.read().count() == 7 and table.label == "step"
     assert rows_of(table.changed_keys(since=2)) == [("new1",), ("new2",)]
 

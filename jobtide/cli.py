@@ -1,7 +1,7 @@
 """The command line: one command for each job.
 
-A job prints its report as one line of JSON. The exit status is 0 on success, 1 if data tests
-failed, and 2 if a setting is missing or wrong, in which case nothing has been written.
+A job prints its report as one line of JSON. The exit status is 0 on success, 1 if the job broke
+off, 2 if a setting or input is wrong and nothing was written, and 3 if data tests failed.
 """
 
 import json
@@ -25,7 +25,7 @@ from jobtide.settings import CrawlSettings, DateRange, SettingError
 from jobtide.sources import files
 from jobtide.sources.database import Database
 from jobtide.sources.dictionary import read_csv_lines
-from jobtide.sources.inputs import read_input, read_saved_pages, stream_input
+from jobtide.sources.inputs import check_columns, read_input, read_saved_pages, stream_input
 from jobtide.sources.warehouse import Warehouse, require
 from jobtide.streaming import ingest as stream_ingest
 from jobtide.streaming import load as stream_load
@@ -54,14 +54,16 @@ class Invocation:
     def path(self, option: str) -> str:
         """The path that an option names, which must exist."""
         path = getattr(self.options, option)
-        if not files.exists(self.spark, path):
+        if not files.matches_any(self.spark, path):
             raise SettingError(f"--{option}: {path} does not exist")
         return path
 
     def read(self, kind: str, option: str) -> DataFrame:
         """The input that an option names: JSON lines if it ends in `.json`, and else Parquet."""
         path = self.path(option)
-        return read_input(self.spark, kind, path, "json" if path.endswith(".json") else "parquet")
+        file_format = "json" if path.endswith(".json") else "parquet"
+        check_columns(self.spark, kind, path, file_format)
+        return read_input(self.spark, kind, path, file_format)
 
     def inbox(self, kind: str) -> DataFrame:
         """The files that arrive in the inbox, as a stream."""
@@ -88,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         outcome.show(options.rows, truncate=False)
     elif outcome is not None:
         print(json.dumps(asdict(outcome) if is_dataclass(outcome) else outcome))
-    return 1 if isinstance(outcome, refresh.CheckReport) and not outcome.passed else 0
+    return 3 if isinstance(outcome, refresh.CheckReport) and not outcome.passed else 0
 
 
 def _parser() -> ArgumentParser:

@@ -17,6 +17,7 @@ from jobtide.settings import SettingError
 
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Less compressed text than this is not worth a task of its own.
@@ -35,7 +36,11 @@ def build_session(
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(options or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,7 +82,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of reducers that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

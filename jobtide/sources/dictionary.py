@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import non_empty
 from jobtide.schemas import DICTIONARY
+from jobtide.settings import SettingError
 
 # A good line is exactly one field for each column, each wholly quoted or free of quotes. Spark's
 # CSV parser makes the best of stray quotes instead, which would turn a typing error into a skill.
@@ -13,13 +14,22 @@ _GOOD_LINE = rf"\A{','.join(_FIELD for _ in DICTIONARY)}\z"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one UTF-8 file, numbered from 1 as an editor shows them."""
-    lines = F.posexplode(F.split("value", "\n")).alias("at", "line_text")
-    return (
+    """The lines of one UTF-8 dictionary file, numbered from 1 as an editor shows them.
+
+    A file without the header is refused, so that the wrong file cannot replace the dictionary.
+    """
+    lines = (
         spark.read.text(path, wholetext=True)
-        .select(lines)
+        .select(F.posexplode(F.split("value", "\n")).alias("at", "line_text"))
         .select((F.col("at") + 1).cast("long").alias("line_no"), "line_text")
     )
+    header = ",".join(DICTIONARY.names)
+    first_lines = lines.where(F.col("line_no") == 1).select(
+        F.translate("line_text", '\N{BYTE ORDER MARK}"\r', "")
+    )
+    if first_lines.take(2) != [(header,)]:
+        raise SettingError(f"{path} is not one CSV file that begins with the line {header}")
+    return lines
 
 
 def parse_dictionary(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.schemas import INPUTS
+from jobtide.settings import SettingError
 
 
 def read_input(
@@ -13,6 +14,13 @@ def read_input(
     return spark.read.schema(INPUTS[kind]).format(file_format).load(path)
 
 
+def check_columns(spark: SparkSession, kind: str, path: str, file_format: str = "parquet") -> None:
+    """Refuse files that lack a declared column, which Spark would silently read as null."""
+    present = spark.read.format(file_format).load(path).columns
+    if missing := [name for name in INPUTS[kind].names if name not in present]:
+        raise SettingError(f"{path} does not hold {kind}: it lacks {', '.join(missing)}")
+
+
 def stream_input(
     spark: SparkSession, kind: str, folder: str, files_per_increment: int | None = None
 ) -> DataFrame:

@@ -43,10 +43,10 @@ def test_a_week_in_the_life_of_a_warehouse(run):
     assert run("dashboard --to 2025-07-07 --output ./reports")[1]["ranked_pairs"] == 1
     assert "90000.00" in run("sql --param n=Go", "SELECT * FROM skill_salary WHERE skill = :n")[1]
 
-    assert run("load --batches ./batches")[1]["applied_records"] == 1
+    assert run("load --batches ./batches/*.parquet")[1]["applied_records"] == 1
     assert run("refresh-trends")[0] == 0
     status, report = run("test")
-    assert status == 1 and sum(not check["passed"] for check in report["checks"]) == 1
+    assert status == 3 and sum(not check["passed"] for check in report["checks"]) == 1
     assert "NULL" in run("show weekly_trends")[1]
 
     assert run("backfill --captures ./captures")[1] == {"incomplete": 1, "updated": 1}
@@ -72,6 +72,8 @@ def test_a_ready_made_query_is_shown_or_written(spark, run, odd_data, tmp_path):
         REFRESH.replace("skills.csv", "missing.csv"),
         f"{REFRESH} --max-pages 0",
         "dashboard --from 2025-02-01 --to 2025-01-01 --output ./reports",
+        "load --batches ./captures",
+        "seed --dictionary ./sources.json",
         "build",
         "database",
         "query marts.nothing --data ./captures",

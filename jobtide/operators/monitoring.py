@@ -19,11 +19,9 @@ from jobtide.settings import CrawlSettings
 
 
 def fetch_outcomes(captures: DataFrame, settings: CrawlSettings) -> DataFrame:
-    """Each distinct capture without its page: whether it `is_blocked` or `is_failed`."""
-    return (
-        flag_block_pages(captures, settings.block_markers)
-        .select(*CAPTURE_KEY, "fetched_at", "is_blocked", F.isnull("html").alias("is_failed"))
-        .distinct()
+    """Each capture without its page: whether it `is_blocked` or `is_failed`."""
+    return flag_block_pages(captures, settings.block_markers).select(
+        *CAPTURE_KEY, "fetched_at", "is_blocked", F.isnull("html").alias("is_failed")
     )
 
 
@@ -44,6 +42,7 @@ def crawl_health(captures: DataFrame, settings: CrawlSettings) -> DataFrame:
     )
     addresses = (
         fetch_outcomes(captures, settings)
+        .distinct()
         .groupBy(*PAGE_KEY)
         .agg(
             F.min("fetched_at").alias("started_at"),

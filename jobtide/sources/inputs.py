@@ -24,12 +24,12 @@ def check_columns(spark: SparkSession, kind: str, path: str, file_format: str =
 def stream_input(
     spark: SparkSession, kind: str, folder: str, files_per_increment: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream of the input that `kind` names."""
+    """The Parquet files that arrive below `folder`, as a stream of the input that `kind` names."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(INPUTS[kind]).option("maxFileAge", "36500d")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def read_saved_pages(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:

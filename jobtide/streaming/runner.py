@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtide.runtime import session_setting
 from jobtide.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -26,7 +27,8 @@ def start_stream(
     increment comes again, so `apply` must be safe to repeat.
 
     No stream here has a watermark, because a copy or a late row must be dealt with however late it
-    comes. State therefore grows, and is kept in RocksDB unless the session names another store.
+    comes. State therefore grows, and is kept in RocksDB unless the session names another store. It
+    keeps the number of shuffle partitions that the session had when the stream first ran.
     """
     writer = (
         rows.writeStream.outputMode(output_mode)
@@ -34,12 +36,7 @@ def start_stream(
         .foreachBatch(apply)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    conf = rows.sparkSession.conf
-    if conf.get(_STATE_STORE, None):
-        return writer.start()
+    spark = rows.sparkSession
     # A stream takes its own copy of the session's settings as it starts.
-    conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
         return writer.start()
-    finally:
-        conf.unset(_STATE_STORE)

@@ -4,6 +4,9 @@ Copies are removed first and counts are exact. Each increment writes only the ro
 with their new totals, so writing it twice changes nothing.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +51,21 @@ def block_rate_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, path, schema, ["hour_start"])
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The rows of a stream that have not come before.
+
+    On a stream, `distinct` sends every copy of a row to the one task that holds its state, and no
+    built-in step can combine them first. So each Arrow batch drops its own copies beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def stream_skill_mentions(
     warehouse: Warehouse, batches: DataFrame, dictionary: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -62,7 +80,7 @@ def stream_skill_mentions(
     records = (
         batches.where(is_complete())
         .select(*RECORD_KEY, F.col("id").alias("listing_id"), "flushed_at", "description_raw")
-        .dropDuplicates(list(RECORD_KEY))
+        .transform(first_arrivals)
     )
     return start_stream(warehouse, "skill_mentions", records, apply, every)
 
@@ -74,7 +92,7 @@ def stream_listing_sightings(
     sightings = (
         batches.where(is_complete())
         .select(*RECORD_KEY, "id", "flushed_at")
-        .dropDuplicates(list(RECORD_KEY))
+        .transform(first_arrivals)
         .groupBy("id")
         .agg(
             F.min("flushed_at").alias("first_seen_at"),
@@ -93,7 +111,7 @@ def stream_category_volume(
     volume = (
         batches.where(is_complete() & F.isnotnull("category"))
         .select(week_start("flushed_at").alias("week_start"), "category", "id")
-        .distinct()
+        .transform(first_arrivals)
         .groupBy("week_start", "category")
         .agg(F.count("*").alias("listing_count"))
     )
@@ -106,6 +124,7 @@ def stream_block_rate(
     """Watch the share of fetches in each hour that met a bot challenge."""
     rates = (
         fetch_outcomes(captures, settings)
+        .transform(first_arrivals)
         .groupBy(hour_start("fetched_at").alias("hour_start"))
         .agg(*fetch_counts())
         .withColumn("block_rate", F.col("blocked") / F.col("fetches"))

@@ -192,3 +192,12 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, warehous
     stream.awaitTermination()
     assert any("rocksdb" in name for name in stream.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(warehouse, batches):
+    batches.deliver(*[record(1, 1, "a")] * 50_000)
+    stream = tracking.stream_listing_sightings(warehouse, batches.stream)
+    stream.awaitTermination()
+    state = next(op for op in stream.lastProgress.stateOperators if op.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] < 50
+    assert rows_of(tracking.sightings_table(warehouse).read(), "id", "sightings") == [("a", 1)]

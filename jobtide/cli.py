@@ -5,6 +5,7 @@ off, 2 if a setting or input is wrong and nothing was written, and 3 if data tes
 """
 
 import json
+import logging
 import os
 import pkgutil
 import sys
@@ -43,10 +44,12 @@ class Invocation:
 
     @property
     def warehouse(self) -> Warehouse:
+        """The warehouse to work in."""
         return Warehouse(self.spark, self.options.warehouse)
 
     @property
     def crawl(self) -> CrawlSettings:
+        """The settings for reading captures."""
         given = self.options
         limits = (given.max_pages, given.max_attempts, given.max_age_days)
         return CrawlSettings(given.base_url, *limits)
@@ -77,6 +80,8 @@ _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("jobtide").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
         shared_folder(spark)

@@ -81,7 +81,7 @@ class _Tag(NamedTuple):
     attributes: dict[str, str] | None = None
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     """An element whose text is the page's pieces from `start` up to `end`."""
 
@@ -165,10 +165,12 @@ class _Page:
 
     def read(self, fields: Mapping[str, Select], scope: _Element | None = None) -> tuple:
         """The value of each field inside `scope`, which is the whole page unless given."""
+        scope = scope or _Element(0, len(self.pieces))
         values = []
         for select in fields.values():
-            found = [scope or _Element(0, len(self.pieces))]
-            for step in select.path.split():
+            first_step, *further_steps = select.path.split()
+            found = self._inside(scope, first_step) if first_step in self.elements else []
+            for step in further_steps:
                 found = [inner for outer in found for inner in self._inside(outer, step)]
             if select.every:
                 values.append([self._value(select, element) for element in found])

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.operators.joins import salted_join
-from jobtide.runtime import checkpointed
+from jobtide.runtime import checkpointed, written_out
 from jobtide.schemas import DOUBLE, struct
 
 MAX_TASK_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """For each `node` at an end `a` or `b` of an edge, as `component`, one node that stands for all
-    nodes connected to it.
+    """Each `node` of the edges `a`, `b`, with as `component` one node that stands for its group.
 
     Each pass merges every node into the neighbour, or itself, that comes first in a new
     pseudo-random order. That shrinks any graph by a constant factor, so even one long chain takes a
@@ -31,19 +30,18 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     edges = checkpointed(edges.select("a", "b"))
     merges: list[DataFrame] = []
     while edges.count() > max_task_edges:
-        around = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").select(
-            "node", F.explode(F.array("a", "b")).alias("near")
-        )
+        either_end = F.explode(F.array("a", "b"))
+        around = edges.withColumn("node", either_end).withColumn("near", either_end)
         first = F.min_by("near", F.xxhash64("near", F.lit(len(merges))))
-        merged = checkpointed(around.groupBy("node").agg(first.alias("into")))
+        merged = written_out(around.groupBy("node").agg(first.alias("into")))
         merges.append(merged)
-        edges = checkpointed(_contracted(edges, merged))
+        edges = written_out(_contracted(edges, merged))
 
     components = _components_in_one_task(edges)
     for merged in reversed(merges):
         of_merged = components.withColumnRenamed("node", "into")
         found = salted_join(merged, of_merged, ["into"], ["node"], "left")
-        components = checkpointed(
+        components = written_out(
             found.select("node", F.coalesce("component", "into").alias("component"))
         )
     return components
@@ -78,7 +76,7 @@ def pagerank(
         )
         moved = F.abs(F.col("new") - F.col("score"))
         updated = scores.join(received, "node").withColumns({"score": F.col("new"), "moved": moved})
-        scores = checkpointed(updated.drop("new"))
+        scores = written_out(updated.drop("new"))
         if scores.agg(F.sum("moved")).first()[0] < tolerance:
             break
     return scores.select("node", "score")
@@ -88,7 +86,7 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that are left between different nodes after a merge."""
     half = salted_join(edges, merged.toDF("a", "new_a"), ["a"], ["b"])
     return (
-        salted_join(checkpointed(half), merged.toDF("b", "new_b"), ["b"], ["a"])
+        salted_join(written_out(half), merged.toDF("b", "new_b"), ["b"], ["a"])
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()

@@ -115,7 +115,10 @@ class JoinMatcher:
     """
 
     def __init__(self, dictionary: DataFrame, term: str, boundary: Boundary):
-        can_be_found = is_whole_word(term) if boundary is Boundary.STRICT else F.col(term) != ""
+        is_strict = boundary is Boundary.STRICT
+        can_be_found = is_whole_word(term) if is_strict else F.col(term) != ""
+        # Under the edge rule a term may have no word at all, and is then joined on a character.
+        self._token = f"{WORD_CHARACTER}+" if is_strict else f"{WORD_CHARACTER}+|{OTHER_CHARACTER}"
         terms = (
             dictionary.where(can_be_found)
             .groupBy(*dictionary.columns)
@@ -139,11 +142,8 @@ class JoinMatcher:
             )
         )
 
-    @staticmethod
-    def _tokens(folded: str) -> Column:
-        """The distinct words of a text, and its other characters for terms that have no word."""
-        token = F.lit(f"{WORD_CHARACTER}+|{OTHER_CHARACTER}")
-        return F.array_distinct(F.regexp_extract_all(folded, token, 0))
+    def _tokens(self, folded: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(folded, F.lit(self._token), 0))
 
     def tag(self, rows: DataFrame, text: Column, output: str, key: Sequence[str]) -> DataFrame:
         """See `TermMatcher.tag`."""

@@ -28,7 +28,7 @@ class CheckReport:
 
 @dataclass(frozen=True)
 class RefreshReport(CheckReport):
-    """What the weekly run loaded, and how its marts were judged."""
+    """What the weekly run loaded, and the results of its data tests."""
 
     ingest: IngestReport
 
@@ -77,5 +77,5 @@ def weekly_refresh(
     """
     ingest = ingest_captures(warehouse, captures, sources, settings)
     seed_dictionary(warehouse, dictionary_lines)
-    judged = check_marts(warehouse, rebuild_marts(warehouse))
-    return RefreshReport(**vars(judged), ingest=ingest)
+    checked = check_marts(warehouse, rebuild_marts(warehouse))
+    return RefreshReport(**vars(checked), ingest=ingest)

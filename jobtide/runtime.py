@@ -84,6 +84,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """As `checkpointed`, but through Parquet, so that Spark learns the true size of the rows.
+
+    A checkpoint keeps the estimate of its plan, which for a join is the product of both sides. In a
+    loop that number is multiplied again in every pass, and soon means nothing to the planner.
+    """
+    path = new_shared_path(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost partitions are computed again."""

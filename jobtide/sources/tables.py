@@ -147,19 +147,18 @@ class KeyedTable(Table):
         live = self._live(version)
         base, changes = self._base(live), self._changes(live)
 
-        def join_base(keys: DataFrame, how: str) -> DataFrame:
+        def for_base(keys: DataFrame) -> DataFrame:
             # With a hash join only the keys move, and the buckets need not even be sorted.
-            is_bucketed = bool(live) and live[0].buckets > 0
-            return self._join_keys(base, keys.hint("shuffle_hash") if is_bucketed else keys, how)
+            return keys.hint("shuffle_hash") if live[0].buckets else keys
 
-        if matching is not None:
+        if live and matching is not None:
             wanted = broadcast_if_small(matching.select(*self.key))
-            base = join_base(wanted, "left_semi")
+            base = self._join_keys(base, for_base(wanted), "left_semi")
             changes = [self._join_keys(rows, wanted, "left_semi") for rows in changes]
         if not changes:
             return base
         changed = reduce(DataFrame.union, changes)
-        untouched = join_base(changed, "left_anti")
+        untouched = self._join_keys(base, for_base(changed), "left_anti")
         if len(changes) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1)

@@ -1,7 +1,8 @@
 """Applying batches of parsed listings as they arrive, in any order and perhaps twice.
 
 A late batch must not overwrite what a later record has set. So beside the listings, a table keeps
-for each id and field the position in the feed of the record that set it.
+for each id and field the position in the feed of the record that set it. A field that the stream
+has never set has no position, and its stored value counts as older than any record.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.operators import graph, joins, ordering
+from jobtide.runtime import estimated_bytes
 from tests.compare import assert_rows, rows_of
 from tests.made_up import frame
 
@@ -84,3 +85,9 @@ def test_pagerank_solves_its_equations(spark, max_task_edges):
         frame(spark, "a int, b int, weight long", edges), max_task_edges=max_task_edges
     )
     assert_rows(scores, enumerate(exact))
+
+
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
+    chain = frame(spark, "a int, b int, weight long", [(n, n + 1, 1) for n in range(30)])
+    assert estimated_bytes(graph.pagerank(chain, tolerance=0.01, max_task_edges=0)) < 10**6
+    assert estimated_bytes(graph.connected_components(chain, max_task_edges=0)) < 10**6

@@ -40,7 +40,7 @@ SIZE_DEPENDENT = [
 
 
 def compare_all(spark, data_dir, queries, subtests):
-    """Run the queries side by side, since each alone leaves most cores idle, and judge each one."""
+    """Run the queries side by side, since each alone leaves most cores idle, and report on each."""
 
     def compare(query):
         assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])

@@ -4,7 +4,7 @@ Copies are removed first and counts are exact. Each increment writes only the ro
 with their new totals, so writing it twice changes nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.functions.dates import hour_start, week_start
 from jobtide.operators.batches import RECORD_KEY, is_complete
+from jobtide.operators.captures import CAPTURE_KEY
 from jobtide.operators.matching import listing_skills, skill_matcher, tag_listings
 from jobtide.operators.monitoring import fetch_counts, fetch_outcomes
 from jobtide.runtime import cached
@@ -51,11 +52,11 @@ def block_rate_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, path, schema, ["hour_start"])
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """The rows of a stream that have not come before.
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stream whose key has not come before. Only the keys are kept as state.
 
-    On a stream, `distinct` sends every copy of a row to the one task that holds its state, and no
-    built-in step can combine them first. So each Arrow batch drops its own copies beforehand.
+    On a stream, `dropDuplicates` sends every copy of a row to the one task that holds its key, and
+    no built-in step can combine them first. So each Arrow batch drops its own copies beforehand.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
             alike = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from alike.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).distinct()
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
 
 
 def stream_skill_mentions(
@@ -80,7 +81,7 @@ def stream_skill_mentions(
     records = (
         batches.where(is_complete())
         .select(*RECORD_KEY, F.col("id").alias("listing_id"), "flushed_at", "description_raw")
-        .transform(first_arrivals)
+        .transform(first_arrivals, RECORD_KEY)
     )
     return start_stream(warehouse, "skill_mentions", records, apply, every)
 
@@ -92,7 +93,7 @@ def stream_listing_sightings(
     sightings = (
         batches.where(is_complete())
         .select(*RECORD_KEY, "id", "flushed_at")
-        .transform(first_arrivals)
+        .transform(first_arrivals, RECORD_KEY)
         .groupBy("id")
         .agg(
             F.min("flushed_at").alias("first_seen_at"),
@@ -111,7 +112,7 @@ def stream_category_volume(
     volume = (
         batches.where(is_complete() & F.isnotnull("category"))
         .select(week_start("flushed_at").alias("week_start"), "category", "id")
-        .transform(first_arrivals)
+        .transform(first_arrivals, ["week_start", "category", "id"])
         .groupBy("week_start", "category")
         .agg(F.count("*").alias("listing_count"))
     )
@@ -124,7 +125,7 @@ def stream_block_rate(
     """Watch the share of fetches in each hour that met a bot challenge."""
     rates = (
         fetch_outcomes(captures, settings)
-        .transform(first_arrivals)
+        .transform(first_arrivals, CAPTURE_KEY)
         .groupBy(hour_start("fetched_at").alias("hour_start"))
         .agg(*fetch_counts())
         .withColumn("block_rate", F.col("blocked") / F.col("fetches"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from functools import partial
 from pathlib import Path
 
@@ -201,3 +202,12 @@ def test_copies_are_thinned_out_before_they_reach_the_state(warehouse, batches):
     state = next(op for op in stream.lastProgress.stateOperators if op.operatorName == "dedupe")
     assert state.customMetrics["numDroppedDuplicateRows"] < 50
     assert rows_of(tracking.sightings_table(warehouse).read(), "id", "sightings") == [("a", 1)]
+
+
+def test_descriptions_are_not_kept_as_state(spark, odd_data, warehouse, batches, capsys):
+    batches.deliver(record(1, 1, "a", description_raw="Quorl"))
+    skills = dataset.table(spark, odd_data, "skills")
+    stream = tracking.stream_skill_mentions(warehouse, batches.stream, skills)
+    stream.awaitTermination()
+    stream.explain()
+    assert re.search(r"StreamingDeduplicate \[batch_id#\w+, seq#\w+\]", capsys.readouterr().out)

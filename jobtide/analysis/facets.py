@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.analysis.pay import PAY_QUARTILES
 from jobtide.operators.matching import term_matcher
 from jobtide.operators.ordering import exact_quantiles
 from jobtide.operators.salary import with_salary
@@ -11,8 +12,6 @@ from jobtide.runtime import checkpointed, spread
 # The field that each facet is looked for in first. The description is the fallback of all.
 FACET_FIELDS = {"seniority": "title", "region": "location_restriction"}
 
-_QUARTILES = {"pay_p25": 0.25, "pay_p50": 0.5, "pay_p75": 0.75}
-
 
 def with_facets(listings: DataFrame, facet_terms: DataFrame) -> DataFrame:
     """Add `seniority` and `region`: the value of the matching term of lowest rank, or null."""
@@ -51,8 +50,8 @@ def salary_by_facets(faceted: DataFrame) -> DataFrame:
     cells = histogram.select(levels.alias(*group), "pay", "count")
 
     sizes = cells.groupBy(*group).agg(F.sum("count").alias("listing_count")).alias("sizes")
-    quartiles = exact_quantiles(cells, group, "pay", _QUARTILES, F.col("count")).alias("quartiles")
+    quartiles = exact_quantiles(cells, group, "pay", PAY_QUARTILES, F.col("count"))
     same_group = [F.equal_null(f"sizes.{name}", f"quartiles.{name}") for name in group]
-    return sizes.join(quartiles, same_group, "left").select(
-        "sizes.*", F.zeroifnull("value_count").alias("salaried_count"), *_QUARTILES
+    return sizes.join(quartiles.alias("quartiles"), same_group, "left").select(
+        "sizes.*", F.zeroifnull("value_count").alias("salaried_count"), *PAY_QUARTILES
     )

@@ -1,8 +1,11 @@
 """What skills pay, by measures that stray numbers do not distort."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.analysis.salary_text import with_yearly_pay
 from jobtide.operators.joins import broadcast_if_small
 from jobtide.operators.marts import MIN_COOCCURRENCE, skill_pairs
 from jobtide.operators.matching import listing_skills, skill_set
@@ -10,6 +13,8 @@ from jobtide.operators.ordering import exact_quantiles
 from jobtide.operators.salary import salaried
 from jobtide.runtime import checkpointed
 
+PAY_QUARTILES = {"pay_p25": 0.25, "pay_p50": 0.5, "pay_p75": 0.75}
+
 
 def skill_pair_salary(tagged: DataFrame, min_listings: int = MIN_COOCCURRENCE) -> DataFrame:
     """The exact median pay of each pair of skills, beside that of each of the two alone."""
@@ -31,6 +36,22 @@ def skill_pair_salary(tagged: DataFrame, min_listings: int = MIN_COOCCURRENCE) -
     )
 
 
+def yearly_pay_by_skill(
+    tagged: DataFrame, usd_rates: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Each skill's exact quartiles of yearly pay in US dollars, taking the middle of each range.
+
+    Unlike in the salary mart, hourly and monthly pay is scaled up, and other numbers are left out.
+    """
+    stated = with_yearly_pay(tagged.where(F.isnotnull("salary_raw")), usd_rates)
+    middle = ((F.col("yearly_min_usd") + F.col("yearly_max_usd")) / 2).cast("double")
+    histogram = checkpointed(
+        listing_skills(stated.withColumn("pay", middle)).groupBy("skill", "pay").count()
+    )
+    quartiles = exact_quantiles(histogram, ["skill"], "pay", PAY_QUARTILES, F.col("count"))
+    return quartiles.withColumnRenamed("value_count", "listing_count")
+
+
 def approx_salary_quantiles(tagged: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each skill's 10th, 50th and 90th percentile of pay, from summaries of bounded size."""
     estimates = F.percentile_approx("pay", [0.1, 0.5, 0.9], round(1 / rank_error))

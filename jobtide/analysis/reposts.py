@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import fingerprint, non_empty
 from jobtide.operators.graph import connected_components
 from jobtide.operators.joins import lookup, salted_join
+from jobtide.operators.matching import skill_set
 from jobtide.runtime import checkpointed
 
 
@@ -38,6 +39,21 @@ def repost_groups(listings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     return salted_join(members, openings, ["opening"], ["id"]).drop("opening", "date_posted")
 
 
+def opening_demand(tagged: DataFrame) -> DataFrame:
+    """For each skill, the listings that mention it and the distinct openings behind them."""
+    skills = tagged.select("id", skill_set().alias("skills"))
+    return (
+        skills.join(repost_groups(tagged), "id")
+        .select(F.explode_outer("skills").alias("skill"), "opening_id")
+        .dropna()
+        .groupBy("skill")
+        .agg(
+            F.count("*").alias("listing_count"),
+            F.count_distinct("opening_id").alias("opening_count"),
+        )
+    )
+
+
 def _with_series(postings: DataFrame, max_gap_days: int) -> DataFrame:
     """Replace `title` by `series`, which the postings in one unbroken run of its dates share.
 

@@ -38,11 +38,18 @@ _MONEY = rf"(?iU){_CURRENCY}\s*[0-9]|[0-9]\s*(?:k\b|\+?\s*{_CURRENCY})"
 
 
 def normalize_salaries(
+    listings: DataFrame, usd_rates: Mapping[str, float] | None = None
+) -> DataFrame:
+    """The id, the salary text and `with_yearly_pay` for each listing that has such a text."""
+    return with_yearly_pay(listings.select("id", "salary_raw").dropna(), usd_rates)
+
+
+def with_yearly_pay(
     listings: DataFrame,
     usd_rates: Mapping[str, float] | None = None,
     plausible: tuple[float, float] = (5_000, 2_000_000),
 ) -> DataFrame:
-    """For each listing with salary text, the pay that it states as a yearly range in US dollars.
+    """Add the pay that the salary text states as a yearly range in US dollars.
 
     The text is cut into clauses, and the first that names money and is not about an allowance, a
     bonus, a pension plan or a reference number is read. `usd_rates` gives the dollars for one unit
@@ -51,8 +58,7 @@ def normalize_salaries(
     """
     clauses = F.split(F.regexp_replace("salary_raw", _PENSION_PLAN, ";pension"), _CLAUSE_BREAK)
     read = (
-        listings.where(F.isnotnull("salary_raw"))
-        .select("id", "salary_raw", F.filter(clauses, lambda c: c.rlike(_MONEY)).alias("money"))
+        listings.withColumn("money", F.filter(clauses, lambda c: c.rlike(_MONEY)))
         .withColumn("clause", F.get(F.filter("money", lambda c: ~c.rlike(_NOT_PAY)), 0))
         .withColumns(_stated_pay(F.col("clause")))
     )
@@ -61,7 +67,7 @@ def normalize_salaries(
     factor = rate * constant(per_year, "map<string,int>")[F.col("pay_period")]
     low, high = F.least("first", "second") * factor, F.greatest("first", "second") * factor
     status = (
-        F.when(F.array_size("money") == 0, "no_amount")
+        F.when(F.get("money", 0).isNull(), "no_amount")
         .when(F.isnull("clause"), "not_pay")
         .when(F.isnull(rate), "unknown_currency")
         .when(low.between(*plausible) & high.between(*plausible), "ok")
@@ -69,8 +75,7 @@ def normalize_salaries(
     )
     is_ok = F.col("status") == "ok"
     return read.withColumn("status", status).select(
-        "id",
-        "salary_raw",
+        *listings.columns,
         "status",
         F.col("currency").alias("stated_currency"),
         F.col("pay_period").alias("stated_period"),

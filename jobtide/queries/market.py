@@ -39,6 +39,11 @@ def normalize_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_text.normalize_salaries(staged(spark, data_dir))
 
 
+def yearly_pay_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's quartiles of normalized yearly pay, free of allowances and hourly figures."""
+    return pay.yearly_pay_by_skill(tagged(spark, data_dir))
+
+
 def listing_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's seniority and region, read from its free text."""
     return _faceted(spark, data_dir).select("id", *facets.FACET_FIELDS)

@@ -105,3 +105,14 @@ reach(id, near) AS (
 SELECT reach.id, min(near) AS opening_id, count(*) AS postings, min(date_posted) AS first_posted
 FROM reach JOIN raw_listings ON raw_listings.id = near GROUP BY reach.id
 """
+
+
+def opening_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand for each skill with reposts counted once, beside the plain count of listings."""
+    return reposts.opening_demand(tagged(spark, data_dir))
+
+
+OPENING_DEMAND_SQL = f"""
+SELECT skill, count(*) AS listing_count, count(DISTINCT opening_id) AS opening_count
+FROM ({LISTING_SKILLS_SQL}) JOIN ({REPOST_GROUPS_SQL}) USING (id) GROUP BY skill
+"""

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -267,3 +267,15 @@ def test_nearly_all_salary_texts_with_money_become_plausible_ranges(spark, sampl
     assert all(
         15_000 < r.yearly_min_usd <= r.yearly_max_usd < 500_000 for r in rows if r.status == "ok"
     )
+
+
+def test_yearly_pay_by_skill(spark, data_dir):
+    pays = defaultdict(list)
+    for row in market.normalize_salaries(spark, data_dir).collect():
+        if row.status == "ok":
+            for skill in by_hand.skill_sets(data_dir).get(row.id, ()):
+                pays[skill].append(float(row.yearly_min_usd + row.yearly_max_usd) / 2)
+    assert_rows(
+        market.yearly_pay_by_skill(spark, data_dir),
+        [(skill, len(xs), *np.quantile(xs, [0.25, 0.5, 0.75])) for skill, xs in pays.items()],
+    )

@@ -30,6 +30,7 @@ SEARCHING = [
     demand.suggest_new_skills,
     market.skill_pair_salary,
     market.approx_salary_quantiles,
+    market.yearly_pay_by_skill,
     market.listing_facets,
     market.salary_by_facets,
     market.employer_profiles,
@@ -82,6 +83,16 @@ def test_descriptions_are_searched_once_in_the_jvm(plan_of, query):
     assert not ALL_PAIRS.search(plan) and not PYTHON.search(plan)
 
 
+@pytest.mark.parametrize(
+    "query", [stacks.opening_demand, stacks.skill_clusters, stacks.skill_centrality]
+)
+def test_graph_queries_search_once_and_hand_only_edges_to_python(plan_of, query):
+    plan = plan_of(query)
+    assert len(SEARCH.findall(plan)) == 1 and not ALL_PAIRS.search(plan)
+    (handed_over,) = re.findall(r"MapInPandas\nInput .*: \[(.*)\]", plan)
+    assert re.findall(r"(\w+)#", handed_over) in (["a", "b"], ["node", "target", "weight"])
+
+
 @pytest.mark.parametrize("query", READING_HTML)
 def test_pages_are_read_once_and_never_shuffled(plan_of, query):
     plan = plan_of(query)

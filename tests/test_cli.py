@@ -1,11 +1,13 @@
 """The command line, from files to reports."""
 
 import json
+from operator import attrgetter
 
 import pytest
 
 from jobtide import cli
-from tests.made_up import BOARD, capture, detail_page, modern_card, record, write_input
+from jobtide.streaming import tracking
+from tests.made_up import BOARD, capture, detail_page, listing, modern_card, record, write_input
 
 
 @pytest.fixture
@@ -18,6 +20,7 @@ def run(spark, tmp_path, monkeypatch, capsys):
     write_input(tmp_path / "captures/0.parquet", "captures", pages)
     undated = [record(1, 1, "undated", category="web", description_raw="Go")]
     write_input(tmp_path / "batches/0.parquet", "listing_batches", undated)
+    write_input(tmp_path / "listings/0.parquet", "raw_listings", [listing("stored")])
     (tmp_path / "sources.json").write_text('{"category": "web", "crawl_order": 1, "paths": ["/a"]}')
     (tmp_path / "skills.csv").write_text("skill,category\nGo,language\nRust,language\n")
     monkeypatch.setenv("JOBTIDE_WAREHOUSE", str(tmp_path / "warehouse"))
@@ -60,6 +63,40 @@ def test_streams_run_until_the_inbox_is_read(run):
     assert "Go" in run("show weekly_trends")[1]
 
 
+def test_imported_listings_get_one_mart_built_into_a_target(run, tmp_path):
+    assert run("import --listings ./listings")[1] == {"listings": 1}
+    assert run("load --new-only --batches ./batches")[1]["listings_written"] == 1
+    run("seed --dictionary ./skills.csv")
+    assert run("build --mart skill_frequency --target ./trial")[0] == 0
+    assert [folder.name for folder in (tmp_path / "trial/marts").iterdir()] == ["skill_frequency"]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("stream-load --inbox ./batches", attrgetter("listings"), 1),
+        (
+            "stream-ingest --inbox ./captures --sources ./sources.json --listings ./listings",
+            attrgetter("listings"),
+            3,
+        ),
+        ("stream-mentions --inbox ./batches", tracking.mention_log, 1),
+        ("stream-sightings --inbox ./batches", tracking.sightings_table, 1),
+        ("stream-volume --inbox ./batches", tracking.category_volume_table, 1),
+        ("stream-block-rate --inbox ./captures", tracking.block_rate_table, 1),
+    ],
+)
+def test_each_stream_fills_its_table(run, warehouse, command, table, rows):
+    run("seed --dictionary ./skills.csv")
+    assert run(command)[0] == 0
+    assert table(warehouse).read().count() == rows
+
+
+def test_saved_pages_are_described(run, tmp_path):
+    (tmp_path / "page.html").write_text(modern_card("one"))
+    assert "modern" in run("saved-pages --folder ./")[1]
+
+
 def test_a_ready_made_query_is_shown_or_written(spark, run, odd_data, tmp_path):
     assert "coverage_pct" in run(f"query marts.salary_coverage --data {odd_data}")[1]
     run(f"query marts.salary_coverage --data {odd_data} --output ./coverage")

@@ -62,10 +62,8 @@ def run_weekly(warehouse):
 
 def test_each_field_keeps_its_last_non_null_value(stocked):
     loaded(stocked, record(1, 2, "a", company="B", category=""), record(1, 1, "a", salary_raw="$1"))
-    columns = ("id", "company", "category", "salary_raw", "description_raw", "scraped_at")
-    assert rows_of(stocked.listings.read(), *columns)[0] == (
-        "a", "B", "", "$1", "Go and Rust", MONDAY
-    )
+    changes = {"company": "B", "category": "", "salary_raw": "$1", "scraped_at": MONDAY}
+    assert_rows(stocked.listings.read(), [STORED[0] | changes, *STORED[1:]])
 
 
 def test_a_batch_with_an_incomplete_record_is_quarantined_whole_and_once(stocked):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from jobtide import runtime
+from jobtide import cli, runtime
 from jobtide.operators.extract import describe_pages
 from jobtide.plans.database import build_database_marts
 from jobtide.queries import dataset, marts
@@ -95,11 +95,12 @@ def test_listings_survive_the_database_and_are_read_in_even_ranges(spark, odd_da
 
 
 @pytest.mark.parametrize("data", ["odd_data", "empty_data"])
-def test_marts_published_twice_hold_each_row_once(spark, request, database, data):
+def test_marts_published_twice_hold_each_row_once(spark, request, monkeypatch, database, data):
     data_dir = request.getfixturevalue(data)
     database.replace("raw_listings", dataset.table(spark, data_dir, "raw_listings"), TEXT_KEY)
     database.replace("skills", dataset.table(spark, data_dir, "skills"))
-    build_database_marts(spark, database)
+    monkeypatch.setenv("JOBTIDE_JDBC_URL", database.url)
+    assert cli.main(["database"]) == 0
     published = dataset.stacked(build_database_marts(spark, database), "mart", marts.MART_COLUMNS)
     assert_matches_sql(published, data_dir, marts.BUILD_MARTS_SQL)
 

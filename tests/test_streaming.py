@@ -84,6 +84,16 @@ def test_a_late_batch_fills_gaps_but_overwrites_nothing_later(warehouse, batches
     assert (row.company, row.salary_raw, row.scraped_at.hour) == ("New", "$1", 11)
 
 
+def test_with_an_interval_a_stream_keeps_running(warehouse, batches):
+    batches.deliver(record(1, 1, "a"))
+    stream = tracking.stream_listing_sightings(warehouse, batches.stream, every="1 second")
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive and tracking.sightings_table(warehouse).read().count() == 1
+    finally:
+        stream.stop()
+
+
 def test_an_empty_increment_writes_nothing(warehouse, batches):
     batches.deliver()
     load.stream_load_listings(warehouse, batches.stream).awaitTermination()

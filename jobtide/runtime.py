@@ -1,19 +1,23 @@
 """The Spark session, and ways of holding intermediate results that survive a lost executor."""
 
-import tempfile
+import io
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobtide.settings import SettingError
+from jobtide.sources import files
 
 Result = TypeVar("Result")
 
@@ -60,14 +64,15 @@ def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session without separate executors may leave it unset. It then uses the application's own
+    folder, which Spark removes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="jobtide-")
+        folder = Path(SparkFiles.getRootDirectory(), "checkpoints").as_uri()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -78,6 +83,25 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, unless `--py-files jobtide.zip` already does."""
+    archive_name = f"{__package__}.zip"
+    if any(name.endswith(f"/{archive_name}") for name in spark.sparkContext.listFiles):
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        waiting = [(__package__, resources.files(__package__))]
+        while waiting:
+            name, entry = waiting.pop()
+            if entry.is_dir():
+                waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = f"{new_shared_path(spark, 'code')}/{archive_name}"
+    files.write_new(spark, path, packed.getvalue())
+    spark.sparkContext.addPyFile(files.absolute(spark, path))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import bpe, decontamination, language, sharding
+from jobtide.llm import bpe, decontamination, jaccard, language, sharding
 from jobtide.runtime import new_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -60,3 +60,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = sharding.assign_shards(table(spark, data_dir, "documents"))
     written = sharding.write_shards(assigned, new_shared_path(spark, "shards"))
     return written.select("doc_id", "shard", "depth", "n_bytes")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose 3-word shingles are at least 90% alike."""
+    docs = table(spark, data_dir, "documents")
+    return jaccard.near_duplicate_groups(docs, width=3, threshold=0.9)

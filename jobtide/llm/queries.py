@@ -5,10 +5,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import bpe, decontamination, jaccard, language, sharding
+from jobtide.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    main_text,
+    pii,
+    sharding,
+    toxicity,
+)
+from jobtide.llm.pii_patterns import STANDARD_KINDS
 from jobtide.runtime import new_shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +51,31 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the standard forms, and all spans."""
+
+    def written(spans: Column | str) -> Column:
+        one = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", one)
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span.kind == kind)).cast("long")
+
+    docs = table(spark, data_dir, "documents")
+    standard = F.filter("spans", lambda span: ~span.learned)
+    return pii.find_personal_data(docs, pii.learn_tagger(docs)).select(
+        "doc_id",
+        *(number_of(kind).alias(f"n_{kind}") for kind in STANDARD_KINDS),
+        F.sha2(written(standard), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned without the third that is `held_out`."""
     docs, held_out = table(spark, data_dir, "documents"), in_fold(1, 3)
@@ -55,6 +92,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and the like."""
+    return main_text.extract_main_text(table(spark, data_dir, "pages"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards into the shared folder, and tell where each one went."""
     assigned = sharding.assign_shards(table(spark, data_dir, "documents"))
@@ -66,3 +108,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linking those whose 3-word shingles are at least 90% alike."""
     docs = table(spark, data_dir, "documents")
     return jaccard.near_duplicate_groups(docs, width=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the quarter that is `held_out`."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )

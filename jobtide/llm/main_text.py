@@ -57,7 +57,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # A box takes over this share of the features around it, and hands on this share of its own.
 _INWARDS, _OUTWARDS = 0.85, 0.25
-# What being declared the article, or holding the headline, multiplies features by.
+# What being declared the article, and holding the headline, each multiply features by.
 _ARTICLE_WEIGHT = 8.0
 
 
@@ -113,7 +113,8 @@ def _content_paths(paths: list[_Path], threshold: float) -> np.ndarray:
         # Many like boxes, such as comments, are not credited with the length of all of them.
         features[box.number] += [*totals / np.sqrt(box.elements or 1), *totals / path.blocks]
         headlined[box.number] |= path.tag == "h1"
-    features[headlined | [path.in_article for path in paths]] *= _ARTICLE_WEIGHT
+    features[headlined] *= _ARTICLE_WEIGHT
+    features[[path.in_article for path in paths]] *= _ARTICLE_WEIGHT
 
     nested = [path for path in paths[1:] if boxes[path.number] == path.number]
     for path in reversed(nested):
@@ -211,7 +212,9 @@ class _Page(HTMLParser):
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         excluded = parent.excluded or _is_excluded(tag, attributes)
         key = (tag, attributes.get("class") or attributes.get("id"), excluded)
-        if key not in parent.children:
+        known = parent.children.get(key)
+        # Boxes without a name have only their place to tell them apart.
+        if known is None or tag in _BOXES and known.children and names.isspace():
             words = {word.lower() for word in _NAME_WORDS.findall(names)}
             is_header = not parent.in_article and (tag == "header" or "header" in words)
             suspect = tag == "form" or is_header or not words.isdisjoint(_FURNITURE_WORDS)

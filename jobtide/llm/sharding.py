@@ -9,7 +9,7 @@ has entries only below the buckets that were still too large. It is never collec
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup
@@ -93,20 +93,19 @@ def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 def _level(sizes: DataFrame, bits: int, max_bytes: int) -> DataFrame:
     """Point each prefix to the shallowest bucket above it that fits, or that no bit can split."""
-
-    def totals(n_bytes: str, lowest: str, highest: str) -> dict[str, Column]:
-        return {"n_bytes": F.sum(n_bytes), "lowest": F.min(lowest), "highest": F.max(highest)}
-
-    cells = sizes.groupBy("prefix").agg(
-        *(total.alias(name) for name, total in totals("n_bytes", "hash", "hash").items())
+    totals = {"n_rows": F.sum, "n_bytes": F.sum, "lowest": F.min, "highest": F.max}
+    cells = (
+        sizes.withColumns({"n_rows": F.lit(1), "lowest": F.col("hash"), "highest": F.col("hash")})
+        .groupBy("prefix")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
     )
     depths = F.explode(F.sequence(F.lit(bits - _BITS_PER_LEVEL), F.lit(bits)))
     # A bucket spans at most 256 cells of this level.
     bucket = Window.partitionBy("depth", F.expr(f"shiftrightunsigned(prefix, {bits} - depth)"))
     above = cells.withColumn("depth", depths).withColumns(
-        {name: total.over(bucket) for name, total in totals("n_bytes", "lowest", "highest").items()}
+        {name: total(name).over(bucket) for name, total in totals.items()}
     )
-    overflows = F.col("n_bytes") > max_bytes
+    overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_rows") > 1)
     final = ~overflows | (F.col("lowest") == F.col("highest"))
     return above.groupBy("prefix").agg(
         F.min(F.when(final, F.struct("depth", overflows.alias("overflows")))).alias("bucket")

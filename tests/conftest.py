@@ -14,14 +14,16 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
         # Many short queries run fastest with little fresh memory to touch.
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            "-Xms2g -Xmn384m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+            "-Xms1g -Xmn384m -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=256m"
         ),
         "spark.buffer.pageSize": "2m",
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any timestamp that is shifted by mistake.
@@ -36,6 +38,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A realistic dataset of 1,500 listings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -49,9 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    codec = default_codec()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, codec), codec)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    coded = bpe.encode_documents(docs, default_codec(), decoded=True)
+    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

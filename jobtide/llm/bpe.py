@@ -7,26 +7,27 @@ tokens come from the automaton. Nothing is shuffled.
 
 import json
 import re
-from array import array
 from collections.abc import Callable, Sequence
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import PreTokenizedString, Tokenizer
 
-from jobtide.llm.arrays import to_lists
-from jobtide.llm.texts import TextFunction, text_function
+from jobtide.llm.arrays import offsets_of, to_lists
+from jobtide.llm.texts import text_function
 from jobtide.llm.token_automaton import TokenAutomaton
-from jobtide.runtime import spread
-
-# What one worker remembers: so many different pieces of text, of at most this length.
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_LENGTH = 64
+from jobtide.llm.words import code_points
+from jobtide.runtime import ship_package, spread
+
+# Each distinct word of so much text is encoded once.
+_CHUNK_BYTES = 8 * 1024 * 1024
+_WORDS_AT_ONCE = 16_384
+_PIECES_PER_CALL = 256
+_TEXTS_DECODED_AT_ONCE = 128
 # The last symbol of a word is a symbol of its own, this far above the plain one.
 _WORD_END_SHIFT = 0x1000
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
@@ -48,7 +49,7 @@ class BytePairCodec:
 
         library = Tokenizer.from_str(source)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._drops_space = self._words("a \t\n\v\f\rb") == ["a", "b"]
+        self._drops_space = [word for word, *_ in self._split("a \t\n\v\f\rb")] == ["a", "b"]
 
         ids = {self._symbols(token): token_id for token, token_id in model["vocab"].items()}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -56,7 +57,7 @@ class BytePairCodec:
             (token for token in ids if len(token) == 1),
             [(left, self._symbols(right)) for left, right in merges],
         )
-        self._label_ids = [ids[label] for label in self._automaton.labels]
+        self._label_ids = np.array([ids[label] for label in self._automaton.labels], np.int32)
 
         self._restores_bytes = config["decoder"] is not None
         written = {token_id: token for token, token_id in (model["vocab"] | self._added).items()}
@@ -67,12 +68,18 @@ class BytePairCodec:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
-        packed = [self._encode_text(text) for text in texts]
-        lengths = np.array([len(ids) // 4 for ids in packed])
-        return to_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
+        pieces = pa.array(map(self._added_pattern.split, texts), pa.list_(pa.string()))
+        if self._drops_space:
+            pieces = _joined(pieces, pc.ascii_split_whitespace(pieces.flatten()))
+        return _encoded_once_each(pieces, self._encode_pieces)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The labels along each path: as bytes if the file has a decoder, else joined by spaces."""
+        starts = range(0, len(token_ids) + 1, _TEXTS_DECODED_AT_ONCE)
+        parts = (token_ids[start : start + _TEXTS_DECODED_AT_ONCE] for start in starts)
+        return pa.concat_arrays([self._emit_labels(part) for part in parts])
+
+    def _emit_labels(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten()
         in_table = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._emitted)))
         labels = self._emitted.take(pc.if_else(in_table, ids, None))
@@ -81,31 +88,45 @@ class BytePairCodec:
         joined = pc.binary_join(paths, b"" if self._restores_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        packed = []
-        for n, part in enumerate(self._added_pattern.split(text)):
-            if n % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                pieces = part.encode().split() if self._drops_space else self._words(part)
-                packed.extend(map(self._piece_ids.__getitem__, pieces))
-        return b"".join(packed)
-
-    @cached_property
-    def _piece_ids(self) -> "_Remembered":
-        """Where white space is dropped, what lies between is remembered before it is normalised."""
-        if self._drops_space:
-            return _Remembered(lambda piece: self._encode_words(self._words(piece.decode())))
-        return _Remembered(lambda word: self._encode_words([word]))
-
-    def _encode_words(self, words: list[str]) -> bytes:
-        paths = (self._automaton.path(self._symbols(word + self._word_end)) for word in words)
-        return array("i", [self._label_ids[label] for path in paths for label in path]).tobytes()
-
-    def _words(self, text: str) -> list[str]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece is an added token, or text that is cut into words regardless of what is around."""
+        ordinary = ["" if piece in self._added else piece for piece in pieces.to_pylist()]
+        encoded = _encoded_once_each(self._words(ordinary), self._encode_words)
+        added_ids = pa.array([[token_id] for token_id in self._added.values()], encoded.type)
+        which = pc.index_in(pieces, pa.array(list(self._added), pa.string()))
+        return pc.coalesce(added_ids.take(which), encoded)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encoded = []
+        for first in range(0, len(words) + 1, _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            symbols = code_points("".join(some.to_pylist())).copy()
+            lengths = pc.utf8_length(some).to_numpy()
+            if self._word_end:
+                symbols[lengths.cumsum() - 1] += _WORD_END_SHIFT
+            labels, counts = self._automaton.paths(symbols, lengths)
+            encoded.append(to_lists(self._label_ids[labels], counts))
+        return pa.concat_arrays(encoded)
+
+    def _words(self, pieces: list[str]) -> pa.ListArray:
+        """The words of each piece. Where spaces are dropped, many pieces are cut in one call."""
+        step = _PIECES_PER_CALL if self._drops_space else 1
+        words, counts = [], []
+        for first in range(0, len(pieces), step):
+            some = pieces[first : first + step]
+            found = self._split(" ".join(some))
+            words += [word for word, _, _ in found]
+            piece_starts = offsets_of([len(piece.encode()) + 1 for piece in some])
+            counts.append(np.diff(np.searchsorted([span[0] for _, span, _ in found], piece_starts)))
+        return to_lists(pa.array(words, pa.string()), np.concatenate(counts))
+
+    def _split(self, text: str) -> list[tuple]:
+        """Each normalised word, and from which bytes of the text it came."""
+        pending = PreTokenizedString(text)
         if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+            pending.normalize(self._normalizer.normalize)
+        self._pre_tokenizer.pre_tokenize(pending)
+        return pending.get_splits(offset_referential="original", offset_type="byte")
 
     def _symbols(self, token: str) -> str:
         """A token with one character for each symbol."""
@@ -113,52 +134,52 @@ class BytePairCodec:
         return token if stem in (token, "") else stem[:-1] + chr(ord(stem[-1]) + _WORD_END_SHIFT)
 
 
-def encoder(spark: SparkSession, codec: BytePairCodec) -> TextFunction:
-    """A Column function from a text to its token ids.
+def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = False) -> DataFrame:
+    """`doc_id`, `token_ids` and `n_tokens` for every row, whatever its id.
 
     Null and empty texts have no tokens. Nothing is truncated or padded, and no special token is
-    added, but one that is written out in the text is encoded as that token.
+    added, but one that is written out in the text is encoded as that token. With `decoded`, the
+    same pass adds a column of that name with what the tokens decode to.
     """
-    shared = spark.sparkContext.broadcast(codec)
-    return text_function(lambda texts: shared.value.encode(texts), "array<int>")
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def encode(texts: list[str]) -> pa.Array:
+        columns = {"token_ids": shared.value.encode(texts)}
+        if decoded:
+            columns["decoded"] = shared.value.decode(columns["token_ids"])
+        return pa.record_batch(columns).to_struct_array()
+
+    result_type = "token_ids array<int>" + ", decoded string" * decoded
+    coded = text_function(encode, result_type, _CHUNK_BYTES)("text").alias("coded")
+    return (
+        spread(docs.select("doc_id", "text"))
+        .select("doc_id", coded)
+        .select("doc_id", "coded.*", F.size("coded.token_ids").cast("long").alias("n_tokens"))
+    )
 
 
-def decoder(spark: SparkSession, codec: BytePairCodec) -> Callable[[Column | str], Column]:
-    """A Column function from token ids to text. Null is no tokens; unknown ids are passed over."""
-    shared = spark.sparkContext.broadcast(codec)
+def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Set `decoded` to the text of each row's `token_ids`. Null and unknown ids give nothing."""
+    ship_package(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(codec)
 
     def decode(token_ids: pa.Array) -> pa.Array:
-        parts = [token_ids[start : start + 128] for start in range(0, len(token_ids), 128)]
-        return pa.concat_arrays([shared.value.decode(part) for part in parts])
-
-    return F.arrow_udf(decode, "string")
-
+        return shared.value.decode(token_ids)
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens` for every row, whatever its id; see `encoder`."""
-    token_ids = encoder(docs.sparkSession, codec)("text").alias("token_ids")
-    encoded = spread(docs.select("doc_id", "text")).select("doc_id", token_ids)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-
-
-def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Set `decoded` to the text of each row's `token_ids`; see `decoder`."""
-    return encoded.withColumn("decoded", decoder(encoded.sparkSession, codec)("token_ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
-class _Remembered(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+def _joined(outer: pa.ListArray, inner: pa.ListArray) -> pa.ListArray:
+    """Lists with each element replaced by the elements of its list in `inner`."""
+    return pa.ListArray.from_arrays(inner.offsets.take(outer.offsets), inner.values)
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
 
-    def __missing__(self, piece: str | bytes) -> bytes:
-        result = self._compute(piece)
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = result
-        return result
+def _encoded_once_each(
+    strings: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """The token ids of each list of strings. `encode` is given only the distinct strings."""
+    numbered = strings.flatten().dictionary_encode()
+    return _joined(strings, encode(numbered.dictionary).take(numbered.indices))
 
 
 def _byte_spelling() -> Callable[[str], bytes]:

@@ -40,10 +40,9 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of their decoding."""
-    codec = default_codec()
-    encoded = bpe.encode_documents(table(spark, data_dir, "documents"), codec)
+    docs = table(spark, data_dir, "documents")
     written_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode_documents(encoded, codec).select(
+    return bpe.encode_documents(docs, default_codec(), decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(written_ids, 256).alias("ids_sha256"),

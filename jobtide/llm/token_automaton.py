@@ -16,11 +16,17 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pandas as pd
+
+from jobtide.llm.arrays import offsets_of
+
 Merge = tuple[str, str]
 
-_START = 0
-# In the table of spellings: the beginning of a label, but not a label itself.
-_UNFINISHED = -1
+# Stands for no label. The tables have a last entry for it, whose target is the start state.
+_NONE = -1
+_SYMBOL_BITS = 21
+_END_OF_WORD = (1 << _SYMBOL_BITS) - 1
 
 
 class TokenAutomaton:
@@ -38,43 +44,69 @@ class TokenAutomaton:
                 rows[left] = _without(rows[left], number[right], grown_until[right])
             grown_until[left] = number[left + right]
 
-        # States with equal rows are one state.
-        states = {b"": _START}
-        self._targets = {
-            number[label]: states.setdefault(row.tobytes(), len(states))
-            for label, row in rows.items()
-        }
-        self._lacking = [array("i", row) for row in states]
-        self._spellings = {label[:n]: _UNFINISHED for label in rows for n in range(1, len(label))}
-        self._spellings.update({label: number[label] for label in rows})
-
-    def path(self, word: str) -> list[int]:
-        """The labels, by number, of the only path from the start that spells `word`.
-
-        The longest arc is tried first. The path to any place in a word is unique, so a place that
-        proved a dead end is never visited again, and the time is linear in the length of the word.
+        # States with equal rows are one state. All rows lie end to end in one sorted table, each
+        # shifted by `width` times its number, and a state is known by that shift.
+        states, width = {b"": 0}, len(self.labels) + 1
+        targets = [states.setdefault(bytes(rows.get(x, b"")), len(states)) for x in self.labels]
+        cell = np.min_scalar_type(len(states) * width)
+        self._targets = (np.array([*targets, 0]) * width).astype(cell)
+        self._lacking = np.concatenate(
+            [np.frombuffer(row, np.int32).astype(cell) + n * width for row, n in states.items()]
+        )
+        self._lengths = np.array([*map(len, self.labels), 0])
+        self._spellings = _Spellings({label: number[label] for label in rows}, len(self.labels))
+
+    def paths(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For words laid end to end, the labels of the only path that spells each, and how many.
+
+        All words move in step, each trying its longest arc first and stepping back from a dead end.
+        Only one path leads to any place in a word, so the steps are linear in its length.
         """
-        taken: list[int] = []
-        dead_ends: set[int] = set()
-        place = 0
-        while place < len(word):
-            row = self._lacking[self._targets[taken[-1]] if taken else _START]
-            longest = None
-            for end in range(place + 1, len(word) + 1):
-                label = self._spellings.get(word[place:end])
-                if label is None:
-                    break
-                if label != _UNFINISHED and end not in dead_ends and _has_arc(row, label):
-                    longest = label
-            if longest is not None:
-                taken.append(longest)
-                place += len(self.labels[longest])
-            elif taken:
-                dead_ends.add(place)
-                place -= len(self.labels[taken.pop()])
-            else:
-                raise ValueError(f"{word!r} has a symbol that the vocabulary lacks")
-        return taken
+        line = np.insert(symbols.astype(np.int64), lengths.cumsum(), _END_OF_WORD)
+        longest, shorter = self._spellings.longest_at(line), self._spellings.shorter
+        if np.count_nonzero(longest == _NONE) > len(lengths):
+            raise ValueError("a word has a symbol that the vocabulary lacks")
+        arrived_by = np.full(len(line), _NONE)
+        starts = offsets_of(lengths + 1)
+        places = starts[:-1][lengths > 0]
+        labels = longest[places]
+        while len(places):
+            last, stuck = arrived_by[places], labels == _NONE
+            cells = self._targets[last] + labels.astype(self._targets.dtype)
+            moves = ~stuck & (np.searchsorted(self._lacking, cells, "right") % 2 == 0)
+            arrived_by[places[stuck]] = _NONE
+            places = places + self._lengths[labels] * moves - self._lengths[last] * stuck
+            arrived_by[places[moves]] = labels[moves]
+            labels = np.where(moves, longest[places], shorter[np.where(stuck, last, labels)])
+            unfinished = line[places] != _END_OF_WORD
+            places, labels = places[unfinished], labels[unfinished]
+        taken = np.flatnonzero(arrived_by != _NONE)
+        return arrived_by[taken], np.diff(np.searchsorted(taken, starts))
+
+
+class _Spellings:
+    """A trie of the labels. `shorter` has, for each label, the longest other that it begins with."""
+
+    def __init__(self, numbers: dict[str, int], n_labels: int):
+        prefixes = sorted({label[:n] for label in numbers for n in range(1, len(label) + 1)})
+        nodes = {"": -1} | {prefix: n for n, prefix in enumerate(prefixes)}
+        self._steps = pd.Index([nodes[p[:-1]] << _SYMBOL_BITS | ord(p[-1]) for p in prefixes])
+        begins_with = {"": _NONE}
+        for prefix in prefixes:
+            begins_with[prefix] = numbers.get(prefix, begins_with[prefix[:-1]])
+        self._labels = np.array([begins_with[prefix] for prefix in prefixes])
+        self.shorter = np.full(n_labels, _NONE)
+        self.shorter[list(numbers.values())] = [begins_with[label[:-1]] for label in numbers]
+
+    def longest_at(self, line: np.ndarray) -> np.ndarray:
+        """The longest label that starts at each place."""
+        longest = np.full(len(line), _NONE)
+        places, nodes, depth = np.arange(len(line)), np.full(len(line), -1), 0
+        while len(places):
+            nodes = self._steps.get_indexer(nodes << _SYMBOL_BITS | line[places + depth])
+            places, nodes, depth = places[nodes >= 0], nodes[nodes >= 0], depth + 1
+            longest[places] = self._labels[nodes]
+        return longest
 
 
 def _numbered_labels(

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.operators.joins import salted_join
-from jobtide.runtime import checkpointed, written_out
+from jobtide.runtime import Scratch, checkpointed
 from jobtide.schemas import DOUBLE, struct
 
 MAX_TASK_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, max_task_edges: int | None = None) -> DataFrame:
     """Each `node` of the edges `a`, `b`, with as `component` one node that stands for its group.
 
     Each pass merges every node into the neighbour, or itself, that comes first in a new
@@ -28,22 +28,24 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     edges = checkpointed(edges.select("a", "b"))
-    merges: list[DataFrame] = []
-    while edges.count() > max_task_edges:
+    scratch, merges, spent = Scratch(), [], []
+    while edges.count() > _task_limit(max_task_edges):
         either_end = F.explode(F.array("a", "b"))
         around = edges.withColumn("node", either_end).withColumn("near", either_end)
         first = F.min_by("near", F.xxhash64("near", F.lit(len(merges))))
-        merged = written_out(around.groupBy("node").agg(first.alias("into")))
+        merged = scratch.write(around.groupBy("node").agg(first.alias("into")))
         merges.append(merged)
-        edges = written_out(_contracted(edges, merged))
+        half = scratch.write(salted_join(edges, merged.toDF("a", "new_a"), ["a"], ["b"]), spent)
+        edges = scratch.write(_contracted(half, merged), replacing=[half])
+        spent = [edges]
 
     components = _components_in_one_task(edges)
     for merged in reversed(merges):
         of_merged = components.withColumnRenamed("node", "into")
         found = salted_join(merged, of_merged, ["into"], ["node"], "left")
-        components = written_out(
-            found.select("node", F.coalesce("component", "into").alias("component"))
-        )
+        named = found.select("node", F.coalesce("component", "into").alias("component"))
+        components = scratch.write(named, replacing=[merged, *spent])
+        spent = [components]
     return components
 
 
@@ -51,7 +53,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-13,
-    max_task_edges: int = MAX_TASK_EDGES,
+    max_task_edges: int | None = None,
 ) -> DataFrame:
     """The `score` of each `node` of the edges `a`, `b`, `weight`. Scores sum to 1.
 
@@ -61,13 +63,14 @@ def pagerank(
     links = checkpointed(edges.select(ends, "weight"))
     # Every pass shrinks the error by at least the damping factor, so this many always suffice.
     passes = math.ceil(math.log(tolerance / 2, damping))
-    if links.count() <= 2 * max_task_edges:
+    if links.count() <= 2 * _task_limit(max_task_edges):
         return _pagerank_in_one_task(links, damping, passes)
 
     nodes = checkpointed(links.groupBy("node").agg(F.sum("weight").alias("strength")))
     even_share = 1 / nodes.count()
     scores = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(passes):
+    scratch = Scratch()
+    for done in range(passes):
         passed_on = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
         received = (
             salted_join(links, scores, ["node"], ["target"])
@@ -76,17 +79,20 @@ def pagerank(
         )
         moved = F.abs(F.col("new") - F.col("score"))
         updated = scores.join(received, "node").withColumns({"score": F.col("new"), "moved": moved})
-        scores = written_out(updated.drop("new"))
+        scores = scratch.write(updated.drop("new"), replacing=[scores] if done else [])
         if scores.agg(F.sum("moved")).first()[0] < tolerance:
             break
     return scores.select("node", "score")
 
 
-def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The distinct edges that are left between different nodes after a merge."""
-    half = salted_join(edges, merged.toDF("a", "new_a"), ["a"], ["b"])
+def _task_limit(max_task_edges: int | None) -> int:
+    return MAX_TASK_EDGES if max_task_edges is None else max_task_edges
+
+
+def _contracted(half: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges left between different nodes, once their second end is merged too."""
     return (
-        salted_join(written_out(half), merged.toDF("b", "new_b"), ["b"], ["a"])
+        salted_join(half, merged.toDF("b", "new_b"), ["b"], ["a"])
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()

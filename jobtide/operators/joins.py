@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows, or that spare a shuffle."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,11 @@ ROWS_PER_SALT = 1_000
 _SALTS_PER_REDUCER = 8
 _MOST_HOT_KEYS = 10_000
 
+# So many keys are written into a filter that reaches the scan. More are joined.
+MAX_PUSHED_KEYS = 20_000
+# A Bloom filter has at most this many rows of two numbers, which is 64 MB.
+_BLOOM_WORDS = 1 << 22
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and say whether every executor can be sent a copy."""
@@ -78,3 +83,36 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, spread_by, how)
+
+
+def might_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all its columns, and perhaps a few others.
+
+    However many the keys are, no row is shuffled: they become a Bloom filter of bounded size.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, F.lit(_BLOOM_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, n).cast("int"))
+        for n in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def key_filter(keys: DataFrame) -> Column | None:
+    """That each column of `keys` has one of its values there; None if the keys are too many.
+
+    Unlike a join this reaches the scan, which skips the buckets and row groups that lack the keys.
+    """
+    totals = keys.limit(MAX_PUSHED_KEYS + 1).agg(F.count("*"), *map(F.collect_set, keys.columns))
+    # The values stay in the JVM; from Python each literal would take calls of its own.
+    found = totals._jdf.first()
+    if found.getLong(0) > MAX_PUSHED_KEYS:
+        return None
+    condition = F.lit(True)
+    for place, name in enumerate(keys.columns, 1):
+        condition &= Column(F.col(name)._jc.isInCollection(found.getList(place)))
+    return condition

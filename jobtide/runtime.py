@@ -114,9 +114,29 @@ def written_out(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the estimate of its plan, which for a join is the product of both sides. In a
     loop that number is multiplied again in every pass, and soon means nothing to the planner.
     """
-    path = new_shared_path(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch().write(rows)
+
+
+class Scratch:
+    """Tables that a loop writes out and frees again. It removes no folder but those that it made."""
+
+    def __init__(self) -> None:
+        self._made: dict[DataFrame, str] = {}
+
+    def write(self, rows: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
+        """As `written_out`. Once that is done, the tables in `replacing` are freed."""
+        path = new_shared_path(rows.sparkSession, "pass")
+        rows.write.parquet(path)
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._made[table] = path
+        self.free(*replacing)
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables from `write` that nothing will read again."""
+        for table in tables:
+            file_system, folder = files.locate(table.sparkSession, self._made.pop(table))
+            file_system.delete(folder, True)
 
 
 @contextmanager

@@ -6,25 +6,25 @@ from pyspark.sql import SparkSession
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its scheme and all its parents."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names anything."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -32,7 +32,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -40,6 +40,7 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its form of the path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.operators import graph, joins, ordering
-from jobtide.runtime import estimated_bytes
+from jobtide.runtime import estimated_bytes, shared_folder
+from jobtide.sources import files
 from tests.compare import assert_rows, rows_of
 from tests.made_up import frame
 
@@ -91,3 +92,22 @@ def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
     chain = frame(spark, "a int, b int, weight long", [(n, n + 1, 1) for n in range(30)])
     assert estimated_bytes(graph.pagerank(chain, tolerance=0.01, max_task_edges=0)) < 10**6
     assert estimated_bytes(graph.connected_components(chain, max_task_edges=0)) < 10**6
+
+
+def test_finished_passes_do_not_pile_up(spark):
+    def pass_folders():
+        return {n for n in files.list_names(spark, shared_folder(spark)) if n.startswith("pass-")}
+
+    before = pass_folders()
+    chain = frame(spark, "a int, b int, weight long", [(n, n + 1, 1) for n in range(12)])
+    scores = graph.pagerank(chain, tolerance=0.05, max_task_edges=0)
+    components = graph.connected_components(chain, max_task_edges=0)
+    assert before <= pass_folders() and len(pass_folders() - before) == 2
+    assert scores.count() == components.count() == 13
+
+
+def test_a_full_bloom_filter_loses_no_row(spark, monkeypatch):
+    rows, keys = spark.range(3_000), spark.range(0, 3_000, 30)
+    assert rows_of(joins.might_match(rows, keys)) == rows_of(keys)
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 8)
+    assert set(rows_of(rows)) > set(rows_of(joins.might_match(rows, keys))) > set(rows_of(keys))

@@ -27,9 +27,12 @@ from jobtide.functions.text import OTHER_CHARACTER, WORD_CHARACTER, constant
 from jobtide.operators.joins import salted_join
 from jobtide.runtime import checkpointed, spread
 
-# The largest dictionary that is built into the query plan. A larger one is joined.
-MAX_INLINE_ROWS = 5_000
-MAX_INLINE_ROW_LENGTH = 300
+# The largest dictionary that every executor is given as part of the plan. A larger one is joined.
+MAX_INLINE_ROWS = 500_000
+MAX_INLINE_CHARACTERS = 32_000_000
+# Java's matcher recurses once for each letter that may have either case, so a longer term than this
+# is looked for apart, in the folded text.
+_LONGEST_TERM_IN_PATTERN = 200
 
 
 class Boundary(Enum):
@@ -43,7 +46,9 @@ class Boundary(Enum):
 
 
 class TermMatcher(Protocol):
-    """A dictionary made ready for searching."""
+    """A dictionary made ready for searching. If it `works_in_scan`, tagging shuffles nothing."""
+
+    works_in_scan: bool
 
     def tag(self, rows: DataFrame, text: Column, output: str, key: Sequence[str]) -> DataFrame:
         """Add `output`: the distinct dictionary rows whose term is found in `text`.
@@ -58,20 +63,27 @@ def term_matcher(
 ) -> TermMatcher:
     """The matcher that suits the size of `dictionary`, whose terms are in the column `term`."""
     head = dictionary.limit(MAX_INLINE_ROWS + 1).collect()
-    longest = max((sum(len(str(value)) for value in row) for row in head), default=0)
-    if len(head) <= MAX_INLINE_ROWS and longest <= MAX_INLINE_ROW_LENGTH:
+    characters = sum(len(str(value)) for row in head for value in row)
+    if len(head) <= MAX_INLINE_ROWS and characters <= MAX_INLINE_CHARACTERS:
         return InlineMatcher(head, dictionary.schema, term, boundary)
     return JoinMatcher(dictionary, term, boundary)
 
 
 class InlineMatcher:
-    """For a small dictionary: one scan of each text finds all terms, with no join or shuffle."""
+    """For a dictionary that executors can hold: one scan of each text finds all terms."""
+
+    works_in_scan = True
 
     def __init__(self, rows: list[Row], schema: T.StructType, term: str, boundary: Boundary):
         copies = Counter(row for row in rows if self._can_be_found(row[term], boundary))
         entry_numbers = defaultdict(list)
         for number, row in enumerate(copies):
             entry_numbers[fold(row[term])].append(number)
+        self._long_terms = [
+            {"folded": folded, "numbers": entry_numbers.pop(folded)}
+            for folded in list(entry_numbers)
+            if len(folded) > _LONGEST_TERM_IN_PATTERN
+        ]
 
         # The scan reports only the longest term at a place, which stands for the terms that it
         # begins with too. Spark searches a map from end to end, so the map is cut into buckets.
@@ -98,11 +110,23 @@ class InlineMatcher:
     def tag(self, rows: DataFrame, text: Column, output: str, key: Sequence[str]) -> DataFrame:
         """See `TermMatcher.tag`."""
         alphabet = set("".join(self._terms))
-        written = F.array_distinct(longest_terms(F.coalesce(text, F.lit("")), self._terms))
+        text = F.coalesce(text, F.lit(""))
+        written = F.array_distinct(longest_terms(text, self._terms))
         folded = F.transform(written, lambda term: fold_case(term, alphabet))
         numbers = F.array_distinct(F.flatten(F.transform(folded, self._entry_numbers)))
+        if self._long_terms:
+            alphabet = {character for term in self._long_terms for character in term["folded"]}
+            of_long_terms = F.transform(F.array(fold_case(text, alphabet)), self._long_term_numbers)
+            numbers = F.concat(numbers, of_long_terms[0])
         return rows.withColumn(output, F.transform(numbers, lambda at: self._entries[at]))
 
+    def _long_term_numbers(self, text: Column) -> Column:
+        found = F.filter(
+            constant(self._long_terms, "array<struct<folded string, numbers array<int>>>"),
+            lambda term: text.contains(term.folded) & F.regexp_like(text, term_pattern(term.folded)),
+        )
+        return F.flatten(found.numbers)
+
     def _entry_numbers(self, folded: Column) -> Column:
         return self._buckets[(F.crc32(folded) % self._bucket_count).cast("int")][folded]
 
@@ -114,6 +138,8 @@ class JoinMatcher:
     them. The one that the fewest other terms have is taken, which keeps the proposals few.
     """
 
+    works_in_scan = False
+
     def __init__(self, dictionary: DataFrame, term: str, boundary: Boundary):
         is_strict = boundary is Boundary.STRICT
         can_be_found = is_whole_word(term) if is_strict else F.col(term) != ""

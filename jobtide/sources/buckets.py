@@ -31,10 +31,10 @@ def bucket_count(rows: DataFrame) -> int:
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write `rows` to a new folder with one file for each bucket."""
+    """Write `rows` to a new folder with one file, sorted by key, for each bucket."""
     location = files.absolute(rows.sparkSession, path)
     writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).options(**MARK_SUCCESS)
-    writer.saveAsTable(_table_name(location), "parquet", path=location)
+    writer.sortBy(*key).saveAsTable(_table_name(location), "parquet", path=location)
 
 
 def read_bucketed(

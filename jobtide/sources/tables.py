@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.joins import broadcast_if_small, key_filter
 from jobtide.runtime import cached, estimated_bytes
 from jobtide.schemas import BOOLEAN
 from jobtide.sources import files
 from jobtide.sources.buckets import MARK_SUCCESS, bucket_count, read_bucketed, write_bucketed
 
-# What a folder holds: all rows, only those that changed, or the rows so far in one piece.
+# What a folder holds: all rows, only those that changed, or the rows so far in one piece. A change
+# with "since" in its name stands for all changes from that version on.
 _REPLACED, _CHANGED, _COMPACTED = "replaced", "changed", "compacted"
-_FOLDER = re.compile(rf"(\d+)-({_REPLACED}|{_CHANGED}|{_COMPACTED})(?:-(\d+)buckets)?-?(.*)")
+_FOLDER = re.compile(
+    rf"(\d+)-({_REPLACED}|{_CHANGED}|{_COMPACTED})(?:-(\d+)buckets)?(?:-since(\d+))?-?(.*)"
+)
 _REMOVED = "_removed"
 
 
@@ -34,6 +37,7 @@ class Commit(NamedTuple):
     version: int
     kind: str
     buckets: int
+    since: int
     label: str
     path: str
 
@@ -75,28 +79,34 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The older folders that the current version no longer needs, for the owner to expire."""
-        oldest_needed = min((commit.version for commit in self._live()), default=0)
-        return [folder.path for folder in self._folders() if folder.version < oldest_needed]
+        needed = [commit.version for commit in self._live()]
+        older = (folder for folder in self._folders() if folder.version < max(needed, default=0))
+        return [folder.path for folder in older if folder.version not in needed]
 
     def _folders(self) -> list[Commit]:
         found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return [Commit(int(m[1]), m[2], int(m[3] or 0), m[4], f"{self.path}/{m[0]}") for m in found]
+        return [
+            Commit(int(m[1]), m[2], int(m[3] or 0), int(m[4] or m[1]), m[5], f"{self.path}/{m[0]}")
+            for m in found
+        ]
 
     def _next_folder(self, *name_parts: str) -> str:
         version = 1 + max((folder.version for folder in self._folders()), default=0)
         return "-".join([f"{self.path}/{version:010d}", *filter(None, name_parts)])
 
-    def _history(self, version: int | None = None) -> Iterator[Commit]:
+    def _history(self, version: int | None = None, skip_folded: bool = False) -> Iterator[Commit]:
         """The finished writes up to `version`, newest first."""
         for folder in reversed(self._folders()):
             in_reach = version is None or folder.version <= version
             if in_reach and files.exists(self.spark, f"{folder.path}/_SUCCESS"):
                 yield folder
+                if skip_folded:
+                    version = folder.since - 1
 
     def _live(self, version: int | None = None) -> list[Commit]:
         """The writes that make up a version, oldest first."""
         live = []
-        for commit in self._history(version):
+        for commit in self._history(version, skip_folded=True):
             live.append(commit)
             if commit.kind != _CHANGED:
                 break
@@ -106,26 +116,46 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
         return rows if commits else rows.limit(0)
 
+    def _bytes(self, commits: Sequence[Commit]) -> int:
+        return estimated_bytes(self._scan(commits, self.schema))
+
+    def _to_fold(self, changes: Sequence[Commit]) -> Sequence[Commit]:
+        """The newest changes, as far back as one that is no larger than all after it.
+
+        A row thus at least doubles its folder each time, and is written again only a few times.
+        """
+        sizes = [self._bytes([change]) for change in changes]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return changes[next(outweighed, -2) :]
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(self._next_folder(kind, label))
 
 
 class Log(Table):
-    """A table that only grows."""
+    """A table that only grows. After `fold_after` appends, the small ones are written as one."""
+
+    fold_after = 32
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows`, unless there are none or the newest write already has this label."""
         with cached(rows.select(*self.schema.names)) as new_rows:
             if new_rows.count() and label != self.label:
                 self._commit(new_rows, _CHANGED, label)
+        appends = [commit for commit in self._live() if commit.kind == _CHANGED]
+        if len(appends) >= self.fold_after:
+            small = self._to_fold(appends)
+            kind = f"{_CHANGED}-since{small[0].since}"
+            self._commit(self._scan(small, self.schema), kind, self.label)
 
 
 class KeyedTable(Table):
     """A table with one row for each key. With `null_keys`, null is a key value like any other.
 
     A change writes only the rows that it touches, and readers take the newest row of each key. A
-    large table is bucketed by its key, so neither that nor looking up keys shuffles it. It is
-    written again in one piece after `compact_after` changes, or when they add a quarter to it.
+    large table is bucketed by its key, so neither that nor looking up keys shuffles it, and files
+    are sorted by key, so a lookup skips most of them. After `compact_after` changes the small ones
+    are folded into one. The whole table is written again only once they add a quarter to it.
     """
 
     def __init__(
@@ -143,26 +173,30 @@ class KeyedTable(Table):
         self.compact_after = compact_after
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """As `Table.read`; with `matching`, which has each key once, only the rows of its keys."""
+        """As `Table.read`; with `matching`, only the rows of its keys.
+
+        `matching` has each key once. It may have only the first columns of the key.
+        """
         live = self._live(version)
-        base, changes = self._base(live), self._changes(live)
+        base, changes = self._base(live), self._changes(live[1:])
 
         def for_base(keys: DataFrame) -> DataFrame:
             # With a hash join only the keys move, and the buckets need not even be sorted.
             return keys.hint("shuffle_hash") if live[0].buckets else keys
 
         if live and matching is not None:
-            wanted = broadcast_if_small(matching.select(*self.key))
-            base = self._join_keys(base, for_base(wanted), "left_semi")
-            changes = [self._join_keys(rows, wanted, "left_semi") for rows in changes]
+            wanted = matching.select(*(name for name in self.key if name in matching.columns))
+            pushed = None if self.null_keys else key_filter(wanted)
+            if pushed is not None:
+                base, changes = base.where(pushed), [rows.where(pushed) for rows in changes]
+            if pushed is None or len(wanted.columns) > 1:
+                wanted = broadcast_if_small(wanted)
+                base = self._join_keys(base, for_base(wanted), "left_semi")
+                changes = [self._join_keys(rows, wanted, "left_semi") for rows in changes]
         if not changes:
             return base
-        changed = reduce(DataFrame.union, changes)
-        untouched = self._join_keys(base, for_base(changed), "left_anti")
-        if len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.union(changed.where(~F.col(_REMOVED)).select(*self.schema.names))
+        untouched = self._join_keys(base, for_base(reduce(DataFrame.union, changes)), "left_anti")
+        return untouched.union(self._newest(changes).where(~F.col(_REMOVED)).drop(_REMOVED))
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None, label: str = "") -> int:
         """Put `rows` in place of those with the same keys, as one unit, and return their number.
@@ -178,8 +212,7 @@ class KeyedTable(Table):
                 self._commit(change, _CHANGED, label)
             else:
                 self.replace(change.where(~F.col(_REMOVED)), label)
-        if self._is_due_for_compaction():
-            self.compact()
+        self._tidy()
         return count
 
     def compact(self) -> None:
@@ -190,14 +223,17 @@ class KeyedTable(Table):
     def changed_keys(self, since: int) -> DataFrame | None:
         """The distinct keys touched after version `since`.
 
-        None if the table has been replaced since, or if that version can no longer be read.
+        None if the table has been replaced since, or if folders that this takes have been expired.
         """
         then = self._live(since)
         later = list(takewhile(lambda commit: commit.version > since, self._history()))
         is_readable = then and then[0].kind != _CHANGED and then[-1].version == since
         if not is_readable or any(commit.kind == _REPLACED for commit in later):
             return None
-        changes = [commit for commit in later if commit.kind == _CHANGED]
+        kept = [folder for folder in self._folders() if folder.version >= then[0].version]
+        if len(kept) <= kept[-1].version - kept[0].version:
+            return None
+        changes = [c for c in later if c.kind == _CHANGED and c.since == c.version]
         return self._scan(changes, self.schema).select(*self.key).distinct()
 
     def _base(self, live: Sequence[Commit]) -> DataFrame:
@@ -205,29 +241,42 @@ class KeyedTable(Table):
             return read_bucketed(self.spark, live[0].path, self.schema, self.key, live[0].buckets)
         return self._scan(live[:1], self.schema)
 
-    def _changes(self, live: Sequence[Commit]) -> list[DataFrame]:
+    def _changes(self, commits: Sequence[Commit]) -> list[DataFrame]:
         schema = StructType([*self.schema, StructField(_REMOVED, BOOLEAN)])
-        return [self._scan([c], schema).withColumn("_version", F.lit(c.version)) for c in live[1:]]
+        return [self._scan([c], schema).withColumn("_version", F.lit(c.version)) for c in commits]
 
-    def _is_due_for_compaction(self) -> bool:
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """The last change of each key."""
+        changed = reduce(DataFrame.union, changes)
+        if len(changes) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
+        return changed.select(*self.schema.names, _REMOVED)
+
+    def _tidy(self) -> None:
         base, *changes = self._live()
-        changed = self._scan(changes, self.schema)
-        return len(changes) >= self.compact_after or (
-            bucket_count(changed) > 0
-            and 4 * estimated_bytes(changed) > estimated_bytes(self._scan([base], self.schema))
-        )
+        are_many = len(changes) >= self.compact_after
+        if not are_many and not (changes and bucket_count(self._scan(changes, self.schema))):
+            return
+        if 4 * self._bytes(changes) > self._bytes([base]):
+            self.compact()
+        elif are_many:
+            small = self._to_fold(changes)
+            kind = f"{_CHANGED}-since{small[0].since}"
+            self._commit(self._newest(self._changes(small)), kind, self.label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         # Spark cannot use buckets for a join in which null equals null.
-        buckets = 0 if kind == _CHANGED or self.null_keys else bucket_count(rows)
+        buckets = 0 if kind.startswith(_CHANGED) or self.null_keys else bucket_count(rows)
         if buckets:
             folder = self._next_folder(kind, f"{buckets}buckets", label)
             write_bucketed(rows, folder, self.key, buckets)
         else:
-            super()._commit(rows, kind, label)
+            super()._commit(rows.sortWithinPartitions(*self.key), kind, label)
 
     def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        on = [name for name in self.key if name in keys.columns]
         if not self.null_keys:
-            return rows.join(keys, self.key, how).select(*rows.columns)
-        same_key = [F.equal_null(f"rows.{name}", f"keys.{name}") for name in self.key]
+            return rows.join(keys, on, how).select(*rows.columns)
+        same_key = [F.equal_null(f"rows.{name}", f"keys.{name}") for name in on]
         return rows.alias("rows").join(keys.alias("keys"), same_key, how)

@@ -118,6 +118,7 @@ def numbered_rows(spark, folder, count, value):
 def test_a_large_table_is_bucketed_and_then_never_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 32_000)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = KeyedTable(session, str(tmp_path / "it's large"), SCHEMA, ["key"])
@@ -136,3 +137,31 @@ def test_a_large_table_is_bucketed_and_then_never_shuffled(spark, tmp_path, monk
     table.upsert(numbered_rows(session, tmp_path / "half", 10_000, 2))
     assert len(table.superseded()) == 3
     assert dict(table.read().groupBy("value").count().collect()) == {0: 10_000, 2: 10_000}
+
+
+def test_small_changes_are_folded_and_never_rewrite_the_base(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    table.create(numbered_rows(spark, tmp_path / "all", 20_000, 0))
+    gone = table.read().first().key
+    table.upsert(rows((gone, 0)), remove_if=F.lit(True))
+    for value in range(1, 40):
+        table.upsert(rows((f"new{value % 10}", value)).coalesce(1), label=f"step{value}")
+
+    assert not list(Path(table.path).glob("*compacted*")) and table.label == "step39"
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 10
+    assert rows_of(table.read().where("value > 0"), "value") == [(n,) for n in range(30, 40)]
+    assert table.read().count() == 20_009 and table.changed_keys(since=1).count() == 11
+
+    found = table.read(matching=rows((gone, 0), ("new3", 0)))
+    filters = re.findall("PushedFilters: .*", explained(found))
+    assert filters and all("In(key" in pushed for pushed in filters)
+    assert rows_of(found) == [("new3", 33)]
+
+
+def test_a_log_folds_its_appends_and_keeps_every_row(spark, tmp_path, rows):
+    log = Log(spark, str(tmp_path / "log"), SCHEMA)
+    log.fold_after = 3
+    for number in (1, 2, 3, 3, 4, 5, 6):
+        log.append(rows(("a", number)), f"increment{number}")
+    assert rows_of(log.read(), "value") == [(n,) for n in range(1, 7)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) < log.fold_after

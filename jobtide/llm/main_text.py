@@ -42,6 +42,7 @@ _FURNITURE_WORDS = {
     *"sidebar side widget related recommended share social tags newsletter subscribe".split(),
     *"cookie cookies consent notice popup modal comment comments reply replies".split(),
 }
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # The open elements that a start tag ends, besides an open paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -59,6 +60,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _INWARDS, _OUTWARDS = 0.85, 0.25
 # What being declared the article, and holding the headline, each multiply features by.
 _ARTICLE_WEIGHT = 8.0
+_SITE_NAME = 20
 
 
 @dataclass(eq=False)
@@ -80,7 +82,7 @@ class _Path:
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
-    """The blocks of a page's article, one on each line, with references and white space resolved."""
+    """A page's article, one block on each line, with references and white space resolved."""
     page = _Page(html)
     content = _content_paths(page.paths, threshold)
     return "\n".join(text for path, text in page.blocks if content[path.number])
@@ -90,8 +92,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """For every row, whatever its id or address: `page_id`, `url`, its main `text` and `n_chars`.
 
     A path is content if it scores `threshold` times the page's best or more, so equally good paths
-    all are. Pages of any length or depth are read whole, and broken markup as far as it goes. A null
-    or empty page, or one with nothing but menus and the like, has the empty text.
+    all are. Pages of any length or depth are read whole, and broken markup as far as it goes. A
+    null or empty page, or one with nothing but menus and the like, has the empty text.
     """
     text = text_function(lambda htmls: [main_text(html, threshold) for html in htmls], "string")
     return (
@@ -137,8 +139,9 @@ def _eligible(paths: list[_Path]) -> np.ndarray:
     below = [0 if path.excluded else path.characters for path in paths]
     leading = [path.tag in ("h1", "main") for path in paths]
     for path in reversed(paths[1:]):
-        below[path.parent.number] += below[path.number]
-        leading[path.parent.number] |= leading[path.number]
+        if leading[path.number] or not path.suspect:
+            below[path.parent.number] += below[path.number]
+            leading[path.parent.number] |= leading[path.number]
     furniture = [False] * len(paths)
     for path in paths[1:]:
         # A form or a "has-sidebar" that holds the headline and most of the text wraps the page.
@@ -156,11 +159,13 @@ def _eligible(paths: list[_Path]) -> np.ndarray:
 def _boxes(paths: list[_Path]) -> list[int]:
     """For each path, the nearest one at or above it that sets a part of the layout apart.
 
-    Boxes that repeat and hold only text serve as paragraphs or cells, and do not count.
+    Boxes that repeat and hold only text serve as paragraphs or cells, and do not count. Nor does
+    the mere wrapper of a headline, unless that is as short as the name of a site.
     """
     boxes = [0]
     for path in paths[1:]:
-        is_box = path.tag in _BOXES and (path.elements == 1 or path.children)
+        inside = [(child.tag, child.characters > _SITE_NAME) for child in path.children.values()]
+        is_box = path.tag in _BOXES and (path.elements == 1 or inside) and inside != [("h1", True)]
         boxes.append(path.number if is_box else boxes[path.parent.number])
     return boxes
 
@@ -209,15 +214,12 @@ class _Page(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        name = attributes.get("class") or attributes.get("id")
         excluded = parent.excluded or _is_excluded(tag, attributes)
-        key = (tag, attributes.get("class") or attributes.get("id"), excluded)
+        key = (tag, name, excluded)
         known = parent.children.get(key)
         # Boxes without a name have only their place to tell them apart.
-        if known is None or tag in _BOXES and known.children and names.isspace():
-            words = {word.lower() for word in _NAME_WORDS.findall(names)}
-            is_header = not parent.in_article and (tag == "header" or "header" in words)
-            suspect = tag == "form" or is_header or not words.isdisjoint(_FURNITURE_WORDS)
+        if known is None or tag in _BOXES and known.children and not name:
             is_article = tag in ("article", "main") or attributes.get("role") == "main"
             parent.children[key] = _Path(
                 tag,
@@ -225,7 +227,7 @@ class _Page(HTMLParser):
                 len(self.paths),
                 in_article=parent.in_article or is_article,
                 excluded=excluded,
-                suspect=suspect and tag != "body",
+                suspect=_is_suspect(tag, attributes, parent.in_article),
             )
             self.paths.append(parent.children[key])
         self._current = parent.children[key]
@@ -248,6 +250,20 @@ class _Page(HTMLParser):
         self._pieces, self._link_characters = [], 0
 
 
+def _is_suspect(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether an element's tag or names suggest furniture."""
+    classes, own_id = (
+        {word.lower() for word in _NAME_WORDS.findall(attributes.get(name, ""))}
+        for name in ("class", "id")
+    )
+    # Within an article, an id such as "related-work" is often just the text of a heading.
+    from_heading = in_article and tag not in _BOXES and not own_id <= _FURNITURE_WORDS | {"section"}
+    words = {tag} | classes | (set() if from_heading else own_id)
+    is_site_header = "header" in words and not in_article and words.isdisjoint(_ARTICLE_WORDS)
+    is_named = not words.isdisjoint(_FURNITURE_WORDS)
+    return tag != "body" and (tag == "form" or is_site_header or is_named)
+
+
 def _is_excluded(tag: str, attributes: dict[str, str]) -> bool:
     return (
         tag in _NEVER_CONTENT

@@ -23,6 +23,7 @@ STORY = f"<p>{FIRST}<h2>Short</h2><ul><li>one<li>two</ul><blockquote><p>Hm</bloc
 LINES = ["Headline", FIRST, "Short", "one", "two", "Hm", SECOND]
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>{prose(3, n)}</a>" for n in range(9)) + "</ul>"
 REMARKS = [f"<p>{paragraph(seed, 2)}</p>" for seed in range(30, 36)]
+SCRAPS = '< > </ <![ <!-- <? &# &#x div p td a nav x . = " / script'.split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>
@@ -49,6 +50,14 @@ def test_the_article_is_found_in_a_layout_with(layout):
     assert main_text(page).split("\n") == LINES
 
 
+def test_a_wrapped_headline_and_ids_made_of_headings_stay():
+    title = "A headline of some length"
+    page = f"<div class=post><div class=post-header><h1>{title}</h1></div><div class=x>{STORY}"
+    assert main_text(f"<div class=y>{REMARKS[0]}</div>{page}").split("\n") == [title, *LINES[1:]]
+    page = "<article><h2 id=related-work>Related work</h2><section id=comments>First!</section>"
+    assert main_text(page) == "Related work"
+
+
 def test_markup_references_and_white_space():
     page = """<article><P>a<b>b</b> &amp;lt; &#x1F600;\n\t c&nbsp;d<!-- <p>no</p> --><br>e
         <script>var end = "</p>";</script><span hidden>no <span>no</span> no</span>f<p> <p>g &am"""
@@ -60,7 +69,7 @@ def test_a_short_article_beats_longer_furniture():
     assert main_text(page) == "Hi\nBrief."
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <? &# &#x div p td a nav x . = \" / script".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_clean_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

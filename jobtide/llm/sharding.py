@@ -43,9 +43,12 @@ def assign_shards(
 
     placed = rows.withColumn("bucket", F.lit(None))
     for bits, entries in levels.items():
-        final = entries.where(F.isnotnull("bucket")).toDF("prefix", "found")
+        # As in any extendible directory, only the bits that its deepest bucket needs are looked at.
+        used = entries.agg(F.max("bucket.depth")).first()[0] or 1
+        prefix = F.shiftrightunsigned("prefix", bits - used).alias("prefix")
+        final = entries.select(prefix, F.col("bucket").alias("found")).dropna().distinct()
         placed = (
-            lookup(_with_prefix(placed, bits), final, ["prefix"], ["hash", "n_bytes"], "left")
+            lookup(_with_prefix(placed, used), final, ["prefix"], ["hash", "n_bytes"], "left")
             .withColumn("bucket", F.coalesce("bucket", "found"))
             .drop("prefix", "found")
         )
@@ -119,7 +122,8 @@ def _in_overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
     """
     fitting = F.floor(max_bytes / F.greatest("n_bytes", F.lit(1)))
     per_shard = F.pow(2, F.floor(F.log2(F.greatest(fitting, F.lit(1))))).cast("long")
-    sliced = written_out(rows.withColumns({"per_shard": per_shard, "slice": F.spark_partition_id()}))
+    sized = rows.withColumn("per_shard", per_shard)
+    sliced = written_out(sized.withColumn("slice", F.spark_partition_id()))
     group = ["shard", "per_shard"]
     before = F.sum("count").over(Window.partitionBy(*group).orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy(*group, "slice").count().withColumn("before", before)

@@ -19,7 +19,8 @@ def split_by_hand(rows: list[tuple], limit: int, bits: str = "") -> list[tuple]:
 
 def test_only_oversized_buckets_are_split(spark, either_size):
     draw = random.Random(1)
-    texts = {n: "é" * draw.choice((0, 1, 5, 20, 50)) for n in range(400)} | {-1: None, -2: "x" * 999}
+    texts = {n: "é" * draw.choice((0, 1, 5, 20, 50)) for n in range(400)}
+    texts |= {-1: None, -2: "x" * 999}
     docs = documents(spark, texts.items())
     hashed = [
         (doc_id, f"{value % 2**64:064b}", len((texts[doc_id] or "").encode()))

@@ -13,7 +13,7 @@ from jobtide.runtime import written_out
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that fit none of the languages learned from `lang`, or have no letters or are null.
+    """Drop texts that are null, have no letters, or fit no language learned from `lang`.
 
     A row with a null `lang` is judged by its text like any other.
     """
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Between two stages, rows are Parquet in the shared folder."""
+    """Apply the stages to `documents`. In between, rows are Parquet in the shared folder."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = written_out(stage(spark, docs, sf_dir))

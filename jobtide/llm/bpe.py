@@ -52,7 +52,7 @@ class BytePairCodec:
         self._drops_space = [word for word, *_ in self._split("a \t\n\v\f\rb")] == ["a", "b"]
 
         ids = {self._symbols(token): token_id for token, token_id in model["vocab"].items()}
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._automaton = TokenAutomaton(
             (token for token in ids if len(token) == 1),
             [(left, self._symbols(right)) for left, right in merges],
@@ -89,7 +89,7 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """A piece is an added token, or text that is cut into words regardless of what is around."""
+        """A piece is an added token, or text that is cut into words whatever is around it."""
         ordinary = ["" if piece in self._added else piece for piece in pieces.to_pylist()]
         encoded = _encoded_once_each(self._words(ordinary), self._encode_words)
         added_ids = pa.array([[token_id] for token_id in self._added.values()], encoded.type)

@@ -60,7 +60,7 @@ class FactorizationMachine:
         return _Inputs(owners, slots, values, len(texts.sizes))
 
     def _logits(self, inputs: _Inputs) -> tuple[np.ndarray, np.ndarray]:
-        """The logit of each text, and for each input the summed factors of the text's other terms."""
+        """Each text's logit, and for each input the summed factors of its text's other terms."""
         owners, slots, values, n_texts = inputs
         own = self.factors.take(slots, 1) * values
         summed = np.array([np.bincount(owners, row, n_texts) for row in own]).reshape(-1, n_texts)

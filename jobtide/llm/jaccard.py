@@ -11,7 +11,7 @@ No list is ever expanded into its pairs:
 2. The most central set of a list is its leader, and the lists of one leader form its canopy. Every
    member is compared with the leader, which settles a group of near copies in linear time.
 3. Members that are not similar to their leader may still be similar to another member. The canopy
-   is cut into blocks of bounded size, and those that can hold a link are scanned against each other.
+   is cut into blocks of bounded size, and two blocks meet only if their sizes allow a link.
 """
 
 from collections.abc import Iterator
@@ -38,7 +38,7 @@ _LONGEST_CHARGED_LIST_BITS = 12
 
 
 class SimilarSets(NamedTuple):
-    """`members` has `doc_id`, `n_shingles` and `set_id`; `links` has set ids `a`, `b` and `jaccard`.
+    """`members` has `doc_id`, `n_shingles` and `set_id`; `links` has sets `a`, `b` and `jaccard`.
 
     Documents with one `set_id` have equal sets. It is null only for documents without any link.
     """
@@ -287,7 +287,7 @@ def _links_among_members(
 def _scan_lists(
     meeting: pa.Table, threshold: Fraction, all_links: bool
 ) -> Iterator[tuple[int, int, float]]:
-    """Row numbers and similarity of the links between two blocks, by counting over inverted lists."""
+    """The rows and similarity of the links between two blocks, by counting over inverted lists."""
     sizes, blocks, settled = (meeting[name].to_numpy() for name in ("size", "block", "settled"))
     probing = blocks == meeting["probing"][0].as_py()
     waiting = blocks == meeting["indexed"][0].as_py()

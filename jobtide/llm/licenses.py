@@ -1,8 +1,8 @@
 """Scanning texts for licences.
 
 The winnowed fingerprints (Schleimer, Wilkerson and Aiken, 2003) of all templates form an inverted
-index. Where enough fingerprints of one template lie near one diagonal of a text, the two are aligned
-word by word in a band around it. The index is broadcast, so the scan shuffles nothing.
+index. Where enough fingerprints of one template lie near one diagonal of a text, the two are
+aligned word by word in a band around it. The index is broadcast, so the scan shuffles nothing.
 """
 
 from bisect import bisect_left
@@ -28,7 +28,7 @@ _EDIT_COST = 1
 
 
 class Alignment(NamedTuple):
-    """The `first` and `last` aligned words of the text, and a bit for each matched template word."""
+    """The text's `first` and `last` aligned words, and a bit for each matched template word."""
 
     score: int
     first: int
@@ -177,6 +177,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
         lambda texts: shared.value.matches(texts),
         "array<struct<license string, template string, coverage double, start long, end long>>",
     )
-    scanned = spread(docs.select("doc_id", "text")).select("doc_id", matches("text").alias("matches"))
+    rows = spread(docs.select("doc_id", "text"))
+    scanned = rows.select("doc_id", matches("text").alias("matches"))
     licenses = F.sort_array(F.array_distinct("matches.license"))
     return scanned.select("doc_id", licenses.alias("licenses"), "matches")

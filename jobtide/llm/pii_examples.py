@@ -42,7 +42,7 @@ _FORMS = {
         "0###/#######",
     ),
     "ssn": ("###-##-####",),
-    "iban": ("^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^####################"),
+    "iban": ("^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##", "^^" + "#" * 20),
 }
 _MAILBOXES = ("~", "~.~", "~_~", "~##", "~.##", "~+~", "^~.^~")
 _DOMAINS = ("~.com", "~.org", "~.net", "~#.~.com", "~-~.de", "~.co.uk", "~.~")

@@ -127,7 +127,7 @@ def train_tagger(
     learning_rate: float = 0.03,
     seed: int = 0,
 ) -> SpanTagger:
-    """Maximise the CRF likelihood of labelled spans with Adam. The same input gives the same model."""
+    """Maximise the CRF likelihood of labelled spans with Adam, repeatably for one `seed`."""
     random = np.random.default_rng(seed)
     symbols, tags = _training_rows(examples, kinds)
     weights = _initial_weights(len(kinds) + 1, random)
@@ -204,7 +204,7 @@ def loss_and_gradients(
 
 
 def _in_doubt(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Where some run of tags, under the best conceivable transitions, could beat staying outside."""
+    """Where some run of tags, with the best possible transitions, could beat staying outside."""
     moves = transitions - transitions[0, 0]
     staying = moves[1:, 1:].max(0)
     entering_and_leaving = (moves[0, 1:] - staying).max() + moves[1:, 0].max()

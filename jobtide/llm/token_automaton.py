@@ -85,7 +85,7 @@ class TokenAutomaton:
 
 
 class _Spellings:
-    """A trie of the labels. `shorter` has, for each label, the longest other that it begins with."""
+    """A trie of the labels. `shorter` has, for each label, the longest other at its start."""
 
     def __init__(self, numbers: dict[str, int], n_labels: int):
         prefixes = sorted({label[:n] for label in numbers for n in range(1, len(label) + 1)})

@@ -70,7 +70,8 @@ def learn_toxicity(
         .toArrow()
         .sort_by("draw")
     )
-    return fit_machine(TermSets(*from_lists(sample["terms"])), sample["toxic"].to_numpy(), n_factors)
+    texts = TermSets(*from_lists(sample["terms"]))
+    return fit_machine(texts, sample["toxic"].to_numpy(), n_factors)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -111,7 +111,8 @@ def test_token_digests_match_the_library(spark, sample_data):
     expected = []
     for doc in stored(sample_data, "documents"):
         ids, decoded = by_library(library, doc["text"])
-        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), decoded))
+        texts = " ".join(map(str, ids)), decoded
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((doc["doc_id"], len(ids), *digests))
     result = queries.token_digests(spark, sample_data)
     assert explained(result).count(") ArrowEvalPython") == 1

@@ -59,7 +59,7 @@ def test_reordered_edited_and_partial_passages(spark, either_size):
     docs = documents(spark, rows)
     items = benchmark(spark, [(70, ITEM), (70, ITEM), (71, None), (72, ""), (None, "too short")])
     found = decontamination.find_contamination(docs, items).collect()
-    assert sorted((row.doc_id or 0, row.item_id, row.coverage, len(row.tiles)) for row in found) == [
+    assert sorted((r.doc_id or 0, r.item_id, r.coverage, len(r.tiles)) for r in found) == [
         (0, 70, 1, 1),
         (1, 70, 1, 1),
         (2, 70, 1, 4),
@@ -86,6 +86,6 @@ def test_the_sample_corpus_holds_whole_items(spark, sample_data):
         return {row[key]: " ".join(re.findall(r"\w+", row["text"].lower())) for row in rows}
 
     items, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
-    expected = [(d, i, 1.0) for d, text in docs.items() for i, item in items.items() if item in text]
+    expected = [(d, i, 1.0) for d in docs for i in items if items[i] in docs[d]]
     assert len(expected) > 10
     assert_rows(queries.contaminated_documents(spark, sample_data).drop("tiles"), expected)

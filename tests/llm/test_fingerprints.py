@@ -39,7 +39,7 @@ def test_likeness_is_the_share_of_lexicon_subsets_with_equal_terms(spark, either
 
     def likeness(text: str) -> float:
         ours, theirs = terms(variants[0]) & subsets.keys(), terms(text) & subsets.keys()
-        used, spoiled = ({subsets[term] for term in some} for some in (ours | theirs, ours ^ theirs))
+        used, spoiled = (set(map(subsets.get, some)) for some in (ours | theirs, ours ^ theirs))
         return (len(used - spoiled) + (ours == theirs)) / (len(used) + 1)
 
     pairs = frame(spark, [(n, prints[0], prints[n]) for n in prints], "n long, a string, b string")

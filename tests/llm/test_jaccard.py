@@ -78,8 +78,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, tiny_blocks):
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     long, twelve = prose(40_000, 1), "a b c d e f g h i j k l"
     rows = [(1, None), (2, ""), (3, " \t"), (4, "Hi  É"), (5, "hi\nÉ"), (6, "hi é"), (7, twelve)]
-    rows += [(8, twelve[:-2]), (9, twelve[4:]), (10, long), (11, f"{long} more"), (12, "x"), (12, "x")]
-    rows += [(None, "HI É"), (None, "nobody's")]
+    rows += [(8, twelve[:-2]), (9, twelve[4:]), (10, long), (11, f"{long} more")]
+    rows += [(12, "x"), (12, "x"), (None, "HI É"), (None, "nobody's")]
     size = len(shingle_set(long, 3))
     assert_rows(
         jaccard.near_duplicate_groups(documents(spark, rows), 3, 0.9),
@@ -91,7 +91,7 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(100, 1)
-    rows = [(3, text), (2, f"{text} end"), (2, f"{text} end"), (4, None), (5, None), (None, "alone")]
+    rows = [(3, text), *[(2, f"{text} end")] * 2, (4, None), (5, None), (None, "alone")]
     docs = documents(spark, rows)
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

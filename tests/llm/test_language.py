@@ -23,7 +23,8 @@ def ranked_grams(texts: list[str], size: int) -> dict[str, int]:
         return value % 2**64 >> 16
 
     padded = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
-    counts = Counter(w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
+    grams = (w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
+    counts = Counter(grams)
     del counts[" "]
     order = sorted(counts, key=lambda gram: (-counts[gram], tie_break(gram)))
     return {gram: rank for rank, gram in enumerate(order[:size])}

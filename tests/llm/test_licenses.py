@@ -75,7 +75,7 @@ def test_the_sample_corpus(spark, sample_data):
         "MIT": "the MIT License",
     }
     expected = [
-        (doc["doc_id"], [name for name, line in lines.items() if line.lower() in doc["text"].lower()])
+        (doc["doc_id"], [name for name in lines if lines[name].lower() in doc["text"].lower()])
         for doc in stored(sample_data, "documents")
     ]
     assert_rows(queries.document_licenses(spark, sample_data).drop("matches"), expected)

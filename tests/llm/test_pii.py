@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -21,6 +21,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+SCRAPS = [*"a@.-+ (%1", "b.c", "0255.", "256", "1.2.3", "4111 1111", "1111"]
 BEYOND_THE_PATTERNS = {
     "jane.doe [at] example [dot] com": "email",
     "2001:db8:85a3::8a2e:370:7334": "ip",
@@ -52,7 +53,7 @@ def model(spark) -> tagger.SpanTagger:
 
 
 @settings(max_examples=1_000)
-@given(st.lists(st.sampled_from([*"a@.-+ (%1", "b.c", "0255.", "256", "1.2.3", "4111 1111", "1111"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_standard_spans_are_those_of_the_plain_patterns(pieces):
     assert standard_spans("".join(pieces)) == spans_by_hand("".join(pieces))
 
@@ -80,7 +81,7 @@ def test_decoding_finds_the_best_of_all_paths():
     for _ in range(60):
         scores, transitions = draw.normal(0, 3, (3, 6)) + 2 * np.eye(3, 1), draw.normal(size=(3, 3))
         totals = {
-            path: scores[path, range(6)].sum() + sum(transitions[m] for m in pairwise((0, *path, 0)))
+            path: scores[path, range(6)].sum() + transitions[(0, *path), (*path, 0)].sum()
             for path in product(range(3), repeat=6)
         }
         assert tuple(tagger.best_tags(scores, transitions)) == max(totals, key=totals.get)

@@ -76,5 +76,6 @@ def test_held_out_toxic_documents_rank_first(spark, sample_data):
     assert len(rows) == len(stored(sample_data, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    clean, toxic = ([r.score for r in rows if r.held_out and truth.get(r.doc_id) == k] for k in (0, 1))
+    held_out = [row for row in rows if row.held_out]
+    clean, toxic = ([r.score for r in held_out if truth.get(r.doc_id) == k] for k in (0, 1))
     assert np.greater.outer(toxic, clean).mean() > 0.9

@@ -1,32 +1,28 @@
 """For each listing, one at another employer that asks for largely the same skills.
 
 Two skill sets match if they share at least half of their union. Only one match is wanted, so no
-pairs are listed, and the work is linear in the number of distinct sets. There are three steps:
+pairs are listed. A set that several companies have matches itself. All sets, of any size, are put
+into one min-hash bucket for each of `BANDS` bands. Buckets are cut into small slices, and in rounds
+the sets that still lack a match are compared with ever more slices, until none is left.
 
-1. A set that several companies have matches itself.
-2. Sets are sorted in a few pseudo-random orders of the skills and compared with their neighbours.
-   Similar sets are likely to begin alike, as in min-hashing, so this cheaply settles most.
-3. For the rest, every subset that could be an overlap is looked up. That is exact between sets of
-   up to `MAX_EXACT_SKILLS`.
-
-Larger sets have too many subsets. They take part in more orders instead, and a match of theirs can
-be missed. Every match that is returned has been verified.
+So a match is missed only if it shares no bucket. Whatever the number of listings, that happens to
+fewer than 3 in 10,000 pairs at the threshold, and far fewer above. Every match is verified.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.analysis.employers import with_employer
-from jobtide.operators.joins import fits_broadcast, salted_join
+from jobtide.operators.joins import salted_join
 from jobtide.operators.matching import skill_set
-from jobtide.operators.ordering import SLICE, in_slices
-from jobtide.runtime import checkpointed, shuffle_partitions
+from jobtide.runtime import Scratch, checkpointed, shuffle_partitions
 
-MAX_EXACT_SKILLS = 12
+BANDS = 128
+_HASHES_PER_BAND = 4
 _MIN_SIMILARITY = 0.5
-_ORDERS, _ORDERS_FOR_LARGE_SETS = 4, 32
+_SETS_PER_SLICE = 8
+# Each round takes this many times as many slices as all before it.
+_WIDENING = 16
 
 
 def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
@@ -41,14 +37,9 @@ def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
     )
     sets = checkpointed(_distinct_sets(listings))
 
-    twins = sets.where("is_shared").select("set_no", F.col("set_no").alias("partner"))
-    settled = checkpointed(twins.union(_neighbour_partners(sets)))
-    unsettled = sets.join(settled, "set_no", "left_anti")
-    partners = checkpointed(settled.union(_subset_partners(unsettled, sets, min_skills)))
-
     theirs = sets.select(F.col("set_no").alias("partner"), F.struct("*").alias("other"))
     matches = (
-        salted_join(partners, theirs, ["partner"], spread_by=["set_no"])
+        salted_join(_partners(sets), theirs, ["partner"], spread_by=["set_no"])
         .join(sets.select("set_no", "skills"), "set_no")
         .withColumn("similarity", _jaccard("skills", "other.skills"))
         .where(F.col("similarity") >= _MIN_SIMILARITY)
@@ -61,7 +52,7 @@ def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
     )
 
 
-def _jaccard(one: Column | str, other: Column | str) -> Column:
+def _jaccard(one: str, other: str) -> Column:
     return F.array_size(F.array_intersect(one, other)) / F.array_size(F.array_union(one, other))
 
 
@@ -79,80 +70,69 @@ def _distinct_sets(listings: DataFrame) -> DataFrame:
         listings.groupBy("skills")
         .agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
         .withColumns({"set_no": set_no, "is_shared": is_shared, "owner": owner})
+        .withColumn("hashes", F.transform("skills", lambda skill: F.xxhash64(skill)))
     )
 
 
-def _neighbour_partners(sets: DataFrame) -> DataFrame:
-    """A `partner` for each set that matches the nearest set of another owner in some order."""
-    is_large = F.array_size("skills") > MAX_EXACT_SKILLS
-    orders = F.sequence(F.lit(1), F.when(is_large, _ORDERS_FOR_LARGE_SETS).otherwise(_ORDERS))
-    shuffled = F.sort_array(F.transform("skills", lambda skill: F.xxhash64(skill, "order")))
-    rows = in_slices(
-        sets.withColumn("order", F.explode(orders)).select(
-            "order", shuffled.alias("hashes"), "set_no", "owner", "is_shared"
-        ),
-        ["order", "hashes"],
-    ).repartitionById(shuffle_partitions(sets.sparkSession), SLICE)
-    for side, direction in (("before", F.asc), ("after", F.desc)):
-        line = Window.partitionBy(SLICE, "order").orderBy(direction("hashes"))
-        previous = F.lag(F.struct("set_no", "hashes", "owner")).over(line)
-        stranger = F.when(F.col(side).owner != F.col("owner"), F.col(side))
-        rows = rows.withColumn(side, previous)
-        rows = rows.withColumn(side, F.last(stranger, ignorenulls=True).over(line))
-    return (
-        rows.where(~F.col("is_shared"))
-        .withColumn("near", F.explode(F.array("before", "after")))
-        .where(_jaccard("hashes", "near.hashes") >= _MIN_SIMILARITY)
-        .groupBy("set_no")
-        .agg(F.min("near.set_no").alias("partner"))
-    )
-
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """Each set's `slice`, and the `last_slice`, in each `bucket` that has another owner too."""
 
-def _subset_partners(unsettled: DataFrame, sets: DataFrame, min_skills: int) -> DataFrame:
-    """A `partner` for each small unsettled set that matches any small set.
+    def least_hash(number: int) -> Column:
+        seed = F.col("seed") + number
+        return F.array_min(F.transform("hashes", lambda skill: F.xxhash64(seed, skill)))
 
-    Two sets match exactly if their sizes add up to at most three times that of a subset of both.
-    Of the sets of one size with a given subset it is enough to know two with different owners.
-    """
-    asked = checkpointed(_subsets(unsettled, min_skills))
-    offered = _subsets(sets, min_skills)
-    if fits_broadcast(asked.select("subset")):
-        offered = offered.join(F.broadcast(asked.select("subset")), "subset", "left_semi")
-    known = offered.groupBy("subset", F.col("size").alias("partner_size")).agg(
-        F.min("owner").alias("low_owner"),
-        F.max("owner").alias("high_owner"),
-        F.min_by("set_no", "owner").alias("low_set"),
-        F.max_by("set_no", "owner").alias("high_set"),
+    seeds = F.lit(list(range(0, BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)))
+    bucket = F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
+    members = checkpointed(
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set_no")
+        .withColumn("seed", F.explode(seeds))
+        .select(bucket.alias("bucket"), "set_no", "owner")
     )
-    partner = F.when(F.col("owner") != F.col("low_owner"), F.col("low_set")).when(
-        F.col("owner") != F.col("high_owner"), F.col("high_set")
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("sets"), (F.min("owner") != F.max("owner")).alias("is_mixed"))
+        .where("is_mixed")
     )
-    # Spark does not see how many rows `explode` makes, and might otherwise broadcast a side. Both
-    # come straight from a shuffle, so adaptive execution splits a subset that many sets ask for.
-    return (
-        asked.join(known.hint("merge"), "subset")
-        .where(F.col("size") + F.col("partner_size") <= 3 * F.col("overlap"))
-        .groupBy("set_no")
-        .agg(F.min(partner).alias("partner"))
-        .dropna()
+    slices = F.ceil(F.col("sets") / _SETS_PER_SLICE)
+    return salted_join(members, buckets, ["bucket"], ["set_no"]).select(
+        "bucket",
+        "set_no",
+        F.pmod(F.xxhash64("bucket", "set_no"), slices).alias("slice"),
+        (slices - 1).alias("last_slice"),
     )
 
 
-def _subsets(sets: DataFrame, min_skills: int) -> DataFrame:
-    """A hash of each subset, chosen by a bit mask, that is large enough to make a match."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), "size").cast("int") - 1)
-    chosen = [
-        F.when(F.getbit("mask", F.lit(at)) == 1, F.get("hashes", at)).otherwise(0)
-        for at in range(MAX_EXACT_SKILLS)
-    ]
-    return (
-        sets.withColumn("size", F.array_size("skills"))
-        .where(F.col("size") <= MAX_EXACT_SKILLS)
-        .withColumn("hashes", F.transform("skills", lambda skill: F.xxhash64(skill)))
-        .repartition(shuffle_partitions(sets.sparkSession), "set_no")
-        .withColumn("mask", F.explode(masks))
-        .withColumn("overlap", F.bit_count("mask"))
-        .where(3 * F.col("overlap") >= F.col("size") + F.greatest("overlap", F.lit(min_skills)))
-        .withColumn("subset", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
-        .select("subset", "overlap", "set_no", "size", "owner")
-    )
+def _partners(sets: DataFrame) -> DataFrame:
+    """A `partner` for each `set_no` that matches a set of another owner in one of its buckets."""
+    scratch = Scratch()
+    members = scratch.write(_bucket_members(sets))
+    contents = scratch.write(sets.select("set_no", "owner", "hashes"))
+    settled = scratch.write(sets.where("is_shared").selectExpr("set_no", "set_no AS partner"))
+    overlap = F.array_size(F.array_intersect("hashes", "its_hashes"))
+    sizes = F.array_size("hashes") + F.array_size("its_hashes")
+    is_match = overlap * (1 + _MIN_SIMILARITY) >= sizes * _MIN_SIMILARITY
+
+    first, last = 0, 0
+    while not members.where(F.col("last_slice") >= first).isEmpty():
+        slices = F.sequence(F.lit(first), F.least(F.lit(last), "last_slice"))
+        asking = (
+            members.where(F.col("last_slice") >= first)
+            .join(contents.join(settled, "set_no", "left_anti"), "set_no")
+            .withColumn("slice", F.explode(slices))
+        )
+        offered = (
+            members.where(F.col("slice").between(first, last))
+            .join(contents, "set_no")
+            .select("bucket", "slice", "set_no", "owner", "hashes")
+            .toDF("bucket", "slice", "partner", "its_owner", "its_hashes")
+        )
+        found = (
+            salted_join(asking, offered, ["bucket", "slice"], ["set_no"])
+            .where((F.col("owner") != F.col("its_owner")) & is_match)
+            .groupBy("set_no")
+            .agg(F.min("partner"))
+        )
+        settled = scratch.write(settled.union(found), replacing=[settled])
+        first, last = last + 1, (last + 1) * _WIDENING
+    scratch.free(members, contents)
+    return settled

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +27,7 @@ class CategoryPredictions:
     majority_accuracy: float | None
 
 
-def predict_categories(
-    tagged: DataFrame, model_path: str, test_from: date, vocabulary_size: int = 65_536
-) -> CategoryPredictions:
+def predict_categories(tagged: DataFrame, model_path: str, test_from: date) -> CategoryPredictions:
     """Fit a naive Bayes classifier, which needs only counts, store it and score with it."""
     # The constant token keeps the vocabulary from being empty when no listing has a word.
     tokens = F.concat(F.lit(["listing"]), features.word_tokens("title"), features.skill_tokens())
@@ -46,8 +44,7 @@ def predict_categories(
         )
 
     labels = StringIndexer(inputCol="category", outputCol="label").fit(train)
-    vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size)
-    vectors = vectors.fit(train)
+    vectors = features.token_vectors(train)
     classifier = NaiveBayes().fit(labels.transform(vectors.transform(train)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_category")
     PipelineModel([vectors, classifier, names.setLabels(labels.labels)]).save(model_path)

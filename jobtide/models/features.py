@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from jobtide.operators.salary import with_salary
 LOWEST_PAY = 20_000
 HIGHEST_PAY = 400_000
 
+# Free words are hashed into this many slots, which bounds a model without leaving any word out.
+WORD_SLOTS = 2**18
+
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 
@@ -33,9 +37,11 @@ def split_by_time(label: str, test_from: date) -> Column:
 
 
 def word_tokens(column: str) -> Column:
-    """The distinct words of a text column, ignoring case, marked with the column's name."""
+    """The slots of the words of a text column, ignoring case, marked with the column's name."""
     text = F.lower(F.coalesce(column, F.lit("")))
-    return _marked(column, F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0))
+    words = F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+    slots = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)))
+    return _marked(column, slots.cast("array<string>"))
 
 
 def value_token(column: str) -> Column:
@@ -48,5 +54,10 @@ def skill_tokens() -> Column:
     return _marked("skill", F.col("mentions.skill"))
 
 
+def token_vectors(rows: DataFrame, tokens: str = "tokens") -> CountVectorizerModel:
+    """A step that adds `features`, with a place for every token that any of `rows` has."""
+    return CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=2**31 - 1).fit(rows)
+
+
 def _marked(kind: str, tokens: Column) -> Column:
     return F.transform(F.array_distinct(tokens), lambda token: F.concat(F.lit(f"{kind}:"), token))

@@ -4,8 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +31,11 @@ class PayEstimates:
 
 
 def estimate_salaries(
-    tagged: DataFrame,
-    model_path: str,
-    test_from: date,
-    vocabulary_size: int = 1024,
-    penalty: float = 3.0,
+    tagged: DataFrame, model_path: str, test_from: date, penalty: float = 3.0
 ) -> PayEstimates:
     """Fit pay to title, category, location and skills, store the model and score with it.
 
-    The model uses the `vocabulary_size` most frequent tokens, and never sees an amount of money.
+    Every word, category and skill counts. The model never sees an amount of money.
     """
     tokens = F.concat(
         features.word_tokens("title"),
@@ -57,8 +52,9 @@ def estimate_salaries(
         unscored = listings.drop("tokens").withColumn("estimated_pay", F.lit(None).cast("double"))
         return PayEstimates(unscored, None, None)
 
-    vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size)
-    Pipeline(stages=[vectors, _ridge(train, penalty, vocabulary_size)]).fit(train).save(model_path)
+    vectors = features.token_vectors(train)
+    ridge = _ridge(train, penalty, len(vectors.vocabulary)).fit(vectors.transform(train))
+    PipelineModel([vectors, ridge]).save(model_path)
 
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(LOWEST_PAY)), F.lit(HIGHEST_PAY))
     scored = (
@@ -85,8 +81,7 @@ def skill_salary_premiums(tagged: DataFrame, penalty: float = 10.0) -> DataFrame
         .where(F.isnotnull("stated_pay"))
         .select(skill_set().alias("skills"), F.log("stated_pay").alias("label"))
     )
-    vectors = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=2**31 - 1)
-    vectors = vectors.fit(labelled)
+    vectors = features.token_vectors(labelled, "skills")
     skills, coefficients = vectors.vocabulary, []
     if skills:
         ridge = _ridge(labelled, penalty, len(skills))

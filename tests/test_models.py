@@ -1,6 +1,7 @@
 """The learned models, by held-out accuracy or against the equations that they solve."""
 
 import math
+import random
 import statistics
 from collections import Counter
 from datetime import date
@@ -51,6 +52,23 @@ def test_the_stored_pay_model_beats_the_median_on_held_out_listings(spark, sampl
     assert PipelineModel.load(path).stages
 
 
+def test_skills_count_however_many_more_frequent_words_there_are(spark, tmp_path):
+    rng = random.Random(4)
+    places, pays = [f"p{n}" for n in range(1_100)], {f"s{n}": 50 + n for n in range(200)}
+    listings = [
+        listing(
+            str(n),
+            date_posted=TEST_FROM if n % 7 == 0 else None,
+            location_restriction=" ".join(rng.sample(places, 20)),
+            salary_raw=f"${pays[skill]}k",
+            description_raw=skill,
+        )
+        for n, skill in enumerate([*pays] * 40)
+    ]
+    result = pay.estimate_salaries(tagged(spark, listings, pays), f"{tmp_path}/model", TEST_FROM)
+    assert result.model_error < 0.2 * result.median_error
+
+
 def ridge_solution(data_dir):
     stated, skill_sets = trusted_pay(data_dir), by_hand.skill_sets(data_dir)
     skills = sorted({skill for key in stated for skill in skill_sets.get(key, ())})

@@ -1,6 +1,6 @@
 """Help for whoever edits the skill dictionary: previews of an edit, and terms that it lacks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.terms import is_whole_word
@@ -8,11 +8,13 @@ from jobtide.operators.joins import lookup
 from jobtide.operators.matching import Boundary, listing_skills, skill_matcher, tag_listings
 from jobtide.runtime import checkpointed
 
-# A name is a run of capitalised words, which may end as `Node.js` and `C++` do. Its context is the
-# word or the mark before it on the same line, so the first word of a line is never taken for one.
-_NAME_WORD = r"\p{Lu}[\p{L}\p{Nd}_]*+(?:\.\p{L}++|[+#]++)?+"
-_CONTEXT = r"(?:(?<!\p{L})\p{L}++\h|[,:;|&/(“\"])"
-_NAME_IN_CONTEXT = rf"({_CONTEXT})\h*+({_NAME_WORD}(?: {_NAME_WORD})*+)"
+# A name is a run of capitalised words or any single word, and may end as `Node.js` and `C++` do.
+# Its context is the word or mark before it and the one after it; a line break is a mark too.
+_WORD_REST = r"[\p{L}\p{Nd}_]*+(?:\.\p{L}++|[+#]++)?+"
+_NAME = rf"\p{{Lu}}{_WORD_REST}(?: \p{{Lu}}{_WORD_REST})*+|\p{{L}}{_WORD_REST}"
+_NAME_OR_MARK = rf"{_NAME}|\p{{Nd}}{_WORD_REST}|[^\h\r]"
+# A sentence's first word has a capital anyway, so the name may begin only with the second.
+_SENTENCE_ENDS = ("\n", ".", "!", "?")
 
 
 def dictionary_change_impact(listings: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -72,40 +74,34 @@ def suggest_new_skills(
 ) -> DataFrame:
     """Names that the dictionary lacks but that are written about in the way its skills are.
 
-    Known skills show which contexts introduce a tool: most names after "with" are known, and hardly
-    any after "Maintain". A candidate's `score` is the mean, over its occurrences, of the share of
-    known skills in that context. It must be met in more than one context and at several employers,
-    which leaves out boilerplate and in-house project names. `suggested_category` is the category
-    that its listings mention most above expectation.
+    Known skills show which contexts hold a tool: most names in "exposure to _ is" are known, and
+    hardly any in "Maintain _ ,". A candidate's `score` is the mean, over its occurrences, of the
+    share of known skills among the names in that context. It must be met at several employers,
+    which leaves out in-house project names, and in several contexts, which leaves out set phrases.
+    A name that only ever starts a line passes as a list item, unless it is far more frequent there
+    than any known skill, as a heading is. `suggested_category` is the category that its listings
+    mention most above expectation.
     """
     tagged = tag_listings(listings, skill_matcher(dictionary, Boundary.EDGE))
-    occurrences = checkpointed(_names_in_context(tagged))
-    contexts = checkpointed(
-        occurrences.groupBy("context").agg(
-            (F.count_if("is_known") / (F.count("*") + 1)).alias("known_share")
-        )
+    tagged = checkpointed(tagged.select("id", "company", "description_raw", "mentions")).withColumn(
+        "categories", F.array_distinct(F.array_compact("mentions.skill_category"))
     )
-    unknown = occurrences.where(~F.col("is_known"))
-    scores = (
-        lookup(unknown.groupBy("key", "name", "context").count(), contexts, ["context"], ["name"])
-        .groupBy("key")
-        .agg(
-            F.max_by("name", F.struct("count", "name")).alias("candidate"),
-            (F.sum(F.col("count") * F.col("known_share")) / F.sum("count")).alias("score"),
-            (F.min("context") != F.max("context")).alias("is_varied"),
-        )
-        .where(F.col("is_varied") & (F.col("score") >= min_score))
+    occurrences = _names_in_context(tagged)
+    candidates = checkpointed(_scored_names(occurrences).where(F.col("score") >= min_score))
+    named = checkpointed(
+        lookup(occurrences, candidates.select("key"), ["key"], ["id"], "left_semi")
+        .select("key", "id", "company", "categories")
+        .distinct()
     )
-    reach = unknown.groupBy("key").agg(
-        F.count_distinct("id").alias("listing_count"),
-        F.count_distinct("company").alias("employer_count"),
+    reach = named.groupBy("key").agg(
+        F.count("*").alias("listing_count"), F.count_distinct("company").alias("employer_count")
     )
     # A known phrase that a line break has cut in two would otherwise come back as two new names.
     known_words = dictionary.select(F.explode(F.split(F.lower("skill"), " ")).alias("key"))
     return (
-        scores.join(known_words.distinct(), "key", "left_anti")
+        candidates.join(known_words.distinct(), "key", "left_anti")
         .join(reach.where(F.col("employer_count") >= min_employers), "key")
-        .join(_likeliest_categories(occurrences), "key", "left")
+        .join(_likeliest_categories(named, tagged), "key", "left")
         .select(
             "candidate",
             "suggested_category",
@@ -122,34 +118,78 @@ def _with_listing_count(skills: DataFrame, tagged: DataFrame) -> DataFrame:
 
 
 def _names_in_context(tagged: DataFrame) -> DataFrame:
-    """Each name in each listing and context. It is known if it is part of a mentioned skill."""
-    found = F.array_distinct(F.regexp_extract_all("description_raw", F.lit(_NAME_IN_CONTEXT), 0))
-    per_listing = tagged.select(
-        "id",
-        "company",
-        "description_raw",
-        F.lower(F.array_join("mentions.skill", "\n")).alias("mentioned"),
-        F.array_distinct(F.array_compact("mentions.skill_category")).alias("categories"),
+    """Each name in each listing and context. It is known if it consists of mentioned words."""
+    lines = F.concat(F.lit("\n"), "description_raw", F.lit("\n"))
+    inner = F.array_size("pieces") - 2
+    places = enumerate(("before", "run", "after"), 1)
+    triples = F.arrays_zip(*(F.slice("pieces", n, inner).alias(place) for n, place in places))
+    first_word, rest = (F.get(F.split("run", " ", 2), n) for n in (0, 1))
+    readings = F.array(
+        F.struct(F.col("before").alias("lead"), F.col("run").alias("name")),
+        F.struct(first_word.alias("lead"), rest.alias("name")),
     )
+    opens_sentence = F.col("before").isin(*_SENTENCE_ENDS) & rest.isNotNull()
+    ends_known = F.array_contains("known_words", F.try_element_at(_words("name"), F.lit(-1)))
     return (
-        per_listing.withColumn("found", F.explode(found))
-        .withColumn("context", F.regexp_extract("found", _NAME_IN_CONTEXT, 1))
-        .withColumn("name", F.regexp_extract("found", _NAME_IN_CONTEXT, 2))
+        tagged.withColumn("known_words", F.flatten(F.transform("mentions.skill", _words)))
+        .withColumn("pieces", F.regexp_extract_all(lines, F.lit(_NAME_OR_MARK), 0))
+        .select("id", "company", "categories", "known_words", F.inline_outer(triples))
+        .where(F.col("run").rlike(r"^\p{L}"))
+        .select("*", F.inline_outer(F.slice(readings, 1, 1 + opens_sentence.cast("int"))))
         .withColumn("key", F.lower("name"))
-        .withColumn("is_known", F.contains("mentioned", "key"))
-        .drop("description_raw", "mentioned", "found")
+        .withColumn("context", F.concat_ws(" ", "lead", "after"))
+        .withColumn("is_known", F.array_size(F.array_except(_words("name"), "known_words")) == 0)
+        # What only adds a word to a known skill, as "Knows Go" does, is no new name.
+        .where(F.col("is_known") | ~ends_known)
     )
 
 
-def _likeliest_categories(occurrences: DataFrame) -> DataFrame:
-    """For each name, the category seen with it most beyond what its overall share predicts."""
-    seen = checkpointed(
-        occurrences.select("key", F.explode("categories").alias("category"))
-        .groupBy("key", "category")
-        .count()
+def _scored_names(occurrences: DataFrame) -> DataFrame:
+    """Each unknown name that is no set phrase: its `key`, spelling as `candidate`, and `score`."""
+    counted = checkpointed(occurrences.groupBy("key", "name", "context", "is_known").count())
+    contexts = checkpointed(
+        counted.groupBy("context")
+        .agg(
+            (F.count_if("is_known") / (F.count("*") + 1)).alias("known_share"),
+            F.max(F.when(F.col("is_known"), F.col("count"))).alias("most_known"),
+        )
+        .dropna()
     )
-    shares = seen.groupBy("category").agg(F.sum("count").alias("overall"))
-    shares = shares.withColumn("overall", F.col("overall") / seen.agg(F.sum("count")).scalar())
+    spellings = (
+        lookup(counted.where(~F.col("is_known")), contexts, ["context"], ["name"], "left")
+        .groupBy("key", "name")
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum(F.col("count") * F.col("known_share")).alias("weight"),
+            F.min("context").alias("one_context"),
+            F.max("context").alias("another_context"),
+            F.max("most_known").alias("most_known"),
+        )
+    )
+    is_varied = F.min("one_context") != F.max("another_context")
+    is_no_heading = F.sum("count") <= 3 * F.max("most_known")
+    return (
+        spellings.groupBy("key")
+        .agg(
+            F.max_by("name", F.struct("weight", "name")).alias("candidate"),
+            (F.sum("weight") / F.sum("count")).alias("score"),
+            (is_varied | F.min("one_context").startswith("\n") & is_no_heading).alias("is_free"),
+        )
+        .where("is_free")
+    )
+
+
+def _words(name: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(name), F.lit(rf"\p{{L}}{_WORD_REST}"), 0)
+
+
+def _likeliest_categories(named: DataFrame, tagged: DataFrame) -> DataFrame:
+    """For each name, the category seen with it most beyond what its overall share predicts."""
+    category = F.explode("categories").alias("category")
+    seen = named.select("key", category).groupBy("key", "category").count()
+    overall = checkpointed(tagged.select(category).groupBy("category").count())
+    share = F.col("count") / overall.agg(F.sum("count")).scalar()
+    shares = overall.select("category", share.alias("overall"))
     expected = F.col("overall") * F.sum("count").over(Window.partitionBy("key"))
     return (
         lookup(seen, shares, ["category"], ["key"])

@@ -42,6 +42,7 @@ def yearly_pay_by_skill(
     """Each skill's exact quartiles of yearly pay in US dollars, taking the middle of each range.
 
     Unlike in the salary mart, hourly and monthly pay is scaled up, and other numbers are left out.
+    So are open ranges such as "up to $150k", which have no middle.
     """
     stated = with_yearly_pay(tagged.where(F.isnotnull("salary_raw")), usd_rates)
     middle = ((F.col("yearly_min_usd") + F.col("yearly_max_usd")) / 2).cast("double")

@@ -3,38 +3,54 @@
 The marts take every number in the text at face value. This reads what the numbers stand for.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import constant, non_empty
+from jobtide.operators.joins import lookup
 from jobtide.schemas import MONEY
+from jobtide.settings import SettingError
 
+_EACH = r"(?:\b(?:per|an?|each|every)\s+|/\s*)"
 # How a pay period is worded, and how many of it make a working year. Without one, pay is yearly.
 PAY_PERIODS = {
-    "hour": (r"hourly|(?:per|an|each|/)\s*(?:hour|hr|h)", 2080),
-    "day": (r"daily|(?:per|a|each|/)\s*day", 260),
-    "week": (r"weekly|(?:per|a|each|/)\s*(?:week|wk)", 52),
-    "month": (r"monthly|(?:per|a|each|/)\s*(?:month|mo)", 12),
+    "hour": (rf"\bhourly|{_EACH}(?:hour|hr|h)", 2080),
+    "day": (rf"\bdaily|\bday\s+rate|{_EACH}day", 260),
+    "week": (rf"\bweekly|{_EACH}(?:week|wk)", 52),
+    "fortnight": (rf"\bfortnightly|\bbi-?weekly|{_EACH}(?:fortnight|(?:two|2|other)\s+weeks?)", 26),
+    "half month": (r"\bsemi-?monthly|\btwice\s+(?:a\s+month|per\s+month|monthly)", 24),
+    "month": (rf"\bmonthly|{_EACH}(?:month|mo)", 12),
+    "quarter": (rf"\bquarterly|{_EACH}quarter", 4),
+    "year": (rf"\byearly|\bannual(?:ly)?|\bp\.a|{_EACH}(?:year|annum|yr)", 1),
 }
-CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP"}
-CURRENCY_CODES = ("USD", "EUR", "GBP", "CAD", "AUD", "CHF")
+CURRENCY_SIGNS = {
+    **{"$": "USD", "US$": "USD", "CA$": "CAD", "C$": "CAD", "AU$": "AUD", "A$": "AUD"},
+    **{"NZ$": "NZD", "S$": "SGD", "HK$": "HKD", "MX$": "MXN", "R$": "BRL"},
+    **{"€": "EUR", "£": "GBP", "₹": "INR", "zł": "PLN"},
+}
+# Codes that are recognised in any case. Three other capitals beside an amount are a code too.
+CURRENCY_CODES = (
+    "AUD BRL CAD CHF CNY CZK DKK EUR GBP HKD INR JPY KRW MXN NOK NZD PLN SEK SGD USD ZAR".split()
+)
+MAX_SIGNS = 2_000
+PLAUSIBLE_USD = (5_000, 2_000_000)
 
-# Words for money that is not the pay itself, and for numbers that are not money.
+_KNOWN_CODE = rf"(?<!\p{{L}})(?:{'|'.join(CURRENCY_CODES)})(?!\p{{L}})"
+_OTHER_CODE = r"(?<!\p{L})(?!AND|DAY|FOR|MAX|MIN|NET|OTE|PAY|PER|REF|THE)(?-i:[A-Z]{3})(?!\p{L})"
+_PERIOD = rf"(?:{'|'.join(wording for wording, _ in PAY_PERIODS.values())})\b"
+_FIGURE = r"([0-9]{1,3}(?:\h[0-9]{3}(?![0-9]))++(?:[.,][0-9]++)?|[0-9]++(?:[.,][0-9]++)*+)(\s*k\b)?"
 _NOT_PAY = (
     r"(?i)\b(?:allowance|stipend|budget|bonus|equity|pension|match|requisition|reference|ref)\b"
 )
-_PENSION_PLAN = r"(?i)(?<![$€£\d,.-])\b(?:401\s?\(?k|403\s?\(?b)\b\)?"
-_CLAUSE_BREAK = r"(?iU)[;(\n]|,\s|\s(?:plus|\+|with)\s|\sand\s(?=\p{L})"
-
-_CODE = rf"\b(?:{'|'.join(CURRENCY_CODES)})(?!\p{{L}})"
-_SIGN = f"[{''.join(CURRENCY_SIGNS)}]"
-_FIGURE = r"([0-9]++(?:[.,][0-9]++)*+)\s*+(k\b)?"
-_CURRENCY = f"(?:{_SIGN}|{_CODE})"
-_RANGE = rf"(?iU){_FIGURE}(?:\s*(?:{_CODE})?\s*(?:[-–—]|to|and)\s*{_CURRENCY}?\s*{_FIGURE})?"
-_RANGE_WITH_CURRENCY = rf"(?iU)(?:{_CURRENCY}\s*)?{_RANGE}(?:\+?\s*{_CURRENCY})?"
-_MONEY = rf"(?iU){_CURRENCY}\s*[0-9]|[0-9]\s*(?:k\b|\+?\s*{_CURRENCY})"
+_PENSION_PLAN = r"(?i)(?<![\p{Sc}\d,.-])\b(?:401\s?\(?k|403\s?\(?b)\b\)?"
+_ADDITION = r"(?:plus|with|including|excluding|\+)\s"
+# A period that stands alone after a comma or in brackets belongs to the amount before it.
+_PERIOD_SET_OFF = rf"(?iU)[,(]\s*((?:paid\s+)?{_PERIOD})(?=\s*(?:$|[(),;.]|and\s|{_ADDITION}))"
+_AT_MOST = r"(?iU)\b(?:up\s+to|at\s+most|under|max(?:imum)?(?:\s+of)?)\W*$"
+_AT_LEAST = r"(?iU)\b(?:from|at\s+least|over|start(?:s|ing)\s+at|min(?:imum)?(?:\s+of)?)\W*$"
 
 
 def normalize_salaries(
@@ -47,67 +63,160 @@ def normalize_salaries(
 def with_yearly_pay(
     listings: DataFrame,
     usd_rates: Mapping[str, float] | None = None,
-    plausible: tuple[float, float] = (5_000, 2_000_000),
+    plausible: tuple[float, float] = PLAUSIBLE_USD,
 ) -> DataFrame:
     """Add the pay that the salary text states as a yearly range in US dollars.
 
     The text is cut into clauses, and the first that names money and is not about an allowance, a
-    bonus, a pension plan or a reference number is read. `usd_rates` gives the dollars for one unit
-    of other currencies. `status` is `ok`, or says why there is no range: `no_amount`, `not_pay`,
-    `unknown_currency` or `implausible`.
+    bonus, a pension plan or a reference number is read. An open end, as in "up to $150k", is null.
+    `usd_rates` gives the dollars for one unit of other currencies. `status` is `ok`, or says why
+    there is no range: `no_amount`, `not_pay`, `implausible`, or `unknown_currency` if none is
+    named or it has no rate.
+    """
+    rates = constant({"USD": 1.0, **(usd_rates or {})}, "map<string,double>")
+    read = _with_stated_pay(listings, CURRENCY_SIGNS).withColumn("rate", rates[F.col("currency")])
+    return read.select(*listings.columns, *_in_dollars(plausible, "unknown_currency"))
+
+
+def convert_pay_offers(
+    offers: DataFrame, signs: DataFrame, rates: DataFrame, max_rate_age_days: int = 60
+) -> DataFrame:
+    """As `with_yearly_pay`, with a table of currency signs and at the rate of each posting day.
+
+    That is the last successful quote of at most `max_rate_age_days` before, named in `rate_date`.
+    Without one, or without a date, the `status` of pay in a foreign currency is `no_rate`.
     """
-    clauses = F.split(F.regexp_replace("salary_raw", _PENSION_PLAN, ";pension"), _CLAUSE_BREAK)
-    read = (
-        listings.withColumn("money", F.filter(clauses, lambda c: c.rlike(_MONEY)))
-        .withColumn("clause", F.get(F.filter("money", lambda c: ~c.rlike(_NOT_PAY)), 0))
-        .withColumns(_stated_pay(F.col("clause")))
+    by_sign = signs.select("sign", "currency").dropna().limit(MAX_SIGNS + 1).collect()
+    if len(by_sign) > MAX_SIGNS:
+        raise SettingError(f"there cannot be more than {MAX_SIGNS} currency signs")
+    quotes = (
+        rates.where(F.col("usd_per_unit") > 0)
+        .groupBy("currency", "rate_date")
+        .agg(F.max("usd_per_unit").alias("rate"))
+    )
+    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    last_day = F.least(F.date_sub(next_quote, 1), F.date_add("rate_date", max_rate_age_days))
+    daily = quotes.withColumn("last_day", last_day).withColumn(
+        "date_posted", F.explode(F.sequence("rate_date", "last_day"))
     )
-    rate = constant({"USD": 1.0, **(usd_rates or {})}, "map<string,double>")[F.col("currency")]
-    per_year = {"year": 1} | {period: times for period, (_, times) in PAY_PERIODS.items()}
-    factor = rate * constant(per_year, "map<string,int>")[F.col("pay_period")]
-    low, high = F.least("first", "second") * factor, F.greatest("first", "second") * factor
+    read = _with_stated_pay(offers, dict(by_sign))
+    return (
+        lookup(read, daily, ["currency", "date_posted"], ["id"], "left")
+        .withColumn("rate", F.when(F.col("currency") == "USD", 1.0).otherwise(F.col("rate")))
+        .select(*offers.columns, *_in_dollars(PLAUSIBLE_USD, "no_rate"), "rate_date")
+    )
+
+
+def _in_dollars(plausible: tuple[float, float], status_without_rate: str) -> list[Column]:
+    """The result's columns, from those of `_with_stated_pay` and `rate`."""
+    per_year = {period: times for period, (_, times) in PAY_PERIODS.items()}
+    factor = F.col("rate") * constant(per_year, "map<string,int>")[F.col("period")]
+    low, high = F.col("low") * factor, F.col("high") * factor
+    is_plausible = (F.least(low, high) >= plausible[0]) & (F.greatest(low, high) <= plausible[1])
     status = (
-        F.when(F.get("money", 0).isNull(), "no_amount")
-        .when(F.isnull("clause"), "not_pay")
-        .when(F.isnull(rate), "unknown_currency")
-        .when(low.between(*plausible) & high.between(*plausible), "ok")
+        F.when(~F.col("names_money"), "no_amount")
+        .when(F.isnull("period"), "not_pay")
+        .when(F.isnull("currency"), "unknown_currency")
+        .when(F.isnull("rate"), status_without_rate)
+        .when(is_plausible, "ok")
         .otherwise("implausible")
     )
-    is_ok = F.col("status") == "ok"
-    return read.withColumn("status", status).select(
-        *listings.columns,
-        "status",
+    return [
+        status.alias("status"),
         F.col("currency").alias("stated_currency"),
-        F.col("pay_period").alias("stated_period"),
-        F.when(is_ok, low).cast(MONEY).alias("yearly_min_usd"),
-        F.when(is_ok, high).cast(MONEY).alias("yearly_max_usd"),
-    )
+        F.col("period").alias("stated_period"),
+        F.when(is_plausible, low).cast(MONEY).alias("yearly_min_usd"),
+        F.when(is_plausible, high).cast(MONEY).alias("yearly_max_usd"),
+    ]
 
 
-def _stated_pay(clause: Column) -> dict[str, Column]:
-    """The one or two figures of a clause, with their currency and pay period."""
+def _with_stated_pay(rows: DataFrame, signs: Mapping[str, str]) -> DataFrame:
+    """Add `names_money`, and the `low`, `high`, `currency` and `period` of the pay as worded."""
+    sign = _any_sign(signs)
+    currency = f"(?:{sign}|{_KNOWN_CODE}|{_OTHER_CODE})"
+    leading = rf"(?:{currency}\s*){{0,2}}"
+    money = rf"(?iU){currency}\s*[0-9]|[0-9]\s*(?:k\b|\+?\s*{currency})"
+    figures = rf"{_FIGURE}(?:\s*{currency}?\s*(?:[-–—]|to|and)\s*{leading}{_FIGURE})?"
+    amount = rf"(?iU){leading}{figures}\+?(?:\s*{currency})?"
+    breaks = rf"(?iU)[;(\n]|[,.]\s|\s{_ADDITION}|\sand\s(?!{leading}[0-9])"
+
+    text = F.regexp_replace("salary_raw", _PENSION_PLAN, ";pension")
+    clauses = F.split(F.regexp_replace(text, _PERIOD_SET_OFF, " $1"), breaks)
     # Numbers before the money, as in "Level 3 pays $90k", are skipped.
-    ranges = F.regexp_extract_all(clause, F.lit(_RANGE_WITH_CURRENCY), 0)
-    stated = F.get(F.filter(ranges, lambda text: text.rlike(_MONEY)), 0)
-    first, first_k, second, second_k = (F.regexp_extract(stated, _RANGE, at) for at in (1, 2, 3, 4))
+    amounts = F.regexp_extract_all("clause", F.lit(amount), 0)
+    start = F.position("amount", "clause")
+    return (
+        rows.withColumn("money", F.filter(clauses, lambda clause: clause.rlike(money)))
+        .withColumn("clause", F.get(F.filter("money", lambda clause: ~clause.rlike(_NOT_PAY)), 0))
+        .withColumn("amount", F.get(F.filter(amounts, lambda found: found.rlike(money)), 0))
+        .withColumn("before", F.left("clause", start - 1))
+        .withColumn("after", F.substr("clause", start + F.length("amount")))
+        .select(
+            *rows.columns,
+            F.get("money", 0).isNotNull().alias("names_money"),
+            *_ends(f"(?iU){figures}"),
+            _currency(sign, signs).alias("currency"),
+            _period().alias("period"),
+        )
+    )
+
+
+def _any_sign(signs: Iterable[str]) -> str:
+    """A pattern for any currency symbol with the letters before it, and for the given signs."""
+    given = "|".join(map(re.escape, sorted(filter(None, signs), key=len, reverse=True))) or "(?!)"
+    return rf"(?:(?<!\p{{L}})\p{{L}}{{1,3}})?\p{{Sc}}|(?<!\p{{L}})(?:{given})(?!\p{{L}})"
+
+
+def _ends(figures: str) -> tuple[Column, Column]:
+    groups = (F.regexp_extract("amount", figures, number) for number in (1, 2, 3, 4))
+    first, first_k, second, second_k = groups
     # In "$58-70k" the k belongs to both figures.
-    first_in_thousands = (first_k != "") | ((second_k != "") & (_number(first) < 1000))
+    shares_k = (second_k != "") & (_number(first) < 10 * _number(second))
+    values = (
+        _number(first) * F.when((first_k != "") | shares_k, 1000).otherwise(1),
+        _number(second) * F.when(second_k != "", 1000).otherwise(1),
+    )
+    or_more = F.col("amount").contains("+") | F.col("after").rlike(r"(?iU)^\s*or\s+more\b")
+    no_least = (second == "") & F.col("before").rlike(_AT_MOST)
+    no_most = (second == "") & (F.col("before").rlike(_AT_LEAST) | or_more)
+    low, high = F.when(~no_least, F.least(*values)), F.when(~no_most, F.greatest(*values))
+    return low.alias("low"), high.alias("high")
+
+
+def _currency(sign: str, signs: Mapping[str, str]) -> Column:
+    """A code at the amount beats its sign, as in "$70,000 CAD"; failing both, any in the clause."""
+
+    def written(column: str, pattern: str) -> Column:
+        return F.upper(non_empty(F.regexp_extract(column, f"(?iU){pattern}", 0)))
+
+    by_sign = constant({key.upper(): code for key, code in signs.items()}, "map<string,string>")
+    its_sign = written("amount", sign)
+    is_open = F.isnotnull("amount") & (its_sign.isNull() | (its_sign == "$"))
+    return F.coalesce(
+        written("amount", _KNOWN_CODE),
+        written("amount", _OTHER_CODE),
+        F.when(is_open, written("clause", _KNOWN_CODE)),
+        by_sign[its_sign],
+    )
 
-    code = F.upper(non_empty(F.regexp_extract(clause, f"(?i){_CODE}", 0)))
-    sign = constant(CURRENCY_SIGNS, "map<string,string>")[F.regexp_extract(clause, _SIGN, 0)]
-    periods = [
-        F.when(clause.rlike(rf"(?iU)(?:\b|(?=/))(?:{wording})\b"), period)
-        for period, (wording, _) in PAY_PERIODS.items()
-    ]
-    return {
-        "first": _number(first) * F.when(first_in_thousands, 1000).otherwise(1),
-        "second": _number(second) * F.when(second_k != "", 1000).otherwise(1),
-        "currency": F.when(clause.isNotNull(), F.coalesce(code, sign, F.lit("USD"))),
-        "pay_period": F.when(clause.isNotNull(), F.coalesce(*periods, F.lit("year"))),
-    }
+
+def _period() -> Column:
+    """The period nearest to the amount. How often it is "paid" counts only if there is no other."""
+    wordings = (
+        F.regexp_extract("after", rf"(?iU)^(?:(?!\bpaid\b).)*?({_PERIOD})", 1),
+        F.regexp_extract("before", rf"(?iU)({_PERIOD})(?!.*{_PERIOD})", 1),
+        F.regexp_extract("after", rf"(?iU)({_PERIOD})", 1),
+        F.when(F.isnotnull("amount"), "yearly"),
+    )
+
+    def named(wording: Column) -> Column:
+        forms = {name: f"(?iU)^(?:{form})$" for name, (form, _) in PAY_PERIODS.items()}
+        return F.coalesce(*(F.when(wording.rlike(form), name) for name, form in forms.items()))
+
+    return F.get(F.transform(F.slice(F.array_remove(F.array(*wordings), ""), 1, 1), named), 0)
 
 
 def _number(figure: Column) -> Column:
     """A comma or point before exactly three digits groups thousands; any other marks decimals."""
-    ungrouped = F.regexp_replace(figure, r"[.,](?=[0-9]{3}(?![0-9]))", "")
+    ungrouped = F.regexp_replace(figure, r"\h|[.,](?=[0-9]{3}(?![0-9])|[0-9]{2},)", "")
     return F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast("double")

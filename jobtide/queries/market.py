@@ -39,6 +39,12 @@ def normalize_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_text.normalize_salaries(staged(spark, data_dir))
 
 
+def convert_pay_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay in any currency as a yearly range in US dollars, at the rate of its posting day."""
+    inputs = ("pay_offers", "currency_signs", "exchange_rates")
+    return salary_text.convert_pay_offers(*(table(spark, data_dir, name) for name in inputs))
+
+
 def yearly_pay_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's quartiles of normalized yearly pay, free of allowances and hourly figures."""
     return pay.yearly_pay_by_skill(tagged(spark, data_dir))

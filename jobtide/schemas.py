@@ -52,6 +52,10 @@ CRAWL_SOURCES = struct(category=TEXT, crawl_order=INT, paths=T.ArrayType(TEXT))
 DICTIONARY = struct(skill=TEXT, category=TEXT)
 CSV_LINES = struct(line_no=LONG, line_text=TEXT)
 FACET_TERMS = struct(term=TEXT, facet=TEXT, facet_value=TEXT, term_rank=INT)
+PAY_OFFERS = struct(id=LONG, date_posted=DATE, salary_raw=TEXT)
+EXCHANGE_RATES = struct(currency=TEXT, rate_date=DATE, usd_per_unit=DOUBLE)
+CURRENCY_SIGNS = struct(sign=TEXT, currency=TEXT)
+REFUSED_LISTINGS = T.StructType([*struct(source=TEXT, problem=TEXT), *LISTINGS])
 
 INPUTS = {
     "raw_listings": LISTINGS,
@@ -61,6 +65,9 @@ INPUTS = {
     "skills": DICTIONARY,
     "skill_csv_lines": CSV_LINES,
     "facet_terms": FACET_TERMS,
+    "pay_offers": PAY_OFFERS,
+    "exchange_rates": EXCHANGE_RATES,
+    "currency_signs": CURRENCY_SIGNS,
 }
 
 MARTS = {

@@ -4,14 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from jobtide.analysis import dictionary, employers, reposts, salary_text, similarity, stacks
+from jobtide.analysis import dictionary, employers, pay, reposts, salary_text, similarity, stacks
+from jobtide.operators import graph
 from jobtide.queries import dataset, demand, market, marts
 from jobtide.queries import stacks as stack_queries
-from jobtide.schemas import LISTINGS
+from jobtide.schemas import CURRENCY_SIGNS, DICTIONARY, EXCHANGE_RATES, LISTINGS, PAY_OFFERS
 from jobtide.settings import DateRange
 from tests import by_hand
 from tests.compare import assert_rows, rows_of, run_sql
@@ -79,6 +82,21 @@ def test_nearly_all_borderline_matches_between_large_sets_are_found(spark):
     assert assert_similar_listings(similar_among(spark, holders), holders, may_miss=0.1) == 300
 
 
+@pytest.mark.parametrize(("pairs", "sizes"), [(20_000, (15, 15)), (3_000, (10, 20))])
+def test_borderline_matches_are_found_among_many_dense_sets(spark, pairs, sizes):
+    rng, skills, rows = random.Random(10), [f"s{n}" for n in range(100)], []
+    for n in range(pairs):
+        union = [{"skill": skill} for skill in rng.sample(skills, 20)]
+        rows += [(f"a{n}", "A", union[: sizes[0]]), (f"b{n}", "B", union[-sizes[1] :])]
+    listings = frame(spark, "id string, company string, mentions array<struct<skill string>>", rows)
+    assert similarity.similar_listings(listings).count() >= 0.999 * len(rows)
+
+
+def test_skill_centrality_in_distributed_passes(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_TASK_EDGES", 0)
+    test_skill_centrality(spark, odd_data)
+
+
 def test_skill_centrality(spark, data_dir):
     pairs = run_sql(data_dir, marts.SKILL_COOCCURRENCE_SQL).fetchall()
     skills = sorted({skill for pair in pairs for skill in pair[:2]})
@@ -219,6 +237,25 @@ def test_skills_held_out_of_the_dictionary_are_suggested_again(spark, sample_dat
     assert not suggested.keys() & (companies | places | (categories.keys() - held_out))
 
 
+def test_names_inside_known_ones_at_the_start_of_a_line_and_in_lower_case_are_suggested(spark):
+    known, rng = ["JavaScript", "Rust", "Go", "Perl", "Ruby", "Scala", "dbt"], random.Random(1)
+
+    def description(number):
+        names = rng.sample([*known, "Java", "npm"], 9)
+        lines = [f"Exposure to {name} is welcome." for name in names[:4]]
+        lines += [f"You use {name} daily." for name in names[4:]]
+        lines += ["Requirements", "Kotlin" if number % 5 == 0 else known[number % 7]]
+        return "\n".join(lines)
+
+    listings = [listing(str(n), company=str(n), description_raw=description(n)) for n in range(60)]
+    suggested = dictionary.suggest_new_skills(
+        frame(spark, LISTINGS, listings), frame(spark, DICTIONARY, [(k, "tool") for k in known])
+    )
+    assert rows_of(suggested, "candidate", "listing_count") == [
+        ("Java", 60), ("Kotlin", 12), ("npm", 60)
+    ]
+
+
 def test_nothing_is_suggested_without_listings(spark, empty_data):
     assert demand.suggest_new_skills(spark, empty_data).isEmpty()
 
@@ -234,12 +271,28 @@ def test_normalize_salaries(spark):
         "$401k": (401_000, 401_000),
         "Level 3 pays 95,000 USD": (95_000, 95_000),
         "$42.50 per hour": (88_400, 88_400),
+        "$45 (per hour)": (93_600, 93_600),
         "$50-60/hr": (104_000, 124_800),
         "Salary of $14,830 each month": (177_960, 177_960),
         "Salary $88,000 (about €79.000)": (88_000, 88_000),
         "€60.000": (66_000, 66_000),
         "Salary:\xa0USD\xa0102,000.00": (102_000, 102_000),
         "Salary $103k, requisition 6664254302585809742699": (103_000, 103_000),
+        "$8,000 (monthly)": (96_000, 96_000),
+        "$8,000, paid monthly": (96_000, 96_000),
+        "$120,000 per year paid monthly": (120_000, 120_000),
+        "Annual salary: $120,000, paid monthly": (120_000, 120_000),
+        "$90k, monthly bonus of $500": (90_000, 90_000),
+        "$6,000 bi-weekly": (156_000, 156_000),
+        "Bi-weekly pay: US$6,000": (156_000, 156_000),
+        "Day rate: between USD $300 and USD $400": (78_000, 104_000),
+        "Up to $150k": (None, 150_000),
+        "from $70k plus equity": (70_000, None),
+        "$100,000+ USD": (100_000, None),
+        "$120k including bonus": (120_000, 120_000),
+        "120 000 USD": (120_000, 120_000),
+        "5\u202f000,50 eur a month": (Decimal("66006.60"), Decimal("66006.60")),
+        "$1,100 to 1,200k": (1_100_000, 1_200_000),
     }
     refused = {
         "Remote desk allowance: $450": "not_pay",
@@ -247,6 +300,9 @@ def test_normalize_salaries(spark):
         "Ref 12345": "no_amount",
         "": "no_amount",
         "$50,000 CAD": "unknown_currency",
+        **dict.fromkeys(("CA$90,000", "A$120,000", "R$ 90.000", "NT$900k"), "unknown_currency"),
+        **dict.fromkeys(("90k PLN", "SGD 90k", "₹900k", "$90k CLP"), "unknown_currency"),
+        "90k pesos": "unknown_currency",
         "$12": "implausible",
         "$" + "9" * 400: "implausible",
     }
@@ -264,9 +320,38 @@ def test_nearly_all_salary_texts_with_money_become_plausible_ranges(spark, sampl
     rows = market.normalize_salaries(spark, sample_data).collect()
     statuses = Counter(row.status for row in rows)
     assert statuses["ok"] > 0.85 * len(rows) and not statuses["implausible"]
-    assert all(
-        15_000 < r.yearly_min_usd <= r.yearly_max_usd < 500_000 for r in rows if r.status == "ok"
+    for row in (row for row in rows if row.status == "ok"):
+        assert (row.yearly_max_usd is None) == ("+" in row.salary_raw)
+        assert 15_000 < row.yearly_min_usd <= (row.yearly_max_usd or row.yearly_min_usd) < 500_000
+
+
+def test_offers_are_converted_at_the_last_good_rate(spark, either_size):
+    friday, monday, tuesday = date(2025, 1, 3), date(2025, 1, 6), date(2025, 1, 7)
+    rates = [*[("PLN", friday, 0.25)] * 2, ("PLN", monday, 0.0), ("PLN", tuesday, 0.5)]
+    offers = {
+        (1, monday, "10 000 ZŁ a month"): ("ok", 30_000, friday),
+        (2, tuesday, "PLN 100k"): ("ok", 50_000, tuesday),
+        (3, date(2025, 1, 2), "PLN 100k"): ("no_rate", None, None),
+        (4, date(2025, 6, 1), "PLN 100k"): ("no_rate", None, None),
+        (5, None, "$90k"): ("ok", 90_000, None),
+        (6, monday, "HK$900k"): ("unknown_currency", None, None),
+        (7, monday, None): ("no_amount", None, None),
+    }
+    converted = salary_text.convert_pay_offers(
+        frame(spark, PAY_OFFERS, offers),
+        frame(spark, CURRENCY_SIGNS, [("$", "USD"), ("zł", "PLN")]),
+        frame(spark, EXCHANGE_RATES, rates),
     )
+    assert rows_of(converted, "id", "status", "yearly_min_usd", "rate_date") == [
+        (offer[0], *outcome) for offer, outcome in offers.items()
+    ]
+
+
+def test_yearly_quartiles_worked_by_hand(spark):
+    texts = ["$5,000 (monthly)", "$70-90k", "$50 per hour", "CA$900k", "Up to $500k", "$99 bonus"]
+    listings = [listing(text, salary_raw=text, description_raw="Go") for text in texts]
+    quartiles = pay.yearly_pay_by_skill(tagged(spark, listings, ["Go"]))
+    assert_rows(quartiles, [("Go", 3, 70_000, 80_000, 92_000)])
 
 
 def test_yearly_pay_by_skill(spark, data_dir):

@@ -36,7 +36,7 @@ def backfill_queue(listings: DataFrame, limit: int = 100) -> DataFrame:
 
 def newest_details(captures: DataFrame, settings: CrawlSettings) -> DataFrame:
     """For each `url`, as `page`, the fields of the first clean attempt in its latest clean run."""
-    details = extract_details(usable_attempts(captures, settings)).where(~F.col("is_blocked"))
+    details = extract_details(usable_attempts(captures, settings).where(~F.col("is_blocked")))
     fields = F.struct("fetched_at", "date_text", "salary_raw", "description_raw")
     return details.groupBy("url").agg(
         F.max_by(fields, F.struct("run_id", -F.col("attempt"))).alias("page")

@@ -5,10 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.captures import pick_capture, usable_attempts
-from jobtide.operators.extract import CRAWL_ORDER, crawled_listings, enrich_listings, read_pages
+from jobtide.operators.captures import PAGE_KEY, index_addresses, pick_capture, usable_attempts
+from jobtide.operators.extract import (
+    CRAWL_ORDER,
+    crawled_listings,
+    enrich_listings,
+    extract_details,
+    read_cards,
+)
+from jobtide.operators.joins import might_match
 from jobtide.plans.load import merge_records
-from jobtide.runtime import cached
+from jobtide.runtime import checkpointed, concurrently
 from jobtide.settings import CrawlSettings
 from jobtide.sources.warehouse import Warehouse
 
@@ -25,18 +32,26 @@ class IngestReport:
 def ingest_captures(
     warehouse: Warehouse, captures: DataFrame, sources: DataFrame, settings: CrawlSettings
 ) -> IngestReport:
-    """Read the cards of all runs, complete them from their detail pages and merge them in."""
-    warehouse.listings.create()
-    attempts = read_pages(usable_attempts(captures, settings), settings)
-    with cached(pick_capture(attempts)) as pages:
-        cards = crawled_listings(pages, sources, settings)
-        records = enrich_listings(cards, pages).withColumnRenamed("fetched_at", "scraped_at")
-        written = merge_records(warehouse.listings, records, CRAWL_ORDER)
-        categories = (
-            sources.join(cards.groupBy("category").count(), "category", "left")
-            .select("category", F.zeroifnull("count"), F.array_size(F.array_compact("paths")))
-            .collect()
-        )
+    """Read the cards of all runs, complete them from their detail pages and merge them in.
+
+    Only configured index pages are parsed, and then only the pages that their cards lead to.
+    """
+    index_pages = might_match(captures, index_addresses(sources, settings).select("url"))
+    with_cards = read_cards(usable_attempts(index_pages, settings), settings)
+    pages = pick_capture(with_cards.drop("legacy", "modern"))
+    cards = checkpointed(crawled_listings(pages, sources, settings))
+
+    detail_pages = usable_attempts(might_match(captures, cards.select(*PAGE_KEY)), settings)
+    details = pick_capture(extract_details(detail_pages))
+    records = enrich_listings(cards, details).withColumnRenamed("fetched_at", "scraped_at")
+    counts = sources.join(cards.groupBy("category").count(), "category", "left").select(
+        "category", F.zeroifnull("count"), F.array_size(F.array_compact("paths"))
+    )
+    written, categories = concurrently(
+        warehouse.spark,
+        lambda: merge_records(warehouse.listings, records, CRAWL_ORDER),
+        counts.collect,
+    )
     return IngestReport(
         loaded={category: count for category, count, paths in sorted(categories) if paths},
         categories_without_paths=sorted(category for category, _, paths in categories if not paths),

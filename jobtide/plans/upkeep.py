@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.joins import might_match
 from jobtide.operators.upkeep import (
     incomplete_listings,
     last_seen,
@@ -29,7 +30,8 @@ def backfill_details(
 ) -> BackfillReport:
     """Fill the gaps of stored listings from the newest clean capture of their pages, at once."""
     incomplete = incomplete_listings(require(warehouse.listings).read())
-    repaired = repair_listings(incomplete, newest_details(captures, settings))
+    wanted = might_match(captures, incomplete.select("url"))
+    repaired = repair_listings(incomplete, newest_details(wanted, settings))
     return BackfillReport(incomplete.count(), warehouse.listings.upsert(repaired))
 
 

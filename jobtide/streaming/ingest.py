@@ -2,7 +2,8 @@
 
 A detail page can come before or long after its card, and a better attempt can replace a page whose
 cards were already loaded. A merge cannot be undone, so the picked pages are kept as they were read,
-and every listing that an increment may affect is worked out again from them.
+and every listing that an increment may affect is worked out again from them. A second table says
+which pages bear on which listing, so that only those pages are read.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ from jobtide.operators.extract import (
     enrich_listings,
     read_pages,
 )
-from jobtide.operators.joins import fits_broadcast, salted_join
+from jobtide.operators.joins import fits_broadcast, key_filter, salted_join
 from jobtide.operators.merge import latest_values, overlay
-from jobtide.runtime import cached
+from jobtide.runtime import cached, checkpointed, concurrently
 from jobtide.schemas import BOOLEAN, INT, LONG, MOMENT, TEXT, struct
 from jobtide.settings import CrawlSettings, SettingError
 from jobtide.sources.tables import KeyedTable
@@ -40,6 +41,7 @@ _PAGES = struct(
     description_raw=TEXT,
     affected_ids=ArrayType(TEXT),
 )
+_PAGES_BY_LISTING = struct(id=TEXT, run_id=LONG, url=TEXT)
 
 
 def stream_ingest_captures(
@@ -57,17 +59,23 @@ def stream_ingest_captures(
     """
     if settings.max_pages != 1:
         raise SettingError("the capture stream reads one index page for each path")
-    pages = KeyedTable(
-        warehouse.spark, warehouse.path("streams/ingest_captures/pages"), _PAGES, PAGE_KEY
-    )
+    spark, folder = warehouse.spark, warehouse.path("streams/ingest_captures")
+    pages = KeyedTable(spark, f"{folder}/pages", _PAGES, PAGE_KEY)
+    by_listing = KeyedTable(spark, f"{folder}/by_listing", _PAGES_BY_LISTING, ["id", *PAGE_KEY])
 
     def apply(increment: DataFrame, _: int) -> None:
-        with cached(increment), cached(_picked_so_far(pages, increment, settings)) as picked:
-            if not pages.upsert(picked):
-                return
-            with cached(picked.select(F.explode("affected_ids").alias("id")).distinct()) as ids:
-                rows = _listings_of(ids, pages.read(), sources, starting_listings, settings)
-                warehouse.listings.upsert(rows, remove_if=F.isnull("title"))
+        with cached(increment):
+            picked = checkpointed(_picked_so_far(pages, increment, settings))
+        bearings = picked.select(F.explode("affected_ids").alias("id"), *PAGE_KEY)
+        if not all(
+            concurrently(spark, lambda: pages.upsert(picked), lambda: by_listing.upsert(bearings))
+        ):
+            return
+        with cached(bearings.select("id").distinct()) as ids:
+            wanted = checkpointed(by_listing.read(matching=ids).select(*PAGE_KEY).distinct())
+            their_pages = pages.read(matching=wanted)
+            rows = _listings_of(ids, their_pages, sources, starting_listings, settings)
+            warehouse.listings.upsert(rows, remove_if=F.isnull("title"))
 
     warehouse.listings.create(starting_listings)
     attempts = read_pages(usable_attempts(captures, settings), settings)
@@ -112,5 +120,7 @@ def _listings_of(
     details = pages.withColumn("id", listing_id_of_url(F.col("url"), settings.base_url))
     records = enrich_listings(cards, details.join(wanted, "id", "left_semi"))
     latest = latest_values(records.withColumnRenamed("fetched_at", "scraped_at"), CRAWL_ORDER)
+    if (pushed := key_filter(ids)) is not None:
+        starting_listings = starting_listings.where(pushed)
     at_start = starting_listings.join(wanted, "id", "left_semi")
     return overlay(at_start, ids.join(latest, "id", "left"))

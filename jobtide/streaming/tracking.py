@@ -61,8 +61,9 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
+            keys = pa.table(batch).select(key).append_column("_row", pa.arange(0, len(batch)))
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
 
@@ -70,19 +71,25 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def stream_skill_mentions(
     warehouse: Warehouse, batches: DataFrame, dictionary: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Log the skills of each complete record once, whatever else its batch holds."""
+    """Log the skills of each complete record once, whatever else its batch holds.
+
+    Descriptions are searched before copies are dropped, so only the skills found are shuffled. A
+    dictionary so large that it must be joined can be applied only afterwards.
+    """
     skills, log = skill_matcher(dictionary), mention_log(warehouse)
 
+    def tagged(rows: DataFrame) -> DataFrame:
+        return tag_listings(rows, skills, key=RECORD_KEY).drop("description_raw")
+
     def apply(increment: DataFrame, number: int) -> None:
         with cached(increment):
-            mentions = listing_skills(tag_listings(increment, skills, key=RECORD_KEY))
+            mentions = listing_skills(increment if skills.works_in_scan else tagged(increment))
             log.append(mentions, label=f"increment{number}")
 
-    records = (
-        batches.where(is_complete())
-        .select(*RECORD_KEY, F.col("id").alias("listing_id"), "flushed_at", "description_raw")
-        .transform(first_arrivals, RECORD_KEY)
+    complete = batches.where(is_complete()).select(
+        *RECORD_KEY, F.col("id").alias("listing_id"), "flushed_at", "description_raw"
     )
+    records = first_arrivals(tagged(complete) if skills.works_in_scan else complete, RECORD_KEY)
     return start_stream(warehouse, "skill_mentions", records, apply, every)
 
 

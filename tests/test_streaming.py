@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobtide.queries import crawl, dataset, feed, marts
-from jobtide.schemas import CRAWL_SOURCES, LISTINGS
+from jobtide.schemas import CRAWL_SOURCES, DICTIONARY, LISTINGS
 from jobtide.sources.inputs import stream_input
 from jobtide.streaming import ingest, load, tracking
 from tests import by_hand
@@ -221,3 +221,16 @@ def test_descriptions_are_not_kept_as_state(spark, odd_data, warehouse, batches,
     stream.awaitTermination()
     stream.explain()
     assert re.search(r"StreamingDeduplicate \[batch_id#\w+, seq#\w+\]", capsys.readouterr().out)
+
+
+def test_descriptions_are_not_shuffled_for_the_mention_log(spark, warehouse, batches, monkeypatch):
+    shuffled, first_arrivals = [], tracking.first_arrivals
+
+    def noted(rows, key):
+        shuffled.extend(rows.columns)
+        return first_arrivals(rows, key)
+
+    monkeypatch.setattr(tracking, "first_arrivals", noted)
+    skills = frame(spark, DICTIONARY, [("Go", None)])
+    tracking.stream_skill_mentions(warehouse, batches.stream, skills).awaitTermination()
+    assert "mentions" in shuffled and "description_raw" not in shuffled

@@ -1,7 +1,8 @@
 """The command line: one command for each job.
 
 A job prints its report as one line of JSON. The exit status is 0 on success, 1 if the job broke
-off, 2 if a setting or input is wrong and nothing was written, and 3 if data tests failed.
+off, 2 if a setting or input is wrong and nothing was written, and 3 if data tests failed or an
+import was refused.
 """
 
 import json
@@ -18,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators.extract import describe_pages
-from jobtide.operators.marts import in_reading_order
+from jobtide.operators.marts import MIN_COOCCURRENCE, in_reading_order
 from jobtide.plans import database, ingest, load, refresh, serve, transform, trends, upkeep
 from jobtide.runtime import build_session, shared_folder
 from jobtide.schemas import MARTS
@@ -54,6 +55,11 @@ class Invocation:
         limits = (given.max_pages, given.max_attempts, given.max_age_days)
         return CrawlSettings(given.base_url, *limits)
 
+    @property
+    def database(self) -> Database:
+        """The database that the environment names."""
+        return Database.from_environment(os.environ, self.options.connections)
+
     def path(self, option: str) -> str:
         """The path that an option names, which must exist."""
         path = getattr(self.options, option)
@@ -95,7 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         outcome.show(options.rows, truncate=False)
     elif outcome is not None:
         print(json.dumps(asdict(outcome) if is_dataclass(outcome) else outcome))
-    return 3 if isinstance(outcome, refresh.CheckReport) and not outcome.passed else 0
+    is_verdict = isinstance(outcome, refresh.CheckReport | load.ImportReport)
+    return 3 if is_verdict and not outcome.passed else 0
 
 
 def _parser() -> ArgumentParser:
@@ -130,6 +137,7 @@ def _option(flag: str, description: str, **settings: Any) -> Option:
 
 WAREHOUSE = _option("--warehouse", "warehouse folder", required=True, variable="JOBTIDE_WAREHOUSE")
 LISTINGS = _option("--listings", "listings to start from", required=True)
+BATCHES = _option("--batches", "batches of parsed listings", required=True)
 CAPTURES = _option("--captures", "captured pages", required=True)
 SOURCES = _option("--sources", "which paths feed which category", required=True)
 DICTIONARY = _option("--dictionary", "the skill dictionary's CSV file", required=True)
@@ -143,6 +151,14 @@ RESULT = (
     _option("--output", "write the result to this new Parquet folder instead of showing it"),
     _option("--rows", "how many rows to show", type=int, default=30),
 )
+CONNECTIONS = _option("--connections", "most connections to open", type=int, default=8)
+DASHBOARD = (
+    _option("--output", "folder that gets a numbered folder of CSV files", required=True),
+    _option("--from", "first day (default: 90 days back)", type=date.fromisoformat, dest="start"),
+    _option("--to", "last day (default: today)", type=date.fromisoformat, dest="end"),
+    _option("--skills", "skills of the trends (default: the top five; no names: all)", nargs="*"),
+    _option("--min-pairs", "fewest listings of a pair to show", type=int, default=MIN_COOCCURRENCE),
+)
 STREAM = (
     WAREHOUSE,
     _option("--inbox", "folder in which Parquet files arrive", required=True),
@@ -152,10 +168,10 @@ STREAM = (
 
 
 @_command("import", WAREHOUSE, LISTINGS)
-def _import(run: Invocation) -> dict:
-    """Create the listings table from existing listings, unless it exists."""
-    run.warehouse.listings.create(run.read("raw_listings", "listings"))
-    return {"listings": run.warehouse.listings.read().count()}
+def _import(run: Invocation) -> load.ImportReport:
+    """Replace the listings by an extract, if its ids are unique and no id or title is null."""
+    extract = run.read("raw_listings", "listings")
+    return load.import_listings(run.warehouse, extract, source=run.options.listings)
 
 
 @_command("ingest", WAREHOUSE, CAPTURES, SOURCES, *CRAWL)
@@ -168,7 +184,7 @@ def _ingest(run: Invocation) -> ingest.IngestReport:
 @_command(
     "load",
     WAREHOUSE,
-    _option("--batches", "batches of parsed listings", required=True),
+    BATCHES,
     _option("--new-only", "insert unknown ids and change no stored listing", action="store_true"),
 )
 def _load(run: Invocation) -> load.LoadReport:
@@ -223,19 +239,25 @@ def _refresh_trends(run: Invocation) -> dict:
     return {"reflects": run.warehouse.trends.label}
 
 
-@_command(
-    "dashboard",
-    WAREHOUSE,
-    _option("--output", "new folder for the CSV files", required=True),
-    _option("--from", "first day (default: 90 days back)", type=date.fromisoformat, dest="start"),
-    _option("--to", "last day (default: today)", type=date.fromisoformat, dest="end"),
-)
+@_command("dashboard", WAREHOUSE, *DASHBOARD)
 def _dashboard(run: Invocation) -> dict:
-    """Export the five dashboard reports for a date range as CSV."""
-    start, end = run.options.start, run.options.end or date.today()
+    """Export the dashboard's reports and its heat map as CSV."""
+    return _exported(run.warehouse.read_marts(), run.options)
+
+
+@_command("database-dashboard", CONNECTIONS, *DASHBOARD)
+def _database_dashboard(run: Invocation) -> dict:
+    """As dashboard, from the marts in the database in JOBTIDE_JDBC_URL."""
+    return _exported(database.read_database_marts(run.spark, run.database), run.options)
+
+
+def _exported(marts: dict[str, DataFrame], options: Namespace) -> dict:
+    start, end = options.start, options.end or date.today()
     period = DateRange(start, end) if start else DateRange.ending(end)
-    reports = serve.export_reports(run.warehouse, period, run.options.output)
-    return {name: rows.count() for name, rows in reports.items()}
+    controls = serve.Controls(period, options.skills, options.min_pairs)
+    reports = serve.dashboard_reports(marts, controls)
+    folder = serve.export_reports(reports, options.output)
+    return {"folder": folder} | {name: rows.count() for name, rows in reports.items()}
 
 
 @_command("show", WAREHOUSE, _option("mart", "which mart", choices=MARTS), *RESULT)
@@ -286,11 +308,17 @@ def _compact(run: Invocation) -> dict:
     return {"superseded": listings.superseded()}
 
 
-@_command("database", _option("--connections", "most connections to open", type=int, default=8))
+@_command("database", CONNECTIONS)
 def _database(run: Invocation) -> dict:
     """Build the marts from and into the database in JOBTIDE_JDBC_URL."""
-    target = Database.from_environment(os.environ, run.options.connections)
-    return {"built": list(database.build_database_marts(run.spark, target))}
+    return {"built": list(database.build_database_marts(run.spark, run.database))}
+
+
+@_command("database-load", WAREHOUSE, BATCHES, CONNECTIONS)
+def _database_load(run: Invocation) -> load.LoadReport:
+    """Merge batches into the listings in JOBTIDE_JDBC_URL; the warehouse keeps the quarantine."""
+    target, batches = run.database, run.read("listing_batches", "batches")
+    return database.load_database_listings(target, batches, run.warehouse.rejected_batches)
 
 
 @_command("saved-pages", _option("--folder", "the HTML files", required=True), *CRAWL, *RESULT)

@@ -123,7 +123,7 @@ class InlineMatcher:
     def _long_term_numbers(self, text: Column) -> Column:
         found = F.filter(
             constant(self._long_terms, "array<struct<folded string, numbers array<int>>>"),
-            lambda term: text.contains(term.folded) & F.regexp_like(text, term_pattern(term.folded)),
+            lambda one: text.contains(one.folded) & F.regexp_like(text, term_pattern(one.folded)),
         )
         return F.flatten(found.numbers)
 

@@ -14,6 +14,7 @@ from jobtide.operators.captures import (
     usable_attempts,
 )
 from jobtide.operators.extract import read_cards
+from jobtide.operators.ordering import with_previous
 from jobtide.schemas import LISTING_FIELDS
 from jobtide.settings import CrawlSettings
 
@@ -34,6 +35,38 @@ def fetch_counts() -> list[Column]:
     ]
 
 
+def audit_crawl_pacing(
+    captures: DataFrame,
+    settings: CrawlSettings,
+    min_gap_seconds: float = 1.5,
+    min_retry_seconds: float = 6.0,
+) -> DataFrame:
+    """Each fetch's gap to the one before and to its last attempt, and which rules it broke.
+
+    All runs reach one site, so they are taken together. Times have no zone and are never shifted.
+    """
+
+    def micros_since(fetch: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", f"{fetch}.fetched_at", "fetched_at")
+
+    def is_below(gap: str, seconds: float) -> Column:
+        return F.coalesce(F.col(gap) < round(seconds * 1_000_000), F.lit(False))
+
+    same_page = F.struct("tried.run_id", "tried.url") == F.struct(*PAGE_KEY)
+    return (
+        captures.groupBy(*CAPTURE_KEY)
+        .agg(F.min("fetched_at").alias("fetched_at"))
+        .transform(with_previous, [*CAPTURE_KEY, "fetched_at"], "tried")
+        .withColumn("tried", F.when(same_page, micros_since("tried")))
+        .transform(with_previous, ["fetched_at", *CAPTURE_KEY], "previous")
+        .withColumns({"gap_micros": micros_since("previous"), "retry_gap_micros": F.col("tried")})
+        .drop("tried", "previous")
+        .withColumn("too_soon", is_below("gap_micros", min_gap_seconds))
+        .withColumn("early_retry", is_below("retry_gap_micros", min_retry_seconds))
+        .withColumn("extra_attempt", F.col("attempt") >= settings.max_attempts)
+    )
+
+
 def crawl_health(captures: DataFrame, settings: CrawlSettings) -> DataFrame:
     """For each run: blocked and failed fetches, and the addresses that retries saved or lost."""
     attempt = F.col("attempt")

@@ -25,6 +25,17 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def with_previous(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add `name`: a struct of the `order` columns of the row before; null for the very first."""
+    sliced, own = in_slices(rows, order), F.struct(*order)
+    # One row for each slice.
+    ends = sliced.groupBy(SLICE).agg(F.max(own).alias(name))
+    carried_in = ends.withColumn(name, F.lag(name).over(Window.orderBy(SLICE)))
+    in_slice = F.lag(own).over(Window.partitionBy(SLICE).orderBy(*order))
+    joined = sliced.join(F.broadcast(carried_in), SLICE)
+    return joined.select(*rows.columns, F.coalesce(in_slice, name).alias(name))
+
+
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows by `order`, with their place from 1 in a leading `row_no`."""
     place = F.row_number().over(Window.orderBy(*order)).cast("long")

@@ -4,11 +4,12 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import batches, marts, merge, upkeep
 from jobtide.plans import load, trends
 from jobtide.plans import upkeep as upkeep_jobs
-from jobtide.queries.dataset import REPORT_DAY, stacked, stocked_warehouse, table
+from jobtide.queries.dataset import REPORT_DAY, empty_warehouse, stacked, stocked_warehouse, table
 from jobtide.queries.marts import WEEKLY_TRENDS_SQL, weekly_trends_sql
 from jobtide.schemas import LISTING_FIELDS, LISTINGS
 
@@ -45,6 +46,40 @@ SELECT {_LISTING_COLUMNS} FROM ({TYPED_RECORDS_SQL}) WHERE id IS NOT NULL AND ti
 """
 
 
+def import_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the stored listings and then the whole feed as extracts, each only if its key holds.
+
+    Gives the final table, and the offending rows with their `problem`, each with its `source`.
+    """
+    warehouse, accepted = empty_warehouse(spark), None
+    extracts = {
+        "raw_listings": table(spark, data_dir, "raw_listings"),
+        "listing_batches": batches.as_listings(table(spark, data_dir, "listing_batches")),
+    }
+    for source, rows in extracts.items():
+        report = load.import_listings(warehouse, rows.select(*LISTINGS.names), source)
+        log.info("%s: %s", source, report)
+        accepted = source if report.passed else accepted
+    stored = warehouse.listings.read().withColumn("source", F.lit(accepted))
+    return warehouse.refused_listings.read().unionByName(stored, allowMissingColumns=True)
+
+
+IMPORT_LISTINGS_SQL = f"""
+WITH judged AS (
+    SELECT source,
+           CASE WHEN id IS NULL THEN 'null_id' WHEN title IS NULL THEN 'null_title'
+                WHEN count(*) OVER (PARTITION BY source, id) > 1 THEN 'repeated_id' END AS problem,
+           {_LISTING_COLUMNS}
+    FROM (SELECT 'raw_listings' AS source, * FROM raw_listings
+          UNION ALL BY NAME SELECT 'listing_batches' AS source, * FROM ({TYPED_RECORDS_SQL}))
+)
+SELECT * FROM judged WHERE problem IS NOT NULL OR source = (
+    SELECT arg_max(name, turn)
+    FROM (VALUES ('raw_listings', 1), ('listing_batches', 2)) t(name, turn)
+    WHERE name NOT IN (SELECT source FROM judged WHERE problem IS NOT NULL))
+"""
+
+
 def load_listing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listings after validating the feed's batches and merging in the accepted ones."""
     warehouse = stocked_warehouse(spark, data_dir)

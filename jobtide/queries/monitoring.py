@@ -31,6 +31,27 @@ FROM fetches GROUP BY run_id
 """
 
 
+def audit_crawl_pacing(
+    spark: SparkSession, data_dir: str, settings: CrawlSettings = WEEKLY_CRAWL
+) -> DataFrame:
+    """Every fetch, flagged if it broke the crawl's rate limit or its rules for retries."""
+    return monitoring.audit_crawl_pacing(table(spark, data_dir, "captures"), settings)
+
+
+AUDIT_CRAWL_PACING_SQL = """
+SELECT *, coalesce(gap_micros < 1500000, false) AS too_soon,
+       coalesce(retry_gap_micros < 6000000, false) AS early_retry, attempt >= 3 AS extra_attempt
+FROM (
+    SELECT *,
+           epoch_us(fetched_at) - lag(epoch_us(fetched_at))
+               OVER (ORDER BY fetched_at, run_id, url, attempt) AS gap_micros,
+           epoch_us(fetched_at) - lag(epoch_us(fetched_at))
+               OVER (PARTITION BY run_id, url ORDER BY attempt) AS retry_gap_micros
+    FROM (SELECT DISTINCT run_id, url, attempt, fetched_at FROM captures)
+)
+"""
+
+
 def card_rejections(
     spark: SparkSession, data_dir: str, settings: CrawlSettings = WEEKLY_CRAWL
 ) -> DataFrame:

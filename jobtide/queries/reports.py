@@ -167,23 +167,30 @@ def cooccurrence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cooccurrence_matrix(marts.skill_cooccurrence(spark, data_dir))
 
 
-COOCCURRENCE_MATRIX_SQL = f"""
+def matrix_sql(min_count: int) -> str:
+    """SQL for the matrix of the pairs that reach a threshold."""
+    return f"""
 WITH sparse AS (
     SELECT skill, map(list(other), list(cooccurrence_count)) AS cells,
            list_sort(list(skill) OVER ()) AS axis
-    FROM ({SYMMETRIC_PAIRS_SQL}) GROUP BY skill
+    FROM ({SYMMETRIC_PAIRS_SQL}) WHERE cooccurrence_count >= {min_count} GROUP BY skill
 )
 SELECT skill, list_position(axis, skill) AS axis_no, [coalesce(cells[o], 0) FOR o IN axis] AS counts
 FROM sparse
 """
 
 
+COOCCURRENCE_MATRIX_SQL = matrix_sql(min_count=2)
+
+
 def dashboard_reports(
     spark: SparkSession, data_dir: str, period: DateRange = REPORT_RANGE
 ) -> DataFrame:
     """Answer all five reports from stored marts, export each as CSV, and return them together."""
     warehouse = marts.warehouse_with_marts(spark, data_dir)
-    answers = serve.export_reports(warehouse, period, warehouse.path("exports"))
+    tabular = [name for name in serve.REPORTS if name != "heat_map"]
+    answers = serve.dashboard_reports(warehouse.read_marts(), serve.Controls(period), tabular)
+    serve.export_reports(answers, warehouse.path("exports"))
     return stacked(answers, "report", REPORT_COLUMNS)
 
 

@@ -118,7 +118,7 @@ def written_out(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """Tables that a loop writes out and frees again. It removes no folder but those that it made."""
+    """Tables that a loop writes out and frees again. It removes only folders that it made."""
 
     def __init__(self) -> None:
         self._made: dict[DataFrame, str] = {}

@@ -23,6 +23,9 @@ class Warehouse:
             spark, self.path("quarantine/batches"), schemas.BATCHES, ["batch_id", "seq"]
         )
         self.rejected_lines = Table(spark, self.path("quarantine/dictionary"), schemas.CSV_LINES)
+        self.refused_listings = Table(
+            spark, self.path("quarantine/imports"), schemas.REFUSED_LISTINGS
+        )
 
         self.marts = {
             name: Table(spark, self.path(f"marts/{name}"), schema)

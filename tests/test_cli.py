@@ -2,6 +2,7 @@
 
 import json
 from operator import attrgetter
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,8 @@ def test_a_week_in_the_life_of_a_warehouse(run):
     status, report = run(REFRESH)
     assert status == 0 and report["ingest"]["loaded"] == {"web": 2}
     assert run("dashboard --to 2025-07-07 --output ./reports")[1]["ranked_pairs"] == 1
+    _, chosen = run("dashboard --to 2025-07-07 --output ./reports --skills Go --min-pairs 3")
+    assert (chosen["trend_series"], chosen["heat_map"]) == (1, 0)
     assert "90000.00" in run("sql --param n=Go", "SELECT * FROM skill_salary WHERE skill = :n")[1]
 
     assert run("load --batches ./batches/*.parquet")[1]["applied_records"] == 1
@@ -64,7 +67,10 @@ def test_streams_run_until_the_inbox_is_read(run):
 
 
 def test_imported_listings_get_one_mart_built_into_a_target(run, tmp_path):
-    assert run("import --listings ./listings")[1] == {"listings": 1}
+    assert run("import --listings ./listings") == (0, {"passed": True, "problems": {}})
+    write_input(tmp_path / "listings/1.parquet", "raw_listings", [listing("stored")])
+    refusal = {"passed": False, "problems": {"repeated_id": 2}}
+    assert run("import --listings ./listings") == (3, refusal)
     assert run("load --new-only --batches ./batches")[1]["listings_written"] == 1
     run("seed --dictionary ./skills.csv")
     assert run("build --mart skill_frequency --target ./trial")[0] == 0
@@ -92,6 +98,12 @@ def test_each_stream_fills_its_table(run, warehouse, command, table, rows):
     assert table(warehouse).read().count() == rows
 
 
+def test_the_starter_dictionary_loads(run):
+    starter = Path(__file__).parents[1] / "examples" / "skills.csv"
+    status, report = run("seed --dictionary", str(starter))
+    assert status == 0 and report["rows"] > 20 and report["bad_lines"] == 0
+
+
 def test_saved_pages_are_described(run, tmp_path):
     (tmp_path / "page.html").write_text(modern_card("one"))
     assert "modern" in run("saved-pages --folder ./")[1]
@@ -113,6 +125,8 @@ def test_a_ready_made_query_is_shown_or_written(spark, run, odd_data, tmp_path):
         "seed --dictionary ./sources.json",
         "build",
         "database",
+        "database-load --batches ./batches",
+        "database-dashboard --output ./reports",
         "query marts.nothing --data ./captures",
     ],
 )

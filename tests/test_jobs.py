@@ -1,17 +1,21 @@
 """Whole batch jobs: their reports, their quarantines, and starting again after a stop."""
 
 import csv
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from jobtide.operators import extract
 from jobtide.operators.marts import weekly_trends
 from jobtide.plans import ingest, load, refresh, serve, trends, upkeep
 from jobtide.schemas import BATCHES, CAPTURES, CRAWL_SOURCES, CSV_LINES, DICTIONARY, LISTINGS
 from jobtide.settings import DateRange, SettingError
 from jobtide.sources.warehouse import Warehouse
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, explained, rows_of
 from tests.conftest import Stopped
 from tests.made_up import (
     BOARD,
@@ -205,8 +209,9 @@ def test_retention_neither_loses_nor_doubles_a_listing_after_a_stop(stocked, sto
 def test_reports_are_exported_with_a_header_and_in_order(stocked, tmp_path):
     refresh.rebuild_marts(stocked)
     for period in (DateRange.ending(TODAY), DateRange.ending(date(2000, 1, 1))):
-        folder = tmp_path / str(period.end)
-        for name, report in serve.export_reports(stocked, period, str(folder)).items():
+        answers = serve.dashboard_reports(stocked.read_marts(), serve.Controls(period))
+        folder = serve.export_reports(answers, str(tmp_path / "exports"))
+        for name, report in answers.items():
             lines, parts = [], sorted(Path(folder, name).glob("*.csv"))
             assert parts
             for part in parts:
@@ -214,7 +219,65 @@ def test_reports_are_exported_with_a_header_and_in_order(stocked, tmp_path):
                 assert header == report.columns
                 lines += rows
             assert lines == [["" if v is None else str(v) for v in row] for row in rows_of(report)]
-            assert bool(lines) == (period.end == TODAY or name == "ranked_pairs")
+            assert bool(lines) == (period.end == TODAY or name in ("ranked_pairs", "heat_map"))
+
+
+def test_a_stopped_export_is_unmarked_and_can_be_repeated(spark, tmp_path):
+    report = spark.range(1).toDF("row_no")
+    with pytest.raises(PySparkException):
+        serve.export_reports({"r": report.where(F.raise_error("lost").isNull())}, str(tmp_path))
+    folder = serve.export_reports({"r": report}, str(tmp_path))
+    assert [*tmp_path.glob("*/_SUCCESS")] == [Path(folder, "_SUCCESS")]
+
+
+def test_the_selection_affects_only_trends_and_the_threshold_only_pairs(stocked):
+    refresh.rebuild_marts(stocked)
+    controls = serve.Controls(DateRange.ending(TODAY), ["Rust", "go"], min_pair_count=3)
+    answers = serve.dashboard_reports(stocked.read_marts(), controls)
+    assert rows_of(answers["trend_series"], "skill") == [("Rust",)]
+    assert rows_of(answers["skill_rankings"], "skill") == [("Go",), ("Rust",)]
+    assert answers["heat_map"].isEmpty() and answers["ranked_pairs"].isEmpty()
+
+
+def test_an_extract_that_breaks_the_key_is_refused_whole(spark, stocked):
+    sound = [listing("x"), listing("X"), listing("x "), listing("", title="")]
+    broken = [listing("y"), listing("y", title=None), listing(None), *[listing("z")] * 2]
+    for _ in range(2):
+        report = load.import_listings(stocked, frame(spark, LISTINGS, sound + broken), "file")
+        assert report == load.ImportReport(False, {"null_id": 1, "null_title": 1, "repeated_id": 3})
+        assert_rows(stocked.listings.read(), STORED)
+        assert_rows(stocked.refused_listings.read().drop("source", "problem"), broken)
+    assert load.import_listings(stocked, frame(spark, LISTINGS, sound), "file").passed
+    assert_rows(stocked.listings.read(), sound)
+    assert stocked.refused_listings.read().isEmpty()
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """The paths of the pages that are handed to the HTML parser."""
+    read_markup, paths = extract.read_markup, []
+
+    def noted(pages, markup):
+        paths.extend(page.url.removeprefix(BOARD) for page in pages.collect())
+        assert not re.search(r"Exchange\nInput .*\bhtml#", explained(pages))
+        return read_markup(pages, markup)
+
+    monkeypatch.setattr(extract, "read_markup", noted)
+    return paths
+
+
+def test_a_first_ingest_parses_only_wanted_pages_and_writes_once(spark, warehouse, parsed):
+    unwanted = [capture(path, "<p>") for path in ("/a?page=2", "/other?page=1")]
+    pages = frame(spark, CAPTURES, [*PAGES, *unwanted, capture("/remote-jobs/a", "<p>", run_id=2)])
+    ingest.ingest_captures(warehouse, pages, frame(spark, CRAWL_SOURCES, SOURCES), SETTINGS)
+    assert parsed == ["/a?page=1", "/remote-jobs/a"]
+    assert warehouse.listings.version == 1 and warehouse.listings.read().count() == 2
+
+
+def test_a_backfill_parses_only_clean_pages_of_incomplete_listings(spark, stocked, parsed):
+    blocked = capture("/remote-jobs/c", "Just a moment", run_id=2)
+    upkeep.backfill_details(stocked, frame(spark, CAPTURES, [*PAGES, blocked]), SETTINGS)
+    assert parsed == ["/remote-jobs/c"]
 
 
 def test_sql_sees_all_marts_and_takes_parameters_as_values(stocked):

@@ -6,7 +6,7 @@ import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import jobtide.queries
-from jobtide.queries import crawl, feed, market, reports, stacks
+from jobtide.queries import crawl, feed, market, monitoring, reports, stacks
 from tests.compare import assert_matches_sql
 
 MODULES = [
@@ -36,6 +36,10 @@ SIZE_DEPENDENT = [
     stacks.companion_skills,
     stacks.frequent_skill_stacks,
     stacks.repost_groups,
+    stacks.opening_demand,
+    stacks.skill_clusters,
+    monitoring.audit_crawl_pacing,
+    feed.import_listings,
 ]
 
 

@@ -4,23 +4,30 @@ import csv
 import io
 import random
 import uuid
+from dataclasses import astuple
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from jobtide import cli, runtime
 from jobtide.operators.extract import describe_pages
-from jobtide.plans.database import build_database_marts
+from jobtide.plans.database import (
+    build_database_marts,
+    create_listings_table,
+    load_database_listings,
+)
 from jobtide.queries import dataset, marts
-from jobtide.schemas import CSV_LINES, LISTINGS
+from jobtide.schemas import BATCHES, CSV_LINES, LISTINGS
 from jobtide.settings import SettingError
 from jobtide.sources import dictionary
 from jobtide.sources.database import Database
 from jobtide.sources.inputs import read_saved_pages
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import SETTINGS, frame, legacy_card, listing, modern_card
+from tests.made_up import MONDAY, SETTINGS, frame, legacy_card, listing, modern_card, record
 
 TEXT_KEY = "id VARCHAR(500)"
 
@@ -118,6 +125,42 @@ def test_a_table_doubled_by_a_repeated_task_is_written_again(spark, database, mo
     assert database.read(spark, "numbers", spark.range(0).schema).count() == 3
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark, database):
+    create_listings_table(spark, database)
+    database.replace("raw_listings", frame(spark, LISTINGS, [listing("old")]), TEXT_KEY)
+    for broken in ([listing("twice")] * 2, [listing("untitled", title=None)]):
+        with pytest.raises(Py4JJavaError):
+            database.replace("raw_listings", frame(spark, LISTINGS, broken), TEXT_KEY)
+    assert_rows(database.read(spark, "raw_listings", LISTINGS), [listing("old")])
+
+
+def test_batches_are_merged_into_the_database_field_by_field(spark, database, warehouse):
+    long, longer = "🚀 long " * 9_000, "é longer " * 9_000
+
+    def load(*records):
+        batches = frame(spark, BATCHES, records)
+        return load_database_listings(database, batches, warehouse.rejected_batches)
+
+    assert load().listings_written == 0
+    ids = ("a", "a ", "A", "")
+    load(*(record(1, n, key, company="Old", description_raw=long) for n, key in enumerate(ids)))
+    edits = [record(2, 1, "a", 1, company=""), record(2, 2, "A", 1, description_raw=longer)]
+    rejected = [record(3, 1, "a ", 2, company="Lost"), record(3, 2, None, 2)]
+    for _ in range(2):
+        assert astuple(load(*edits, *edits, record(2, 3, " "), *rejected)) == (3, 2, 3)
+        later = MONDAY + timedelta(hours=1)
+        assert_rows(
+            database.read(spark, "raw_listings", LISTINGS),
+            [
+                listing("a", company="", description_raw=long, scraped_at=later),
+                listing("A", company="Old", description_raw=longer, scraped_at=later),
+                listing("a ", company="Old", description_raw=long, scraped_at=MONDAY),
+                listing("", company="Old", description_raw=long, scraped_at=MONDAY),
+                listing(" ", scraped_at=MONDAY),
+            ],
+        )
+
+
 def test_database_settings_come_from_the_environment_and_are_not_printed():
     with pytest.raises(SettingError):
         Database.from_environment({})

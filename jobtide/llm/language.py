@@ -106,12 +106,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3
 ) -> DataFrame:
     """The rows, with all their columns, whose text scores at least `min_score` for some language.
 
-    Texts without letters always go. If no language was learned, nothing else can be judged, and
-    all other rows stay.
+    Random letters and unrelated languages mostly score below the default, and texts without letters
+    always go. If no language was learned, nothing else can be judged, and all other rows stay.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -153,7 +153,7 @@ def _tiled_pairs(
     candidates = (
         lookup(_document_seeds(docs, item_seeds, min_match), item_seeds, ["seed"], document)
         .groupBy(*document, "item", "n_words")
-        .agg(F.collect_list(F.struct("position", "in_item", "start", "end")).alias("shared"))
+        .agg(F.collect_set(F.struct("position", "in_item", "start", "end")).alias("shared"))
         .where(F.size("shared") * min_match / F.col("n_words") >= min_coverage)
     )
 

@@ -1,6 +1,7 @@
 """The Spark session, and ways of holding intermediate results that survive a lost executor."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,6 +27,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Less compressed text than this is not worth a task of its own.
 _SMALLEST_TASK_BYTES = 256 * 1024
+# Spark refuses a second file of the same name, so only one thread may ship the package.
+_SHIPPING = threading.Lock()
 
 
 def build_session(
@@ -86,8 +89,14 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, unless `--py-files jobtide.zip` already does."""
     archive_name = f"{__package__}.zip"
-    if any(name.endswith(f"/{archive_name}") for name in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(f"/{archive_name}") for name in spark.sparkContext.listFiles):
+            path = f"{new_shared_path(spark, 'code')}/{archive_name}"
+            files.write_new(spark, path, _packed_sources())
+            spark.sparkContext.addPyFile(files.absolute(spark, path))
+
+
+def _packed_sources() -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         waiting = [(__package__, resources.files(__package__))]
@@ -97,9 +106,7 @@ def ship_package(spark: SparkSession) -> None:
                 waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{new_shared_path(spark, 'code')}/{archive_name}"
-    files.write_new(spark, path, packed.getvalue())
-    spark.sparkContext.addPyFile(files.absolute(spark, path))
+    return packed.getvalue()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Markup that declares a part to be a menu, an advert or the like gives its paths
 """
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -29,6 +30,7 @@ _BLOCKS = _BOXES | {
     *"figure footer h1 h2 h3 h4 h5 h6 header hgroup li menu nav ol p pre section summary".split(),
     *"table tbody tfoot th thead tr ul".split(),
 }
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _BREAKS = {"br", "hr"}
 _VOID = {*"area base col embed img input link meta param source track wbr".split()}
 _NEVER_CONTENT = {
@@ -58,7 +60,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # A box takes over this share of the features around it, and hands on this share of its own.
 _INWARDS, _OUTWARDS = 0.85, 0.25
-# What being declared the article, and holding the headline, each multiply features by.
+# A path's rank says whether it lies in the declared main part of the page, or in an article. Each
+# step of rank multiplies features by this weight, and so does standing under the headline.
+_RANKS = {"main": 1, "article": 2}
 _ARTICLE_WEIGHT = 8.0
 _SITE_NAME = 20
 
@@ -70,7 +74,9 @@ class _Path:
     tag: str
     parent: "_Path | None"
     number: int
-    in_article: bool = False
+    rank: int = 0
+    is_headline: bool = False
+    is_unnamed_box: bool = False
     excluded: bool = False
     suspect: bool = False
     children: dict = field(default_factory=dict)
@@ -105,39 +111,48 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def _content_paths(paths: list[_Path], threshold: float) -> np.ndarray:
     """Whether each path is content. A parent precedes its children in `paths`."""
-    eligible = _eligible(paths)
-    boxes = _boxes(paths)
-    features = np.zeros((len(paths), 4))
-    headlined = np.zeros(len(paths), bool)
+    eligible, boxes = _eligible(paths), _boxes(paths)
+    prose, headlines = np.zeros((2, len(paths), 4))
     for path in (path for path in paths if eligible[path.number]):
         totals = np.array([path.characters - path.link_characters + 1, path.punctuation + 1])
         box = paths[boxes[path.number]]
         # Many like boxes, such as comments, are not credited with the length of all of them.
-        features[box.number] += [*totals / np.sqrt(box.elements or 1), *totals / path.blocks]
-        headlined[box.number] |= path.tag == "h1"
-    features[headlined] *= _ARTICLE_WEIGHT
-    features[[path.in_article for path in paths]] *= _ARTICLE_WEIGHT
-
-    nested = [path for path in paths[1:] if boxes[path.number] == path.number]
-    for path in reversed(nested):
-        outer = boxes[path.parent.number]
-        one_article = path.parent.in_article and paths[outer].tag != "main"
-        led_by_headline = headlined[outer] and paths[outer].tag not in ("", "body")
-        share = 1 if one_article or led_by_headline else _OUTWARDS
-        features[outer] = np.maximum(features[outer], share * features[path.number])
-    for path in nested:
-        share = 0 if path.tag == "article" else 1 if path.in_article else _INWARDS
-        around = features[boxes[path.parent.number]]
-        features[path.number] = np.maximum(features[path.number], share * around)
-
-    fused = features.prod(1)[boxes] ** (1 / 4)
+        features = [*totals / np.sqrt(box.elements or 1), *totals / path.blocks]
+        (headlines if path.is_headline else prose)[box.number] += features
+    fused = _smoothed(paths, boxes, prose, headlines).prod(1)[boxes] ** (1 / 4)
     return eligible & (fused >= threshold * fused.max())
 
 
+def _smoothed(
+    paths: list[_Path], boxes: list[int], prose: np.ndarray, headlines: np.ndarray
+) -> np.ndarray:
+    """The features of each box, weighted, and raised towards those of the boxes around and in it.
+
+    A headline's box takes over the features of the best text below it in full, but does not hand
+    them on to its other boxes, which may be comments.
+    """
+    nested = [(box, boxes[paths[box].parent.number]) for box in sorted(set(boxes) - {0})]
+    nested = [(box, outer) for box, outer in nested if paths[outer].tag not in ("", "body")]
+    under_headline = headlines.any(1)
+    for box, outer in nested:
+        under_headline[box] |= under_headline[outer] and paths[box].tag != "article"
+    weights = _ARTICLE_WEIGHT ** (under_headline + np.array([path.rank for path in paths]))
+
+    smoothed = prose * weights[:, None]
+    for box, outer in nested:
+        if paths[box].tag != "article":
+            smoothed[box] = np.maximum(smoothed[box], _INWARDS * smoothed[outer])
+    smoothed += headlines * weights[:, None]
+    for box, outer in reversed(nested):
+        share = 1 if under_headline[outer] else _OUTWARDS
+        smoothed[outer] = np.maximum(smoothed[outer], share * smoothed[box])
+    return smoothed
+
+
 def _eligible(paths: list[_Path]) -> np.ndarray:
     """The paths with text that are neither declared furniture nor mostly links."""
     below = [0 if path.excluded else path.characters for path in paths]
-    leading = [path.tag in ("h1", "main") for path in paths]
+    leading = [path.is_headline or path.tag == "main" for path in paths]
     for path in reversed(paths[1:]):
         if leading[path.number] or not path.suspect:
             below[path.parent.number] += below[path.number]
@@ -150,22 +165,27 @@ def _eligible(paths: list[_Path]) -> np.ndarray:
         furniture[path.number] = own or furniture[path.parent.number]
     prose = [
         path.blocks > 0
-        and (2 * path.link_characters <= path.characters or path.in_article and path.tag[0] in "hp")
+        and (2 * path.link_characters <= path.characters or _may_be_a_link(path))
         for path in paths
     ]
     return np.array(prose) & ~np.array(furniture)
 
 
+def _may_be_a_link(path: _Path) -> bool:
+    return path.rank == _RANKS["article"] and path.tag in (*_HEADINGS, "p")
+
+
 def _boxes(paths: list[_Path]) -> list[int]:
     """For each path, the nearest one at or above it that sets a part of the layout apart.
 
-    Boxes that repeat and hold only text serve as paragraphs or cells, and do not count. Nor does
-    the mere wrapper of a headline, unless that is as short as the name of a site.
+    Boxes that repeat and hold only text serve as paragraphs or cells, and do not count. Nor do
+    the parts of an article, or the mere wrapper of a headline longer than the name of a site.
     """
     boxes = [0]
     for path in paths[1:]:
-        inside = [(child.tag, child.characters > _SITE_NAME) for child in path.children.values()]
-        is_box = path.tag in _BOXES and (path.elements == 1 or inside) and inside != [("h1", True)]
+        inside = [c.is_headline and c.characters > _SITE_NAME for c in path.children.values()]
+        sets_apart = path.tag in _BOXES and (path.elements == 1 or inside) and inside != [True]
+        is_box = path.tag == "article" or sets_apart and path.rank < _RANKS["article"]
         boxes.append(path.number if is_box else boxes[path.parent.number])
     return boxes
 
@@ -179,10 +199,12 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Path, str]] = []
         self._current, self._open = self.paths[0], Counter()
         self._pieces, self._link_characters, self._in_link = [], 0, False
+        self._title = ""
         # The parser rejects marked sections that it does not know, and very long numbers.
         self.feed(re.sub(r"&#[0-9]{100,};?", "�", html).replace("<![", "<!"))
         self.close()
         self._end_block()
+        self._mark_headline()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BREAKS:
@@ -206,34 +228,53 @@ class _Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._current.excluded:
+        if self._current.tag == "title":
+            self._title = self._title or " ".join(data.split())
+        elif not self._current.excluded:
             if not self._pieces:
                 self._block_path = self._current
             self._pieces.append(data)
             self._link_characters += len(data.strip()) if self._in_link else 0
 
+    def _mark_headline(self) -> None:
+        """That is the longest heading that the page's title repeats, or else every `h1`."""
+        headings = [(path, text) for path, text in self.blocks if path.tag in _HEADINGS]
+        long_enough = [(path, text) for path, text in headings if 3 * len(text) > len(self._title)]
+        repeated = [(path, text) for path, text in long_enough if text in self._title]
+        if repeated:
+            max(repeated, key=lambda heading: len(heading[1]))[0].is_headline = True
+        else:
+            for path, _ in headings:
+                path.is_headline = path.tag == "h1"
+
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        """Boxes without a name share a path only as long as they hold nothing but text."""
         parent = self._current
-        name = attributes.get("class") or attributes.get("id")
-        excluded = parent.excluded or _is_excluded(tag, attributes)
-        key = (tag, name, excluded)
-        known = parent.children.get(key)
-        # Boxes without a name have only their place to tell them apart.
-        if known is None or tag in _BOXES and known.children and not name:
-            is_article = tag in ("article", "main") or attributes.get("role") == "main"
-            parent.children[key] = _Path(
-                tag,
-                parent,
-                len(self.paths),
-                in_article=parent.in_article or is_article,
-                excluded=excluded,
-                suspect=_is_suspect(tag, attributes, parent.in_article),
-            )
-            self.paths.append(parent.children[key])
-        self._current = parent.children[key]
-        self._current.elements += 1
+        if parent.is_unnamed_box and parent.elements > 1 and tag in _BLOCKS:
+            parent.elements -= 1
+            parent = self._new_path(parent.parent, parent.tag, {})
+            parent.elements = 1
+        path = parent.children.get(_key(tag, attributes))
+        if path is None or path.is_unnamed_box and path.children:
+            path = self._new_path(parent, tag, attributes)
+        path.elements += 1
+        self._current = path
         self._open[tag] += 1
 
+    def _new_path(self, parent: _Path, tag: str, attributes: dict[str, str]) -> _Path:
+        key = _key(tag, attributes)
+        parent.children[key] = _Path(
+            tag,
+            parent,
+            len(self.paths),
+            rank=max(parent.rank, _RANKS.get(tag, 0), _RANKS.get(attributes.get("role"), 0)),
+            is_unnamed_box=tag in _BOXES and key == _key(tag, {}),
+            excluded=parent.excluded or _is_excluded(tag, attributes),
+            suspect=_is_suspect(tag, attributes, in_article=parent.rank > 0),
+        )
+        self.paths.append(parent.children[key])
+        return self.paths[-1]
+
     def _leave(self) -> str:
         tag, self._current = self._current.tag, self._current.parent
         self._open[tag] -= 1
@@ -250,6 +291,12 @@ class _Page(HTMLParser):
         self._pieces, self._link_characters = [], 0
 
 
+def _key(tag: str, attributes: dict[str, str]) -> tuple:
+    """What the elements on one step of a path have in common. Numbered ids count as alike."""
+    names = attributes.get("class", ""), attributes.get("id", "").rstrip(string.digits)
+    return tag, *names, attributes.get("role"), _is_excluded(tag, attributes)
+
+
 def _is_suspect(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """Whether an element's tag or names suggest furniture."""
     classes, own_id = (

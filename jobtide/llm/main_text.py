@@ -60,10 +60,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # A box takes over this share of the features around it, and hands on this share of its own.
 _INWARDS, _OUTWARDS = 0.85, 0.25
-# A path's rank says whether it lies in the declared main part of the page, or in an article. Each
-# step of rank multiplies features by this weight, and so does standing under the headline.
+# A path's rank says whether it lies in the declared main part of the page, or in an article.
 _RANKS = {"main": 1, "article": 2}
-_ARTICLE_WEIGHT = 8.0
+# What each step of rank, and standing under the headline, multiply features by.
+_RANK_WEIGHT, _HEADLINE_WEIGHT = 4.0, 8.0
 _SITE_NAME = 20
 
 
@@ -136,7 +136,7 @@ def _smoothed(
     under_headline = headlines.any(1)
     for box, outer in nested:
         under_headline[box] |= under_headline[outer] and paths[box].tag != "article"
-    weights = _ARTICLE_WEIGHT ** (under_headline + np.array([path.rank for path in paths]))
+    weights = _HEADLINE_WEIGHT**under_headline * [_RANK_WEIGHT**path.rank for path in paths]
 
     smoothed = prose * weights[:, None]
     for box, outer in nested:

@@ -47,7 +47,9 @@ def audit_crawl_pacing(
     """
 
     def micros_since(fetch: str) -> Column:
-        return F.timestamp_diff("MICROSECOND", f"{fetch}.fetched_at", "fetched_at")
+        # `timestamp_diff` would read the times in the session's zone.
+        elapsed = F.col("fetched_at") - F.col(f"{fetch}.fetched_at")
+        return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND"))
 
     def is_below(gap: str, seconds: float) -> Column:
         return F.coalesce(F.col(gap) < round(seconds * 1_000_000), F.lit(False))

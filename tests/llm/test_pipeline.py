@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
@@ -21,12 +23,16 @@ ROWS = [
 ]
 
 
+def write_benchmark(spark, folder):
+    benchmark = frame(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+
+
 @pytest.mark.parametrize("rows, kept", [(ROWS, KEPT), ([], {})], ids=["odd", "empty"])
 def test_each_stage_takes_effect_and_hands_on_its_columns(spark, tmp_path, monkeypatch, rows, kept):
     docs = documents(spark, rows)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    benchmark = frame(spark, [(1, ITEM)], "item_id long, text string")
-    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    write_benchmark(spark, tmp_path)
     received = []
 
     def watched(stage):
@@ -44,3 +50,16 @@ def test_each_stage_takes_effect_and_hands_on_its_columns(spark, tmp_path, monke
     assert received == ([13, 9, 6, 5, 5] if rows else [0] * 5)
     tokens = default_codec().encode(list(kept.values())) if kept else pa.array([])
     assert {row.doc_id: row.token_ids for row in result} == dict(zip(kept, tokens.to_pylist()))
+
+
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [("near_duplicates", [4, 9, 10]), ("decontamination", [11]), ("personal_data", [])],
+)
+def test_a_later_stage_copes_with_rows_that_no_earlier_one_has_cleaned(spark, tmp_path, name, gone):
+    write_benchmark(spark, tmp_path)
+    rows = [(*row, None, None if row[1] is None else len(row[1])) for row in ROWS]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, documents(spark, rows), str(tmp_path)).collect()
+    assert Counter(row[0] for row in rows) == Counter([*(row.doc_id for row in kept), *gone])
+    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in kept)

@@ -83,6 +83,26 @@ def jaccard_join(
     return SimilarSets(rows.select("doc_id", F.col("size").alias("n_shingles"), "set_id"), links)
 
 
+def count_links(joined: SimilarSets) -> DataFrame:
+    """For every member of a join with `all_links`: `doc_id`, and to how many rows it has `n_links`.
+
+    Copies are counted by the size of their set's membership, and never paired.
+    """
+    linkable = joined.members.where(F.isnotnull("set_id"))
+    copies = linkable.groupBy("set_id").count()
+    ends = joined.links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("own", "set_id"))
+    of_others = salted_join(ends, copies, ["set_id"], ["own"]).select("own", "count")
+    totals = (
+        copies.withColumn("count", F.col("count") - 1)
+        .union(of_others)
+        .groupBy("set_id")
+        .agg(F.sum("count").alias("n_links"))
+    )
+    alone = joined.members.where(F.isnull("set_id")).select("doc_id", F.lit(0))
+    counted = salted_join(linkable, totals, ["set_id"], ["doc_id"])
+    return counted.select("doc_id", "n_links").union(alone)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, and as `component_id` the least id that links reach.
 

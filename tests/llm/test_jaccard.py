@@ -62,12 +62,18 @@ def test_every_link_is_found_wherever_the_boundary_lies(
 ):
     rows = edited_families(width)
     sets = {doc_id: shingle_set(text, width) for doc_id, text in rows}
-    members, links = jaccard.jaccard_join(documents(spark, rows), width, threshold, True, boundary)
-    named = {member.set_id: sets[member.doc_id] for member in members.collect()}
-    found = {frozenset((named[a], named[b])): share for a, b, share in links.collect()}
+    joined = jaccard.jaccard_join(documents(spark, rows), width, threshold, boundary=boundary)
+    named = {member.set_id: sets[member.doc_id] for member in joined.members.collect()}
+    found = {frozenset((named[a], named[b])): share for a, b, share in joined.links.collect()}
     assert len(found) > 100
     assert found == pytest.approx(similar_pairs(set(sets.values()), threshold))
 
+    def n_links(own: frozenset) -> int:
+        linked = (other == own or frozenset((own, other)) in found for other in sets.values())
+        return sum(linked) - 1 if own else 0
+
+    assert_rows(jaccard.count_links(joined), [(n, n_links(own)) for n, own in sets.items()])
+
 
 def test_groups_match_a_comparison_of_all_pairs(spark, tiny_blocks):
     rows = edited_families(9)

@@ -2,8 +2,8 @@
 
 Two skill sets match if they share at least half of their union. Only one match is wanted, so no
 pairs are listed. A set that several companies have matches itself. All sets, of any size, are put
-into one min-hash bucket for each of `BANDS` bands. Buckets are cut into small slices, and pass by pass
-the sets that still lack a match are compared with ever more slices, until none is left.
+into one min-hash bucket for each of `BANDS` bands. Buckets are cut into small slices, and pass by
+pass the sets that still lack a match are compared with ever more slices, until none is left.
 
 So a match is missed only if it shares no bucket. Whatever the number of listings, that happens to
 fewer than 3 in 10,000 pairs at the threshold, and far fewer above. Every match is verified.

@@ -14,7 +14,7 @@ import pandas as pd
 from jobtide.llm.arrays import offsets_of, owners_of, ranges
 
 # A term stands out once its log odds ratio exceeds this many standard errors.
-_STANDARD_ERRORS = 2.0
+_STANDARD_ERRORS = 2.5
 _DECAY = 1e-3
 
 

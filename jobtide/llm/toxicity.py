@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.arrays import from_lists, to_lists
 from jobtide.llm.factorization import FactorizationMachine, TermSets, fit_machine
+from jobtide.llm.sampling import lowest_draws
 from jobtide.llm.texts import text_function
 from jobtide.llm.words import split_words
 from jobtide.operators.joins import lookup
-from jobtide.runtime import spread
+from jobtide.runtime import spread, written_out
 
 # The first letters of a word are a term too, so that its inflections share what is learned.
 _STEM_LENGTH = 5
@@ -45,20 +46,14 @@ def learn_toxicity(
     with a null in them, and labels without a document, are ignored. With no label of one class, the
     model gives every text the same score.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic"))
-    labelled = lookup(docs.select("doc_id", "text"), verdicts, ["doc_id"], ["text"])
-    labelled = labelled.toDF("doc_id", "text", "toxic").withColumn("draw", F.xxhash64("text"))
-    drawn = (
-        labelled.groupBy("draw")
-        .agg(
-            F.max(F.zeroifnull(F.octet_length("text"))).alias("n_bytes"),
-            F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"),
-        )
-        .where(F.col("n_bytes") <= sample_bytes)
-        .orderBy("draw")
-        .limit(sample_rows)
-        .toArrow()
+    is_toxic = F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
+    n_bytes = F.zeroifnull(F.octet_length("text")).alias("n_bytes")
+    sizes = docs.select("doc_id", F.xxhash64("text").alias("draw"), n_bytes)
+    labelled = written_out(
+        lookup(sizes, verdicts, ["doc_id"], ["draw"]).where(F.col("n_bytes") <= sample_bytes)
     )
+    drawn = lowest_draws(labelled, sample_rows, F.max("n_bytes").alias("n_bytes"), is_toxic)
     drawn = drawn.filter(np.cumsum(drawn["n_bytes"].to_numpy(), dtype=np.int64) <= sample_bytes)
 
     terms = text_function(lambda texts: to_lists(*hashed_terms(texts)), "array<int>")

@@ -14,7 +14,7 @@ No list is ever expanded into its pairs:
    is cut into blocks of bounded size, and two blocks meet only if their sizes allow a link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from jobtide.llm.arrays import equal_pairs, from_lists, owners_of
 from jobtide.llm.shingles import shared_shingles
 from jobtide.operators.graph import connected_components
 from jobtide.operators.joins import lookup, salted_join
-from jobtide.runtime import session_setting, written_out
+from jobtide.runtime import Scratch, session_setting, written_out
 
 BLOCK_SHINGLES = 400_000
 
@@ -66,21 +66,24 @@ def jaccard_join(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive and threshold within (0, 1]")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    rows = _stored(shared_shingles(docs, width, exact))
-    sets = _stored(rows.where(F.isnotnull("set_id")).drop("doc_id").dropDuplicates(["set_id"]))
+    steps = _Steps()
+    rows = steps.write(shared_shingles(docs, width, exact))
+    sets = steps.write(rows.where(F.isnotnull("set_id")).drop("doc_id").dropDuplicates(["set_id"]))
+    members = steps.write(rows.selectExpr("doc_id", "size AS n_shingles", "set_id"), [rows])
     if boundary is None:
         boundary = size_boundary(sets, exact)
 
-    compared = _stored(_compared_with_leader(_canopies(sets, exact, boundary), sets, exact))
-    to_leader = compared.where("linked").select("leader", "set_id", "jaccard")
+    canopies = steps.write(_canopies(sets, exact, boundary))
+    compared = steps.write(_compared_with_leader(canopies, sets, exact), [canopies])
     settled = compared.withColumn("settled", F.col("linked") & F.lit(not all_links))
+    blocked = steps.write(_in_blocks(settled))
     links = (
-        _links_among_members(settled, sets, exact, all_links)
-        .union(to_leader)
+        _links_among_members(blocked, sets, exact, all_links)
+        .union(compared.where("linked").select("leader", "set_id", "jaccard"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard")
         .distinct()
     )
-    return SimilarSets(rows.select("doc_id", F.col("size").alias("n_shingles"), "set_id"), links)
+    return SimilarSets(members, steps.write(links, [sets, compared, blocked]))
 
 
 def count_links(joined: SimilarSets) -> DataFrame:
@@ -112,7 +115,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     members, links = jaccard_join(docs, width, threshold, all_links=False)
     components = connected_components(links).toDF("set_id", "component")
     linkable = members.where(F.isnotnull("set_id"))
-    sets = _stored(
+    sets = written_out(
         linkable.groupBy("set_id")
         .agg(F.min("doc_id").alias("first_id"))
         .join(components, "set_id", "left")
@@ -132,7 +135,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows without an id stay or go together in the same way. Texts without words all stay.
     """
     leads = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    exceptions = _stored(
+    exceptions = written_out(
         near_duplicate_groups(docs, width, threshold)
         .groupBy(F.struct("doc_id").alias("id"))
         .agg(leads.alias("stays"), F.count("*").alias("rows"))
@@ -169,11 +172,13 @@ def size_boundary(sets: DataFrame, threshold: Fraction) -> int:
     return max(options)[1]
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, and free the shuffle files that led to them."""
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with session_setting(rows.sparkSession, cleanup, "true"):
-        return written_out(rows)
+class _Steps(Scratch):
+    """Intermediate tables. Once one is written, the shuffle files that led to it are freed too."""
+
+    def write(self, rows: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
+        cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        with session_setting(rows.sparkSession, cleanup, "true"):
+            return super().write(rows, replacing)
 
 
 def _divided(dividend: Column, divisor: int) -> Column:
@@ -229,7 +234,7 @@ def _canopies(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
         )
         .where(F.col("length") > 1)
     )
-    return _stored(
+    return (
         salted_join(postings, lists, ["key"], ["set_id"])
         .where("set_id != leader AND reach >= least_size AND size <= most_reach")
         .groupBy("leader", "set_id")
@@ -263,14 +268,13 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     placed = histogram.withColumn("before", so_far - F.col("weight"))
     block = _divided(F.col("before") + F.pmod(F.xxhash64("set_id"), "weight"), BLOCK_SHINGLES)
     joined = salted_join(members, placed, kind, ["set_id"])
-    return _stored(joined.select(*kind, "set_id", block.alias("block")))
+    return joined.select(*kind, "set_id", block.alias("block"))
 
 
 def _links_among_members(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, all_links: bool
+    blocked: DataFrame, sets: DataFrame, threshold: Fraction, all_links: bool
 ) -> DataFrame:
     """The links within each canopy of which at least one end is not `settled`."""
-    blocked = _in_blocks(members)
     blocks = blocked.groupBy("leader", "block").agg(
         F.min("settled").alias("settled"),
         F.min("size").alias("size"),

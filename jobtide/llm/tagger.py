@@ -23,7 +23,8 @@ EXAMPLE_LENGTH = 72
 _MIDDLE = 272
 _MARGIN = 24
 # The state of this many windows stays in a core's cache.
-_WINDOWS_AT_ONCE = 400
+_WINDOWS_AT_ONCE = 420
+_FLOATS_PER_CACHE_LINE = 16
 _IMPOSSIBLE = -1e6
 
 _EMBEDDING = 11
@@ -74,10 +75,9 @@ class SpanTagger:
 
         windows = np.lib.stride_tricks.sliding_window_view(line, _MIDDLE + 2 * _MARGIN)[::_MIDDLE]
         scores = np.empty((len(self.kinds) + 1, len(windows), _MIDDLE), np.float32)
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            middles = _emissions(self.weights, windows[some].T)[_MARGIN:-_MARGIN]
-            scores[:, some] = middles.transpose(1, 2, 0)
+        parts = max(1, round(len(windows) / _WINDOWS_AT_ONCE))
+        for some, theirs in zip(np.array_split(windows, parts), np.array_split(scores, parts, 1)):
+            theirs[:] = emissions(self.weights, some.T)[_MARGIN:-_MARGIN].transpose(1, 2, 0)
         scores = scores.reshape(len(scores), -1)
         scores[1:, ranges(starts[:-1] + lengths, slots - lengths)] = _IMPOSSIBLE
         tags = best_tags(scores, self.weights.transitions)
@@ -227,23 +227,43 @@ def _step(weights, inputs, gates, cell, next_cell, hidden) -> None:
     hidden *= gates[:, 2 * _HIDDEN : 3 * _HIDDEN]
 
 
-def _emissions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
-    """The score of each tag at each time in each window. Only one step's state is held."""
+def emissions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """The score of each tag at each time in each window.
+
+    This is `_step` arranged for speed, since it runs for every character of a corpus: a direction
+    at a time, in place, on contiguous rows, with the logistic gates and the hidden state doubled.
+    """
     length, batch = symbols.shape
-    symbols, embedding = symbols.astype(np.intp, order="C"), weights.embedding.T.copy()
-    inputs = np.zeros((2, _EMBEDDING + 1 + _HIDDEN, batch), np.float32)
-    inputs[:, _EMBEDDING] = 1
-    gates = np.empty((2, 4 * _HIDDEN, batch), np.float32)
-    cell, hidden = np.zeros((2, _HIDDEN, batch), np.float32), inputs[:, -_HIDDEN:]
-    scores = np.tile(weights.emission_bias, (length, 1, batch))
-    for t in range(length):
-        embedding.take(symbols[t], 1, inputs[0, :_EMBEDDING], "clip")
-        embedding.take(symbols[-1 - t], 1, inputs[1, :_EMBEDDING], "clip")
-        _step(weights.gates, inputs, gates, cell, cell, hidden)
-        forwards, backwards = weights.emission @ hidden
-        scores[t] += forwards
-        scores[-1 - t] += backwards
-    return scores
+    width = batch + -batch % _FLOATS_PER_CACHE_LINE
+    padded = np.zeros((length, width), np.intp)
+    padded[:, :batch] = symbols
+    embedding = weights.embedding.T.copy()
+    scores = np.tile(weights.emission_bias, (length, 1, width))
+    for way, times in enumerate((range(length), reversed(range(length)))):
+        inputs, state = _zeros(_EMBEDDING + 1 + _HIDDEN, width), _zeros(5 * _HIDDEN, width)
+        embedded, constant, hidden = np.split(inputs, [_EMBEDDING, _EMBEDDING + 1])
+        admit, keep, show, _, cell = np.split(state, 5)
+        gates, logistic = state[: 4 * _HIDDEN], state[: 3 * _HIDDEN]
+        admit_and_keep, candidate_and_cell = state[: 2 * _HIDDEN], state[3 * _HIDDEN :]
+        constant += 1
+        to_gates, to_scores = weights.gates[way].copy(), weights.emission[way] / 2
+        to_gates[:, -_HIDDEN:] /= 2
+        for t in times:
+            embedding.take(padded[t], 1, embedded, "wrap")
+            np.tanh(np.matmul(to_gates, inputs, gates), gates)
+            logistic += 1
+            admit_and_keep *= candidate_and_cell
+            np.multiply(np.add(admit, keep, cell), 0.5, cell)
+            np.multiply(np.tanh(cell, hidden), show, hidden)
+            scores[t] += to_scores @ hidden
+    return scores[:, :, :batch]
+
+
+def _zeros(rows: int, width: int) -> np.ndarray:
+    """An array that starts on a cache line, so that no vector straddles two."""
+    space = np.zeros(rows * width + _FLOATS_PER_CACHE_LINE, np.float32)
+    start = -space.ctypes.data // space.itemsize % _FLOATS_PER_CACHE_LINE
+    return space[start : start + rows * width].reshape(rows, width)
 
 
 def _crf_loss(

@@ -76,6 +76,15 @@ def test_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * nudge).sum(), rel=1e-3), name
 
 
+def test_tagging_scores_a_window_as_training_does():
+    weights = tagger.train_tagger([tagger.Example("ab", [])], ["x"], steps=0).weights
+    weights.transitions[:] = 0
+    symbols = np.random.default_rng(0).integers(32, 128, (9, 3))
+    loss, *_ = tagger.loss_and_gradients(weights, symbols, 0 * symbols, np.zeros((2, 16, 3)))
+    outside, inside = tagger.emissions(weights, symbols).swapaxes(0, 1)
+    assert np.logaddexp(0, inside - outside).sum() / 3 == pytest.approx(loss, rel=1e-5)
+
+
 def test_decoding_finds_the_best_of_all_paths():
     draw = np.random.default_rng(0)
     for _ in range(60):

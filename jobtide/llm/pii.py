@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.pii_examples import labelled_examples
 from jobtide.llm.pii_patterns import KINDS, is_plausible, standard_spans
+from jobtide.llm.sampling import lowest_draws
 from jobtide.llm.tagger import Span, SpanTagger, train_tagger
 from jobtide.llm.texts import TextFunction, text_function
 from jobtide.runtime import spread
@@ -30,13 +31,9 @@ def learn_tagger(docs: DataFrame, sample_size: int = 2_000, seed: int = 0) -> Sp
     draw = F.xxhash64("text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(0)) + 1) + 1
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_LENGTH).cast("binary")
-    drawn = (
-        docs.where(F.col("text") != "")
-        .select(draw.alias("draw"), excerpt.alias("excerpt"))
-        .orderBy("draw")
-        .limit(sample_size)
-    )
-    excerpts = sorted({row.excerpt.decode(errors="replace") for row in drawn.collect()})
+    rows = docs.select(draw.alias("draw"), excerpt.alias("excerpt"))
+    drawn = lowest_draws(rows, sample_size, F.min("excerpt").alias("excerpt"))["excerpt"]
+    excerpts = [text.decode(errors="replace") for text in drawn.to_pylist() if text]
     return train_tagger(labelled_examples(excerpts, seed=seed), KINDS, seed=seed)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup
-from jobtide.runtime import written_out
+from jobtide.runtime import Scratch, written_out
 
 DEFAULT_SHARD_BYTES = 64 * 1024 * 1024
 
@@ -83,14 +83,17 @@ def _with_prefix(rows: DataFrame, bits: int) -> DataFrame:
 
 def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     """By number of bits: each `prefix` in use, and its `bucket` or null to look a level deeper."""
-    levels = {}
+    scratch, levels = Scratch(), {}
+    sizes = scratch.write(sizes)
     for bits in range(_BITS_PER_LEVEL, _HASH_BITS + 1, _BITS_PER_LEVEL):
-        sizes = _with_prefix(written_out(sizes), bits)
-        levels[bits] = written_out(_level(sizes, bits, max_bytes))
+        prefixed = _with_prefix(sizes, bits)
+        levels[bits] = written_out(_level(prefixed, bits, max_bytes))
         oversized = levels[bits].where(F.isnull("bucket")).select("prefix")
         if oversized.isEmpty():
             break
-        sizes = lookup(sizes, oversized, ["prefix"], ["hash"], "left_semi").drop("prefix")
+        deeper = lookup(prefixed, oversized, ["prefix"], ["hash"], "left_semi").drop("prefix")
+        sizes = scratch.write(deeper, replacing=[sizes])
+    scratch.free(sizes)
     return levels
 
 

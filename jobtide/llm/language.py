@@ -4,9 +4,9 @@ A profile lists the most frequent character n-grams of words, most frequent firs
 to the language whose profile its own n-grams are least out of place in.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,11 @@ MAX_LANGUAGES = 2_000
 _LONGEST_GRAM = 4
 # A key holds the number of a text within its chunk above the hash of an n-gram.
 _GRAM_BITS = 48
+# N-grams are made for so many characters at a time, however long a text is.
+_PIECE_LENGTH = 1 << 19
+
+# Sorted, distinct keys, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -119,31 +124,47 @@ def keep_known_languages(
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
-def _grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every n-gram of every word, with a blank at each end of the word."""
+def _gram_counts(texts: Sequence[str]) -> _Counts:
+    """For each text, the n-grams of its words, with a blank at each end of a word."""
     codes, starts = folded(texts, Alphabet.LETTERS)
-    owners = owners_of(np.diff(starts))
+
+    def in_piece(first: int) -> _Counts:
+        owners = owners_of(np.diff((starts - 1).clip(first, first + _PIECE_LENGTH)))
+        piece = codes[first : first + _PIECE_LENGTH + _LONGEST_GRAM]
+        return np.unique(_gram_keys(piece, owners), return_counts=True)
+
+    return reduce(_added, map(in_piece, range(0, len(codes), _PIECE_LENGTH)))
+
+
+def _added(*counts: _Counts) -> _Counts:
+    keys, times = map(np.concatenate, zip(*counts))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[firsts]], np.add.reduceat(times[order], firsts)
+
+
+def _gram_keys(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The key of every n-gram that starts at one of the first codes, whose texts are `owners`."""
     codes = np.concatenate((codes, np.zeros(_LONGEST_GRAM, np.uint32)))
     letter = codes != 0
     hashes = np.ones(len(owners), np.uint64)
     unbroken, any_letter = np.ones(len(owners), bool), np.zeros(len(owners), bool)
-    found_owners, found_hashes = [], []
+    keys = []
     for step in range(_LONGEST_GRAM):
         ahead = slice(step, step + len(owners))
         hashes = (hashes + codes[ahead]) * HASH_BASE
         any_letter |= letter[ahead]
         whole = np.flatnonzero(unbroken & any_letter)
-        found_owners.append(owners[whole])
-        found_hashes.append(hashes[whole] >> (64 - _GRAM_BITS))
+        grams = (hashes[whole] >> (64 - _GRAM_BITS)).view(np.int64)
+        keys.append(owners[whole] << _GRAM_BITS | grams)
         if step:
             unbroken &= letter[ahead]
-    return np.concatenate(found_owners), np.concatenate(found_hashes).view(np.int64)
+    return np.concatenate(keys)
 
 
 def _text_profiles(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, hash and rank from 1 of each text's most frequent n-grams."""
-    owners, grams = _grams(texts)
-    keys, times = np.unique(owners << _GRAM_BITS | grams, return_counts=True)
+    keys, times = _gram_counts(texts)
     owners = keys >> _GRAM_BITS
     keys = keys[np.argsort((owners << _GRAM_BITS) - times, kind="stable")]
     ranks = ranges(1, np.bincount(owners))
@@ -153,14 +174,10 @@ def _text_profiles(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndar
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = defaultdict(list)
         for lang in batch["lang"].unique().to_pylist():
-            for _, texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                counted[lang].append(np.unique(_grams(texts)[1], return_counts=True))
-        for lang, parts in counted.items():
-            grams, times = map(np.concatenate, zip(*parts))
-            grams, numbers = np.unique(grams, return_inverse=True)
-            totals = np.bincount(numbers, times).astype(np.int64)
+            its_texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            counts = (_gram_counts([" ".join(texts)]) for _, texts in chunks(its_texts))
+            grams, times = _added(*counts)
             yield pa.record_batch(
-                {"lang": pa.repeat(lang, len(grams)), "gram": grams, "times": totals}
+                {"lang": pa.repeat(lang, len(grams)), "gram": grams, "times": times}
             )

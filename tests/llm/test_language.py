@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -55,6 +56,25 @@ def test_scores_are_out_of_place_distances(spark, profiles):
     assert_rows(language.identify_languages(documents(spark, rows), profiles), expected)
 
 
+@pytest.mark.parametrize("piece_length", [1, 2, 7, 100])
+def test_it_does_not_matter_where_texts_are_cut_into_pieces(profiles, monkeypatch, piece_length):
+    texts = ["", prose(40, 1), "a", "12", prose(30, 2, syllables=SYLLABLES["cc"]), ""]
+    in_one_piece = profiles.closest(texts, 120)
+    monkeypatch.setattr(language, "_PIECE_LENGTH", piece_length)
+    assert profiles.closest(texts, 120) == in_one_piece
+
+
+def test_a_very_long_text_needs_little_more_memory_than_its_characters(profiles):
+    text = f"{prose(1_000, 1)} " * 1_000
+    tracemalloc.start()
+    try:
+        [(lang, _)] = profiles.closest([text], 120)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lang == "aa" and peak < 25 * len(text)
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_by_name(spark, profiles):
     rows = [(1, None), (2, ""), (3, "12 ?! ❤️"), (4, "жук")]
     assert_rows(

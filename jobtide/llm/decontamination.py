@@ -5,7 +5,8 @@ longest first and never overlap, but may come in any order, so an item is found
 sentences were shuffled or some words changed. Case and punctuation are ignored.
 
 1. The scan emits the seeds (runs of `min_match` words) that pass a bit filter of fixed size.
-2. Seeds are joined to those of the items, and gathered for each document and item.
+2. Seeds are joined to those of the items, and gathered for each document and item. A stock phrase
+   of many items, such as their instructions, only completes pairs that some other seed has formed.
 3. Pairs with enough seeds are tiled. Every tile consists of shared seeds, so the seeds and the
    item's words are all that this needs: no document is shuffled or read twice.
 """
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.arrays import to_lists
@@ -31,6 +32,8 @@ from jobtide.runtime import written_out
 _FILTER_WORDS = 1 << 20
 # The three bits of a seed within its word are read from its hash at these places.
 _FILTER_SHIFTS = (40, 46, 52)
+# A seed of more items than this may be a stock phrase. The result does not depend on it.
+_FEW_ITEMS = 8
 _FIRST_SEARCH_LENGTH = 32
 _MODULUS = (1 << 61) - 1
 
@@ -54,9 +57,8 @@ def find_contamination(
     rows are told apart by id and text, so repeated rows are reported once. Of equally long matches
     the earliest in the document is laid first. If either table is empty, so is the result.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be positive and min_coverage within (0, 1]")
-    return _tiled_pairs(docs, benchmark, min_match, min_coverage).drop("version")
+    pairs = _tiled_pairs(docs, benchmark, min_match, min_coverage)
+    return pairs.select("document.doc_id", "item_id", "coverage", "tiles")
 
 
 def drop_contaminated(
@@ -64,7 +66,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no item."""
     pairs = _tiled_pairs(docs, benchmark, min_match, min_coverage)
-    found = written_out(pairs.select(F.struct("doc_id", "version").alias("document")).distinct())
+    found = written_out(pairs.select("document").distinct())
     document = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
     rows = docs.select(document, F.struct("*").alias("row"))
     return lookup(rows, found, ["document"], ["document"], "left_anti").select("row.*")
@@ -143,16 +145,13 @@ def _unmarked_parts(
 def _tiled_pairs(
     docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
 ) -> DataFrame:
+    if min_match < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("min_match must be positive and min_coverage within (0, 1]")
     items = written_out(_hashed_items(benchmark, min_match))
-    item_seeds = (
-        items.select("item", F.size("words").alias("n_words"), F.posexplode("seeds"))
-        .groupBy(F.col("col").alias("seed"), "item", "n_words")
-        .agg(F.min("pos").alias("in_item"))
-    )
-    document = ["doc_id", "version"]
+    item_seeds = written_out(_item_seeds(items, min_match, min_coverage))
     candidates = (
-        lookup(_document_seeds(docs, item_seeds, min_match), item_seeds, ["seed"], document)
-        .groupBy(*document, "item", "n_words")
+        _shared_seeds(_document_seeds(docs, item_seeds, min_match), item_seeds)
+        .groupBy("document", "item", "n_words")
         .agg(F.collect_set(F.struct("position", "in_item", "start", "end")).alias("shared"))
         .where(F.size("shared") * min_match / F.col("n_words") >= min_coverage)
     )
@@ -172,10 +171,10 @@ def _tiled_pairs(
 
     covered = F.aggregate("tiles.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     return (
-        lookup(candidates, items.select("item", "item_id", "words"), ["item"], document)
+        lookup(candidates, items.select("item", "item_id", "words"), ["item"], ["document"])
         # Marked so that the filter below does not get a second evaluation of its own.
         .withColumn("tiles", tiles_of.asNondeterministic()("shared", "words"))
-        .select(*document, "item_id", (covered / F.col("n_words")).alias("coverage"), "tiles")
+        .select("document", "item_id", (covered / F.col("n_words")).alias("coverage"), "tiles")
         .where(F.col("coverage") >= min_coverage)
     )
 
@@ -201,6 +200,50 @@ def _hashed_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     )
 
 
+def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Each `seed` of each `item`, its first place `in_item`, and whether it `is_stock` there.
+
+    An item's stock seeds are those that most items share, for as long as they cover less than
+    `min_coverage` of it. So a document that holds enough of the item has one of its other seeds.
+    """
+    places = items.select(
+        "item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("in_item", "seed")
+    )
+    holders = places.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
+    widespread = written_out(holders.where(F.col("holders") > _FEW_ITEMS))
+    places = lookup(places, widespread, ["seed"], ["item"], "left")
+    covered = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("holders")))
+    cuts = (
+        places.where(F.isnotnull("holders"))
+        .withColumn("word", F.explode(F.sequence("in_item", F.col("in_item") + min_match - 1)))
+        .groupBy("item", "n_words", "word")
+        .agg(F.max("holders").alias("holders"))
+        .withColumn("coverage", covered / F.col("n_words"))
+        .where(F.col("coverage") >= min_coverage)
+        .groupBy("item")
+        .agg(F.max("holders").alias("cut"))
+    )
+    return (
+        places.groupBy("seed", "item", "n_words", "holders")
+        .agg(F.min("in_item").alias("in_item"))
+        .join(cuts, "item", "left")
+        .withColumn("is_stock", F.zeroifnull("holders") > F.zeroifnull("cut"))
+        .drop("holders", "cut")
+    )
+
+
+def _shared_seeds(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """All seeds that a document and an item share, unless they share nothing but stock seeds."""
+    stock = item_seeds.where("is_stock")
+    if stock.isEmpty():
+        return lookup(seeds, item_seeds, ["seed"], ["document"])
+    seeds = written_out(seeds)
+    telling = lookup(seeds, item_seeds.where("NOT is_stock"), ["seed"], ["document"])
+    wanted = lookup(telling.select("document", "item").distinct(), stock, ["item"], ["document"])
+    offered = lookup(seeds, stock.select("seed").distinct(), ["seed"], ["document"], "left_semi")
+    return telling.unionByName(wanted.join(offered.distinct(), ["document", "seed"]))
+
+
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     """A blocked Bloom filter of the seeds, built by an aggregate with one row for each word."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _FILTER_SHIFTS)
@@ -215,7 +258,7 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 
 def _document_seeds(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
-    """The seeds of the documents that some item may share, and where they stand."""
+    """The seeds that some item may share: where they stand, and in which `document`."""
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,6 +282,7 @@ def _document_seeds(docs: DataFrame, item_seeds: DataFrame, min_match: int) -> D
                 yield pa.record_batch(columns)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    return map_batches(
+    seeds = map_batches(
         rows, scan, "doc_id long, version long, seed long, position long, start long, end long"
     )
+    return seeds.withColumn("document", F.struct("doc_id", "version")).drop("doc_id", "version")

@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,12 +11,18 @@ from tests.llm.corpus import documents, frame, prose, stored
 # A made-up benchmark item of four sentences with six words each.
 SENTENCES = [" ".join(f"s{n}w{k}" for k in range(6)) for n in range(4)]
 ITEM = ". ".join(SENTENCES)
+# Made-up instructions, which many items start with.
+INSTRUCTIONS = "read the question and pick the best answer"
 
 
 def benchmark(spark, rows):
     return frame(spark, rows, "item_id long, text string")
 
 
+def question(number: int, length: int) -> str:
+    return " ".join(f"q{number}w{k}" for k in range(length))
+
+
 def tiles_by_hand(document: list, item: list, min_match: int) -> list[tuple]:
     document, item, tiles = [*document, "end"], [*item, "last"], []
     while True:
@@ -74,6 +81,38 @@ def test_reordered_edited_and_partial_passages(spark, either_size):
     assert rows_of(kept, "doc_id", "version") == [(n, "mine") for n in (5, 6, 7, 8, 9)]
 
 
+@pytest.mark.parametrize("min_coverage", [0.5, 0.8])
+def test_stock_phrases_count_towards_coverage(spark, min_coverage):
+    items = {n: f"{INSTRUCTIONS} {question(n, n)}" for n in range(20)}
+    items |= {n: f"{INSTRUCTIONS} {SENTENCES[0]} {question(n, n - 18)}" for n in range(20, 36)}
+    texts = {n: f"{question(n, 6)} so {INSTRUCTIONS}" for n in range(5, 36, 3)}
+    texts |= {None: items[19], 1: INSTRUCTIONS, 2: f"{SENTENCES[0]} {INSTRUCTIONS} " * 2}
+    expected = []
+    for doc_id, text in texts.items():
+        for item_id, item in items.items():
+            covered = sum(n for *_, n in tiles_by_hand(text.split(), item.split(), 5))
+            expected.append((doc_id, item_id, covered / len(item.split())))
+    found = decontamination.find_contamination(
+        documents(spark, [*texts.items()] * 2), benchmark(spark, items.items()), 5, min_coverage
+    )
+    assert_rows(found.drop("tiles"), [row for row in expected if row[2] >= min_coverage])
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    joined, shared_seeds = [], decontamination._shared_seeds
+
+    def recorded(*tables):
+        joined.append(shared_seeds(*tables))
+        return joined[0]
+
+    monkeypatch.setattr(decontamination, "_shared_seeds", recorded)
+    items = [(n, f"{INSTRUCTIONS} {question(n, 12)}") for n in range(200)]
+    rows = [(n, f"{prose(10, n)} {INSTRUCTIONS}") for n in range(1, 200)] + items[:1]
+    decontamination.find_contamination(documents(spark, rows), benchmark(spark, items))
+    # The 16 seeds of the one item that a document holds.
+    assert joined[0].count() == 16
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, ITEM)]), benchmark(spark, [(1, ITEM)])
     assert decontamination.find_contamination(documents(spark, []), items).isEmpty()

@@ -121,7 +121,8 @@ def _level(sizes: DataFrame, bits: int, max_bytes: int) -> DataFrame:
 def _in_overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Number the rows of a bucket that are of similar size, and fill shards by those numbers.
 
-    Rows are numbered within the task that read them, so a hot key never meets in one task.
+    Rows are numbered within the task that read them, so a hot key never meets in one task. Their
+    order depends on nothing but their content, so a repeated task fills the same shards.
     """
     fitting = F.floor(max_bytes / F.greatest("n_bytes", F.lit(1)))
     per_shard = F.pow(2, F.floor(F.log2(F.greatest(fitting, F.lit(1))))).cast("long")
@@ -130,7 +131,8 @@ def _in_overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
     group = ["shard", "per_shard"]
     before = F.sum("count").over(Window.partitionBy(*group).orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy(*group, "slice").count().withColumn("before", before)
-    in_slice = F.row_number().over(Window.partitionBy(*group, "slice").orderBy("n_bytes")) - 1
+    content = F.xxhash64(F.to_json("row"))
+    in_slice = F.row_number().over(Window.partitionBy(*group, "slice").orderBy(content)) - 1
     number = F.floor((F.col("before") + in_slice) / F.col("per_shard"))
     return (
         sliced.join(offsets, [*group, "slice"])

@@ -46,6 +46,15 @@ def test_rows_with_one_key_overflow_into_further_shards(spark, tmp_path):
     assert files == {f"shard={shard.shard}": 1 for shard in manifest}
 
 
+def test_overflow_shards_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    def shards(rows: list[tuple]) -> list[tuple]:
+        assigned = sharding.assign_shards(documents(spark, rows).coalesce(1), max_bytes=30)
+        return rows_of(assigned, "text", "shard")
+
+    rows = [(1, f"text {n:02d}") for n in range(30)]
+    assert shards(rows) == shards(rows[::-1])
+
+
 def test_no_rows_give_no_shards(spark, tmp_path):
     assigned = sharding.assign_shards(documents(spark, []))
     assert sharding.write_shards(assigned, str(tmp_path / "shards")).isEmpty()

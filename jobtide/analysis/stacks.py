@@ -27,7 +27,7 @@ def companion_skills(tagged: DataFrame, limit: int = 5) -> DataFrame:
     many times the companion's share of all listings that is.
     """
     skill_sets = checkpointed(weighted_skill_sets(tagged))
-    demand = broadcast_if_small(checkpointed(_demand(skill_sets)))
+    demand = broadcast_if_small(_demand(skill_sets))
     ranking = Window.partitionBy("skill").orderBy(F.desc("shared_count"), "companion")
     confidence = F.col("shared_count") / F.col("demand")
     companion_share = F.col("companion_demand") / skill_sets.agg(F.sum("listings")).scalar()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.runtime import shuffle_partitions
+from jobtide.runtime import checkpointed, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
@@ -30,7 +30,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark `table` for broadcast if it is measured to fit; otherwise joins with it shuffle."""
+    """Mark `table` for broadcast if it is measured to fit; otherwise joins with it shuffle.
+
+    It is computed only once, for the measurement and for all joins with it.
+    """
+    table = checkpointed(table)
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

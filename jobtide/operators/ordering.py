@@ -49,14 +49,21 @@ def numbered(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
             {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
+    # Adaptive execution leaves few rows in one slice, whose serial numbers simply run from 0.
+    shifts = _shifts(ordered) if ordered.rdd.getNumPartitions() > 1 else [1]
+    place = F.col("_serial") + F.get(constant(shifts, "array<bigint>"), SLICE)
+    return ordered.select(place.alias(name), *rows.columns)
+
+
+def _shifts(ordered: DataFrame) -> list[int]:
+    """For each slice, what turns its serial numbers into places among all rows."""
     slices = sorted(ordered.groupBy(SLICE).agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (slices[-1][SLICE] + 1 if slices else 0)
     next_place = 1
     for slice_no, first_serial, size in slices:
         shifts[slice_no] = next_place - first_serial
         next_place += size
-    place = F.col("_serial") + F.get(constant(shifts, "array<bigint>"), SLICE)
-    return ordered.select(place.alias(name), *rows.columns)
+    return shifts
 
 
 def exact_quantiles(

@@ -46,6 +46,27 @@ def test_the_broadcast_check_measures_text_and_not_only_rows(spark, monkeypatch)
     assert not joins.fits_broadcast(frame(spark, "ids array<string>", [(["x" * 1_000],)]))
 
 
+def test_a_measured_table_is_computed_once_for_all_its_joins(spark, either_size):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    rows, keys = spark.range(9), spark.range(4).select(counted("id").alias("id"))
+    keys = joins.broadcast_if_small(keys)
+    assert [rows.join(keys, "id", how).count() for how in ("left_semi", "left_anti")] == [4, 5]
+    assert computed.value == 4
+
+
+@pytest.mark.parametrize("size", [0, 1, 50])
+def test_numbering_few_rows(spark, size):
+    numbered = ordering.numbered(spark.range(size), [F.desc("id")])
+    assert numbered.dtypes == [("row_no", "bigint"), ("id", "bigint")]
+    assert numbered.collect() == [(place, size - place) for place in range(1, size + 1)]
+
+
 def test_numbering_runs_on_through_all_partitions(spark, as_if_large):
     numbered = ordering.numbered(spark.range(1_000), [F.desc("id")])
     assert largest_share(numbered) < 0.25

@@ -7,6 +7,9 @@ over random subsets of the lexicon (Kolcz, Chowdhury and Alspector, 2004).
 
 The subsets here are disjoint and shrink geometrically. An edit spoils only the subsets of its own
 terms, and a text of any length has subsets that hold just a few of its terms.
+
+A large group of near copies pushes its own terms out of the band. So a text with too few terms in
+the lexicon is also signed by its other terms, as a secondary lexicon.
 """
 
 from collections.abc import Sequence
@@ -15,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup
-from jobtide.runtime import spread, written_out
+from jobtide.runtime import Scratch, spread
 
 SUBSETS = 64
 
 # Subsets halve in size after this many.
 _SUBSETS_PER_HALVING = 7
+# A text with less than this share of its terms in the lexicon needs its other terms too.
+_MIN_LEXICON_SHARE = 1 / 3
 _NOT_A_TERM = r"[^\p{L}\p{M}\p{N}]+"
 # A term's code is the number of its subset above so many bits of its hash.
 _TERM_BITS = 24
@@ -32,33 +37,40 @@ def build_lexicon(
 ) -> DataFrame:
     """Each `term` with `min_idf` <= `idf` <= `max_idf`, and its `code`, from all texts.
 
-    Terms are lower-cased runs of letters and digits, and `idf` is ln(rows / rows with the term).
-    Null texts and repeated rows count as rows. The band bounds the lexicon at any corpus size: it
-    has at most exp(`max_idf`) times as many terms as the average document.
+    Terms are lower-cased runs of letters and digits, and `idf` is ln(texts / texts with the term).
+    Equal texts, told by a 64-bit hash, count once, and a null text is the empty text. The band
+    bounds the lexicon at any corpus size: it has at most exp(`max_idf`) times as many terms as the
+    average text.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    draw = (F.pmod(F.xxhash64("term", F.lit(seed)), F.lit(1 << 32)) + 1) / (1 << 32)
-    subset = F.floor(-F.log2(draw) * _SUBSETS_PER_HALVING) % SUBSETS
-    code = F.shiftleft(subset, _TERM_BITS) + F.pmod(F.xxhash64("term"), F.lit(1 << _TERM_BITS))
-    return written_out(
-        spread(docs.select("text"))
-        .select(F.explode(_terms("text")).alias("term"))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+    scratch = Scratch()
+    copies = scratch.write(docs.groupBy(text_hash).agg(F.count("*").alias("copies")))
+    idf = F.log(F.lit(copies.count()) / F.col("texts"))
+    # The copies of a text share one count, so no text is shuffled to drop them.
+    share = 1 / F.coalesce("copies", F.lit(1))
+    rows = spread(docs.select("doc_id", "text")).select("*", text_hash)
+    lexicon = (
+        lookup(rows, copies.where(F.col("copies") > 1), ["text_hash"], ["doc_id"], "left")
+        .select(F.explode(_terms("text")).alias("term"), share.alias("share"))
         .where(F.col("term") != "")
         .groupBy("term")
-        .count()
-        .select("term", idf.alias("idf"), code.cast("int").alias("code"))
+        .agg(F.rint(F.sum("share")).alias("texts"))
+        .select("term", idf.alias("idf"), _code(seed).alias("code"))
         .where(F.col("idf").between(min_idf, max_idf))
     )
+    return scratch.write(lexicon, replacing=[copies])
 
 
 def fingerprint_documents(
-    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)
+    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), seed: int = 0
 ) -> DataFrame:
     """The `keys` of each document, and the `fingerprint` of its whole `text`.
 
     A fingerprint is the signature over the whole lexicon and then one for each subset, joined by
-    colons; that of a subset with none of the text's terms is empty. A text with no lexicon term at
-    all is signed by its own hash, so it resembles only its copies. A null text is the empty text.
+    colons; that of a subset with none of the text's terms is empty. If less than a third of a
+    text's terms are in the lexicon, the others are dealt into the same subsets by `seed` and sign
+    those that would be empty. The rest keep their signatures, so near copies on either side of that
+    share still match. A text without any term is signed by its own hash; null is the empty text.
     Null keys are keys like any other, and rows equal in keys and text give one row.
     """
     text = F.coalesce("text", F.lit(""))
@@ -68,10 +80,16 @@ def fingerprint_documents(
         .toDF(*carried, "text_hash", "text")
         .select(*carried, "text_hash", F.explode_outer(_terms("text")).alias("term"))
     )
+    other_code = F.when(F.isnull("code") & (F.col("term") != ""), _code(seed))
     gathered = (
         lookup(terms, lexicon.select("term", "code"), ["term"], carried, "left")
         .groupBy(*carried, "text_hash")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .agg(
+            F.collect_list("code").alias("primary"),
+            F.collect_list(other_code).alias("secondary"),
+            F.zeroifnull(F.bit_or(_subset_bit(F.col("code")))).alias("used"),
+        )
+        .withColumn("codes", _signing_codes())
     )
     signed = gathered.withColumn("ends", _subset_ends(F.col("codes")))
     return signed.select(*carried, _signatures()).toDF(*keys, "fingerprint")
@@ -94,6 +112,27 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.split(F.lower(text), _NOT_A_TERM))
 
 
+def _code(seed: int) -> Column:
+    draw = (F.pmod(F.xxhash64("term", F.lit(seed)), F.lit(1 << 32)) + 1) / (1 << 32)
+    subset = F.floor(-F.log2(draw) * _SUBSETS_PER_HALVING) % SUBSETS
+    code = F.shiftleft(subset, _TERM_BITS) + F.pmod(F.xxhash64("term"), F.lit(1 << _TERM_BITS))
+    return code.cast("int")
+
+
+def _subset_bit(code: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, _TERM_BITS))
+
+
+def _signing_codes() -> Column:
+    """The sorted `primary` codes; if they are too few, with the `secondary` of unused subsets."""
+    primary, secondary = F.col("primary"), F.col("secondary")
+    too_few = F.size(primary) < (F.size(primary) + F.size(secondary)) * _MIN_LEXICON_SHARE
+    spare = F.filter(secondary, lambda code: F.col("used").bitwiseAND(_subset_bit(code)) == 0)
+    codes = F.when(too_few, F.concat(primary, spare)).otherwise(primary)
+    # A repeated row brings each of its codes again.
+    return F.sort_array(F.array_distinct(codes))
+
+
 def _subset_ends(codes: Column) -> Column:
     """For each subset, and one more, how many of the sorted codes precede it; by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(30))])

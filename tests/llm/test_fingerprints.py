@@ -2,9 +2,11 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from jobtide.llm import fingerprints
 from tests.compare import assert_rows, explained
-from tests.llm.corpus import documents, frame, prose
+from tests.llm.corpus import documents, frame, prose, words
 
 TEXTS = {n: f"The {prose(120, n)} slip{n}" for n in range(60)}
 BAND = {"min_idf": 1.0, "max_idf": math.log(30)}
@@ -48,6 +50,37 @@ def test_likeness_is_the_share_of_lexicon_subsets_with_equal_terms(spark, either
     assert_rows(pairs.select("n", fingerprints.likeness("a", "b")), enumerate(expected))
 
 
+def test_copies_do_not_change_the_lexicon(spark, either_size):
+    copies = [(100 + n, TEXTS[0]) for n in range(30)] + [(1, TEXTS[1]), (None, TEXTS[1])]
+    plain, with_copies = (
+        fingerprints.build_lexicon(documents(spark, [*TEXTS.items(), *more]), **BAND)
+        for more in ([], copies)
+    )
+    assert_rows(with_copies, plain.collect())
+
+
+@pytest.mark.parametrize("ending", ["", " copy{n}"], ids=["exact", "near"])
+def test_a_text_copied_into_a_third_of_the_rows_still_resembles_its_edits(spark, ending):
+    original = words(200, 99)
+    hot = " ".join(original)
+    copies = [(100 + n, hot + ending.format(n=n)) for n in range(30)]
+    lexicon = fingerprints.build_lexicon(documents(spark, [*TEXTS.items(), *copies]))
+    # The edits are made up for the test.
+    variants = [
+        hot,
+        hot.replace(" ", ", ", 1),
+        " ".join(["slip1", *original[1:]]),
+        " ".join([*original[:150], *words(50, 1)]),
+        TEXTS[2],
+    ]
+    signed = fingerprints.fingerprint_documents(documents(spark, enumerate(variants)), lexicon)
+    prints = dict(signed.collect())
+    pairs = frame(spark, [(n, prints[0], prints[n]) for n in prints], "n long, a string, b string")
+    found = dict(pairs.select("n", fingerprints.likeness("a", "b")).collect())
+    comma, word, quarter, unrelated = (found[n] for n in range(1, 5))
+    assert comma == 1 and word > 0.8 and quarter > 0.15 and unrelated < 0.05
+
+
 def test_texts_without_lexicon_terms_resemble_only_their_copies(spark):
     rows = [(1, None), (2, ""), (3, "!?"), (4, "one"), (4, "one"), (None, "one"), (5, "two")]
     nothing = documents(spark, [])

@@ -11,7 +11,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.arrays import equal_pairs, owners_of, ranges
@@ -24,11 +24,19 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 _LONGEST_GRAM = 4
+_TEXT_SIZE = 300
 # A key holds the number of a text within its chunk above the hash of an n-gram.
 _GRAM_BITS = 48
 # N-grams are made for so many characters at a time, however long a text is.
 _PIECE_LENGTH = 1 << 19
 
+# Texts are in one length class if their numbers of characters have equally many bits.
+_LENGTH_CLASSES = 32
+# Fewer labelled texts than this say too little about a class.
+_FEWEST_TEXTS = 20
+# The quantiles that count as a low score for a text's own language, and a high one for another.
+_OWN_LOW, _OTHER_HIGH = 0.001, 0.99
+
 # Sorted, distinct keys, and how often each occurs.
 _Counts = tuple[np.ndarray, np.ndarray]
 
@@ -47,6 +55,14 @@ class LanguageProfiles:
         """The nearest language of each text, by its `text_size` most frequent n-grams."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
+        scores, has_letters = self.scores(texts, text_size)
+        return [
+            (self.languages[best], score) if judged else (UNDETERMINED, 0.0)
+            for best, score, judged in zip(scores.argmax(1), scores.max(1), has_letters)
+        ]
+
+    def scores(self, texts: Sequence[str], text_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each text for each language, and whether the text has letters."""
         owners, grams, ranks = _text_profiles(texts, min(text_size, self.size))
         ours, theirs = equal_pairs(grams, self.grams)
         # An n-gram that a profile lacks is `size` out of place; one that it has saves part of that.
@@ -56,10 +72,7 @@ class LanguageProfiles:
             len(texts) * len(self.languages),
         ).reshape(len(texts), -1)
         worst = np.bincount(owners, minlength=len(texts)) * self.size
-        return [
-            (self.languages[best], most / limit) if limit else (UNDETERMINED, 0.0)
-            for best, most, limit in zip(saved.argmax(1), saved.max(1), worst)
-        ]
+        return saved / np.maximum(worst, 1)[:, None], worst > 0
 
 
 def learn_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
@@ -89,8 +102,42 @@ def learn_profiles(labelled: DataFrame, size: int = 1_000) -> LanguageProfiles:
     )
 
 
+def learn_thresholds(labelled: DataFrame, profiles: LanguageProfiles) -> np.ndarray:
+    """For each language and length class, the score that a text needs to count as that language.
+
+    It lies half way between a low score of the labelled texts for their own `lang` and a high one
+    for the best other language, which is what they would get had theirs not been learned. It is
+    never above that low score. Copies count once, and texts nearer to another language not at all.
+    A class with few texts takes the threshold of the next shorter one, or 0. With fewer than two
+    languages there is nothing to compare, and all thresholds are 0.
+    """
+    thresholds = np.zeros((len(profiles.languages), _LENGTH_CLASSES))
+    if len(profiles.languages) < 2:
+        return thresholds
+
+    def quantile(score: str, share: float) -> Column:
+        # In whole hundredths, a group has at most 101 values to keep count of.
+        hundredths = f"floor({score} * 100)"
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {hundredths})") / 100
+
+    shared = labelled.sparkSession.sparkContext.broadcast(profiles)
+    rows = labelled.select("lang", "text").where(F.col("lang").isin(profiles.languages))
+    schema = "language long, length long, own double, other double"
+    classes = (
+        map_batches(rows, lambda batches: _own_and_other(batches, shared.value), schema)
+        .where(F.col("own") > F.col("other"))
+        .distinct()
+        .groupBy("language", "length")
+        .agg(F.count("*"), quantile("own", _OWN_LOW), quantile("other", _OTHER_HIGH))
+    )
+    for language, length, texts, own, other in sorted(classes.collect()):
+        if texts >= _FEWEST_TEXTS:
+            thresholds[language, length:] = min(own, (own + other) / 2)
+    return thresholds
+
+
 def language_of(
-    spark: SparkSession, profiles: LanguageProfiles, text_size: int = 300
+    spark: SparkSession, profiles: LanguageProfiles, text_size: int = _TEXT_SIZE
 ) -> TextFunction:
     """A Column function from a text to a struct of `lang_pred` and `score`.
 
@@ -111,17 +158,52 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    min_score: float = 0.3,
+    thresholds: np.ndarray | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, whose text scores at least `min_score` for some language.
+    """The rows, with all their columns, whose text reaches the threshold of its nearest language.
 
-    Random letters and unrelated languages mostly score below the default, and texts without letters
-    always go. If no language was learned, nothing else can be judged, and all other rows stay.
+    Unless given, the `thresholds` are learned from the rows' own `lang`; see `learn_thresholds`.
+    None is below `min_score`, which by itself stops only random letters and other scripts. Texts
+    without letters always go. If no language was learned, all other rows stay.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_of(docs.sparkSession, profiles)("text")
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    if thresholds is None:
+        thresholds = learn_thresholds(docs, profiles)
+    shared = docs.sparkSession.sparkContext.broadcast((profiles, thresholds.clip(min_score)))
+
+    def are_known(texts: Sequence[str]) -> np.ndarray:
+        learned, needed = shared.value
+        scores, has_letters = learned.scores(texts, _TEXT_SIZE)
+        return has_letters & (scores.max(1) >= needed[scores.argmax(1), _length_classes(texts)])
+
+    return docs.where(text_function(are_known, "boolean")("text"))
+
+
+def _length_classes(texts: Sequence[str]) -> list[int]:
+    return [len(text).bit_length() for text in texts]
+
+
+def _own_and_other(
+    batches: Iterator[pa.RecordBatch], profiles: LanguageProfiles
+) -> Iterator[pa.RecordBatch]:
+    languages = pa.array(profiles.languages)
+    for batch in batches:
+        labels = pc.index_in(batch["lang"], languages).to_numpy().astype(np.int64)
+        for rows, texts in chunks(batch["text"]):
+            scores, _ = profiles.scores(texts, _TEXT_SIZE)
+            is_own = labels[rows, None] == np.arange(len(profiles.languages))
+            yield pa.record_batch(
+                {
+                    "language": labels[rows],
+                    "length": _length_classes(texts),
+                    "own": scores[is_own],
+                    "other": np.where(is_own, 0, scores).max(1),
+                }
+            )
 
 
 def _gram_counts(texts: Sequence[str]) -> _Counts:

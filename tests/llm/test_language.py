@@ -89,6 +89,16 @@ def test_the_filter_drops_what_fits_no_profile(spark, profiles):
     assert kept.collect() == docs.where("doc_id = 4").collect()
 
 
+@pytest.mark.parametrize("unlearned", ["en", "es"])
+def test_the_filter_drops_an_unlearned_language_in_latin_letters(spark, sample_data, unlearned):
+    docs = queries.table(spark, sample_data, "documents").selectExpr(
+        "text", f"nullif(lang, '{unlearned}') AS lang", f"lang = '{unlearned}' AS is_foreign"
+    )
+    kept = language.keep_known_languages(docs, language.learn_profiles(docs))
+    before, after = (dict(rows.groupBy("is_foreign").count().collect()) for rows in (docs, kept))
+    assert after.get(True, 0) <= 0.1 * before[True] and after[False] == before[False]
+
+
 def test_an_empty_table_teaches_nothing(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "kalo"), (2, "?")])
     profiles = language.learn_profiles(nothing)

@@ -20,10 +20,23 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -41,6 +54,16 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version."""
@@ -73,15 +96,21 @@ def _mention(license_id: str, text: str) -> Template:
 
 
 TEMPLATES = (
-    Template("MIT", "text", _MIT),
+    Template("MIT", "text", f"{_MIT} {_MIT_DISCLAIMER}"),
+    Template("MIT", "excerpt", _MIT),
     _mention("MIT", "the MIT License"),
-    Template("ISC", "text", _ISC),
+    Template("ISC", "text", f"{_ISC} {_ISC_DISCLAIMER}", "granted appear"),
+    Template("ISC", "excerpt", _ISC),
     _mention("ISC", "the ISC License"),
     Template("Apache-2.0", "notice", _APACHE, "Apache"),
     _mention("Apache-2.0", "Apache License, Version 2.0"),
     _mention("Apache-2.0", "Apache License 2.0"),
-    Template("BSD-2-Clause", "text", _BSD),
-    Template("BSD-3-Clause", "text", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse promote"),
+    Template("BSD-2-Clause", "text", f"{_BSD} {_BSD_DISCLAIMER}", "retain reproduce"),
+    Template("BSD-2-Clause", "excerpt", _BSD),
+    Template(
+        "BSD-3-Clause", "text", f"{_BSD} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse promote"
+    ),
+    Template("BSD-3-Clause", "excerpt", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse promote"),
     _mention("BSD-2-Clause", "BSD 2-Clause"),
     _mention("BSD-3-Clause", "BSD 3-Clause"),
     Template("MPL-2.0", "notice", _MOZILLA, "Mozilla 2"),

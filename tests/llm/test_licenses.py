@@ -47,6 +47,26 @@ def test_an_edited_text_in_a_comment_is_covered_in_part():
     assert INDEX.matches([MIT[:200], "GNU General Public License, version 1"]) == [[], []]
 
 
+@pytest.mark.parametrize(
+    ("name", "last_words"),
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+    ],
+)
+def test_a_whole_licence_includes_its_disclaimer(name, last_words):
+    [whole] = [" ".join(t.text.split()).rstrip(".") for t in TEMPLATES if t[:2] == (name, "text")]
+    assert whole.endswith(last_words)
+    opening = whole[: whole.rindex(".", 0, whole.index("SOFTWARE IS PROVIDED"))]
+    assert INDEX.matches([whole, opening, whole[len(opening) :]]) == [
+        [(name, "text", 1.0, 0, len(whole))],
+        [(name, "excerpt", 1.0, 0, len(opening))],
+        [],
+    ]
+
+
 def test_odd_rows_and_repeated_notices(spark):
     far_in = prose(50_000, 1) + " 😀 "
     rows = [(1, None), (2, ""), (3, "All rights reserved. " * 50), *[(None, far_in + MIT)] * 2]

@@ -1,26 +1,18 @@
 """Connected components and PageRank over a table of undirected edges.
 
-Both iterate, and each pass costs several Spark jobs however few the edges are. So a graph that is
-counted to have at most `MAX_TASK_EDGES` is finished by one task; a larger one stays distributed.
+Both iterate in passes of joins and aggregates, so no task holds the whole graph at any size.
 """
 
 import math
-from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from jobtide.operators.joins import salted_join
 from jobtide.runtime import Scratch, checkpointed
-from jobtide.schemas import DOUBLE, struct
 
-MAX_TASK_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, max_task_edges: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`, `b`, with as `component` one node that stands for its group.
 
     Each pass merges every node into the neighbour, or itself, that comes first in a new
@@ -29,7 +21,7 @@ def connected_components(edges: DataFrame, max_task_edges: int | None = None) ->
     """
     edges = checkpointed(edges.select("a", "b"))
     scratch, merges, spent = Scratch(), [], []
-    while edges.count() > _task_limit(max_task_edges):
+    while not edges.isEmpty():
         either_end = F.explode(F.array("a", "b"))
         around = edges.withColumn("node", either_end).withColumn("near", either_end)
         first = F.min_by("near", F.xxhash64("near", F.lit(len(merges))))
@@ -39,7 +31,11 @@ def connected_components(edges: DataFrame, max_task_edges: int | None = None) ->
         edges = scratch.write(_contracted(half, merged), replacing=[half])
         spent = [edges]
 
-    components = _components_in_one_task(edges)
+    if not merges:
+        return edges.toDF("node", "component")
+    scratch.free(edges)
+    last = merges.pop()
+    components, spent = last.toDF("node", "component"), [last]
     for merged in reversed(merges):
         of_merged = components.withColumnRenamed("node", "into")
         found = salted_join(merged, of_merged, ["into"], ["node"], "left")
@@ -49,12 +45,7 @@ def connected_components(edges: DataFrame, max_task_edges: int | None = None) ->
     return components
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_task_edges: int | None = None,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """The `score` of each `node` of the edges `a`, `b`, `weight`. Scores sum to 1.
 
     Passes go on until the scores move by less than `tolerance` in all.
@@ -63,8 +54,8 @@ def pagerank(
     links = checkpointed(edges.select(ends, "weight"))
     # Every pass shrinks the error by at least the damping factor, so this many always suffice.
     passes = math.ceil(math.log(tolerance / 2, damping))
-    if links.count() <= 2 * _task_limit(max_task_edges):
-        return _pagerank_in_one_task(links, damping, passes)
+    if links.isEmpty():
+        return links.select("node", F.lit(0.0).alias("score"))
 
     nodes = checkpointed(links.groupBy("node").agg(F.sum("weight").alias("strength")))
     even_share = 1 / nodes.count()
@@ -85,10 +76,6 @@ def pagerank(
     return scores.select("node", "score")
 
 
-def _task_limit(max_task_edges: int | None) -> int:
-    return MAX_TASK_EDGES if max_task_edges is None else max_task_edges
-
-
 def _contracted(half: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges left between different nodes, once their second end is merged too."""
     return (
@@ -97,47 +84,3 @@ def _contracted(half: DataFrame, merged: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        parent = {node: node for node in (*graph.a, *graph.b)}
-
-        def root(node):
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        # The lowest node is always the root, so a repeated task gives the same labels.
-        for a, b in zip(graph.a, graph.b):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-        return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    node_type = edges.schema["a"].dataType
-    return _in_one_task(edges, solve, struct(node=node_type, component=node_type))
-
-
-def _pagerank_in_one_task(links: DataFrame, damping: float, passes: int) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        source, nodes = pd.factorize(graph.node)
-        target = nodes.get_indexer(graph.target)
-        share = graph.weight.to_numpy() / np.bincount(source, graph.weight)[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(passes):
-            received = np.bincount(target, score[source] * share)
-            score = (1 - damping) / len(nodes) + damping * received
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    return _in_one_task(links, solve, struct(node=links.schema["node"].dataType, score=DOUBLE))
-
-
-def _in_one_task(
-    rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType
-) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if frames := list(batches):
-            yield solve(pd.concat(frames))
-
-    return checkpointed(rows.coalesce(1).mapInPandas(run, schema))

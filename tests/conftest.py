@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from jobtide.operators import graph, joins, matching
+from jobtide.operators import joins, matching
 from jobtide.runtime import build_session
 from jobtide.sources import tables
 from jobtide.sources.tables import Table
@@ -67,11 +67,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small data take the paths of large data: salts, buckets, passes, no broadcasts."""
+    """Make small data take the paths of large data: salts, buckets, no broadcasts."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 0)
-    monkeypatch.setattr(graph, "MAX_TASK_EDGES", 3)
     monkeypatch.setattr(tables, "bucket_count", lambda rows: 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.analysis import dictionary, employers, pay, reposts, salary_text, similarity, stacks
-from jobtide.operators import graph
 from jobtide.queries import dataset, demand, market, marts
 from jobtide.queries import stacks as stack_queries
 from jobtide.schemas import CURRENCY_SIGNS, DICTIONARY, EXCHANGE_RATES, LISTINGS, PAY_OFFERS
@@ -92,11 +91,6 @@ def test_borderline_matches_are_found_among_many_dense_sets(spark, pairs, sizes)
     assert similarity.similar_listings(listings).count() >= 0.999 * len(rows)
 
 
-def test_skill_centrality_in_distributed_passes(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_TASK_EDGES", 0)
-    test_skill_centrality(spark, odd_data)
-
-
 def test_skill_centrality(spark, data_dir):
     pairs = run_sql(data_dir, marts.SKILL_COOCCURRENCE_SQL).fetchall()
     skills = sorted({skill for pair in pairs for skill in pair[:2]})

@@ -88,31 +88,36 @@ def test_quantiles_are_exact_when_one_group_spans_the_partitions(spark, as_if_la
     )
 
 
-@pytest.mark.parametrize("max_task_edges", [graph.MAX_TASK_EDGES, 5])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, max_task_edges):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(199)] + [(500, n) for n in range(501, 600)] + [(900, 900)]
-    labelled = graph.connected_components(frame(spark, "a int, b int", edges), max_task_edges)
+    labelled = graph.connected_components(frame(spark, "a int, b int", edges))
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(members, "nodes") == [([*range(200)],), ([*range(500, 600)],), ([900],)]
 
 
-@pytest.mark.parametrize("max_task_edges", [graph.MAX_TASK_EDGES, 0])
-def test_pagerank_solves_its_equations(spark, max_task_edges):
+def test_pagerank_solves_its_equations(spark):
     edges = [(a, b, 1 + (a * b) % 3) for a in range(12) for b in range(a)]
     weights = np.zeros((12, 12))
     for a, b, weight in edges:
         weights[a, b] = weights[b, a] = weight
     exact = np.linalg.solve(np.eye(12) - 0.85 * weights / weights.sum(0), np.full(12, 0.15 / 12))
-    scores = graph.pagerank(
-        frame(spark, "a int, b int, weight long", edges), max_task_edges=max_task_edges
-    )
+    scores = graph.pagerank(frame(spark, "a int, b int, weight long", edges))
     assert_rows(scores, enumerate(exact))
 
 
+@pytest.mark.parametrize("size", [0, 3])
+def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch, size):
+    ring = frame(spark, "a int, b int, weight long", [(n, (n + 1) % size, 1) for n in range(size)])
+    monkeypatch.setattr(type(ring), "coalesce", lambda *_: pytest.fail("the graph was gathered"))
+    components = dict(graph.connected_components(ring).collect())
+    assert sorted(components) == [*range(size)] and len(set(components.values())) == min(size, 1)
+    assert_rows(graph.pagerank(ring), [(n, 1 / size) for n in range(size)])
+
+
 def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
     chain = frame(spark, "a int, b int, weight long", [(n, n + 1, 1) for n in range(30)])
-    assert estimated_bytes(graph.pagerank(chain, tolerance=0.01, max_task_edges=0)) < 10**6
-    assert estimated_bytes(graph.connected_components(chain, max_task_edges=0)) < 10**6
+    assert estimated_bytes(graph.pagerank(chain, tolerance=0.01)) < 10**6
+    assert estimated_bytes(graph.connected_components(chain)) < 10**6
 
 
 def test_finished_passes_do_not_pile_up(spark):
@@ -121,8 +126,8 @@ def test_finished_passes_do_not_pile_up(spark):
 
     before = pass_folders()
     chain = frame(spark, "a int, b int, weight long", [(n, n + 1, 1) for n in range(12)])
-    scores = graph.pagerank(chain, tolerance=0.05, max_task_edges=0)
-    components = graph.connected_components(chain, max_task_edges=0)
+    scores = graph.pagerank(chain, tolerance=0.05)
+    components = graph.connected_components(chain)
     assert before <= pass_folders() and len(pass_folders() - before) == 2
     assert scores.count() == components.count() == 13
 

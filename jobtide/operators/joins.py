@@ -16,17 +16,25 @@ _MOST_HOT_KEYS = 10_000
 
 # So many keys are written into a filter that reaches the scan. More are joined.
 MAX_PUSHED_KEYS = 20_000
+# Keys that take more room than this are joined too. Spark spells a filter out at every scan, in
+# every revision of every plan that builds on it, and keeps those texts after the query has ended.
+MAX_PUSHED_BYTES = 8 * 1024
 # A Bloom filter has at most this many rows of two numbers, which is 64 MB.
 _BLOOM_WORDS = 1 << 22
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and say whether every executor can be sent a copy."""
+    return table.agg(_total_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """An aggregate: about how much room the rows of `table` take."""
     row_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns))
     for name, kind in table.dtypes:
         if kind.startswith(("string", "binary", "array", "struct")):
             row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.zeroifnull(F.sum(row_bytes))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -107,14 +115,15 @@ def might_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def key_filter(keys: DataFrame) -> Column | None:
-    """That each column of `keys` has one of its values there; None if the keys are too many.
+    """That each column of `keys` has one of its values there; None if they are too many or long.
 
     Unlike a join this reaches the scan, which skips the buckets and row groups that lack the keys.
     """
-    totals = keys.limit(MAX_PUSHED_KEYS + 1).agg(F.count("*"), *map(F.collect_set, keys.columns))
+    fit = (F.count("*") <= MAX_PUSHED_KEYS) & (_total_bytes(keys) <= MAX_PUSHED_BYTES)
+    values = (F.when(fit, F.collect_set(name)) for name in keys.columns)
     # The values stay in the JVM; from Python each literal would take calls of its own.
-    found = totals._jdf.first()
-    if found.getLong(0) > MAX_PUSHED_KEYS:
+    found = keys.limit(MAX_PUSHED_KEYS + 1).agg(fit, *values)._jdf.first()
+    if not found.getBoolean(0):
         return None
     condition = F.lit(True)
     for place, name in enumerate(keys.columns, 1):

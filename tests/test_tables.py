@@ -158,6 +158,18 @@ def test_small_changes_are_folded_and_never_rewrite_the_base(spark, tmp_path, ro
     assert rows_of(found) == [("new3", 33)]
 
 
+@pytest.mark.parametrize(("count", "length"), [(5_000, 50), (20, 10_000)])
+def test_the_plan_of_a_lookup_does_not_grow_with_its_keys(spark, tmp_path, count, length):
+    stored = spark.range(2 * count).selectExpr(f"lpad(id, {length}, 'k') key", "int(id) value")
+    table = KeyedTable(spark, str(tmp_path / "table"), stored.schema, ["key"])
+    table.create(stored)
+    table.upsert(stored.where("value % 10 = 0"))
+
+    found = table.read(matching=stored.where("value % 2 = 0"))
+    assert len(explained(found)) < 50_000
+    assert sorted(row.value for row in found.collect()) == list(range(0, 2 * count, 2))
+
+
 def test_a_log_folds_its_appends_and_keeps_every_row(spark, tmp_path, rows):
     log = Log(spark, str(tmp_path / "log"), SCHEMA)
     log.fold_after = 3

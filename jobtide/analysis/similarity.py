@@ -3,7 +3,8 @@
 Two skill sets match if they share at least half of their union. Only one match is wanted, so no
 pairs are listed. A set that several companies have matches itself. All sets, of any size, are put
 into one min-hash bucket for each of `BANDS` bands. Buckets are cut into small slices, and pass by
-pass the sets that still lack a match are compared with ever more slices, until none is left.
+pass the sets that still lack a match are compared with ever more slices, until none is left. A
+bucket of only a few slices is gathered once and searched whole, so its sets do not move again.
 
 So a match is missed only if it shares no bucket. Whatever the number of listings, that happens to
 fewer than 3 in 10,000 pairs at the threshold, and far fewer above. Every match is verified.
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.analysis.employers import with_employer
-from jobtide.operators.joins import salted_join
+from jobtide.operators.joins import lookup, salted_join
 from jobtide.operators.matching import skill_set
 from jobtide.runtime import Scratch, checkpointed, shuffle_partitions
 
@@ -23,6 +24,12 @@ _MIN_SIMILARITY = 0.5
 _SETS_PER_SLICE = 8
 # Each pass takes this many times as many slices as all before it.
 _WIDENING = 16
+# A small bucket must not have more slices than the first two passes take.
+_SETS_PER_SMALL_BUCKET = 64
+# A pass over more slices of one bucket than this is shared among tasks.
+_SLICES_PER_SHARE = 512
+# About so many members of buckets are gathered by one task, which keeps it from spilling.
+_MEMBERS_PER_TASK = 1_000_000
 
 
 def similar_listings(tagged: DataFrame, min_skills: int = 5) -> DataFrame:
@@ -74,65 +81,121 @@ def _distinct_sets(listings: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Each set's `slice`, and the `last_slice`, in each `bucket` that has another owner too."""
+def _with_buckets(sets: DataFrame, tasks: int) -> DataFrame:
+    """Each set with its `buckets`, one for each band."""
 
-    def least_hash(number: int) -> Column:
-        seed = F.col("seed") + number
+    def least_hash(seed: Column) -> Column:
         return F.array_min(F.transform("hashes", lambda skill: F.xxhash64(seed, skill)))
 
+    def bucket(seed: Column) -> Column:
+        return F.xxhash64(*(least_hash(seed + number) for number in range(_HASHES_PER_BAND)))
+
     seeds = F.lit(list(range(0, BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)))
-    bucket = F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
-    members = checkpointed(
-        sets.repartition(shuffle_partitions(sets.sparkSession), "set_no")
-        .withColumn("seed", F.explode(seeds))
-        .select(bucket.alias("bucket"), "set_no", "owner")
+    contents = sets.select("set_no", "owner", "hashes").repartition(tasks, "set_no")
+    return contents.withColumn("buckets", F.transform(seeds, bucket))
+
+
+def _slice_count() -> Column:
+    return F.ceil(F.col("sets") / _SETS_PER_SLICE)
+
+
+def _slice_of(set_no: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", set_no), _slice_count())
+
+
+def _is_match() -> Column:
+    overlap = F.array_size(F.array_intersect("hashes", "its_hashes"))
+    size, its_size = F.array_size("hashes"), F.array_size("its_hashes")
+    return (
+        (F.col("owner") != F.col("its_owner"))
+        & (F.least(size, its_size) >= F.greatest(size, its_size) * _MIN_SIMILARITY)
+        & (overlap * (1 + _MIN_SIMILARITY) >= (size + its_size) * _MIN_SIMILARITY)
     )
+
+
+def _search_small_buckets(members: DataFrame, tasks: int) -> DataFrame:
+    """The least `partner` of each set in the first slices, or else in any, and its `pass_no`."""
     buckets = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("sets"), (F.min("owner") != F.max("owner")).alias("is_mixed"))
-        .where("is_mixed")
+        members.repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("set_no", "owner", "hashes")).alias("members"))
+        .withColumn("sets", F.array_size("members"))
+        .where(F.col("sets") > 1)
+    )
+    in_first_slice = F.when(_slice_of("partner") == 0, F.col("partner"))
+    return (
+        buckets.select("*", F.inline("members"))
+        .select("*", F.inline("members").alias("partner", "its_owner", "its_hashes"))
+        .where(_is_match())
+        .groupBy("set_no")
+        .agg(
+            F.coalesce(F.min(in_first_slice), F.min("partner")).alias("partner"),
+            F.isnull(F.min(in_first_slice)).cast("int").alias("pass_no"),
+        )
     )
-    slices = F.ceil(F.col("sets") / _SETS_PER_SLICE)
-    return salted_join(members, buckets, ["bucket"], ["set_no"]).select(
+
+
+def _search_slices(asking: DataFrame, members: DataFrame, first: int, last: int) -> DataFrame:
+    """Every `partner` that the `asking` sets have in the slices `first` to `last` of their buckets.
+
+    A set is sent to each share of those slices, not to each slice, and a bucket has no more shares
+    than there are reducers. So the rows that move do not grow with the square of a bucket.
+    """
+    most_shares = shuffle_partitions(asking.sparkSession)
+
+    def share(slice_no: Column) -> Column:
+        return F.floor((slice_no - first) / _SLICES_PER_SHARE)
+
+    in_reach = members.where(F.col("slice").between(first, last))
+    asked = asking.select("bucket").distinct()
+    offered = lookup(in_reach, asked, ["bucket"], ["set_no"], "left_semi").select(
         "bucket",
-        "set_no",
-        F.pmod(F.xxhash64("bucket", "set_no"), slices).alias("slice"),
-        (slices - 1).alias("last_slice"),
+        (share(F.col("slice")) % most_shares).alias("share"),
+        F.col("set_no").alias("partner"),
+        F.col("owner").alias("its_owner"),
+        F.col("hashes").alias("its_hashes"),
     )
+    last_share = F.least(share(F.least(F.lit(last), "last_slice")), F.lit(most_shares - 1))
+    sent = asking.withColumn("share", F.explode(F.sequence(F.lit(0), last_share)))
+    pairs = salted_join(sent, offered, ["bucket", "share"], ["set_no"])
+    return pairs.where(_is_match()).select("set_no", "partner")
 
 
 def _partners(sets: DataFrame) -> DataFrame:
     """A `partner` for each `set_no` that matches a set of another owner in one of its buckets."""
     scratch = Scratch()
-    members = scratch.write(_bucket_members(sets))
-    contents = scratch.write(sets.select("set_no", "owner", "hashes"))
+    tasks = max(shuffle_partitions(sets.sparkSession), sets.count() * BANDS // _MEMBERS_PER_TASK)
+    contents = scratch.write(_with_buckets(sets, tasks))
+    members = contents.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("sets"))
+    large = scratch.write(sizes.where(F.col("sets") > _SETS_PER_SMALL_BUCKET))
+
+    in_small = lookup(members, large.select("bucket"), ["bucket"], ["set_no"], "left_anti")
+    from_small = scratch.write(_search_small_buckets(in_small, tasks))
+    in_large = scratch.write(
+        lookup(members, large, ["bucket"], ["set_no"])
+        .withColumns({"slice": _slice_of("set_no"), "last_slice": _slice_count() - 1})
+        .drop("sets"),
+        replacing=[contents, large],
+    )
+    owners = in_large.groupBy("bucket").agg((F.min("owner") != F.max("owner")).alias("is_mixed"))
+    mixed = scratch.write(owners.where("is_mixed").select("bucket"))
+    asking = lookup(in_large.drop("slice"), mixed, ["bucket"], ["set_no"], "left_semi")
     settled = scratch.write(sets.where("is_shared").selectExpr("set_no", "set_no AS partner"))
-    overlap = F.array_size(F.array_intersect("hashes", "its_hashes"))
-    sizes = F.array_size("hashes") + F.array_size("its_hashes")
-    is_match = overlap * (1 + _MIN_SIMILARITY) >= sizes * _MIN_SIMILARITY
-
-    first, last = 0, 0
-    while not members.where(F.col("last_slice") >= first).isEmpty():
-        slices = F.sequence(F.lit(first), F.least(F.lit(last), "last_slice"))
-        asking = (
-            members.where(F.col("last_slice") >= first)
-            .join(contents.join(settled, "set_no", "left_anti"), "set_no")
-            .withColumn("slice", F.explode(slices))
-        )
-        offered = (
-            members.where(F.col("slice").between(first, last))
-            .join(contents, "set_no")
-            .select("bucket", "slice", "set_no", "owner", "hashes")
-            .toDF("bucket", "slice", "partner", "its_owner", "its_hashes")
-        )
-        found = (
-            salted_join(asking, offered, ["bucket", "slice"], ["set_no"])
-            .where((F.col("owner") != F.col("its_owner")) & is_match)
-            .groupBy("set_no")
-            .agg(F.min("partner"))
-        )
-        settled = scratch.write(settled.union(found), replacing=[settled])
-        first, last = last + 1, (last + 1) * _WIDENING
-    scratch.free(members, contents)
+
+    pass_no, first, last, spent = 0, 0, 0, mixed
+    # The first two passes always run, since they take in what the small buckets gave.
+    while (any_asks := not asking.isEmpty()) or pass_no < 2:
+        found = from_small.where(F.col("pass_no") == pass_no).drop("pass_no")
+        if any_asks:
+            found = found.union(_search_slices(asking, in_large, first, last))
+        new = found.groupBy("set_no").agg(F.min("partner")).join(settled, "set_no", "left_anti")
+        settled = scratch.write(settled.union(new), replacing=[settled])
+        pass_no, first, last = pass_no + 1, last + 1, (last + 1) * _WIDENING
+        if any_asks:
+            unfinished = asking.where(F.col("last_slice") >= first)
+            unsettled = sets.select("set_no").join(settled, "set_no", "left_anti")
+            waiting = lookup(unfinished, unsettled, ["set_no"], ["bucket"], "left_semi")
+            asking = spent = scratch.write(waiting, replacing=[spent])
+    scratch.free(from_small, in_large, spent)
     return settled

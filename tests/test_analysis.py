@@ -91,6 +91,31 @@ def test_borderline_matches_are_found_among_many_dense_sets(spark, pairs, sizes)
     assert similarity.similar_listings(listings).count() >= 0.999 * len(rows)
 
 
+def test_sets_without_a_match_are_not_copied_for_each_slice_of_a_large_bucket(spark, monkeypatch):
+    common = {f"s{n}" for n in range(12)}
+    holders = {str(n): ("A", common | {f"own{n}"}) for n in range(110)}
+    holders["match"] = ("B", common | {"own7"} | {f"more{n}" for n in range(13)})
+    holders |= {f"b{k}": ("B", common | {f"b{k}x{n}" for n in range(12)}) for k in range(10)}
+    salted_join, joined = similarity.salted_join, []
+
+    def counted_join(rows, *arguments, **options):
+        joined.append(rows.count())
+        return salted_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "salted_join", counted_join)
+    assert assert_similar_listings(similar_among(spark, holders), holders, may_miss=0) == 2
+    assert max(joined) <= similarity.BANDS * len(holders)
+
+
+def test_the_same_match_is_picked_however_buckets_are_divided(spark, monkeypatch):
+    rng, skills = random.Random(11), [f"s{n}" for n in range(12)]
+    holders = {str(n): (rng.choice("AAAAAAAB"), set(rng.sample(skills, 6))) for n in range(200)}
+    gathered = rows_of(similar_among(spark, holders))
+    monkeypatch.setattr(similarity, "_SETS_PER_SMALL_BUCKET", 1)
+    monkeypatch.setattr(similarity, "_SLICES_PER_SHARE", 1)
+    assert gathered and rows_of(similar_among(spark, holders)) == gathered
+
+
 def test_skill_centrality(spark, data_dir):
     pairs = run_sql(data_dir, marts.SKILL_COOCCURRENCE_SQL).fetchall()
     skills = sorted({skill for pair in pairs for skill in pair[:2]})

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from jobtide.queries import crawl, demand, feed, learned, market, marts, monitoring, reports, stacks
+from jobtide.runtime import Scratch
 from tests.compare import explained
 
 # Queries that search descriptions for skills.
@@ -86,11 +87,18 @@ def test_descriptions_are_searched_once_in_the_jvm(plan_of, query):
 @pytest.mark.parametrize(
     "query", [stacks.opening_demand, stacks.skill_clusters, stacks.skill_centrality]
 )
-def test_graph_queries_search_once_and_hand_only_edges_to_python(plan_of, query):
-    plan = plan_of(query)
+def test_graph_queries_search_once_and_hand_only_edges_to_python(plan_of, query, monkeypatch):
+    write, passes = Scratch.write, []
+
+    def noted_write(scratch, rows, replacing=()):
+        passes.append(explained(rows))
+        return write(scratch, rows, replacing)
+
+    monkeypatch.setattr(Scratch, "write", noted_write)
+    plan = "\n".join([plan_of(query), *passes])
     assert len(SEARCH.findall(plan)) == 1 and not ALL_PAIRS.search(plan)
-    (handed_over,) = re.findall(r"MapInPandas\nInput .*: \[(.*)\]", plan)
-    assert re.findall(r"(\w+)#", handed_over) in (["a", "b"], ["node", "target", "weight"])
+    # Every pass is made of joins and aggregates, so not even the edges leave the JVM.
+    assert PYTHON.findall(plan) == []
 
 
 @pytest.mark.parametrize("query", READING_HTML)

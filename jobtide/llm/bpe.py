@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import PreTokenizedString, Tokenizer
 
 from jobtide.llm.arrays import offsets_of, to_lists
-from jobtide.llm.texts import text_function
+from jobtide.llm.texts import release_memory, text_function
 from jobtide.llm.token_automaton import TokenAutomaton
 from jobtide.llm.words import code_points
 from jobtide.runtime import ship_package, spread
@@ -145,6 +145,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = Fals
 
     def encode(texts: list[str]) -> pa.Array:
         columns = {"token_ids": shared.value.encode(texts)}
+        # The words of a chunk took many times its size.
+        release_memory()
         if decoded:
             columns["decoded"] = shared.value.decode(columns["token_ids"])
         return pa.record_batch(columns).to_struct_array()

@@ -29,6 +29,8 @@ _TEXT_SIZE = 300
 _GRAM_BITS = 48
 # N-grams are made for so many characters at a time, however long a text is.
 _PIECE_LENGTH = 1 << 19
+# A task adds up its batches, and hands on the counts whenever it holds more than this many.
+_COUNTS_HELD = 1 << 19
 
 # Texts are in one length class if their numbers of characters have equally many bits.
 _LENGTH_CLASSES = 32
@@ -255,11 +257,20 @@ def _text_profiles(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndar
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, _Counts] = {}
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        while held:
+            lang, (grams, times) = held.popitem()
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(grams)), "gram": grams, "times": times}
+            )
+
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
             its_texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counts = (_gram_counts([" ".join(texts)]) for _, texts in chunks(its_texts))
-            grams, times = _added(*counts)
-            yield pa.record_batch(
-                {"lang": pa.repeat(lang, len(grams)), "gram": grams, "times": times}
-            )
+            held[lang] = _added(held[lang], *counts) if lang in held else _added(*counts)
+        if sum(len(grams) for grams, _ in held.values()) > _COUNTS_HELD:
+            yield from handed_on()
+    yield from handed_on()

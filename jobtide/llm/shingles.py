@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.arrays import from_lists, offsets_of, owners_of, to_lists
-from jobtide.llm.texts import chunks
+from jobtide.llm.texts import chunks, prepare_workers
 from jobtide.llm.words import Alphabet, split_words
-from jobtide.runtime import ship_package
 
 PART_BYTES = 4 * 1024 * 1024
 
@@ -60,7 +59,7 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
       its edited copies.
     - `set_id`: 128 bits that name the set; null where `shared` is empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     row_bytes = F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW
     parts = math.ceil((docs.agg(F.sum(row_bytes)).first()[0] or 1) / PART_BYTES)
     # Shingles are counted by their bucket and a code. Two with the same code only seem more

edited_fingerprints: sort narrower term rows to spill less

Symptom: Fingerprinting 0.51 GB of documents spilled 2754 MB to disk, over five times the input.
Evidence: All of it came from the stage that gathers each text's codes. It sorts 157 million term rows, and each held the term and two copies of seven key columns, a SHA-256 among them.
Fix: fingerprint_documents takes columns to keep, which travel once per text. The sorted rows now hold only the partition key, a row hash and the codes.
Effect: at 0.6 GB of input CPU 1188 -> 957 s, shuffle 0.83 -> 0.83 GB, spill 4.63 -> 1.68 GB, read 1.82 -> 1.82 GB, longest task 70 -> 51 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 7712 -> 6486 s, shuffle 7.77 -> 7.77 GB, spill 44.11 -> 18.59 GB, read 18.20 -> 18.20 GB, longest task 72 -> 59 s, peak JVM execution memory of a task 247 -> 247 MB; with hot keys, at 0.6 GB of input CPU 622 -> 666 s, shuffle 0.26 -> 0.26 GB, spill 0.97 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -62,37 +62,53 @@ def build_lexicon(
 
 
 def fingerprint_documents(
-    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), seed: int = 0
+    docs: DataFrame,
+    lexicon: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The `keys` of each document, and the `fingerprint` of its whole `text`.
+    """The `keys` of each document, its columns in `keep`, and the `fingerprint` of its `text`.
 
     A fingerprint is the signature over the whole lexicon and then one for each subset, joined by
     colons; that of a subset with none of the text's terms is empty. If less than a third of a
     text's terms are in the lexicon, the others are dealt into the same subsets by `seed` and sign
     those that would be empty. The rest keep their signatures, so near copies on either side of that
     share still match. A text without any term is signed by its own hash; null is the empty text.
-    Null keys are keys like any other, and rows equal in keys and text give one row.
+    Null keys are keys like any other, and rows equal in keys, kept columns and text give one row.
+
+    To gather a text's codes Spark sorts a row for each term, and each of these repeats the keys.
+    So give few `keys`: the id, or the column by which `docs` is already partitioned. Columns in
+    `keep` are held once for each text. Rows with equal keys are told apart by a 64-bit hash.
     """
     text = F.coalesce("text", F.lit(""))
     carried = [f"key_{n}" for n in range(len(keys))]
+    kept = [f"kept_{n}" for n in range(len(keep))]
+    # The hash skips nulls, so it has to be told where they are.
+    row_hash = F.xxhash64("text_hash", *kept, *map(F.isnull, kept)).alias("row_hash")
+    on_first_term = F.when(F.col("at") == 0, F.col("once")).alias("once")
     terms = (
-        docs.select(*keys, F.xxhash64(text), text)
-        .toDF(*carried, "text_hash", "text")
-        .select(*carried, "text_hash", F.explode_outer(_terms("text")).alias("term"))
+        docs.select(*keys, *keep, F.xxhash64(text), text)
+        .toDF(*carried, *kept, "text_hash", "text")
+        .select(*carried, row_hash, F.struct(*kept, "text_hash").alias("once"), "text")
+        .select("*", F.posexplode_outer(_terms("text")).alias("at", "term"))
+        .select(*carried, "row_hash", on_first_term, "term")
     )
     other_code = F.when(F.isnull("code") & (F.col("term") != ""), _code(seed))
     gathered = (
-        lookup(terms, lexicon.select("term", "code"), ["term"], carried, "left")
-        .groupBy(*carried, "text_hash")
+        lookup(terms, lexicon.select("term", "code"), ["term"], [*carried, "row_hash"], "left")
+        .select(*carried, "row_hash", "once", "code", other_code.alias("other_code"))
+        .groupBy("row_hash", *carried)
         .agg(
+            F.first("once", ignorenulls=True).alias("once"),
             F.collect_list("code").alias("primary"),
-            F.collect_list(other_code).alias("secondary"),
+            F.collect_list("other_code").alias("secondary"),
             F.zeroifnull(F.bit_or(_subset_bit(F.col("code")))).alias("used"),
         )
-        .withColumn("codes", _signing_codes())
+        .select(*carried, "once.*", _signing_codes().alias("codes"))
     )
     signed = gathered.withColumn("ends", _subset_ends(F.col("codes")))
-    return signed.select(*carried, _signatures()).toDF(*keys, "fingerprint")
+    return signed.select(*carried, *kept, _signatures()).toDF(*keys, *keep, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -90,3 +90,21 @@ def test_texts_without_lexicon_terms_resemble_only_their_copies(spark):
     assert len(signed) == 6 and len(set(prints.values())) == 4
     assert prints[1] == prints[2] and prints[4] == prints[None]
     assert fingerprints.fingerprint_documents(nothing, lexicon).isEmpty()
+
+
+def test_kept_columns_tell_rows_apart_as_keys_do(spark, either_size):
+    rows = [(1, 7, None, TEXTS[0]), (1, None, 7, TEXTS[0]), (1, None, 7, TEXTS[1])]
+    rows += [(None, None, None, None), (None, None, None, ""), (2, 3, 4, "!?"), *rows]
+    docs = frame(spark, rows, "doc_id long, a long, b long, text string")
+    lexicon = fingerprints.build_lexicon(documents(spark, TEXTS.items()), **BAND)
+    as_keys = fingerprints.fingerprint_documents(docs, lexicon, ["doc_id", "a", "b"]).collect()
+    assert len(as_keys) == 5
+    assert_rows(fingerprints.fingerprint_documents(docs, lexicon, keep=["a", "b"]), as_keys)
+
+
+def test_neither_terms_nor_kept_columns_are_sorted_with_each_code(spark):
+    docs = documents(spark, TEXTS.items()).selectExpr("*", "sha2(text, 256) AS digest")
+    lexicon = fingerprints.build_lexicon(docs, **BAND)
+    plan = explained(fingerprints.fingerprint_documents(docs, lexicon, keep=["digest"]))
+    columns = re.search(r"ObjectHashAggregate\nInput \[\d+\]: (.*)", plan)[1]
+    assert re.findall(r"(\w+)#", columns) == ["key_0", "row_hash", "once", "code", "other_code"]

@@ -45,8 +45,19 @@ class SourceVersions(NamedTuple):
         return f"listings{self.listings}.dictionary{self.dictionary}"
 
 
-def refresh_trends(warehouse: Warehouse) -> None:
-    """Make the stored weekly trends equal to a full rebuild, rebuilding only where it must."""
+class Overwritten(NamedTuple):
+    """The listings that a load replaced in taking their table from version `since` to `until`."""
+
+    since: int
+    until: int
+    rows: DataFrame
+
+
+def refresh_trends(warehouse: Warehouse, overwritten: Overwritten | None = None) -> None:
+    """Make the stored weekly trends equal to a full rebuild, rebuilding only where it must.
+
+    If `overwritten` is of the only load since the last refresh, its rows are not looked up again.
+    """
     listings, trends = warehouse.listings, warehouse.trends
     then, now = SourceVersions.from_label(trends.label), SourceVersions.current(warehouse)
     if then == now:
@@ -57,16 +68,20 @@ def refresh_trends(warehouse: Warehouse) -> None:
         return weekly_trends(tag_listings(stage_listings(rows), skills))
 
     same_dictionary = then is not None and then.dictionary == now.dictionary
-    touched = listings.changed_keys(since=then.listings) if same_dictionary else None
+    touched = listings.changed_keys(then.listings, now.listings) if same_dictionary else None
     if touched is None:
         trends.replace(trends_of(listings.read(now.listings)), now.label)
         return
 
     with cached(touched):
+        if overwritten and (overwritten.since, overwritten.until) == (then.listings, now.listings):
+            old_rows = overwritten.rows
+        else:
+            old_rows = listings.read(then.listings, matching=touched)
         cells = _summed(
             stored=trends.read(),
-            before=trends_of(listings.read(then.listings, matching=touched)),
-            after=trends_of(listings.read(now.listings, matching=touched)),
+            before=trends_of(old_rows),
+            after=trends_of(listings.changed_rows(then.listings, now.listings)),
         )
         changed = cells.where(F.col("before") != F.col("after")).withColumn(
             "listing_count", F.col("stored") - F.col("before") + F.col("after")

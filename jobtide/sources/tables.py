@@ -220,13 +220,13 @@ class KeyedTable(Table):
         if len(self._live()) > 1:
             self._commit(self.read(), _COMPACTED, self.label)
 
-    def changed_keys(self, since: int) -> DataFrame | None:
-        """The distinct keys touched after version `since`.
+    def changed_keys(self, since: int, version: int | None = None) -> DataFrame | None:
+        """The distinct keys touched after version `since`, up to now or to `version`.
 
         None if the table has been replaced since, or if folders that this takes have been expired.
         """
         then = self._live(since)
-        later = list(takewhile(lambda commit: commit.version > since, self._history()))
+        later = list(takewhile(lambda commit: commit.version > since, self._history(version)))
         is_readable = then and then[0].kind != _CHANGED and then[-1].version == since
         if not is_readable or any(commit.kind == _REPLACED for commit in later):
             return None
@@ -236,6 +236,19 @@ class KeyedTable(Table):
         changes = [c for c in later if c.kind == _CHANGED and c.since == c.version]
         return self._scan(changes, self.schema).select(*self.key).distinct()
 
+    def changed_rows(self, since: int, version: int) -> DataFrame:
+        """The rows that `changed_keys` have as of `version`; all rows if those keys are unknown.
+
+        Only the changes after `since` are read, unless they have been folded in with older rows.
+        """
+        live = self._live(version)
+        later = [commit for commit in live if commit.version > since]
+        if not later or any(commit.kind != _CHANGED or commit.since <= since for commit in later):
+            return self.read(version, matching=self.changed_keys(since, version))
+        # `_version` is a constant in each folder, so the older ones drop out of the plan.
+        changes = [rows.where(F.col("_version") > since) for rows in self._changes(live[1:])]
+        return self._newest(changes).where(~F.col(_REMOVED)).drop(_REMOVED)
+
     def _base(self, live: Sequence[Commit]) -> DataFrame:
         if live and live[0].buckets:
             return read_bucketed(self.spark, live[0].path, self.schema, self.key, live[0].buckets)

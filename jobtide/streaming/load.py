@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from jobtide.operators.batches import FEED_ORDER, split_batches
 from jobtide.operators.merge import MERGED_COLUMNS, last_value, overlay, position_if_set
-from jobtide.plans.trends import refresh_trends
-from jobtide.runtime import cached, concurrently
+from jobtide.plans.trends import Overwritten, refresh_trends
+from jobtide.runtime import cached, checkpointed, concurrently
 from jobtide.schemas import BATCHES, TEXT, struct
 from jobtide.sources.tables import KeyedTable
 from jobtide.sources.warehouse import Warehouse
@@ -40,26 +40,30 @@ def stream_weekly_trends(
     """As `stream_load_listings`, and bring the weekly trends up to date after each increment."""
 
     def apply(increment: DataFrame, _: int) -> None:
-        apply_batches(warehouse, increment)
-        refresh_trends(warehouse)
+        overwritten = apply_batches(warehouse, increment, keep_old=True)
+        refresh_trends(warehouse, overwritten)
 
     warehouse.listings.create()
     refresh_trends(warehouse)
     return start_stream(warehouse, "weekly_trends", batches, apply, every)
 
 
-def apply_batches(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Merge batches into the listings as if they had come in their place in the feed."""
+def apply_batches(warehouse: Warehouse, batches: DataFrame, keep_old: bool = False) -> Overwritten:
+    """Merge batches into the listings as if they had come in their place in the feed.
+
+    Returns the listings that this replaced. With `keep_old`, using them takes no scan of the table.
+    """
     with cached(batches):
         accepted, rejected = split_batches(batches)
-        concurrently(
+        _, overwritten = concurrently(
             warehouse.spark,
             lambda: warehouse.rejected_batches.upsert(rejected),
-            lambda: _merge_by_position(warehouse, accepted),
+            lambda: _merge_by_position(warehouse, accepted, keep_old),
         )
+    return overwritten
 
 
-def _merge_by_position(warehouse: Warehouse, records: DataFrame) -> None:
+def _merge_by_position(warehouse: Warehouse, records: DataFrame, keep_old: bool) -> Overwritten:
     """A record wins against its own position, so this can be repeated after a stop anywhere."""
     positions = KeyedTable(warehouse.spark, warehouse.path("streams/positions"), _POSITIONS, ["id"])
     arrived = records.groupBy("id").agg(
@@ -68,12 +72,17 @@ def _merge_by_position(warehouse: Warehouse, records: DataFrame) -> None:
     )
     held = positions.read(matching=records.select("id").distinct())
     with cached(_without_outdated(arrived, held)) as latest:
-        listings = overlay(warehouse.listings.read(matching=latest), latest)
+        version = warehouse.listings.version
+        stored = warehouse.listings.read(version, matching=latest)
+        if keep_old:
+            stored = checkpointed(stored)
+        listings = overlay(stored, latest)
         concurrently(
             warehouse.spark,
             lambda: positions.upsert(latest),
             lambda: warehouse.listings.upsert(listings),
         )
+    return Overwritten(version, warehouse.listings.version, stored)
 
 
 def _without_outdated(arrived: DataFrame, held: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobtide.plans.trends import refresh_trends
 from jobtide.queries import crawl, dataset, feed, marts
-from jobtide.schemas import CRAWL_SOURCES, DICTIONARY, LISTINGS
+from jobtide.schemas import BATCHES, CRAWL_SOURCES, DICTIONARY, LISTINGS
 from jobtide.sources.inputs import stream_input
+from jobtide.sources.tables import KeyedTable
 from jobtide.streaming import ingest, load, tracking
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -74,6 +76,21 @@ def run_with_stops(stop_at_write):
     return run
 
 
+@pytest.fixture
+def folders_looked_up(monkeypatch) -> list[str]:
+    """Gets "table/version" for each folder that a lookup of keys scans."""
+    folders, read = [], KeyedTable.read
+
+    def noted(table, version=None, matching=None):
+        if matching is not None:
+            scanned = {Path(file).parent for file in read(table, version).inputFiles()}
+            folders.extend(f"{f.parent.name}/{int(f.name[:10])}" for f in sorted(scanned))
+        return read(table, version, matching)
+
+    monkeypatch.setattr(KeyedTable, "read", noted)
+    return folders
+
+
 def test_a_late_batch_fills_gaps_but_overwrites_nothing_later(warehouse, batches):
     batches.deliver(record(2, 1, "a", hour=5, company="New"))
     load.stream_load_listings(warehouse, batches.stream).awaitTermination()
@@ -115,6 +132,30 @@ def test_listings_quarantine_and_trends(spark, odd_data, warehouse, batches, run
     assert_matches_sql(warehouse.rejected_batches.read(), odd_data, rejected)
 
 
+def test_an_increment_of_the_trends_scans_the_listings_once(
+    spark, warehouse, batches, folders_looked_up
+):
+    stored = [listing(name, description_raw="Go") for name in ("a", "twice", "twice", None)]
+    warehouse.listings.create(frame(spark, LISTINGS, [*stored, listing("no text")]))
+    warehouse.dictionary.replace(frame(spark, DICTIONARY, [("Go", None), ("Rust", None)]))
+    edits = [record(1, n, name, description_raw="Rust") for n, name in enumerate(["twice", "new"])]
+    batches.deliver(*edits, record(1, 2, "no text"), record(2, 1, None))
+    load.stream_weekly_trends(warehouse, batches.stream).awaitTermination()
+    assert rows_of(warehouse.trends.read(), "skill", "listing_count") == [("Go", 1), ("Rust", 3)]
+    assert folders_looked_up == ["listings/1"]
+
+
+def test_the_trends_count_a_load_that_came_before_the_overwritten_rows(spark, warehouse):
+    stored = [listing(name, description_raw="Go") for name in "abc"]
+    warehouse.listings.create(frame(spark, LISTINGS, stored))
+    warehouse.dictionary.replace(frame(spark, DICTIONARY, [("Go", None), ("Rust", None)]))
+    refresh_trends(warehouse)
+    warehouse.listings.upsert(frame(spark, LISTINGS, [listing("a", description_raw="Rust")]))
+    edit = frame(spark, BATCHES, [record(1, 1, "b", description_raw="Rust")])
+    refresh_trends(warehouse, load.apply_batches(warehouse, edit, keep_old=True))
+    assert rows_of(warehouse.trends.read(), "skill", "listing_count") == [("Go", 1), ("Rust", 2)]
+
+
 def ingesting(warehouse, inbox, sources, stored):
     return lambda: ingest.stream_ingest_captures(warehouse, inbox.stream, sources, SETTINGS, stored)
 

@@ -95,6 +95,29 @@ def test_changed_keys_are_unknown_across_a_replacement(table, rows):
     assert table.changed_keys(since=2).isEmpty()
 
 
+def test_changed_rows_come_from_the_later_changes_alone(table, rows):
+    table.upsert(rows(("a", 10), ("c", 50)))
+    table.upsert(rows(("a", 11), (None, 30), ("b", 0)), remove_if=F.col("value") == 0)
+    changed = table.changed_rows(since=2, version=3)
+    assert rows_of(changed) == [(None, 30), ("a", 11)]
+    assert {Path(file).parent.name for file in changed.inputFiles()} == {"0000000003-changed"}
+    assert rows_of(table.changed_keys(since=1, version=2)) == [("a",), ("c",)]
+
+
+@pytest.mark.parametrize("tidy_as", ["compacted", "since"])
+def test_changed_rows_equal_a_lookup_with_repeated_keys_and_after_tidying(table, rows, tidy_as):
+    if tidy_as == "since":
+        table.replace(rows(*((str(n), n) for n in range(9_000))))
+    first = table.version
+    for change in ([("a", 10)] * 2, [(None, 30), ("b", 20), ("b", 20)], [("c", 50)]):
+        last = table.version
+        table.upsert(rows(*change))
+        for since in {first, last, table.version}:
+            looked_up = table.read(matching=table.changed_keys(since))
+            assert rows_of(table.changed_rows(since, table.version)) == rows_of(looked_up)
+    assert tidy_as in max(Path(table.path).iterdir()).name
+
+
 def test_a_log_ignores_the_repeat_of_its_last_append(spark, tmp_path, rows):
     log = Log(spark, str(tmp_path / "log"), SCHEMA)
     for label in ("first", "second", "second"):

@@ -67,15 +67,20 @@ def stream_ingest_captures(
         with cached(increment):
             picked = checkpointed(_picked_so_far(pages, increment, settings))
         bearings = picked.select(F.explode("affected_ids").alias("id"), *PAGE_KEY)
+        pages_before, by_listing_before = pages.version, by_listing.version
         if not all(
             concurrently(spark, lambda: pages.upsert(picked), lambda: by_listing.upsert(bearings))
         ):
             return
         with cached(bearings.select("id").distinct()) as ids:
-            wanted = checkpointed(by_listing.read(matching=ids).select(*PAGE_KEY).distinct())
-            their_pages = pages.read(matching=wanted)
-            rows = _listings_of(ids, their_pages, sources, starting_listings, settings)
-            warehouse.listings.upsert(rows, remove_if=F.isnull("title"))
+            # The pages just written are at hand, so only those of earlier increments are looked up.
+            known = by_listing.read(by_listing_before, matching=ids).select(*PAGE_KEY).distinct()
+            wanted = checkpointed(known.join(picked, list(PAGE_KEY), "left_anti"))
+            earlier = pages.read(pages_before, matching=wanted)
+            # A page without a run or an address could never be looked up again, and does not count.
+            with cached(picked.dropna(subset=PAGE_KEY).unionByName(earlier)) as their_pages:
+                rows = _listings_of(ids, their_pages, sources, starting_listings, settings)
+                warehouse.listings.upsert(rows, remove_if=F.isnull("title"))
 
     warehouse.listings.create(starting_listings)
     attempts = read_pages(usable_attempts(captures, settings), settings)

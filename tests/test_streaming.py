@@ -181,6 +181,34 @@ def test_nothing_survives_from_a_replaced_attempt(spark, warehouse, captures, ru
     assert_rows(listings.where("id = 'known'"), stored)
 
 
+def test_an_increment_looks_up_only_the_pages_of_earlier_ones(
+    spark, warehouse, captures, folders_looked_up
+):
+    sources = frame(spark, CRAWL_SOURCES, [("web", 1, ["/a"])])
+    start = ingesting(warehouse, captures, sources, frame(spark, LISTINGS, []))
+    captures.deliver(capture("/remote-jobs/real", detail_page("Early")))
+    start().awaitTermination()
+    assert folders_looked_up == []
+    captures.deliver(capture("/a?page=1", modern_card("real")))
+    start().awaitTermination()
+    assert rows_of(warehouse.listings.read(), "id", "description_raw") == [("real", "Early")]
+    assert folders_looked_up == ["pages/1", "by_listing/1", "pages/1"]
+
+
+def test_odd_pages_and_stops_between_the_writes(spark, warehouse, captures, run_with_stops):
+    sources = frame(spark, CRAWL_SOURCES, [("web", 1, ["/a"])])
+    stored = frame(spark, LISTINGS, [listing("known", title="Stored"), listing(None)])
+    no_run = capture("/a?page=1", modern_card("lost") + modern_card("known", "Wrong"), run_id=None)
+    no_address = {**capture("", modern_card("nowhere")), "url": None}
+    index = capture("/a?page=1", modern_card("real") * 2)
+    captures.deliver(no_run, no_address, index, index, capture("/remote-jobs/real", None))
+    captures.deliver(index, capture("/remote-jobs/real", detail_page("Late"), attempt=1))
+    run_with_stops(ingesting(warehouse, captures, sources, stored), by_listing=0, pages=1)
+    assert rows_of(warehouse.listings.read(), "id", "title", "description_raw") == [
+        (None, "Engineer", None), ("known", "Stored", None), ("real", "Engineer", "Late")
+    ]
+
+
 def test_captures_end_as_in_the_batch_ingest(spark, odd_data, warehouse, captures, either_size):
     sources, stored = (dataset.table(spark, odd_data, n) for n in ("crawl_sources", "raw_listings"))
     captures.deliver_scrambled(odd_data)
